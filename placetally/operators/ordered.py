@@ -208,9 +208,10 @@ def _slice(rows: DataFrame, groups: Groups, sort_key: Column) -> tuple[DataFrame
     )
     spaced = F.filter("keys", lambda _, index: (index + 1) % samples_per_slice == 0)
     # Fixed here, so that every pass over the rows and every retried task cuts at the same keys.
-    fixed = sample.select(spaced.alias("cuts")).toArrow()
+    chosen = sample.select(spaced.alias("cuts"))
+    fixed = chosen.toArrow()
     count = len(fixed["cuts"][0])
-    cuts = rows.sparkSession.createDataFrame(fixed).scalar()
+    cuts = rows.sparkSession.createDataFrame(fixed, chosen.schema).scalar()
 
     # A binary search for the number of cuts below the row's key, unrolled into projections.
     sliced = rows.withColumns({"_sort_key": sort_key, _SLICE: F.lit(0)})

@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from placetally.operators.lookup import MAX_BROADCAST_BYTES_SETTING
 from placetally.operators.skew import MIN_SLICE_ROWS_SETTING
 from placetally.session import build_session
-from tests.helpers import setting
+from tests import odd_tables
+from tests.helpers import setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,12 +39,26 @@ def small_data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
+
+
+@pytest.fixture(params=["sample", "odd"])
+def any_dir(request) -> str:
+    """The sample tables as they are, and the odd ones on the paths that large tables take."""
+    if request.param == "sample":
+        return request.getfixturevalue("data_dir")
+    request.getfixturevalue("at_scale")
+    return request.getfixturevalue("odd_dir")
+
+
 @pytest.fixture
 def at_scale(spark):
     """Make small tables take the paths of large ones: sliced windows and salted, shuffled joins."""
     with (
         setting(spark, MIN_SLICE_ROWS_SETTING, 3),
-        setting(spark, "spark.placetally.maxBroadcastBytes", 0),
+        setting(spark, MAX_BROADCAST_BYTES_SETTING, 0),
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
     ):
         yield

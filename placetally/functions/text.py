@@ -23,7 +23,10 @@ def trim_space(text: ColumnOrName) -> Column:
 
 def digits_only(text: ColumnOrName) -> Column:
     """The ASCII digits of a text in order, '' for null: ``7,654[3]`` gives ``76543``."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), "[^0-9]+", "")
+    text = F.coalesce(text, F.lit(""))
+    # Most head counts hold only digits and commas, for which a plain replace takes half the time.
+    irregular = F.regexp_replace(text, "[^0-9]+", "")
+    return F.when(text.rlike("[^0-9,]"), irregular).otherwise(F.replace(text, F.lit(",")))
 
 
 def strip_footnotes(text: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placetally.operators.skew import measure_groups
 from placetally.plans import reports
-from placetally.plans.records import record_counts, valid_records
+from placetally.plans.records import cleaned, is_valid, record_counts, valid_records
 from placetally.sources.files import store, store_all
 from placetally.sources.folders import join_path, output_folder, scratch_folder
 from placetally.sources.tables import read_table
@@ -22,14 +22,7 @@ def etl_run_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     with scratch_folder(spark, "report") as scratch:
         valid = valid_records(raw, "country_clean", "percentage_numeric")
         valid = store(valid, join_path(scratch, "valid"))
-        leading = reports.leading_places(valid)
-        tables = {
-            "report": reports.closing_figures(valid, leading),
-            "counters": record_counts(raw),
-            "first_ten": leading.withColumnsRenamed(reports.REPORT_HEADINGS),
-            "statistics": reports.run_statistics(valid, measure_groups(valid, "run_id")),
-            "category_counts": reports.category_counts(valid),
-        }
+        tables = {**reports.report_tables(valid), "counters": record_counts(raw)}
         return store_all(tables, output_folder(spark, output_dir))["report"]
 
 
@@ -41,7 +34,8 @@ def top_countries_report(
 ) -> DataFrame:
     """Write each run's first valid places in source order under the report's headings."""
     raw = read_table(spark, data_dir, "scraped_rows")
-    leading = reports.leading_places(valid_records(raw, "country_clean", "percentage_numeric"), places)
+    valid = valid_records(raw, "country_clean", "percentage_numeric")
+    leading = reports.leading_places(valid, places)
     path = join_path(output_folder(spark, output_dir), "top_places")
     report = store(leading.withColumnsRenamed(reports.REPORT_HEADINGS), path)
     return report.toDF("run_id", *_PLAIN_HEADINGS)
@@ -56,4 +50,5 @@ def run_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's places per size category, empty categories included."""
-    return reports.category_counts(valid_records(read_table(spark, data_dir, "scraped_rows")))
+    raw = read_table(spark, data_dir, "scraped_rows")
+    return reports.category_counts(cleaned(raw.where(is_valid())))

@@ -12,20 +12,24 @@ DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Lookup:
-    """A table that is expected to be small. If it is not, joins to it are shuffled and salted."""
+    """A table that is expected to be small. If it is not, joins to it are shuffled and salted.
+
+    The table is measured once, here: ``count`` is its rows, and ``fits_broadcast`` tells whether
+    they are within the limit when written as JSON, which overstates their size.
+    """
 
     def __init__(self, entries: DataFrame, key: Sequence[str], unique: bool = False):
         """With ``unique``, a repeated key is an error, because a join would multiply rows."""
         self.entries, self.key = entries, list(key)
         sized = entries.withColumn("_bytes", F.octet_length(F.to_json(F.struct("*"))))
-        repeats = F.count("*") - F.count_distinct(F.struct(*key)) if unique else F.lit(0)
-        size, repeated = sized.agg(F.coalesce(F.sum("_bytes"), F.lit(0)), repeats).first()
-        if repeated:
-            raise ValueError(f"The lookup repeats {repeated} value(s) of {', '.join(key)}")
+        keys = F.count_distinct(F.struct(*key)) if unique else F.count("*")
+        self.count, distinct, size = sized.agg(F.count("*"), keys, F.sum("_bytes")).first()
+        if distinct < self.count:
+            raise ValueError(f"The lookup repeats values of {', '.join(key)}")
         limit = entries.sparkSession.conf.get(
             MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)
         )
-        self.fits_broadcast = size <= int(limit)
+        self.fits_broadcast = (size or 0) <= int(limit)
 
     def join(self, rows: DataFrame, how: str = "left", on: Sequence[str] = ()) -> DataFrame:
         """Join on the key, or on the columns ``on`` of ``rows`` where these are named otherwise."""

@@ -5,15 +5,16 @@ called slices. Every slice is windowed on its own, and a small table with one ro
 what the slices before it contribute. Without hot groups the plan is a plain window.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions import ColumnOrName, as_column
+from placetally.operators.metrics import Metric
 from placetally.operators.skew import MAX_SLICES, Groups
 
 _SLICE = "_slice"
@@ -25,179 +26,68 @@ def descending(whole_number: ColumnOrName) -> list[Column]:
     return [as_column(whole_number).isNull(), F.bitwise_not(whole_number)]
 
 
-class Metric(ABC):
-    """A window function that can be put together from slices."""
-
-    @abstractmethod
-    def within(self, rows: WindowSpec) -> Column:
-        """The function over the rows of one slice."""
-
-    @abstractmethod
-    def summary(self, sort_key: Column) -> Column:
-        """Aggregate: what other slices need to know about one slice."""
-
-    @abstractmethod
-    def carried(self, summary: Column, slices: WindowSpec) -> Column:
-        """What one slice takes over from the summaries of its group's slices."""
-
-    @abstractmethod
-    def combine(self, within: Column, carried: Column) -> Column:
-        """The function over the whole group. ``carried`` is null if there is nothing to carry."""
-
-
-class RowNumber(Metric):
-    """The row's position from 1, as a bigint."""
-
-    def within(self, rows):
-        return F.row_number().over(rows).cast("bigint")
-
-    def summary(self, sort_key):
-        return F.count("*")
-
-    def carried(self, summary, slices):
-        return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
-
-    def combine(self, within, carried):
-        return within + F.coalesce(carried, F.lit(0))
-
-
-class _OfValue(Metric):
-    def __init__(self, value: ColumnOrName):
-        self.value = as_column(value)
-
-
-class RunningSum(_OfValue):
-    """The sum up to this row. A row without a value gets null, and the sum carries on after it."""
-
-    def within(self, rows):
-        return F.sum(self.value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
-
-    def summary(self, sort_key):
-        return F.sum(self.value)
-
-    def carried(self, summary, slices):
-        return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
-
-    def combine(self, within, carried):
-        return F.when(self.value.isNotNull(), within + F.coalesce(carried, F.lit(0)))
-
-
-class GroupSum(_OfValue):
-    """The sum over the row's whole group."""
-
-    def within(self, rows):
-        return F.sum(self.value).over(_unbounded(rows))
-
-    def summary(self, sort_key):
-        return F.sum(self.value)
-
-    def carried(self, summary, slices):
-        return F.sum(summary).over(_unbounded(slices))
-
-    def combine(self, within, carried):
-        return F.coalesce(carried, within)
-
-
-class _Neighbour(_OfValue):
-    """The value is wrapped in a struct to tell a neighbour's null from a missing neighbour."""
-
-    step: int
-
-    def within(self, rows):
-        return F.lead(F.struct(self.value.alias("value")), self.step).over(rows)
-
-    def summary(self, sort_key):
-        at_edge = F.max_by if self.step < 0 else F.min_by
-        return at_edge(F.struct(self.value.alias("value")), sort_key)
-
-    def carried(self, summary, slices):
-        return F.lead(summary, self.step).over(slices)
-
-    def combine(self, within, carried):
-        return F.coalesce(within, carried)["value"]
-
-
-class Previous(_Neighbour):
-    """The value of the row before, null for the first row."""
-
-    step = -1
-
-
-class Following(_Neighbour):
-    """The value of the row after, null for the last row."""
-
-    step = 1
-
-
-class DescendingDenseRank(_OfValue):
-    """1 plus the number of distinct greater values; null for null.
-
-    The window's order must begin with ``descending(value)``. Its further keys let a value that
-    very many rows share be spread over several slices.
-    """
-
-    def within(self, rows):
-        return F.dense_rank().over(rows.orderBy(self.value.desc_nulls_last())).cast("bigint")
-
-    def summary(self, sort_key):
-        return F.struct(
-            F.count_distinct(self.value).alias("values"),
-            F.max(self.value).alias("first"),
-            F.min(self.value).alias("last"),
-        )
-
-    def carried(self, summary, slices):
-        continues_a_tie = F.lag(summary["last"]).over(slices).eqNullSafe(summary["first"])
-        new_values = summary["values"] - continues_a_tie.cast("int")
-        so_far = F.sum(new_values).over(slices.rowsBetween(Window.unboundedPreceding, 0))
-        return so_far - summary["values"]
-
-    def combine(self, within, carried):
-        return F.when(self.value.isNotNull(), within + F.coalesce(carried, F.lit(0)))
-
-
 def with_metrics(
     rows: DataFrame,
     groups: Groups,
     order_by: Sequence[ColumnOrName],
     *,
+    basis: DataFrame | None = None,
     keep_order: bool = False,
     **metrics: Metric,
 ) -> DataFrame:
     """Add one column per metric, computed within each group in the order of ``order_by``.
 
-    All sort keys ascend, nulls first, and together they must tell a group's rows apart. The rows of
-    hot groups are read three times, so ``rows`` must be deterministic and should be cheap to
-    compute. With ``keep_order``, the partitions of a sliced result follow each other in sort order.
-    """
-    keys = [as_column(key) for key in (*groups.columns, *order_by)]
-    order = keys[len(groups.columns) :]
-    sort_key = F.struct(*(key.alias(f"key{number}") for number, key in enumerate(keys)))
-    sliced, slices = _slice(rows, groups, sort_key)
-    if slices == 1:
-        window = Window.partitionBy(*groups.columns).orderBy(*order)
-        return rows.withColumns(
-            {name: m.combine(m.within(window), F.lit(None)) for name, m in metrics.items()}
-        )
-
-    window = Window.partitionBy(*groups.columns, _SLICE).orderBy(*order)
-    placed = sliced.repartitionById(slices, _SLICE) if keep_order else sliced
-    windowed = placed.withColumns({f"_within_{n}": m.within(window) for n, m in metrics.items()})
-    carried = _carried(sliced, groups, sort_key, metrics)
-    same_slice = (F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (*groups.columns, _SLICE))
-    return windowed.join(F.broadcast(carried), reduce(and_, same_slice), "left").select(
-        *rows.columns,
-        *(
-            metric.combine(F.col(f"_within_{name}"), F.col(f"_carried_{name}")).alias(name)
-            for name, metric in metrics.items()
-        ),
-    )
-
+    All sort keys ascend, nulls first, and together they must tell a group's rows apart.
 
-def _slice(rows: DataFrame, groups: Groups, sort_key: Column) -> tuple[DataFrame, int]:
-    """Number the slices that result from cutting at evenly spaced keys of the hot groups."""
+    Hot groups are read twice more, to choose and to sum up their slices, so ``rows`` must be
+    deterministic. ``basis`` can stand in for these two passes: the same rows, before costly columns
+    were added. With ``keep_order``, the partitions of a sliced result follow in sort order.
+    """
+    basis = rows if basis is None else basis
+    cuts = _choose_cuts(basis, groups, _sort_key([*groups.columns, *order_by]))
+    if cuts is None:
+        window = Window.partitionBy(*groups.columns).orderBy(*order_by)
+        return rows.withColumns({name: m.over(window, F.lit(None)) for name, m in metrics.items()})
+
+    slice_key = (*groups.columns, _SLICE)
+    sliced = cuts.number_slices(rows)
+    if keep_order:
+        placed = sliced.repartitionById(cuts.count + 1, _SLICE)
+    else:
+        placed = sliced.repartition(*slice_key)
+    carried = _carried(cuts.number_slices(basis.where(groups.is_hot)), groups, order_by, metrics)
+    same_slice = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in slice_key))
+    window = Window.partitionBy(*slice_key).orderBy(*order_by)
+    results = (m.over(window, F.col(f"_carried_{name}")).alias(name) for name, m in metrics.items())
+    return placed.join(F.broadcast(carried), same_slice, "left").select(*rows.columns, *results)
+
+
+@dataclass(frozen=True, eq=False)
+class _Cuts:
+    """An ascending array of ``count`` values of ``sort_key``, at which slices end."""
+
+    sort_key: Column
+    keys: Column
+    count: int
+
+    def number_slices(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts below each row, by a binary search unrolled into projections."""
+        sliced = rows.withColumns({"_sort_key": self.sort_key, _SLICE: F.lit(0)})
+        found = F.col(_SLICE)
+        for step in (1 << bit for bit in reversed(range(self.count.bit_length()))):
+            beyond = F.get(self.keys, found + (step - 1)) < F.col("_sort_key")
+            sliced = sliced.withColumn(_SLICE, F.when(beyond, found + step).otherwise(found))
+        return sliced.drop("_sort_key")
+
+
+def _sort_key(keys: Sequence[ColumnOrName]) -> Column:
+    return F.struct(*(as_column(key).alias(f"key{number}") for number, key in enumerate(keys)))
+
+
+def _choose_cuts(rows: DataFrame, groups: Groups, sort_key: Column) -> _Cuts | None:
+    """At most ``MAX_SLICES`` evenly spaced keys from a sample of the hot groups, if they need any."""
     if groups.is_hot is None:
-        return rows, 1
+        return None
     samples_per_slice = min(_SAMPLES_PER_SLICE, groups.slice_rows)
     sample = (
         rows.where(groups.is_hot)
@@ -207,36 +97,24 @@ def _slice(rows: DataFrame, groups: Groups, sort_key: Column) -> tuple[DataFrame
         .agg(F.sort_array(F.collect_list("key")).alias("keys"))
     )
     spaced = F.filter("keys", lambda _, index: (index + 1) % samples_per_slice == 0)
-    # Fixed here, so that every pass over the rows and every retried task cuts at the same keys.
     chosen = sample.select(spaced.alias("cuts"))
+    # Fixed here, so that every pass over the rows and every retried task cuts at the same keys.
     fixed = chosen.toArrow()
     count = len(fixed["cuts"][0])
-    cuts = rows.sparkSession.createDataFrame(fixed, chosen.schema).scalar()
-
-    # A binary search for the number of cuts below the row's key, unrolled into projections.
-    sliced = rows.withColumns({"_sort_key": sort_key, _SLICE: F.lit(0)})
-    found = F.col(_SLICE)
-    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
-        beyond = F.get(cuts, found + (step - 1)) < F.col("_sort_key")
-        sliced = sliced.withColumn(_SLICE, F.when(beyond, found + step).otherwise(found))
-    return sliced.drop("_sort_key"), count + 1
+    if count == 0:
+        return None
+    return _Cuts(sort_key, rows.sparkSession.createDataFrame(fixed, chosen.schema).scalar(), count)
 
 
 def _carried(
-    sliced: DataFrame, groups: Groups, sort_key: Column, metrics: dict[str, Metric]
+    hot: DataFrame, groups: Groups, order_by: Sequence[ColumnOrName], metrics: Mapping[str, Metric]
 ) -> DataFrame:
     """One row per slice of a hot group. ``MAX_SLICES`` bounds both, so this table is small."""
-    summaries = (
-        sliced.where(groups.is_hot)
-        .groupBy(*groups.columns, _SLICE)
-        .agg(*(metric.summary(sort_key).alias(name) for name, metric in metrics.items()))
+    summaries = hot.groupBy(*groups.columns, _SLICE).agg(
+        *(metric.summary(_sort_key(order_by)).alias(name) for name, metric in metrics.items())
     )
     slices = Window.partitionBy(*groups.columns).orderBy(_SLICE)
     return summaries.select(
         *(F.col(key).alias(f"_of_{key}") for key in (*groups.columns, _SLICE)),
         *(m.carried(F.col(name), slices).alias(f"_carried_{name}") for name, m in metrics.items()),
     )
-
-
-def _unbounded(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -50,7 +50,8 @@ class Groups:
         if self.is_hot is None:
             return rows.join(per_group, on, how)
         parts = F.when(self.is_hot, math.ceil(self.largest / self.slice_rows)).otherwise(1)
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), parts))
+        # The partition's number spreads even exact copies, and is the same when a task is retried.
+        salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), "*"), parts))
         copies = per_group.withColumns(
             {name: F.col(name).cast(rows.schema[name].dataType) for name in on}
         ).withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))

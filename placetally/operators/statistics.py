@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.numbers import nan_to_null
-from placetally.operators.ordered import GroupSum, RunningSum, with_metrics
+from placetally.operators.metrics import GroupSum, RunningSum
+from placetally.operators.ordered import with_metrics
 from placetally.operators.skew import Groups
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}

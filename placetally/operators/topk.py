@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions import ColumnOrName
-from placetally.operators.ordered import RowNumber, with_metrics
+from placetally.operators.metrics import RowNumber
+from placetally.operators.ordered import with_metrics
 from placetally.operators.skew import measure_groups, whole_table
 
 

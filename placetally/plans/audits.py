@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from placetally.functions.dates import parse_printed_date
 from placetally.functions.numbers import is_finite, ratio
 from placetally.functions.text import before_remarks
-from placetally.operators.ordered import Previous, RowNumber, descending, with_metrics
+from placetally.operators.metrics import Previous, RowNumber
+from placetally.operators.ordered import descending, with_metrics
 from placetally.operators.skew import measure_groups
 from placetally.operators.statistics import describe
 from placetally.operators.topk import first_rows

@@ -12,7 +12,8 @@ from placetally.functions.display import fixed_text
 from placetally.functions.numbers import exact_sum, in_billions, nan_to_null, ratio, widened
 from placetally.operators.checks import require_columns
 from placetally.operators.lookup import Lookup
-from placetally.operators.ordered import RowNumber, descending, with_metrics
+from placetally.operators.metrics import RowNumber
+from placetally.operators.ordered import descending, with_metrics
 from placetally.operators.skew import measure_groups
 from placetally.operators.topk import first_rows
 from placetally.plans.continents import with_continent

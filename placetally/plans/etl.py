@@ -1,5 +1,6 @@
-"""The whole ETL in one call: from stored pages to files, and from raw records to the dashboard."""
+"""The whole ETL in one call, from stored pages to files, and the way back in from those files."""
 
+import logging
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -12,14 +13,20 @@ from pyspark.sql import functions as F
 
 from placetally.functions.urls import AllowList
 from placetally.operators.checks import require_columns
-from placetally.plans.export import DEFAULT_FILENAME, export_table
+from placetally.plans.export import DEFAULT_FILENAME, export_paths, store_master, write_text_formats
 from placetally.plans.extraction import page_results, parse_pages, raw_records
 from placetally.plans.transform import transform_pages
 from placetally.schemas import DASHBOARD_COLUMNS, transformed_schema
-from placetally.sources.files import FORMATS, check_formats, load_by_suffix, store, write_files
+from placetally.sources.files import FORMATS, load_by_suffix, store, write_files
 from placetally.sources.folders import join_path, scratch_folder
 
-_COUNTERS = ("total_records", "valid_records", "invalid_records")
+logger = logging.getLogger(__name__)
+
+_METADATA_SCHEMA = (
+    "extraction_date string, success boolean, error string, files_created array<string>, "
+    "total_records bigint, valid_records bigint, invalid_records bigint, "
+    "extraction_time double, transformation_time double, load_time double"
+)
 
 
 @dataclass
@@ -37,21 +44,30 @@ class RunMetadata:
     transformation_time: float | None = None
     load_time: float | None = None
 
-    SCHEMA = (
-        "extraction_date string, success boolean, error string, files_created array<string>, "
-        "total_records bigint, valid_records bigint, invalid_records bigint, "
-        "extraction_time double, transformation_time double, load_time double"
-    )
-
     @contextmanager
     def timed(self, phase: str) -> Iterator[None]:
+        """Record how long the block takes as the time of ``phase``."""
+        logger.info("Starting %s", phase)
         started = time.perf_counter()
         yield
         setattr(self, f"{phase}_time", time.perf_counter() - started)
 
+    def count(self, page_results: DataFrame) -> None:
+        """Take the record counters from the results of all pages."""
+        total, valid = page_results.agg(F.sum("total_records"), F.sum("valid_records")).first()
+        self.total_records, self.valid_records = total or 0, valid or 0
+        self.invalid_records = self.total_records - self.valid_records
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store this as one JSON record."""
+        record = spark.createDataFrame(pa.Table.from_pylist([asdict(self)]), _METADATA_SCHEMA)
+        write_files(record, path, "json")
+
 
 @dataclass(frozen=True)
 class EtlResult:
+    """What became of each page, and of the call as a whole."""
+
     pages: DataFrame
     metadata: RunMetadata
 
@@ -70,7 +86,7 @@ def run_etl(
     what became of the call. A page that fails is only reported; if the call itself fails, the error
     is recorded in ``run_metadata`` and raised.
     """
-    check_formats(formats)
+    paths = export_paths(output_dir, filename, formats)
     spark = snapshots.sparkSession
     run_clock = run_clock or datetime.now()
     metadata = RunMetadata(extraction_date=run_clock.isoformat())
@@ -79,20 +95,18 @@ def run_etl(
             with metadata.timed("extraction"):
                 pages = store(parse_pages(snapshots, allow), join_path(scratch, "pages"))
                 results = store(page_results(pages), join_path(output_dir, "page_results"))
+                metadata.count(results)
             with metadata.timed("transformation"):
-                table = transform_pages(raw_records(pages), run_clock)
-                table = store(table, join_path(scratch, "table"))
+                table = store_master(transform_pages(raw_records(pages), run_clock), paths, scratch)
             with metadata.timed("load"):
-                paths = export_table(table, output_dir, filename, formats)
-        for name, total in zip(_COUNTERS, results.agg(*map(F.sum, _COUNTERS)).first()):
-            setattr(metadata, name, total or 0)
+                write_text_formats(table, paths)
         metadata.success, metadata.files_created = True, list(paths.values())
     except Exception as error:
         metadata.error = str(error)
         raise
     finally:
-        record = spark.createDataFrame(pa.Table.from_pylist([asdict(metadata)]), metadata.SCHEMA)
-        write_files(record, join_path(output_dir, "run_metadata"), "json")
+        logger.info("%s", metadata)
+        metadata.write(spark, join_path(output_dir, "run_metadata"))
     return EtlResult(results, metadata)
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.urls import ACCEPTED, AllowList
-from placetally.operators.ordered import Previous, with_metrics
+from placetally.operators.metrics import Previous
+from placetally.operators.ordered import with_metrics
 from placetally.operators.skew import measure_groups
-from placetally.plans.records import head_count
+from placetally.plans.records import is_valid
 from placetally.schemas import RAW_FIELDS
 from placetally.sources.files import materialize
 from placetally.sources.html import Layout, table_rows
@@ -66,7 +67,7 @@ def page_results(pages: DataFrame, layout: Layout = LIST_LAYOUT) -> DataFrame:
     """For each parsed page: whether it gave records, why not, and how many of them are valid."""
     records = F.filter("rows", lambda row: row["cell_count"] >= layout.min_cells)
     population = RAW_FIELDS.index("population")
-    valid = F.filter(records, lambda row: head_count(F.get(row["cells"], population)) > 0)
+    valid = F.filter(records, lambda row: is_valid(F.get(row["cells"], population)))
     counted = pages.withColumns({"total_records": _size(records), "valid_records": _size(valid)})
     error = (
         F.when(F.col("verdict") != ACCEPTED, F.col("verdict"))

@@ -16,15 +16,14 @@ from placetally.functions.numbers import (
 )
 from placetally.operators.hierarchy import lineages
 from placetally.operators.lookup import Lookup
-from placetally.operators.ordered import (
+from placetally.operators.metrics import (
     DescendingDenseRank,
     GroupSum,
     Previous,
     RowNumber,
     RunningSum,
-    descending,
-    with_metrics,
 )
+from placetally.operators.ordered import descending, with_metrics
 from placetally.operators.skew import measure_groups, whole_table
 from placetally.operators.statistics import describe
 from placetally.plans.continents import with_continent

@@ -1,7 +1,7 @@
 """Stored tables that are kept up to date load by load.
 
-Each load writes only what it changes, and gives the same table however often it is repeated, in
-whichever order loads arrive, and wherever an earlier attempt stopped.
+A load writes only the runs, lists or places that it touches. The table comes out the same however
+often a load is repeated, in whichever order loads arrive, and wherever an earlier attempt stopped.
 """
 
 from datetime import datetime
@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.functions.dates import wall_clock
-from placetally.operators.ordered import Following, Previous, RunningSum, with_metrics
-from placetally.operators.skew import measure_groups
+from placetally.operators.lookup import Lookup
+from placetally.operators.metrics import Following, Metric, Previous, RunningSum
+from placetally.operators.ordered import with_metrics
+from placetally.operators.skew import Groups, measure_groups
 from placetally.plans.records import (
     RECORD_KEY,
     cleaned,
+    count_records,
     has_name,
     is_valid,
     run_entries,
@@ -22,40 +25,39 @@ from placetally.plans.records import (
     with_run,
 )
 from placetally.plans.transform import transform_runs
-from placetally.schemas import RAW_FIELDS, transformed_schema
-from placetally.sources.files import store
+from placetally.schemas import transformed_schema
+from placetally.sources.files import materialize, store
 from placetally.sources.folders import join_path, scratch_folder
 from placetally.sources.stored import AppendTable, GroupTable, KeyedTable
 
-PLACE_KEY = ["url", "country_clean"]
+# The name comes first because sorts compare the first eight bytes, and those of all URLs are alike.
+PLACE_KEY = ["country_clean", "url"]
 
 
 class TransformedRuns:
-    """The transformed list of every run, with a fingerprint of the records it was made from."""
+    """The transformed list of every run, and the number of raw records that it was made from.
+
+    A record never changes once it is delivered, so that number tells whether a run has changed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        progress = "run_id bigint, records bigint, checksum bigint"
+        progress = "run_id bigint, records bigint"
         self.table = GroupTable(spark, path, transformed_schema("run_id"), progress, "run_id")
 
     def load(self, raw: DataFrame, run_clock: datetime) -> int:
-        """Transform the runs in ``raw`` that are new or have changed, and return their number.
+        """Transform the runs in ``raw`` that are new or have grown, and return their number.
 
-        ``raw`` holds all records so far of the runs that it mentions.
+        ``raw`` holds all records so far of the runs that it mentions. Of the other runs in it, no
+        text is cleaned or shuffled.
         """
-        fingerprints = (
-            raw.select("run_id", F.xxhash64("rank", F.to_json(F.struct(*RAW_FIELDS))).alias("hash"))
-            .distinct()
-            .groupBy("run_id")
-            .agg(F.count("*").alias("records"), F.bit_xor("hash").alias("checksum"))
-        )
+        loaded = self.table.index().withColumnRenamed("records", "loaded")
+        grown = count_records(raw).join(loaded, "run_id", "left").where(_exceeds("records", "loaded"))
         with scratch_folder(raw.sparkSession, "runs") as scratch:
-            due = fingerprints.join(self.table.index(), fingerprints.columns, "left_anti")
-            due = store(due, join_path(scratch, "due"))
-            count = due.count()
-            if count:
-                records = measure_groups(raw, "run_id").join(raw, due.select("run_id"), "left_semi")
-                self.table.replace(due, transform_runs(records, run_clock))
-        return count
+            progress = store(grown.select("run_id", "records"), join_path(scratch, "progress"))
+            due = Lookup(progress.select("run_id"), ["run_id"])
+            if due.count:
+                self.table.replace(progress, transform_runs(due.join(raw, "left_semi"), run_clock))
+        return due.count
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -65,18 +67,22 @@ class PublishedLists:
     """Per URL, the valid records of the latest run that delivered any rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        rows = "url string, rank bigint, run_id bigint, country_clean string, population_numeric bigint"
-        edition = "url string, edition struct<started_at:timestamp_ntz,run_id:bigint,records:bigint>"
-        self.table = GroupTable(spark, path, rows, edition, "url")
+        self.table = GroupTable(
+            spark,
+            path,
+            "url string, rank bigint, run_id bigint, country_clean string, "
+            "population_numeric bigint",
+            "url string, edition struct<started_at:timestamp_ntz,run_id:bigint,records:bigint>",
+            "url",
+        )
 
     def load(self, runs: DataFrame, raw: DataFrame) -> int:
         """Publish the runs that supersede their URL's edition, and return their number.
 
         A run supersedes itself once it has more records, so late rows get published too.
         """
-        sizes = raw.groupBy("run_id").agg(F.count_distinct("rank").alias("records"))
         offered = (
-            runs.join(sizes, "run_id")
+            runs.join(count_records(raw), "run_id")
             .groupBy("url")
             .agg(F.max(F.struct("started_at", "run_id", "records")).alias("edition"))
         )
@@ -84,12 +90,11 @@ class PublishedLists:
         newer = offered.join(published, "url", "left").where(_exceeds("edition", "published"))
         with scratch_folder(raw.sparkSession, "editions") as scratch:
             newer = store(newer.drop("published"), join_path(scratch, "newer"))
-            count = newer.count()
-            if count:
-                chosen = newer.select("edition.run_id", "url")
-                records = measure_groups(raw, "run_id").join(raw, chosen)
+            chosen = Lookup(newer.select("edition.run_id", "url"), ["run_id"])
+            if chosen.count:
+                records = chosen.join(raw.drop("date", "source", "scraped_at"), "inner")
                 self.table.replace(newer, valid_records(records, "country_clean", "url"))
-        return count
+        return chosen.count
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -128,7 +133,7 @@ class CurrentFigures:
 
     def read(self) -> DataFrame:
         figure = ("latest.run_id", "latest.population_numeric", "latest.date")
-        return self.table.read().select(*PLACE_KEY, *figure, "first_seen_at")
+        return self.table.read().select("url", "country_clean", *figure, "first_seen_at")
 
 
 class FigureHistory:
@@ -160,57 +165,52 @@ class FigureHistory:
         if earliest is None:
             return False
         known = self.entries.read().where(F.col("started_at") >= wall_clock(earliest))
-        offered = with_run(run_entries(raw), runs, raw).select(self.entries.columns)
-        with scratch_folder(raw.sparkSession, "history") as scratch:
-            new = offered.join(known, ["run_id", "country_clean", "rank"], "left_anti")
-            new = store(new, join_path(scratch, "new"))
-            (since,) = new.agg(F.min("started_at")).first()
-            if since is None:
-                return False
-            self._replay(new, wall_clock(since), scratch)
-            # Entries go in last: if the job stops before, the next merge takes them for new again.
-            return self.entries.append(new)
+        offered = with_run(run_entries(raw), runs, raw)
+        added = self.entries.append(offered.join(known, list(RECORD_KEY), "left_anti"))
+        # Versions follow the entries commit by commit, which also finishes a merge that stopped.
+        for number in sorted({*self.entries.commits()} - {*self.versions.commits()}):
+            self._replay(number)
+        return added
 
     def read(self) -> DataFrame:
         return self.versions.read()
 
-    def _replay(self, new: DataFrame, since: Column, scratch: str) -> None:
-        """Rebuild the versions of the places in ``new`` from ``since`` on."""
-        touched = new.select(PLACE_KEY)
-        past = self.entries.read().where(F.col("started_at") >= since)
-        entries = (
-            past.join(touched.distinct(), PLACE_KEY, "left_semi")
-            .unionByName(new)
-            .groupBy(*PLACE_KEY, F.col("started_at").alias("valid_from"), "run_id")
-            .agg(F.min_by("population_numeric", "rank").alias("population_numeric"))
-        )
+    def _replay(self, number: int) -> None:
+        """Rebuild the versions of the places in one commit of entries, from its earliest run on."""
+        new = self.entries.read_commits([number])
+        since = wall_clock(new.agg(F.min("started_at")).first()[0])
+        touched = new.select(PLACE_KEY).distinct()
+        overtaken = self.entries.read_commits(range(number)).where(F.col("started_at") >= since)
+        entries = new.unionByName(overtaken.join(touched, PLACE_KEY, "left_semi"))
         affected = (
             self.versions.read()
             .where(F.col("valid_to").isNull() | (F.col("valid_to") >= since))
-            .join(touched.distinct(), PLACE_KEY, "left_semi")
+            .join(touched, PLACE_KEY, "left_semi")
         )
-        in_force = affected.where(F.col("valid_from") < since).drop("valid_to")
-        timeline = entries.unionByName(in_force, allowMissingColumns=True)
-        rebuilt = _versions(store(timeline, join_path(scratch, "timeline")))
-        rebuilt = store(rebuilt.select(self.versions.columns), join_path(scratch, "versions"))
-        self.versions.upsert(
-            rebuilt.exceptAll(affected.select(rebuilt.columns)),
-            remove=affected.join(rebuilt, self.versions.key, "left_anti"),
+        in_force = F.col("valid_from") < since
+        timeline = entries.withColumnRenamed("started_at", "valid_from").unionByName(
+            affected.where(in_force).drop("valid_to"), allowMissingColumns=True
         )
+        places = measure_groups(new.unionByName(overtaken), *PLACE_KEY)
+        self.versions.upsert(_versions(timeline, places), number, remove=affected.where(~in_force))
+
+
+def _versions(timeline: DataFrame, places: Groups) -> DataFrame:
+    """Keep the entries that change a figure. Numbering continues from a row's own ``version``."""
+
+    def along_timeline(rows: DataFrame, **metrics: Metric) -> DataFrame:
+        # Slicing reads its input three times, which would multiply from one step to the next.
+        rows = rows if places.is_hot is None else materialize(rows, "timeline")
+        return with_metrics(rows, places, ["valid_from", "run_id", "rank"], **metrics)
 
+    def where_changed(rows: DataFrame, column: str) -> DataFrame:
+        compared = along_timeline(rows, previous=Previous(column))
+        return compared.where(~F.col(column).eqNullSafe(F.col("previous"))).drop("previous")
 
-def _versions(timeline: DataFrame) -> DataFrame:
-    """Keep the entries that change a figure. Numbering continues from an entry's own ``version``."""
-    places, order = measure_groups(timeline, *PLACE_KEY), ["valid_from", "run_id"]
-    compared = with_metrics(timeline, places, order, previous=Previous("population_numeric"))
-    changes = compared.where(~F.col("population_numeric").eqNullSafe(F.col("previous")))
-    numbered = with_metrics(
-        changes,
-        places,
-        order,
-        number=RunningSum(F.coalesce("version", F.lit(1))),
-        valid_to=Following("valid_from"),
-    )
+    # A run has two entries for a place if the row of lower rank came late. That one counts.
+    changes = where_changed(where_changed(timeline, "run_id"), "population_numeric")
+    number = RunningSum(F.coalesce("version", F.lit(1)))
+    numbered = along_timeline(changes, number=number, valid_to=Following("valid_from"))
     return numbered.withColumn("version", F.col("number").cast("int"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.numbers import nan_to_null, ratio
 from placetally.functions.urls import AllowList, https_authority, https_host
-from placetally.plans.records import RECORD_KEY, record_counts
+from placetally.plans.records import count_records, record_counts
 
 
 def url_verdicts(runs: DataFrame, allow: AllowList = AllowList()) -> DataFrame:
@@ -25,9 +25,8 @@ def disputed_hosts(runs: DataFrame, raw: DataFrame, allow: AllowList = AllowList
         https_host("url").alias("host"),
         F.when(loose, "wrongly_accepted").otherwise("wrongly_refused").alias("finding"),
     )
-    sizes = raw.select(*RECORD_KEY).distinct().groupBy("run_id").agg(F.count("*").alias("records"))
     return (
-        disputed.join(sizes, "run_id", "left")
+        disputed.join(count_records(raw), "run_id", "left")
         .groupBy("host", "finding")
         .agg(F.count("*").alias("runs"), F.coalesce(F.sum("records"), F.lit(0)).alias("records"))
     )

@@ -7,20 +7,36 @@ Rows that agree in ``run_id`` and ``rank`` are redelivered copies. They are drop
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetally.functions import ColumnOrName
+from placetally.functions import ColumnOrName, as_column
 from placetally.functions.bins import SIZE_CATEGORIES, Bins
 from placetally.functions.numbers import in_millions, parse_digits, parse_real_number
 from placetally.functions.text import before_remarks, digits_only, strip_percent_signs
+from placetally.operators.distinct import count_distinct_ids
 from placetally.operators.skew import measure_groups
 
 RECORD_KEY = ("run_id", "rank")
 
+# Every number of at most this many digits fits a bigint.
+_SAFE_DIGITS = 18
+
 
 def head_count(population: ColumnOrName = "population") -> Column:
     """The number that a printed population's digits spell; null if there is none that fits."""
     return parse_digits(digits_only(population))
 
 
+def is_valid(population: ColumnOrName = "population") -> Column:
+    """Whether a printed population has a positive ``head_count``. Never null.
+
+    Spark evaluates a filter apart from the columns selected after it, so the number would be
+    parsed twice. A short text cannot overflow, and only needs a digit other than zero.
+    """
+    text = as_column(population)
+    return F.when(F.octet_length(text) <= _SAFE_DIGITS, text.rlike("[1-9]")).otherwise(
+        F.coalesce(head_count(text) > 0, F.lit(False))
+    )
+
+
 def cleaned(raw: DataFrame) -> DataFrame:
     """Add the cleaned and typed forms of name, population and percentage."""
     return raw.withColumns(
@@ -37,17 +53,13 @@ def cleaned(raw: DataFrame) -> DataFrame:
     )
 
 
-def is_valid() -> Column:
-    """Whether a cleaned record has a positive population. Never null."""
-    return F.coalesce(F.col("population_numeric") > 0, F.lit(False))
-
-
 def has_name() -> Column:
+    """Whether anything is left of a cleaned record's name."""
     return F.col("country_clean") != ""
 
 
 def rejection_reason() -> Column:
-    """Why a cleaned record is invalid: no_digits, too_large or not_positive. Null if it is valid."""
+    """Why a cleaned record is invalid: no_digits, too_large or not_positive; else null."""
     return (
         F.when(F.col("population_clean") == "", "no_digits")
         .when(F.col("population_numeric").isNull(), "too_large")
@@ -72,8 +84,7 @@ def distinct_records(raw: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def valid_records(raw: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Every valid record once, with its key, its population and the given columns."""
-    valid = cleaned(raw).where(is_valid())
-    return valid.select(*RECORD_KEY, "population_numeric", *columns).distinct()
+    return distinct_records(raw.where(is_valid()), "population_numeric", *columns)
 
 
 def run_entries(raw: DataFrame) -> DataFrame:
@@ -92,18 +103,24 @@ def with_run(rows: DataFrame, runs: DataFrame, raw: DataFrame) -> DataFrame:
     return measure_groups(raw, "run_id").join(rows, runs.select("run_id", "url", "started_at"))
 
 
+def count_records(raw: DataFrame, **conditions: Column) -> DataFrame:
+    """Per run: its delivered ``rows``, its distinct ``records``, and those meeting each condition."""
+    return count_distinct_ids(raw, ["run_id"], "rank", {"records": F.lit(True), **conditions})
+
+
 def record_counts(raw: DataFrame) -> DataFrame:
     """Per run: its distinct, valid, invalid and unreadable records, and its redelivered rows."""
-    records = (
-        cleaned(raw)
-        .groupBy(*RECORD_KEY, (F.col("population_numeric") > 0).alias("positive"))
-        .agg(F.count("*").alias("deliveries"))
+    counted = count_records(
+        raw.withColumn("is_valid", is_valid()),
+        valid_records=F.col("is_valid"),
+        unreadable_records=F.when(~F.col("is_valid"), head_count().isNull()),
     )
-    valid = F.count_if("positive")
-    return records.groupBy("run_id").agg(
-        F.count("*").alias("total_records"),
-        valid.alias("valid_records"),
-        (F.count("*") - valid).alias("invalid_records"),
-        F.count_if(F.col("positive").isNull()).alias("unreadable_records"),
-        F.sum(F.col("deliveries") - 1).alias("redelivered_rows"),
+    records = F.col("records")
+    return counted.select(
+        "run_id",
+        records.alias("total_records"),
+        "valid_records",
+        (records - F.col("valid_records")).alias("invalid_records"),
+        "unreadable_records",
+        (F.col("rows") - records).alias("redelivered_rows"),
     )

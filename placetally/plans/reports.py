@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from placetally.functions.bins import SIZE_CATEGORIES, Bins
 from placetally.functions.display import thousands_text
 from placetally.functions.numbers import exact_sum, ratio
-from placetally.operators.skew import Groups
+from placetally.operators.distinct import count_distinct_ids
+from placetally.operators.skew import Groups, measure_groups
 from placetally.operators.statistics import describe
 from placetally.operators.topk import first_rows
 from placetally.plans.records import with_size
@@ -60,24 +61,40 @@ def run_statistics(valid: DataFrame, runs: Groups) -> DataFrame:
 
 
 def category_counts(valid: DataFrame, bins: Bins = SIZE_CATEGORIES) -> DataFrame:
-    """Each run's places per size category, empty ones included, numbered from the fullest."""
-    order = bins.order("population_numeric")
+    """Each run's places per size category, empty ones included, numbered from the fullest.
+
+    Places are told apart by rank, so ``valid`` may still hold redelivered copies.
+    """
+    labels = dict(enumerate(bins.labels, 1))
+    counted = count_distinct_ids(
+        valid.withColumn("order", bins.order("population_numeric")),
+        ["run_id"],
+        "rank",
+        {f"places_{order}": F.col("order") == order for order in labels},
+    )
     slots = (
         F.struct(
-            (-F.count_if(F.col("order") == number)).alias("fewer"),
-            F.lit(number).alias("order"),
+            (-F.col(f"places_{order}")).alias("fewer"),
+            F.lit(order).alias("order"),
             F.lit(label).alias("label"),
         )
-        for number, label in enumerate(bins.labels, 1)
+        for order, label in labels.items()
     )
-    counted = valid.select("run_id", order.alias("order")).groupBy("run_id")
-    return (
-        counted.agg(F.sort_array(F.array(*slots)).alias("slots"))
-        .select("run_id", F.posexplode("slots").alias("index", "slot"))
-        .select(
-            "run_id",
-            F.col("slot.label").alias("population_category"),
-            (-F.col("slot.fewer")).alias("places"),
-            (F.col("index") + 1).alias("position"),
-        )
+    fullest_first = F.posexplode(F.sort_array(F.array(*slots))).alias("index", "slot")
+    return counted.select("run_id", fullest_first).select(
+        "run_id",
+        F.col("slot.label").alias("population_category"),
+        (-F.col("slot.fewer")).alias("places"),
+        (F.col("index") + 1).alias("position"),
     )
+
+
+def report_tables(valid: DataFrame) -> dict[str, DataFrame]:
+    """All parts of the closing report by name. Each reads ``valid``, so that should be stored."""
+    leading = leading_places(valid)
+    return {
+        "report": closing_figures(valid, leading),
+        "first_ten": leading.withColumnsRenamed(REPORT_HEADINGS),
+        "statistics": run_statistics(valid, measure_groups(valid, "run_id")),
+        "category_counts": category_counts(valid),
+    }

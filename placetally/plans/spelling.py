@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.operators.lookup import Lookup
-from placetally.operators.ordered import RowNumber, with_metrics
+from placetally.operators.metrics import RowNumber
+from placetally.operators.ordered import with_metrics
 from placetally.operators.skew import whole_table
 from placetally.plans.continents import unmapped_names
 from placetally.sources.files import materialize

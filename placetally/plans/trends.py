@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from placetally.functions.numbers import exact_sum
 from placetally.operators.lookup import Lookup
-from placetally.operators.ordered import Following, Previous, with_metrics
+from placetally.operators.metrics import Following, Previous
+from placetally.operators.ordered import with_metrics
 from placetally.operators.skew import measure_groups
 from placetally.plans.continents import with_continent
 from placetally.plans.records import RECORD_KEY, cleaned, has_name, is_valid, run_entries

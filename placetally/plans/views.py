@@ -6,12 +6,14 @@ once and every setting is answered from them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.functions.numbers import widened
 from placetally.operators.lookup import Lookup
-from placetally.operators.skew import measure_groups
+from placetally.operators.metrics import Following, GroupSum, RunningSum
+from placetally.operators.ordered import with_metrics
+from placetally.operators.skew import measure_groups, min_slice_rows, small_groups
 from placetally.operators.topk import first_rows
 from placetally.plans.continents import with_continent
 from placetally.plans.dashboard import ALL, DEFAULT_TOP_N, Keys
@@ -38,18 +40,32 @@ def rankings(
     return first_rows(rows, VIEW_KEY, Keys().largest_first(), depth)
 
 
-def view_summaries(ranked: DataFrame) -> DataFrame:
-    """For every prefix of the rankings: its rows, their population and its first and last figure."""
-    ranking = Window.partitionBy(*VIEW_KEY).orderBy(*Keys().largest_first())
-    prefix = ranking.rowsBetween(Window.unboundedPreceding, 0)
-    population = widened(F.coalesce("population_numeric", F.lit(0)))
-    return ranked.select(
+def view_summaries(
+    figures: DataFrame, continents: Lookup, depth: int, filters: Sequence[str] | None = None
+) -> DataFrame:
+    """For every prefix of the ``rankings``: its rows, their population, its first and last figure.
+
+    ``is_whole`` marks the longest prefix of a ranking.
+    """
+    if depth <= min_slice_rows(figures.sparkSession):
+        views = small_groups(*VIEW_KEY)
+    else:
+        views = measure_groups(figures, "dataset_id").subdivided("continent_filter")
+    prefixes = with_metrics(
+        rankings(figures, continents, depth, filters),
+        views,
+        Keys().largest_first(),
+        shown_population=RunningSum(widened(F.coalesce("population_numeric", F.lit(0)))),
+        first_figure_id=GroupSum(F.when(F.col("position") == 1, F.col("figure_id"))),
+        next_position=Following("position"),
+    )
+    return prefixes.select(
         *VIEW_KEY,
         F.col("position").alias("shown_rows"),
-        F.sum(population).over(prefix).alias("shown_population"),
-        F.first("figure_id").over(prefix).alias("first_figure_id"),
+        "shown_population",
+        "first_figure_id",
         F.col("figure_id").alias("last_figure_id"),
-        F.lead(F.lit(False), default=True).over(ranking).alias("is_whole"),
+        F.col("next_position").isNull().alias("is_whole"),
     )
 
 
@@ -58,7 +74,7 @@ def store_all_views(figures: DataFrame, continents: Lookup, path: str) -> DataFr
 
     The files are sorted by dataset, so ``stored_views`` reads little more than what it returns.
     """
-    summaries = view_summaries(rankings(figures, continents, max(SLIDER_STOPS), CONTINENT_FILTERS))
+    summaries = view_summaries(figures, continents, max(SLIDER_STOPS), CONTINENT_FILTERS)
     shown_rows = F.col("shown_rows")
     view = F.struct("continent_filter", "shown_rows", "shown_population", "last_figure_id")
     at_stops = F.filter(
@@ -104,10 +120,18 @@ def deepest_request(requests: DataFrame) -> int:
 
 
 def places_per_request(requests: DataFrame, figures: DataFrame, continents: Lookup) -> DataFrame:
-    """The places that each request shows, with their ``position``."""
+    """The places that each request shows, with their ``position``.
+
+    Requests meet the rankings tier by tier, so one very deep request does not make all the others
+    run through a whole dataset.
+    """
     ranked = rankings(figures, continents, deepest_request(requests))
-    views = measure_groups(requests, "dataset_id").subdivided("continent_filter")
-    answers = views.join(request_settings(requests), ranked)
+    tiers = F.explode(F.sequence(F.lit(0), _tier("top_n")))
+    views = measure_groups(requests, "dataset_id").subdivided("continent_filter", "tier")
+    answers = views.join(
+        request_settings(requests).withColumn("tier", tiers),
+        ranked.withColumn("tier", _tier("position")),
+    )
     return answers.where(F.col("position") <= F.col("top_n")).select(
         "request_id", "position", "figure_id", "country_clean", "population_numeric"
     )
@@ -125,6 +149,12 @@ def summary_per_request(settings: DataFrame, summaries: DataFrame) -> DataFrame:
     return answered.select(*settings.columns, *_size_or_zero(), "first_figure_id")
 
 
+def _tier(position: str) -> Column:
+    """0 for the positions that the slider reaches, and one more each time that reach doubles."""
+    reaches = F.greatest(F.col(position) / max(SLIDER_STOPS), F.lit(1))
+    return F.ceil(F.log2(reaches)).cast("int")
+
+
 def _size_or_zero(prefix: str = "") -> list[Column]:
     return [
         F.coalesce(f"{prefix}shown_rows", F.lit(0)).alias("shown_rows"),

@@ -35,19 +35,27 @@ _READ_OPTIONS = {
     "parquet": {},
 }
 
+_CONCURRENT_ACTIONS = 8
+
 
 def check_formats(formats: Iterable[str]) -> None:
+    """Raise for the first name that is not one of ``FORMATS``."""
     for name in formats:
         if name not in FORMATS:
             raise ValueError(f"Unsupported format {name!r}; use one of {', '.join(FORMATS)}")
 
 
 def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> str:
-    """Write ``rows`` as a folder of files in place of any earlier output, and return its path."""
+    """Write ``rows`` as a folder of files in place of an earlier table, and return its path.
+
+    A path that holds anything but Spark's part files is refused, so a typo cannot cost a folder.
+    """
     check_formats([file_format])
+    if folders.holds_other_files(rows.sparkSession, path):
+        raise FileExistsError(f"{path} is not a table written by Spark, so it is not replaced")
     writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS[file_format])
-    writer.format(file_format).save(path)
-    return path
+    writer.format(file_format).save(str(path))
+    return str(path)
 
 
 def read_files(
@@ -55,8 +63,7 @@ def read_files(
 ) -> DataFrame:
     """Read a file or folder. Without a schema, CSV columns are named by the header and are text."""
     check_formats([file_format])
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(f"No such file or folder: {path}")
+    folders.require_path(spark, path)
     reader = spark.read.options(**_READ_OPTIONS[file_format]).format(file_format)
     return reader.load(str(path), schema=schema)
 
@@ -65,8 +72,7 @@ def load_by_suffix(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """Read a path ending in ``.csv``, ``.json`` or ``.parquet`` with the matching reader."""
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(f"No such file or folder: {path}")
+    folders.require_path(spark, path)
     suffix = PurePosixPath(path).suffix
     if suffix[1:] not in FORMATS:
         raise ValueError(f"Unsupported suffix {suffix!r} in {path}")
@@ -87,12 +93,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``store`` each table under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(store, rows, folders.join_path(folder, name)) for name, rows in tables.items()]
+    writes = [partial(store, tables[name], folders.join_path(folder, name)) for name in tables]
     return dict(zip(tables, run_together(spark, writes)))
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

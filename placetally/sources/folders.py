@@ -1,4 +1,7 @@
-"""Paths on the cluster's file system, and work folders that every executor can reach."""
+"""Paths on the cluster's file system, and work folders that every executor can reach.
+
+PySpark has no file API of its own, so this module, and no other, calls Hadoop's through the JVM.
+"""
 
 import tempfile
 import uuid
@@ -19,11 +22,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_path(spark: SparkSession, path: str) -> None:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No such file or folder: {path}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
 
 
+def holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with more than part files and hidden entries."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    visible, parts = (file_system.globStatus(location.suffix(p)) for p in ("/[!_.]*", "/part-*"))
+    return file_system.isFile(location) or len(visible) > len(parts)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
@@ -74,5 +91,6 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

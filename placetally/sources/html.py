@@ -18,8 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from placetally.functions import ColumnOrName, as_column
 from placetally.sources import markup
+from placetally.sources.markup import Element, PageReader
 
-# Send the page scanner along with its tasks, so that executors need no copy of this package.
+# Send the page reader along with its tasks, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -67,70 +68,76 @@ def table_grid(html: ColumnOrName, container: str) -> Column:
 
 def _scan(scan_page: Callable, result: pa.DataType, html: ColumnOrName, *more: Column) -> Column:
     def scan_pages(*columns: pa.Array) -> pa.Array:
-        pages = zip(*(column.to_pylist() for column in columns))
-        return pa.array([scan_page(*page) if page[0] else None for page in pages], result)
+        reader, pages = PageReader(), zip(*(column.to_pylist() for column in columns))
+        return pa.array([scan_page(reader, *page) if page[0] else None for page in pages], result)
 
     scan = F.arrow_udf(scan_pages, from_arrow_type(result))
     # Unless told otherwise, the optimizer copies the call into each filter on its result.
     return scan.asNondeterministic()(F.make_valid_utf8(as_column(html)), *more)
 
 
-def _ranked_rows(layout: Layout, html: str, max_rows: int | None) -> list[tuple] | None:
-    container = markup.first_element(html, layout.container)
-    if container is None:
-        return None
+def _ranked_rows(
+    layout: Layout, reader: PageReader, html: str, max_rows: int | None
+) -> list[tuple] | None:
     row_name, cell_name = layout.row and layout.row.lower(), layout.cell.lower()
-    wanted = sys.maxsize if max_rows is None else layout.skip_rows + max(max_rows, 0)
-    rows, cells = ([] if row_name else [container]), []
-    for element in markup.descendants(html, container, {row_name, cell_name} - {None}):
-        if element.name == row_name:
-            if len(rows) >= wanted and all(row.end < element.start for row in rows):
-                break
-            if len(rows) < wanted:
-                rows.append(element)
-        if element.name == cell_name:
-            cells.append(element)
-
+    enough = None if max_rows is None else layout.skip_rows + max(max_rows, 0)
+    if row_name:
+        elements = reader.open(html, layout.container, [row_name, cell_name], enough)
+    else:
+        elements = reader.open(html, layout.container, [cell_name])
+    if elements is None:
+        return None
+    container, *inside = elements
+    rows = [e for e in inside if e.tag.name == row_name] if row_name else [container]
+    cells = [element for element in inside if element.tag.name == cell_name]
     starts = [cell.start for cell in cells]
     ranked = []
-    for rank, row in enumerate(rows[layout.skip_rows :], 1):
-        inside = cells[bisect_left(starts, row.start + 1) : bisect_left(starts, row.end + 1)]
-        texts = [markup.visible_text(html, cell) for cell in inside[: layout.cells_read]]
-        ranked.append((rank, len(inside), texts))
+    for rank, row in enumerate(rows[layout.skip_rows : enough], 1):
+        own = cells[bisect_left(starts, row.start + 1) : bisect_left(starts, row.end)]
+        ranked.append((rank, len(own), list(map(reader.text, own[: layout.cells_read]))))
     return ranked
 
 
-def _grid_rows(selector: str, html: str) -> list[tuple] | None:
-    table = markup.first_element(html, selector)
-    if table is None:
+def _grid_rows(selector: str, reader: PageReader, html: str) -> list[tuple] | None:
+    elements = reader.open(html, selector, ["tr", "td", "th"])
+    if elements is None:
         return None
-    rows = {}
-    for element in list(markup.descendants(html, table, {"tr", "td", "th"})):
-        if element.name == "tr" and element.parent is table:
-            rows[element.start] = []
-        elif element.name != "tr" and element.parent.start in rows:
-            rows[element.parent.start].append(element)
-
+    rows = _outermost_rows(elements)
     slots = [{} for _ in rows]
-    for number, cells in enumerate(rows.values()):
+    for number, cells in enumerate(rows):
         column = 0
         for cell in cells:
             while column in slots[number]:
                 column += 1
-            columns = range(column, column + min(_span(cell, "colspan"), _MAX_COLSPAN))
-            spanned = dict.fromkeys(columns, markup.visible_text(html, cell))
-            for row in slots[number : number + _span(cell, "rowspan")]:
-                row.update(spanned)
+            slots[number][column] = text = reader.text(cell)
+            if "colspan" in cell.tag.attributes or "rowspan" in cell.tag.attributes:
+                columns = range(column, column + min(_span(cell, "colspan"), _MAX_COLSPAN))
+                for row in slots[number : number + _span(cell, "rowspan")]:
+                    row.update(dict.fromkeys(columns, text))
     return [
         (
-            all(cell.name == "th" for cell in cells),
+            all(cell.tag.name == "th" for cell in cells),
             len(cells),
-            [row.get(column) for column in range(max(row, default=-1) + 1)],
+            list(map(row.get, range(max(row, default=-1) + 1))),
         )
-        for cells, row in zip(rows.values(), slots)
+        for cells, row in zip(rows, slots)
     ]
 
 
-def _span(cell: markup.Element, name: str) -> int:
-    value = markup.attribute(cell.attributes, name).strip()
+def _outermost_rows(elements: list[Element]) -> list[list[Element]]:
+    """The cells of each row, leaving out everything that lies within a cell."""
+    rows, cell_end = [], 0
+    for element in elements[1:]:
+        if element.start < cell_end:
+            continue
+        if element.tag.name == "tr":
+            rows.append([])
+        elif element.tag.name in ("td", "th") and rows:
+            rows[-1].append(element)
+            cell_end = element.end
+    return rows
+
+
+def _span(cell: Element, name: str) -> int:
+    value = cell.tag.attributes.get(name, "").strip()
     return max(int(value), 1) if value.isdecimal() and len(value) < 6 else 1

@@ -1,141 +1,167 @@
-"""Finding elements and their visible text in one HTML page. Runs inside Spark tasks."""
+"""Finding elements and their visible text in one HTML page. Runs inside Spark tasks.
+
+A page is cut at its tags by one regular expression, and only the tags that matter are then matched
+up, which is several times faster than ``html.parser``.
+"""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from html import unescape
 
 from placetally.functions.text import WHITE_SPACE
 
-_FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-_NOT_SHOWN = "|".join(
-    [r"<!--.*?(?:-->|\Z)"]
-    + [rf"<{name}(?=[\s/>]).*?(?:</{name}\s*+>|\Z)" for name in ("script", "style")]
+_MARKUP = re.compile(
+    r"""(<(?:
+        !--.*?(?:-->|\Z)
+      | script(?=[\s/>]).*?(?:</script\s*+>|\Z)
+      | style(?=[\s/>]).*?(?:</style\s*+>|\Z)
+      | /?[a-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?
+    ))""",
+    re.IGNORECASE | re.DOTALL | re.ASCII | re.VERBOSE,
 )
-_ANY_NAME = r"[a-z][^\s/>]*+"
-
-_MARKUP = re.compile(rf"{_NOT_SHOWN}|</?[a-z]{_ATTRIBUTES}>?", _FLAGS)
-_BREAK = re.compile(rf"</?br(?=[\s/>]){_ATTRIBUTES}>", _FLAGS)
+_TAG = re.compile(r"<(/?)(?!script[\s/>]|style[\s/>])([a-z][^\s/>]*+)(.*)>", re.I | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DISPLAY_NONE = re.compile(r"display\s*:\s*none", _FLAGS)
+_DISPLAY_NONE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 
-# HTML elements that have no content, and those that a start tag ends without an end tag.
+# HTML elements that have no content.
 _VOID = {"area", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
-_ENDED_BY = {
-    "tr": {"tr", "td", "th"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "li": {"li", "a"},
-    "a": {"a"},
-}
-# Elements that shield their ancestors from those implied ends.
-_SCOPES = {"tr": {"table"}, "td": {"table"}, "th": {"table"}, "li": {"ul", "ol"}}
-
-
-@dataclass(slots=True)
-class Element:
-    name: str
-    attributes: str
-    start: int
-    end: int
-    parent: "Element | None" = None
-    hidden: bool = False
-
+# The open elements that a start tag ends, for pages that leave out end tags.
+_IMPLIED_ENDS = {"tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "li": ("li",), "a": ("a",)}
+# A tag cannot end an element that lies outside the nearest of these.
+_TABLE_SCOPE = ("table",)
+_LIST_SCOPE = ("table", "ul", "ol")
 
-def attribute(attributes: str, name: str) -> str:
-    """The value of one attribute in the text of a start tag, '' if it is absent."""
-    for key, *values in _ATTRIBUTE.findall(attributes):
-        if key.lower() == name:
-            return "".join(values)
-    return ""
 
+@dataclass(slots=True, eq=False)
+class Tag:
+    """A start or end tag. Comments, scripts and styles are tags without a name."""
 
-def first_element(html: str, selector: str) -> Element | None:
-    """The first match of ``tag``, ``.class`` or ``tag.class``; None if it is never closed."""
-    name, _, token = selector.partition(".")
-    for tag in _tags(re.escape(name) or _ANY_NAME).finditer(html):
-        closing, found, attributes = tag.groups()
-        if not found or closing or token not in attributes:
-            continue
-        if not token or token in attribute(attributes, "class").split():
-            end_tag = _end_tag(html, found, tag.end())
-            return end_tag and Element(found.lower(), attributes, tag.end(), end_tag[0])
-    return None
-
+    name: str
+    closing: bool
+    hidden: bool
+    attributes: dict[str, str]
 
-def descendants(html: str, root: Element, names: set[str]):
-    """Yield the elements inside ``root`` that have one of ``names``, in document order.
-
-    An element's ``end`` is final once an element that starts beyond it has been yielded.
-    """
-    tracked = names.union(*(_ENDED_BY.get(name, ()) for name in names))
-    tracked = tracked.union(*(_SCOPES.get(name, ()) for name in tracked))
-    current = root
-    for tag in _tags("|".join(sorted(tracked))).finditer(html, root.start, root.end):
-        closing, name, attributes = tag.groups()
-        if not name:
-            return
-        name = name.lower()
-        if closing:
-            ended, scopes = current, _SCOPES.get(name, ())
-            while ended is not root and ended.name != name and ended.name not in scopes:
-                ended = ended.parent
-            while ended is not root and ended.name == name and current is not ended.parent:
-                current.end, current = tag.start(1) - 1, current.parent
-            continue
-        while current is not root and current.name in _ENDED_BY.get(name, ()):
-            current.end, current = tag.start(1) - 1, current.parent
-        hidden = current.hidden or _is_hidden(attributes)
-        current = Element(name, attributes, tag.end(), root.end, current, hidden)
-        if name in names:
-            yield current
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element that reaches from tag number ``start`` of its page to tag number ``end``."""
 
-def visible_text(html: str, element: Element) -> str:
-    """The text that a browser shows for an element, on one line; '' if it cannot be decoded."""
-    if element.hidden:
-        return ""
-    text = html[element.start : element.end]
+    tag: Tag
+    start: int
+    end: int
+    parent: "Element | None"
+
+
+class PageReader:
+    """Reads one page after another, remembering the tags and entities that it has seen before."""
+
+    def __init__(self):
+        self._read_tag, self._decode = cache(_read_tag), cache(_decode)
+        self._texts: list[str] = []
+
+    def open(
+        self, html: str, selector: str, names: Sequence[str], enough: int | None = None
+    ) -> list[Element] | None:
+        """The first match of ``tag``, ``.class`` or ``tag.class``, then elements inside it.
+
+        These come in document order and include all that have one of ``names``, until ``enough``
+        with the first name are complete. None means that nothing matches or the match is unclosed.
+        """
+        parts = _MARKUP.split(html)
+        tags, self._texts = list(map(self._read_tag, parts[1::2])), parts[2::2]
+        container = _find_container(tags, selector)
+        if container is None:
+            return None
+        inside = _pair_tags(tags, container, names, enough)
+        for element in inside:
+            if element.tag.name == "br" and not element.tag.hidden:
+                self._texts[element.start] = " " + self._texts[element.start]
+        for element in inside:
+            if element.tag.hidden:
+                self._texts[element.start : element.end] = [""] * (element.end - element.start)
+        return [container, *inside]
+
+    def text(self, element: Element) -> str:
+        """The text that a browser shows for an element of the open page, on one line."""
+        pieces = self._texts[element.start : element.end]
+        text = "".join(pieces)
+        if "&" in text:
+            text = "".join(map(self._decode, pieces))
+        if "  " in text or not text.isprintable():
+            text = _SPACES.sub(" ", text)
+        return text.strip(" ")
+
+
+def _read_tag(source: str) -> Tag:
+    found = _TAG.fullmatch(source)
+    slash, name, rest = found.groups() if found else ("", "", "")
+    pairs = reversed(_ATTRIBUTE.findall(rest))
+    attributes = {key.lower(): "".join(values) for key, *values in pairs}
+    hidden = _DISPLAY_NONE.search(attributes.get("style", ""))
+    return Tag(name.lower(), bool(slash), bool(hidden), attributes)
+
+
+def _decode(text: str) -> str:
     try:
-        if "<" in text:
-            shown = _without_hidden(text) if _DISPLAY_NONE.search(text) else text
-            text = "".join(map(unescape, _MARKUP.split(_BREAK.sub(" ", shown))))
-        else:
-            text = unescape(text)
+        return unescape(text)
     except ValueError:
+        # Python refuses to read a character number of thousands of digits.
         return ""
-    return _SPACES.sub(" ", text).strip(" ")
-
-
-def _tags(names: str) -> re.Pattern:
-    """Match up to the next tag with one of ``names``, or else to the end with no groups set."""
-    other = rf"<(?!/?(?:{names})(?=[\s/>]){_ATTRIBUTES}>)(?:/?[a-z]{_ATTRIBUTES})?"
-    skipped = rf"(?:[^<]++|{_NOT_SHOWN}|{other})*+"
-    return re.compile(rf"{skipped}(?:<(/?)({names})(?=[\s/>])({_ATTRIBUTES})>|\Z)", _FLAGS)
 
 
-def _end_tag(html: str, name: str, start: int) -> tuple[int, int] | None:
-    """Where the end tag stands of the element whose content begins at ``start``."""
-    depth = 1
-    for tag in _tags(re.escape(name)).finditer(html, start):
-        if tag[2]:
-            depth += -1 if tag[1] else 1
-            if depth == 0:
-                return tag.start(1) - 1, tag.end()
+def _find_container(tags: list[Tag], selector: str) -> Element | None:
+    name, _, token = selector.partition(".")
+    for start, tag in enumerate(tags):
+        if tag.closing or not tag.name or name.lower() not in ("", tag.name):
+            continue
+        if not token or token in tag.attributes.get("class", "").split():
+            depth = 0
+            for end in (n for n in range(start, len(tags)) if tags[n].name == tag.name):
+                depth += -1 if tags[end].closing else 1
+                if depth == 0:
+                    return Element(tag, start, end, None)
+            break
     return None
 
 
-def _is_hidden(attributes: str) -> bool:
-    return ":" in attributes and bool(_DISPLAY_NONE.search(attribute(attributes, "style")))
-
-
-def _without_hidden(html: str) -> str:
-    shown, position = [], 0
-    for tag in _tags(_ANY_NAME).finditer(html):
-        closing, name, attributes = tag.groups()
-        if name and not closing and tag.start(1) > position and _is_hidden(attributes):
-            shown.append(html[position : tag.start(1) - 1])
-            end_tag = tag.span() if name.lower() in _VOID else _end_tag(html, name, tag.end())
-            position = end_tag[1] if end_tag else len(html)
-    return "".join(shown) + html[position:]
+def _pair_tags(
+    tags: list[Tag], root: Element, names: Sequence[str], enough: int | None
+) -> list[Element]:
+    """The elements in ``root`` that have one of ``names``, or bear on their extent or their text."""
+    followed = {"br", *names, *_LIST_SCOPE, *(tag.name for tag in set(tags) if tag.hidden)}
+    followed.update(*(_IMPLIED_ENDS.get(name, ()) for name in names))
+    elements, current, counted = [], root, 0
+    for number, tag in enumerate(tags[root.start + 1 : root.end], root.start + 1):
+        name = tag.name
+        if name not in followed:
+            continue
+        if current is root and enough is not None and counted >= enough:
+            break
+        if name in _VOID:
+            elements.append(Element(tag, number, number, current))
+        elif not tag.closing:
+            if name in _IMPLIED_ENDS:
+                current = _close(current, _IMPLIED_ENDS[name], number)
+            current = Element(tag, number, root.end, current)
+            elements.append(current)
+            counted += name == names[0]
+        elif name == current.tag.name and current is not root:
+            current.end, current = number, current.parent
+        else:
+            current = _close(current, (name,), number)
+    return elements
+
+
+def _close(current: Element, names: Sequence[str], end: int) -> Element:
+    """End the nearest open element with one of ``names``, if any; return what is then open."""
+    scope, target = _LIST_SCOPE if "li" in names else _TABLE_SCOPE, current
+    while target.parent and target.tag.name not in names:
+        if target.tag.name in scope:
+            return current
+        target = target.parent
+    while target.parent and current is not target.parent:
+        current.end, current = end, current.parent
+    return current

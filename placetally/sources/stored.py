@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from placetally.operators.skew import measure_groups
 from placetally.sources import folders
-from placetally.sources.files import store
+from placetally.sources.files import store, write_files
 
 COMMIT = "commit"
 
@@ -33,6 +33,7 @@ class AppendTable:
         self.columns = StructType.fromDDL(schema).names
 
     def commits(self) -> list[int]:
+        """The numbers of the finished commits, ascending."""
         markers = folders.glob(self.spark, folders.join_path(self.path, f"{COMMIT}=*", _MARKER))
         return sorted(int(re.search(rf"=(\d+)/{_MARKER}$", marker)[1]) for marker in markers)
 
@@ -88,24 +89,30 @@ class KeyedTable:
     def upsert(
         self, rows: DataFrame, number: int | None = None, remove: DataFrame | None = None
     ) -> bool:
-        """Insert or replace ``rows`` and drop the keys in ``remove``, as ``AppendTable.append``."""
+        """Drop the keys in ``remove``, then insert or replace ``rows``, in one commit.
+
+        ``number`` and the result mean what they do for ``AppendTable.append``.
+        """
         changes = rows.select(self.columns).withColumn(_REMOVED, F.lit(False))
         if remove is not None:
             gone = remove.select(self.key).withColumn(_REMOVED, F.lit(True))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         next_number = self.next_commit() if number is None else number
         if next_number > 0 and next_number % _SNAPSHOT_INTERVAL == 0:
+            if number is None and changes.isEmpty():
+                return False
             changes = self._overlay(self.read().withColumn(_REMOVED, F.lit(False)), changes)
         return self._changes.append(changes, number)
 
     def read(self) -> DataFrame:
+        """The last snapshot, overlaid with each key's newest change since then."""
         numbers = self._current_commits()
-        rows = self._changes.read_commits(numbers[:1])
-        if len(numbers) > 1:
-            changes = self._changes.read_commits(numbers[1:])
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(COMMIT))
+        changes = self._changes.read_commits(numbers[1:])
+        if len(numbers) > 2:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(COMMIT), _REMOVED)
             changes = changes.withColumn("_age", F.row_number().over(newest_first))
-            rows = self._overlay(rows, changes.where(F.col("_age") == 1).drop("_age"))
+            changes = changes.where(F.col("_age") == 1).drop("_age")
+        rows = self._overlay(self._changes.read_commits(numbers[:1]), changes)
         return rows.where(~F.col(_REMOVED)).select(self.columns)
 
     def superseded_folders(self) -> list[str]:
@@ -142,10 +149,11 @@ class GroupTable:
     def replace(self, index: DataFrame, rows: DataFrame) -> None:
         """Give the groups in ``index`` these rows, or none if ``rows`` has none for them."""
         number = self._index.next_commit()
-        store(rows.select(self._rows.columns), self._rows.folder(number))
+        write_files(rows.select(self._rows.columns), self._rows.folder(number))
         self._index.upsert(index.withColumn("rows_commit", F.lit(number).cast("bigint")), number)
 
     def read(self) -> DataFrame:
+        """Every group's rows from the commit that the index names for it."""
         index = self._index.read().select(self.key, F.col("rows_commit").alias(COMMIT))
         in_use = sorted(row[COMMIT] for row in index.select(COMMIT).distinct().collect())
         rows = self._rows.read_commits(in_use)

@@ -9,6 +9,9 @@ from placetally.sources.files import read_files
 # Spark gives one task at least this much of a file, however costly its rows are to process.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+MAX_BATCH_BYTES = 256 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return folders.join_path(data_dir, f"{name}.parquet")
@@ -24,13 +27,24 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
+def read_saved_pages(spark: SparkSession, path: str, url: str, max_records: int) -> DataFrame:
+    """HTML files that were saved from ``url``, as ``page_snapshots``. Ids derive from file names."""
+    folders.require_path(spark, path)
+    return spark.read.text(str(path), wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("snapshot_id"),
+        F.lit(url).alias("url"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(max_records).alias("max_records"),
+        F.col("value").alias("html"),
+    )
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 256 << 30
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """An input table as a stream of arriving files, with its declared schema."""
     path = table_path(data_dir, name)
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(f"No such file or folder: {path}")
+    folders.require_path(spark, path)
     if folders.is_file(spark, path):
         # A file stream takes folders and patterns only.
         path = folders.join_path(data_dir, f"{{{name}.parquet}}")

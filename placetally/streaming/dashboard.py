@@ -22,7 +22,6 @@ from placetally.plans.figures import populated
 from placetally.plans.views import (
     SLIDER_STOPS,
     deepest_request,
-    rankings,
     request_settings,
     summary_per_request,
     view_summaries,
@@ -145,4 +144,4 @@ class LiveAnswers(TableStream):
         return self.answers.read().drop("requested_at")
 
     def _summaries(self, depth: int) -> DataFrame:
-        return view_summaries(rankings(self.figures, self.continents, depth))
+        return view_summaries(self.figures, self.continents, depth)

@@ -1,29 +1,59 @@
-"""The command line: ``python -m placetally list`` and ``python -m placetally run JOB DATA_DIR``."""
+"""The command line. ``python -m placetally --help`` lists the commands."""
 
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 
+from placetally.functions.urls import AllowList
 from placetally.jobs import JOBS
+from placetally.plans import dashboard
+from placetally.plans.continents import built_in_dictionary, continent_lookup
+from placetally.plans.etl import run_etl
+from placetally.plans.export import DEFAULT_FILENAME
+from placetally.plans.extraction import DEFAULT_MAX_RECORDS
+from placetally.plans.handover import load_figures
 from placetally.session import build_session
-from placetally.sources.files import FORMATS, write_files
+from placetally.sources.files import FORMATS, load_by_suffix, write_files
+from placetally.sources.tables import read_saved_pages
+
+# How the text of ``--set`` is read for each type that a job's parameter can have.
+_READERS = {
+    bool: json.loads,
+    int: int,
+    int | None: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    datetime | None: lambda text: datetime.fromisoformat(text) if text else None,
+    Sequence[str]: lambda items: items.split(","),
+    Sequence[int]: lambda items: [int(item) for item in items.split(",")],
+    Sequence[float]: lambda items: [float(item) for item in items.split(",")],
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Mistakes in its arguments or input end it with a one-line message."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("placetally").setLevel(logging.INFO)
+    try:
+        options.command(options)
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
+        parser.exit(2, f"{parser.prog}: error: {error}\n")
+
 
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    try:
-        settings = dict(_setting(job, text) for text in options.set)
-    except ValueError as error:
-        parser.error(str(error))
+    settings = dict(_setting(job, text) for text in options.set)
     result = job(build_session(options.master), options.data_dir, **settings)
     if options.save:
         print(write_files(result, options.save, options.format))
@@ -31,25 +61,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="placetally")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job and say what it does")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the input tables")
-    run.add_argument(
-        "--set",
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="a parameter of the job, such as output_dir=/out, top_n=10 or formats=csv,json",
+def _run_etl(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    pages = read_saved_pages(spark, options.pages, options.url, options.max_records)
+    allow = AllowList(options.domains, options.strict)
+    result = run_etl(pages, options.output_dir, options.filename, options.formats, allow)
+    result.pages.show(truncate=False)
+    print(json.dumps(asdict(result.metadata), indent=2))
+
+
+def _refresh_dashboard(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    figures = load_figures(spark, options.table)
+    if options.lookup:
+        continents = continent_lookup(load_by_suffix(spark, options.lookup))
+    else:
+        continents = continent_lookup(built_in_dictionary(spark))
+    written = dashboard.refresh(
+        figures, continents, options.output_dir, options.top_n, options.continent
     )
-    run.add_argument("--save", metavar="PATH", help="write the result instead of showing it")
-    run.add_argument("--format", choices=FORMATS, default="parquet", help="the format for --save")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    run.add_argument("--master", help="the Spark master, unless spark-submit names it")
-    return parser
+    cards = ("total_text", "mean_text", "share_text", "countries_text")
+    written["kpi_cards"].select("dataset_id", *cards).show()
 
 
 def _setting(job: Callable, text: str) -> tuple[str, object]:
@@ -58,14 +90,43 @@ def _setting(job: Callable, text: str) -> tuple[str, object]:
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
     if name not in parameters:
         raise ValueError(f"{job.__name__} takes {', '.join(parameters) or 'no parameters'}")
-    readers = {
-        bool: json.loads,
-        int: int,
-        int | None: int,
-        date: date.fromisoformat,
-        datetime: datetime.fromisoformat,
-        Sequence[str]: lambda items: items.split(","),
-        Sequence[int]: lambda items: [int(item) for item in items.split(",")],
-        Sequence[float]: lambda items: [float(item) for item in items.split(",")],
-    }
-    return name, readers.get(parameters[name].annotation, str)(value)
+    return name, _READERS.get(parameters[name].annotation, str)(value)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="placetally")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, function: Callable, purpose: str) -> Callable:
+        own = commands.add_parser(name, help=purpose, description=purpose)
+        own.set_defaults(command=function)
+        return own.add_argument
+
+    command("list", _list_jobs, "name every job and say what it does")
+
+    add = command("run", _run_job, "run one job on a folder of input tables")
+    add("job", choices=JOBS, metavar="JOB")
+    add("data_dir", metavar="DATA_DIR")
+    add("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    add("--save", metavar="PATH", help="write the result instead of showing it")
+    add("--format", choices=FORMATS, default="parquet", help="the format for --save")
+    add("--rows", type=int, default=20, help="how many rows to show")
+
+    add = command("etl", _run_etl, "extract, transform and export saved HTML pages")
+    add("pages", metavar="PAGES", help="an HTML file, or a folder of them")
+    add("output_dir", metavar="OUTPUT_DIR")
+    add("--url", required=True, help="the address that the pages were saved from")
+    add("--domains", nargs="+", default=AllowList.domains, help="the domains allowed as sources")
+    add("--strict", action="store_true", help="refuse hosts that only contain an allowed domain")
+    add("--max-records", type=int, default=DEFAULT_MAX_RECORDS, help="rows to consider per page")
+    add("--formats", nargs="+", choices=FORMATS, default=FORMATS)
+    add("--filename", default=DEFAULT_FILENAME, help="the name of the export, without suffix")
+
+    add = command("dashboard", _refresh_dashboard, "write the KPI cards and six feeds of a table")
+    add("table", metavar="TABLE", help="a path that ends in .csv, .json or .parquet")
+    add("output_dir", metavar="OUTPUT_DIR")
+    add("--top-n", type=int, default=dashboard.DEFAULT_TOP_N, help="how many places to show")
+    add("--continent", default=dashboard.ALL, help="show only the places of this continent")
+    add("--lookup", help="a table of country and continent, in place of the built-in one")
+    return parser

@@ -11,7 +11,8 @@ from placetally.functions import ColumnOrName, as_column
 TOTAL_TYPE = "decimal(38,0)"
 
 # A cast alone also accepts "nan", "1d" and hexadecimal floats, and is slow where it fails.
-_REAL_NUMBER = r"\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(?:inity)?))\z"
+_DECIMAL_NUMBER = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_REAL_NUMBER = rf"\A[+-]?(?:{_DECIMAL_NUMBER}|(?i:inf|infinity))\z"
 _WHOLE_NUMBER = r"\A([+-]?[0-9]++)(?:\.0++)?\z"
 
 

@@ -1,8 +1,8 @@
-"""What the cleaning rules do to the raw text."""
+"""What the cleaning rules do to the raw text, and repairs where they go wrong."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placetally.plans import cleaning
+from placetally.plans import cleaning, repairs
 from placetally.sources.files import store_all
 from placetally.sources.folders import output_folder
 from placetally.sources.tables import read_table
@@ -28,6 +28,16 @@ def footnote_inflated_populations(spark: SparkSession, data_dir: str) -> DataFra
     return cleaning.footnoted_populations(read_table(spark, data_dir, "scraped_rows"))
 
 
+def repair_population_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the figure that a reader would see wherever joining the digits gives another."""
+    return repairs.misread_populations(read_table(spark, data_dir, "scraped_rows"))
+
+
+def realign_shifted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the records of runs whose cells were all read one column too early."""
+    return repairs.realigned_records(read_table(spark, data_dir, "scraped_rows"))
+
+
 def quarantine_invalid_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -27,7 +27,9 @@ def continent_by_parent_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return continents.inherited_continents(parents, read_continents(spark, data_dir))
 
 
-def predict_continent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_continent(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Propose a continent for every unmapped name from its spelling.
 
     Every fifth lookup entry is held out of training, and the share of these that the model gets

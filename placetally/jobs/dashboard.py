@@ -30,10 +30,10 @@ def dashboard_load_files(
 def dashboard_prepare_parquet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Hand the figures over as a Parquet folder, load and check it, and store it with continents."""
+    """Hand the figures over as a Parquet folder, then load, check, enrich and store that table."""
     folder = output_folder(spark, output_dir)
-    handed_over = write_files(_figures_as_found(spark, data_dir), join_path(folder, "input.parquet"))
-    figures = dashboard.prepared(load_by_suffix(spark, handed_over), read_continents(spark, data_dir))
+    path = write_files(_figures_as_found(spark, data_dir), join_path(folder, "input.parquet"))
+    figures = dashboard.prepared(load_by_suffix(spark, path), read_continents(spark, data_dir))
     columns = ("figure_id", "dataset_id", "position", *DASHBOARD_COLUMNS, "continent")
     return store(figures, join_path(folder, "prepared.parquet")).select(*columns)
 
@@ -75,12 +75,16 @@ def top_places_feed(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP
     return with_size(ranked).select(*columns)
 
 
-def share_of_shown_feed(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+def share_of_shown_feed(
+    spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N
+) -> DataFrame:
     """Feed the donut chart: each shown name's share of the population on show."""
     return dashboard.share_feed(dashboard.largest_places(_figures(spark, data_dir), top_n))
 
 
-def category_counts_feed(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+def category_counts_feed(
+    spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N
+) -> DataFrame:
     """Feed the category chart: the shown places per size category that occurs."""
     return dashboard.category_feed(dashboard.largest_places(_figures(spark, data_dir), top_n))
 

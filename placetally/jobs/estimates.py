@@ -26,9 +26,10 @@ def approx_frequent_unmapped_names(spark: SparkSession, data_dir: str) -> DataFr
     return estimates.frequent_unmapped_names(raw, read_continents(spark, data_dir))
 
 
-def natural_size_breaks(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+def natural_size_breaks(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Derive five size classes from the figures themselves, in place of the fixed edges."""
-    return models.natural_classes(read_table(spark, data_dir, "place_figures"), rounds=rounds)
+    figures = read_table(spark, data_dir, "place_figures")
+    return models.natural_classes(figures, iterations=iterations)
 
 
 def forecast_population(

@@ -1,7 +1,7 @@
 """Lists over time: comparisons between runs, and stored tables that are built up load by load.
 
-The jobs with stored tables backfill them in two loads, divided at ``split``. Pointing them at an
-existing ``output_dir`` continues from what is there.
+The jobs with stored tables backfill them in two loads, divided at ``split``. For a routine update,
+point them at the existing ``output_dir`` with ``split=None``, which makes a single load.
 """
 
 from datetime import datetime
@@ -23,6 +23,7 @@ from placetally.sources.folders import output_folder
 from placetally.sources.tables import read_table
 
 BACKFILL_SPLIT = datetime(2025, 1, 1)
+FIRST_LOAD_ENDS = datetime(2024, 8, 23, 0, 0, 20)
 
 
 def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,23 +40,27 @@ def resume_etl_after_stop(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    split: datetime = datetime(2024, 8, 23, 0, 0, 20),
+    split: datetime | None = FIRST_LOAD_ENDS,
     run_clock: datetime = PINNED_RUN_CLOCK,
 ) -> DataFrame:
-    """Load the rows scraped before ``split``, then restart twice on the whole input.
+    """Keep every run's transformed table, redoing only the runs that are new or have grown.
 
-    Each start knows only what the stored table tells it. The first restart transforms the new runs
-    and those that gained rows; the second finds nothing to do.
+    With ``split``, the first load stops at that time of scraping and is restarted twice. Each start
+    knows only what is stored: the first restart completes the table, the second changes nothing.
     """
     raw, folder = read_table(spark, data_dir, "scraped_rows"), output_folder(spark, output_dir)
-    for arrived in (raw.where(F.col("scraped_at") < wall_clock(split)), raw, raw):
+    loads = [raw.where(F.col("scraped_at") < wall_clock(split)), raw, raw] if split else [raw]
+    for arrived in loads:
         TransformedRuns(spark, folder).load(arrived, run_clock)
     metrics = ("population_numeric", "relative_rank", "population_diff")
     return TransformedRuns(spark, folder).read().select("run_id", "rank", "country_clean", *metrics)
 
 
 def publish_latest_list(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: datetime = BACKFILL_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: datetime | None = BACKFILL_SPLIT,
 ) -> DataFrame:
     """Keep one published table per URL, which each newer run with rows replaces as a whole."""
     runs, raw = _runs_and_rows(spark, data_dir)
@@ -66,9 +71,12 @@ def publish_latest_list(
 
 
 def upsert_current_figures(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: datetime = BACKFILL_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: datetime | None = BACKFILL_SPLIT,
 ) -> DataFrame:
-    """Keep the newest figure per list and place. The newer runs go in first, the older ones late."""
+    """Keep the newest figure per list and place. A backfill takes the newer runs first."""
     runs, raw = _runs_and_rows(spark, data_dir)
     current = CurrentFigures(spark, output_folder(spark, output_dir))
     for load in reversed(_divided(runs, split)):
@@ -77,9 +85,12 @@ def upsert_current_figures(
 
 
 def merge_figure_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: datetime = BACKFILL_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: datetime | None = BACKFILL_SPLIT,
 ) -> DataFrame:
-    """Keep every value that a place's figure has had in a list, with the period in which it held."""
+    """Keep every value that a place's figure has had in a list, and the period in which it held."""
     runs, raw = _runs_and_rows(spark, data_dir)
     history = FigureHistory(spark, output_folder(spark, output_dir))
     for load in _divided(runs, split):
@@ -91,6 +102,8 @@ def _runs_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, data_dir, "scrape_runs"), read_table(spark, data_dir, "scraped_rows")
 
 
-def _divided(runs: DataFrame, split: datetime) -> tuple[DataFrame, DataFrame]:
+def _divided(runs: DataFrame, split: datetime | None) -> list[DataFrame]:
+    if split is None:
+        return [runs]
     earlier = F.col("started_at") < wall_clock(split)
-    return runs.where(earlier), runs.where(~earlier)
+    return [runs.where(earlier), runs.where(~earlier)]

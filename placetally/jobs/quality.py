@@ -36,7 +36,8 @@ def daily_scrape_health(
     spark: SparkSession, data_dir: str, domains: Sequence[str] = AllowList.domains
 ) -> DataFrame:
     """Follow refused and empty runs, records, invalid share and extraction time by day."""
-    return monitoring.daily_health(_runs(spark, data_dir), _raw(spark, data_dir), AllowList(domains))
+    runs, raw = _runs(spark, data_dir), _raw(spark, data_dir)
+    return monitoring.daily_health(runs, raw, AllowList(domains))
 
 
 def rank_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:

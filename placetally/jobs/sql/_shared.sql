@@ -8,10 +8,12 @@ cleaned_rows AS (
         regexp_replace(regexp_extract(country, '^[^\[(]*'),
                        '^[\s\v\x85\p{Z}]+|[\s\v\x85\p{Z}]+$', '', 'g') AS country_clean,
         TRY_CAST(population_clean AS BIGINT) AS population_numeric,
-        CASE WHEN regexp_full_match(percentage_clean, '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)')
+        CASE WHEN regexp_full_match(percentage_clean,
+            '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)')
              THEN TRY_CAST(percentage_clean AS DOUBLE) END AS percentage_numeric,
         coalesce(population_numeric > 0, false) AS is_valid,
-        CASE WHEN regexp_full_match(date, '\d\d? (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{4}')
+        CASE WHEN regexp_full_match(date,
+            '\d\d? (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{4}')
               AND date NOT LIKE '% 0000'
              THEN try_strptime(date, '%d %b %Y')::DATE END AS printed_day
     FROM scraped_rows
@@ -37,7 +39,8 @@ valid AS (
         row_number() OVER (PARTITION BY run_id ORDER BY population_numeric DESC, rank) AS position,
         lag(population_numeric) OVER in_source_order AS previous_population,
         abs(population_numeric - previous_population)::DOUBLE AS population_diff,
-        dense_rank() OVER (PARTITION BY run_id ORDER BY population_numeric DESC)::DOUBLE AS relative_rank
+        dense_rank() OVER (PARTITION BY run_id ORDER BY population_numeric DESC)::DOUBLE
+            AS relative_rank
     FROM records JOIN sizes USING (population_numeric)
     WHERE is_valid
     WINDOW in_source_order AS (PARTITION BY run_id ORDER BY rank)
@@ -48,7 +51,8 @@ run_counts AS (
 ),
 runs AS (
     SELECT *,
-        CASE WHEN starts_with(url, 'https://') THEN regexp_extract(url[9:], '^[^/?#]*') END AS authority,
+        CASE WHEN starts_with(url, 'https://') THEN regexp_extract(url[9:], '^[^/?#]*') END
+            AS authority,
         coalesce(contains(authority, 'gazetteer.example'), false) AS accepted
     FROM scrape_runs
 ),

@@ -8,7 +8,8 @@ WITH asked AS (
 )
 SELECT run_id, position, format,
     CASE WHEN total_records IS NULL THEN 'no_data'
-         WHEN position > min(position) FILTER (own_status = 'unsupported') OVER (PARTITION BY run_id)
+         WHEN position > min(position) FILTER (own_status = 'unsupported')
+             OVER (PARTITION BY run_id)
          THEN 'aborted' ELSE own_status END AS status,
     CASE WHEN status = 'written' THEN valid_records ELSE 0 END AS rows_written
 FROM judged LEFT JOIN run_counts USING (run_id)

@@ -6,5 +6,6 @@ WITH delivered AS (
 )
 SELECT run_id, started_at, extraction_seconds, coalesce(total, 0) AS total_records,
     coalesce(good, 0) AS valid_records, coalesce(total - good, 0) AS invalid_records,
-    coalesce(unreadable, 0) AS unreadable_records, coalesce(deliveries - total, 0) AS redelivered_rows
+    coalesce(unreadable, 0) AS unreadable_records, coalesce(deliveries - total, 0)
+        AS redelivered_rows
 FROM scrape_runs FULL JOIN delivered USING (run_id)

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT run_id, lag(run_id) OVER (PARTITION BY url ORDER BY started_at, run_id) AS previous_run_id
+    SELECT run_id, lag(run_id) OVER (PARTITION BY url ORDER BY started_at, run_id)
+        AS previous_run_id
     FROM (SELECT DISTINCT url, started_at, run_id FROM entries)
     QUALIFY previous_run_id IS NOT NULL
 ), later AS (

@@ -42,8 +42,10 @@ def stream_etl_pages(
     )
 
 
-def stream_clean_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean arriving records, sending the valid ones to a clean table and the rest to quarantine."""
+def stream_clean_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean arriving records, sending valid ones to a clean table and the rest to quarantine."""
     stream = CleanRecords(spark, output_folder(spark, output_dir))
     return stream.catch_up(stream_table(spark, data_dir, "scraped_rows")).select(
         "run_id",
@@ -72,7 +74,9 @@ def stream_latest_figures(
     return stream.catch_up(stream_table(spark, data_dir, "scraped_rows"))
 
 
-def stream_kpi_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_kpi_cards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep every dataset's KPI numbers current while its rows are still arriving."""
     stream = LiveKpis(spark, output_folder(spark, output_dir))
     return stream.catch_up(stream_table(spark, data_dir, "place_figures"))
@@ -91,6 +95,7 @@ def stream_answer_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Answer each arriving dashboard request once, with a summary of the view it asked for."""
-    figures, continents = read_table(spark, data_dir, "place_figures"), read_continents(spark, data_dir)
+    figures = read_table(spark, data_dir, "place_figures")
+    continents = read_continents(spark, data_dir)
     stream = LiveAnswers(spark, output_folder(spark, output_dir), figures, continents)
     return stream.catch_up(stream_table(spark, data_dir, "dashboard_requests"))

@@ -16,9 +16,9 @@ def nearest_centre(x: Column, centres: Sequence[float]) -> Column:
 
 
 def settle_centres(points: DataFrame, start: Sequence[float], moves: int) -> list[float]:
-    """The centres after ``moves`` rounds over ``(x, weight)`` points, or once they stand still.
+    """The centres after ``moves`` passes over ``(x, weight)`` points, or once they stand still.
 
-    Each round is one aggregation that returns a row per centre. A centre without points stays put.
+    Each pass is one aggregation that returns a row per centre. A centre without points stays put.
     """
     x, weight = F.col("x"), F.col("weight")
     centres, sizes = list(start), None

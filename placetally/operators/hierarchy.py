@@ -1,7 +1,7 @@
 """Following ``(place, parent)`` links to any depth.
 
-Each round lets every place take over the link of the place it points to, which doubles the
-distance covered. A chain of n links thus takes about log2(n) rounds, and loops end too.
+In each jump, every place takes over the link of the place it points to, which doubles the
+distance covered. A chain of n links thus takes about log2(n) jumps, and loops end too.
 """
 
 from collections.abc import Callable
@@ -20,25 +20,22 @@ def nearest_anchor(links: DataFrame, anchors: Lookup) -> DataFrame:
 
     Anchor and hops are null where the chain ends or loops before it meets such a name.
     """
-    (attribute, *_) = (name for name in anchors.entries.columns if name not in anchors.key)
-    marked = links.select("place", "parent")
-    for name in ("place", "parent"):
-        marked = anchors.join(marked, on=[name]).select(
-            *marked.columns, F.col(attribute).isNotNull().alias(f"{name}_known")
-        )
-    anchor = F.when(F.col("place_known"), F.col("place")).when(F.col("parent_known"), F.col("parent"))
+    marked = anchors.mark(links.select("place", "parent"), "place", "is_anchor")
+    marked = anchors.mark(marked, "parent", "below_anchor")
+    is_anchor = F.col("is_anchor")
+    anchor = F.when(is_anchor, F.col("place")).when(F.col("below_anchor"), F.col("parent"))
     start = marked.select(
         "place",
         F.when(anchor.isNull(), F.col("parent")).alias("next"),
         anchor.alias("anchor"),
-        F.when(F.col("place_known"), 0).otherwise(1).cast("bigint").alias("hops"),
+        F.when(is_anchor, 0).otherwise(1).cast("bigint").alias("hops"),
     )
 
     def jump(ahead: Column) -> dict[str, Column]:
         hops = F.col("hops") + ahead["hops"]
         return {"next": ahead["next"], "anchor": ahead["anchor"], "hops": hops}
 
-    # While any chain with an end is left, each round settles a place. After that only loops remain.
+    # While any chain with an end is left, each jump settles a place. After that only loops remain.
     ends = _jump_until_settled(start, jump, stop_on_stall=True)
     return ends.select(
         "place", "anchor", F.when(F.col("anchor").isNotNull(), F.col("hops")).alias("hops")
@@ -66,7 +63,7 @@ def _jump_until_settled(
 ) -> DataFrame:
     """Apply ``jump`` to all places whose ``next`` is set, given the row that ``next`` names.
 
-    Every round is written out, and only with the places that were still moving.
+    Every jump is written out, and only with the places that were still moving.
     """
     has_next = F.col("next").isNotNull()
     latest = materialize(start, "chains")

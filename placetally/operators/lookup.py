@@ -34,7 +34,15 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "left", on: Sequence[str] = ()) -> DataFrame:
         """Join on the key, or on the columns ``on`` of ``rows`` where these are named otherwise."""
         on = list(on or self.key)
-        entries = self.entries.withColumnsRenamed(dict(zip(self.key, on)))
+        return self._join(rows, self.entries.withColumnsRenamed(dict(zip(self.key, on))), on, how)
+
+    def mark(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
+        """Add the column ``flag``, which tells whether the value in ``column`` is a key."""
+        (key,) = self.key
+        keys = self.entries.select(F.col(key).alias(column), F.lit(True).alias(flag))
+        return self._join(rows, keys, [column], "left").fillna({flag: False})
+
+    def _join(self, rows: DataFrame, entries: DataFrame, on: list[str], how: str) -> DataFrame:
         if self.fits_broadcast:
             return rows.join(F.broadcast(entries), on, how)
         return measure_groups(rows, *on).join(rows, entries, how)

@@ -85,7 +85,7 @@ def _sort_key(keys: Sequence[ColumnOrName]) -> Column:
 
 
 def _choose_cuts(rows: DataFrame, groups: Groups, sort_key: Column) -> _Cuts | None:
-    """At most ``MAX_SLICES`` evenly spaced keys from a sample of the hot groups, if they need any."""
+    """Up to ``MAX_SLICES`` evenly spaced keys from a sample of the hot groups, or else None."""
     if groups.is_hot is None:
         return None
     samples_per_slice = min(_SAMPLES_PER_SLICE, groups.slice_rows)

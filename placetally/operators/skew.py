@@ -3,12 +3,15 @@
 What is measured here only decides how rows are spread over tasks. Results never depend on it.
 """
 
+import logging
 import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # Groups up to this many rows are never split, however small the rest of the table is.
 MIN_SLICE_ROWS_SETTING = "spark.placetally.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -16,8 +19,13 @@ DEFAULT_MIN_SLICE_ROWS = 50_000
 # Upper bound on the number of hot groups, and on the slices that they are cut into together.
 MAX_SLICES = 16_384
 
+# Slices are dealt out by hash, which evens out only if a partition gets several.
 _SLICES_PER_PARTITION = 4
+
+# A sample this dense gives the size of the smallest hot group to within about 5%.
 _SAMPLED_ROWS_PER_SLICE = 500
+
+_MIN_WHOLE_TABLE_SLICE_ROWS = 256
 _SALT = "_salt"
 
 
@@ -27,6 +35,7 @@ class Groups:
 
     ``is_hot`` is true on the rows of those groups, or None if there are none. It holds for any
     table with the same columns, so a raw table can be measured in place of a costly derived one.
+    A slice should have about ``slice_rows`` rows, and the largest group has about ``largest``.
     """
 
     columns: tuple[str, ...]
@@ -64,10 +73,10 @@ def small_groups(*columns: str) -> Groups:
 
 
 def whole_table(rows: DataFrame) -> Groups:
-    """All rows as one group, which is always sliced."""
+    """All rows as one group, which counts as hot at any size."""
     total = rows.count()
-    slice_rows = max(math.ceil(total / _wanted_slices(rows.sparkSession)), 256)
-    return Groups((), F.lit(True), min(slice_rows, max(total // 2, 1)), total)
+    slice_rows = math.ceil(total / _wanted_slices(rows.sparkSession))
+    return Groups((), F.lit(True), max(slice_rows, _MIN_WHOLE_TABLE_SLICE_ROWS), total)
 
 
 def measure_groups(rows: DataFrame, *columns: str) -> Groups:
@@ -91,10 +100,12 @@ def measure_groups(rows: DataFrame, *columns: str) -> Groups:
     hot = [size for size in sizes if size.key is not None and size.rows > slice_rows]
     if not hot:
         return Groups(columns, None, slice_rows)
+    logger.info("Splitting %d groups by %s into slices of %d rows", len(hot), columns, slice_rows)
     return Groups(columns, key.isin([size.key for size in hot]), slice_rows, int(hot[0].rows))
 
 
 def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows that one task is always trusted with."""
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 

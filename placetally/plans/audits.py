@@ -33,10 +33,10 @@ def rank_order(raw: DataFrame) -> DataFrame:
         F.min(F.when(rises, F.col("rank"))).alias("first_rise_rank"),
         F.max(F.when(F.col("position") <= LEADING_PLACES, F.col("rank"))).alias("last_leading"),
     )
-    by_size = (
-        first_rows(valid, ["run_id"], [*descending("population_numeric"), "rank"], LEADING_PLACES)
-        .groupBy("run_id")
-        .agg(F.min_by("rank", "position").alias("largest_rank"), F.collect_list("rank").alias("top"))
+    largest_first = [*descending("population_numeric"), "rank"]
+    largest = first_rows(valid, ["run_id"], largest_first, LEADING_PLACES)
+    by_size = largest.groupBy("run_id").agg(
+        F.min_by("rank", "position").alias("largest_rank"), F.collect_list("rank").alias("top")
     )
     overlap = F.size(F.filter("top", lambda rank: rank <= F.col("last_leading")))
     return by_source.join(by_size, "run_id").select(

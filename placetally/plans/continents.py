@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.functions.text import trim_space
+from placetally.operators.checks import require_columns
 from placetally.operators.fuzzy import near_matches
 from placetally.operators.hierarchy import nearest_anchor
 from placetally.operators.lookup import Lookup
@@ -35,6 +36,7 @@ BUILT_IN_CONTINENTS = {
 
 
 def built_in_dictionary(spark: SparkSession) -> DataFrame:
+    """``BUILT_IN_CONTINENTS`` as a ``(country, continent)`` table."""
     entries = [
         {"country": country, "continent": continent}
         for continent, countries in BUILT_IN_CONTINENTS.items()
@@ -45,6 +47,7 @@ def built_in_dictionary(spark: SparkSession) -> DataFrame:
 
 def continent_lookup(dictionary: DataFrame) -> Lookup:
     """Check a ``(country, continent)`` table for size and repeated names, ready for joining."""
+    require_columns(dictionary, ["country", "continent"])
     return Lookup(dictionary.select("country", "continent"), ["country"], unique=True)
 
 
@@ -97,7 +100,8 @@ def coverage_gaps(figures: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def suggested_entries(figures: DataFrame, continents: Lookup, max_distance: int = 2) -> DataFrame:
     """For unmapped names, the nearest entry when case and padding are ignored, if one is near."""
-    names = unmapped_names(figures, continents).withColumn("text", F.lower(trim_space("country_clean")))
+    unmapped = unmapped_names(figures, continents)
+    names = unmapped.withColumn("text", F.lower(trim_space("country_clean")))
     entries = continents.entries.withColumn("entry", F.lower(trim_space("country")))
     matches = near_matches(
         names.where(F.col("text") != ""),

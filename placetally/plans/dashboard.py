@@ -43,6 +43,7 @@ class Keys:
     row: str = "figure_id"
 
     def largest_first(self) -> list[Column]:
+        """The dashboard's order: by population, missing ones last, ties in source order."""
         return [*descending("population_numeric"), F.col(self.row)]
 
 
@@ -60,7 +61,9 @@ def prepared(figures: DataFrame, continents: Lookup, keys: Keys = Keys()) -> Dat
     return with_continent(numbered, continents)
 
 
-def largest_places(figures: DataFrame, top_n: int = DEFAULT_TOP_N, keys: Keys = Keys()) -> DataFrame:
+def largest_places(
+    figures: DataFrame, top_n: int = DEFAULT_TOP_N, keys: Keys = Keys()
+) -> DataFrame:
     """The ``top_n`` largest places of each dataset, with position, size category and millions."""
     return with_size(first_rows(checked(figures), [keys.dataset], keys.largest_first(), top_n))
 
@@ -82,8 +85,9 @@ def shown_places(
 def with_cumulative(shown: DataFrame, keys: Keys = Keys()) -> DataFrame:
     """Add ``cumulative_pop``: the population down to each shown place, in billions."""
     # The order that picked these rows, so that they need no second sort.
-    so_far = Window.partitionBy(keys.dataset).orderBy(*keys.largest_first())
-    total = F.sum(widened("population_numeric")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    by_size = Window.partitionBy(keys.dataset).orderBy(*keys.largest_first())
+    so_far = by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(widened("population_numeric")).over(so_far)
     known = F.col("population_numeric").isNotNull()
     return shown.withColumn("cumulative_pop", F.when(known, in_billions(total)))
 
@@ -114,7 +118,8 @@ def share_feed(shown: DataFrame, keys: Keys = Keys()) -> DataFrame:
 
 def category_feed(shown: DataFrame, keys: Keys = Keys()) -> DataFrame:
     """How many shown places fall into each size category that occurs, fullest first."""
-    fullest_first = Window.partitionBy(keys.dataset).orderBy(F.desc("places"), "population_category")
+    dataset = Window.partitionBy(keys.dataset)
+    fullest_first = dataset.orderBy(F.desc("places"), "population_category")
     return (
         shown.where(F.col("population_category").isNotNull())
         .groupBy(keys.dataset, "population_category")
@@ -153,8 +158,8 @@ def treemap_feed(shown: DataFrame, keys: Keys = Keys()) -> DataFrame:
 
 def detail_feed(shown: DataFrame, keys: Keys = Keys()) -> DataFrame:
     """The first shown places under the detail table's headings."""
-    rows = shown.where(F.col("position") <= DETAIL_ROWS)
-    return rows.select(keys.dataset, "position", *DETAIL_HEADINGS).withColumnsRenamed(DETAIL_HEADINGS)
+    rows = shown.select(keys.dataset, "position", *DETAIL_HEADINGS)
+    return rows.where(F.col("position") <= DETAIL_ROWS).withColumnsRenamed(DETAIL_HEADINGS)
 
 
 def dataset_totals(figures: DataFrame, keys: Keys = Keys()) -> DataFrame:
@@ -167,7 +172,7 @@ def dataset_totals(figures: DataFrame, keys: Keys = Keys()) -> DataFrame:
 
 
 def kpi_numbers(figures: DataFrame, keys: Keys = Keys()) -> DataFrame:
-    """Per dataset, unfiltered: count, total, mean, and the stated share of its ten largest places."""
+    """Per dataset, unfiltered: count, total, mean, and the stated share of the ten largest."""
     share = F.coalesce(F.sum("percentage_numeric"), F.lit(0.0)).alias("top10_share")
     leaders = largest_places(figures, KPI_TOP_N, keys).groupBy(keys.dataset).agg(share)
     return (

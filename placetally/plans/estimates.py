@@ -27,19 +27,20 @@ _MERGE_FAN_IN = 256
 def population_quartiles(figures: DataFrame, continents: Lookup) -> DataFrame:
     """Exact count and extremes and estimated quartiles, per continent and for ``all``."""
     population = F.col("population_numeric")
+    estimates = F.percentile_approx(population, list(QUARTILES.values()), QUANTILE_ACCURACY)
     summary = (
         with_continent(populated(figures), continents)
         .rollup("continent")
         .agg(
             F.count("*").alias("n"),
             F.min(population).alias("minimum"),
-            F.percentile_approx(population, list(QUARTILES.values()), QUANTILE_ACCURACY).alias("qs"),
+            estimates.alias("quartiles"),
             F.max(population).alias("maximum"),
         )
     )
     # The sketch works in doubles, whose rounding could carry a huge value past the exact extremes.
     quartiles = (
-        F.least(F.greatest(F.col("qs")[index], "minimum"), "maximum").alias(name)
+        F.least(F.greatest(F.col("quartiles")[index], "minimum"), "maximum").alias(name)
         for index, name in enumerate(QUARTILES)
     )
     continent = F.coalesce("continent", F.lit(ALL)).alias("continent")

@@ -1,4 +1,4 @@
-"""The whole ETL in one call, from stored pages to files, and the way back in from those files."""
+"""The whole ETL in one call, from stored pages to exported files."""
 
 import logging
 import time
@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.functions.urls import AllowList
-from placetally.operators.checks import require_columns
 from placetally.plans.export import DEFAULT_FILENAME, export_paths, store_master, write_text_formats
 from placetally.plans.extraction import page_results, parse_pages, raw_records
 from placetally.plans.transform import transform_pages
-from placetally.schemas import DASHBOARD_COLUMNS, transformed_schema
-from placetally.sources.files import FORMATS, load_by_suffix, store, write_files
+from placetally.sources.files import FORMATS, store, write_files
 from placetally.sources.folders import join_path, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -108,9 +106,3 @@ def run_etl(
         logger.info("%s", metadata)
         metadata.write(spark, join_path(output_dir, "run_metadata"))
     return EtlResult(results, metadata)
-
-
-def load_exported(spark: SparkSession, path: str, list_id: str) -> DataFrame:
-    """Load an exported table for the dashboard, after checking the columns that the files name."""
-    require_columns(load_by_suffix(spark, path), DASHBOARD_COLUMNS)
-    return load_by_suffix(spark, path, transformed_schema(list_id))

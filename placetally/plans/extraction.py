@@ -18,9 +18,10 @@ from placetally.schemas import RAW_FIELDS
 from placetally.sources.files import materialize
 from placetally.sources.html import Layout, table_rows
 
-# A list opens with a header row and a total row. Its sixth column holds remarks, which are not read.
+# A list opens with a header row and a total row. The remarks in its sixth column are not read.
 LIST_LAYOUT = Layout(".wikitable", skip_rows=2, min_cells=6, cells_read=len(RAW_FIELDS))
 
+DEFAULT_MAX_RECORDS = 50
 HEADERS_CAPTURED = 7
 
 

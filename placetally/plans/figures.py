@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions.bins import SIZE_CATEGORIES, Bins
@@ -23,7 +23,7 @@ from placetally.operators.metrics import (
     RowNumber,
     RunningSum,
 )
-from placetally.operators.ordered import descending, with_metrics
+from placetally.operators.ordered import with_metrics
 from placetally.operators.skew import measure_groups, whole_table
 from placetally.operators.statistics import describe
 from placetally.plans.continents import with_continent
@@ -45,6 +45,7 @@ STATISTICS = {
 
 
 def populated(figures: DataFrame) -> DataFrame:
+    """The figures with a positive population."""
     return figures.where(F.col("population_numeric") > 0)
 
 
@@ -83,7 +84,9 @@ def previous_row_gaps(figures: DataFrame) -> DataFrame:
     paired = with_metrics(figures, whole_table(figures), ["figure_id"], previous=previous)
     gap = absolute_gap("population_numeric", "previous")
     return paired.select(
-        "figure_id", gap.alias("population_diff"), in_millions(gap).alias("population_diff_millions")
+        "figure_id",
+        gap.alias("population_diff"),
+        in_millions(gap).alias("population_diff_millions"),
     )
 
 
@@ -91,7 +94,7 @@ def statistics_table(figures: DataFrame) -> DataFrame:
     """Eight statistics as rows and three measures as columns, over all positive figures."""
     described = describe(with_size(populated(figures)), whole_table(figures), MEASURES)
 
-    def row(statistic: str, column: str):
+    def row(statistic: str, column: str) -> Column:
         cells = (F.max(F.when(F.col("measure") == name, F.col(column))) for name in MEASURES)
         if statistic == "count":
             cells = (F.coalesce(cell, F.lit(0)) for cell in cells)
@@ -134,7 +137,7 @@ def concentration(figures: DataFrame, percents: Sequence[int] = (50, 80, 95)) ->
     summed = with_metrics(
         populated(figures),
         measure_groups(figures, "dataset_id"),
-        [*descending("population_numeric"), "figure_id"],
+        Keys().largest_first(),
         reached=RunningSum(population),
         total=GroupSum(population),
     )

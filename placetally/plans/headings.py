@@ -38,9 +38,10 @@ def records_by_heading(
     population in cells of their own, such as notes across the table, leave a gap. A field
     without a heading is null.
     """
+    grid = table_grid("html", LIST_LAYOUT.container)
     pages = (
         snapshots.where(allow.accepts("url"))
-        .select("snapshot_id", "max_records", table_grid("html", LIST_LAYOUT.container).alias("grid"))
+        .select("snapshot_id", "max_records", grid.alias("grid"))
         .dropDuplicates(["snapshot_id"])
         .withColumn("heading_rows", F.array_position(F.col("grid.is_heading"), False) - 1)
         .where(F.col("heading_rows") > 0)

@@ -51,7 +51,8 @@ class TransformedRuns:
         text is cleaned or shuffled.
         """
         loaded = self.table.index().withColumnRenamed("records", "loaded")
-        grown = count_records(raw).join(loaded, "run_id", "left").where(_exceeds("records", "loaded"))
+        sizes = count_records(raw).join(loaded, "run_id", "left")
+        grown = sizes.where(_exceeds("records", "loaded"))
         with scratch_folder(raw.sparkSession, "runs") as scratch:
             progress = store(grown.select("run_id", "records"), join_path(scratch, "progress"))
             due = Lookup(progress.select("run_id"), ["run_id"])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.dates import parse_printed_date
@@ -27,19 +27,21 @@ STARTING_CENTRES = (2.0, 3.5, 5.0, 6.5, 8.0)
 def growth_forecasts(raw: DataFrame, target: date) -> DataFrame:
     """Each place's yearly growth factor and its population at ``target``, by a log-linear fit.
 
-    Only plainly printed figures are used: footnotes and words would bend the trend. A figure that
-    many runs repeat counts once.
+    Only plainly printed figures of past days are used: footnotes, words and projections would bend
+    the trend. A figure that many runs repeat counts once.
     """
     plain = F.col("population").rlike(r"\A[0-9,]++\z")
+    day = F.col("day")
     points = (
         cleaned(raw)
+        .where(plain & is_valid() & has_name())
         .withColumn("day", parse_printed_date("date"))
-        .where(plain & is_valid() & has_name() & (F.col("day") <= F.col("scraped_at").cast("date")))
-        .select("country_clean", "day", "population_numeric")
-        .distinct()
+        .groupBy("country_clean", "day", "population_numeric")
+        .agg(F.bool_or(day <= F.col("scraped_at").cast("date")).alias("had_passed"))
+        .where("had_passed")
     )
-    day = F.col("day")
-    years, log_population = F.datediff(day, F.lit(target)) / DAYS_PER_YEAR, F.ln("population_numeric")
+    years = F.datediff(day, F.lit(target)) / DAYS_PER_YEAR
+    log_population = F.ln("population_numeric")
     fits = points.groupBy("country_clean").agg(
         F.count("*").alias("points"),
         F.exp(F.regr_slope(log_population, years)).alias("yearly_factor"),
@@ -78,19 +80,19 @@ def imputed_percentages(figures: DataFrame) -> DataFrame:
 
 
 def natural_classes(
-    figures: DataFrame, start: Sequence[float] = STARTING_CENTRES, rounds: int = 20
+    figures: DataFrame, start: Sequence[float] = STARTING_CENTRES, iterations: int = 20
 ) -> DataFrame:
     """Size classes found by k-means on the logarithm of population, one row per class."""
     points = materialize(
         populated(figures).groupBy("population_numeric").agg(F.count("*").alias("weight")), "sizes"
     ).withColumn("x", F.log10("population_numeric"))
-    # The last round is left to the returned plan, which also describes the classes it forms.
-    centres = settle_centres(points, start, rounds - 1)
+    # The last iteration is left to the returned plan, which also describes the classes it forms.
+    centres = settle_centres(points, start, iterations - 1)
     x, weight = F.col("x"), F.col("weight")
     members = points.withColumn("size_class", nearest_centre(x, centres))
 
-    def size_class(number: int, centre: float):
-        def own(column):
+    def size_class(number: int, centre: float) -> Column:
+        def own(column: Column) -> Column:
             return F.when(F.col("size_class") == number, column)
 
         return F.struct(

@@ -40,7 +40,7 @@ def run_counters(runs: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def daily_health(runs: DataFrame, raw: DataFrame, allow: AllowList = AllowList()) -> DataFrame:
-    """Per day on which runs started: refused and empty runs, records, invalid share and duration."""
+    """Per day that runs started on: refused and empty runs, records, invalid share, duration."""
     accepted, records = allow.accepts("url"), F.col("total_records")
     return (
         runs.join(record_counts(raw), "run_id", "left")

@@ -104,7 +104,7 @@ def with_run(rows: DataFrame, runs: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def count_records(raw: DataFrame, **conditions: Column) -> DataFrame:
-    """Per run: its delivered ``rows``, its distinct ``records``, and those meeting each condition."""
+    """Per run: delivered ``rows``, distinct ``records``, and those that meet each condition."""
     return count_distinct_ids(raw, ["run_id"], "rank", {"records": F.lit(True), **conditions})
 
 

@@ -33,7 +33,7 @@ def leading_places(valid: DataFrame, count: int = LEADING_PLACES) -> DataFrame:
 
 
 def closing_figures(valid: DataFrame, leading: DataFrame) -> DataFrame:
-    """Per run: count, total and mean, the leading place, and the share of the ``leading`` places."""
+    """Per run: count, total and mean, the first place, and the share of the ``leading`` places."""
     totals = valid.groupBy("run_id").agg(
         F.count("*").alias("valid_records"),
         exact_sum("population_numeric").alias("total_population"),
@@ -56,7 +56,7 @@ def closing_figures(valid: DataFrame, leading: DataFrame) -> DataFrame:
 
 
 def run_statistics(valid: DataFrame, runs: Groups) -> DataFrame:
-    """Descriptive statistics of population, percentage and millions, one row per run and measure."""
+    """Descriptive statistics of population, percentage and millions, per run and measure."""
     return describe(with_size(valid), runs, MEASURES)
 
 

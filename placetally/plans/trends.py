@@ -1,6 +1,6 @@
 """How a list changes from run to run and from month to month."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions.numbers import exact_sum
@@ -20,7 +20,8 @@ def changes_between_runs(runs: DataFrame, raw: DataFrame) -> DataFrame:
     earlier side, so that one grouping pairs them up and no self-join is needed.
     """
     with_entries = cleaned(raw).where(is_valid() & has_name()).select("run_id").distinct()
-    sequence = materialize(runs.join(with_entries, "run_id").select(runs.columns[:3]), "run-order")
+    sequence = runs.join(with_entries, "run_id").select("run_id", "url", "started_at")
+    sequence = materialize(sequence, "run-order")
     neighbours = with_metrics(
         sequence,
         measure_groups(sequence, "url"),
@@ -29,7 +30,7 @@ def changes_between_runs(runs: DataFrame, raw: DataFrame) -> DataFrame:
         after=Following("run_id"),
     ).select("run_id", "before", "after")
 
-    def side(later: str, earlier: str, is_new: bool):
+    def side(later: str, earlier: str, is_new: bool) -> Column:
         return F.struct(
             F.col(later).alias("run_id"),
             F.col(earlier).alias("previous_run_id"),
@@ -56,8 +57,16 @@ def changes_between_runs(runs: DataFrame, raw: DataFrame) -> DataFrame:
         .when(F.col("new_rank").isNull(), "removed")
         .when(F.col("old_population") != F.col("new_population"), "revised")
     )
-    ordered = compared.select(*compared.columns[:3], change.alias("change"), *compared.columns[3:])
-    return ordered.where(F.col("change").isNotNull())
+    return compared.where(change.isNotNull()).select(
+        "run_id",
+        "country_clean",
+        "previous_run_id",
+        change.alias("change"),
+        "old_population",
+        "new_population",
+        "old_rank",
+        "new_rank",
+    )
 
 
 def monthly_totals(runs: DataFrame, raw: DataFrame, continents: Lookup) -> DataFrame:
@@ -67,9 +76,13 @@ def monthly_totals(runs: DataFrame, raw: DataFrame, continents: Lookup) -> DataF
         .select(*RECORD_KEY, "continent", "population_numeric")
         .distinct()
         .groupBy("run_id", "continent")
-        .agg(F.count("*").alias("places"), exact_sum("population_numeric").alias("total_population"))
+        .agg(
+            F.count("*").alias("places"), exact_sum("population_numeric").alias("total_population")
+        )
     )
-    latest_first = Window.partitionBy("url", "month").orderBy(F.desc("started_at"), F.desc("run_id"))
+    # Every task keeps only its own latest run before the shuffle, so a busy list does not pile up.
+    list_month = Window.partitionBy("url", "month")
+    latest_first = list_month.orderBy(F.desc("started_at"), F.desc("run_id"))
     # A list has one row per month and continent here, however often it was scraped.
     by_month = Window.partitionBy("url", "continent").orderBy("month")
     return (

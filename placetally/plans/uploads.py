@@ -84,12 +84,13 @@ def _records(files: DataFrame) -> DataFrame:
         .where(F.col("record_no") > 0)
         .withColumn("fields", csv_text.split_fields("record"))
     )
+    fields = {name: F.get("fields", F.col(name)) for name in _KNOWN_COLUMNS}
     return records.select(
         "file_id",
         F.col("record_no").cast("bigint"),
         (F.col("continent") >= 0).alias("has_own_continent"),
         F.when(F.size("fields") > F.col("width"), F.col("record")).alias("overlong_record"),
-        *(csv_text.field_value(F.get("fields", F.col(name))).alias(name) for name in _KNOWN_COLUMNS),
+        *(csv_text.field_value(field).alias(name) for name, field in fields.items()),
     )
 
 
@@ -102,11 +103,11 @@ def _figures(records: DataFrame, continents: Lookup) -> DataFrame:
     )
     # A file's records all came out of one value, so they fit one task.
     by_size = Window.partitionBy("file_id").orderBy(*Keys("file_id", "record_no").largest_first())
-    continent = F.when(F.col("has_own_continent"), F.col("own_continent")).otherwise(F.col("continent"))
+    own = F.when(F.col("has_own_continent"), F.col("own_continent"))
     return with_continent(typed, continents).select(
         "file_id",
         "record_no",
         F.row_number().over(by_size).cast("bigint").alias("position"),
         *DASHBOARD_COLUMNS,
-        continent.alias("continent"),
+        own.otherwise(F.col("continent")).alias("continent"),
     )

@@ -75,25 +75,22 @@ def store_all_views(figures: DataFrame, continents: Lookup, path: str) -> DataFr
     The files are sorted by dataset, so ``stored_views`` reads little more than what it returns.
     """
     summaries = view_summaries(figures, continents, max(SLIDER_STOPS), CONTINENT_FILTERS)
-    shown_rows = F.col("shown_rows")
-    view = F.struct("continent_filter", "shown_rows", "shown_population", "last_figure_id")
-    at_stops = F.filter(
-        F.lit(list(SLIDER_STOPS)),
-        lambda stop: (stop == shown_rows) | (F.col("is_whole") & (stop > shown_rows)),
-    )
-    entry = F.struct(F.concat_ws("/", "continent_filter", "top_n"), view)
+    stops, filters = F.lit(list(SLIDER_STOPS)), F.lit(list(CONTINENT_FILTERS))
+    setting = F.concat_ws("/", "continent_filter", "top_n")
+    view = F.struct("shown_rows", "shown_population", "last_figure_id")
+    # A dataset's few views travel through the sort as one map. The empty ones are added after it.
     by_dataset = (
-        summaries.withColumn("top_n", F.explode(at_stops))
+        summaries.withColumn("top_n", F.explode(F.filter(stops, _is_shown_for)))
         .groupBy("dataset_id")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("views"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(setting, view))).alias("views"))
     )
-    found = F.try_element_at("views", F.concat_ws("/", "continent_filter", "top_n"))
     views = (
         by_dataset.orderBy("dataset_id")
-        .withColumn("continent_filter", F.explode(F.lit(list(CONTINENT_FILTERS))))
-        .withColumn("top_n", F.explode(F.lit(list(SLIDER_STOPS))))
-        .withColumn("view", found)
-        .select(*VIEW_KEY, "top_n", *_size_or_zero("view."), "view.last_figure_id")
+        .withColumn("continent_filter", F.explode(filters))
+        .withColumn("top_n", F.explode(stops))
+        .withColumn("view", F.try_element_at("views", setting))
+        .select(*VIEW_KEY, "top_n", "view.*")
+        .select(*VIEW_KEY, "top_n", *_size_or_zero(), "last_figure_id")
     )
     return store(views, path)
 
@@ -139,24 +136,27 @@ def places_per_request(requests: DataFrame, figures: DataFrame, continents: Look
 
 def summary_per_request(settings: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add to each request the size and first figure of its view, from deep enough ``summaries``."""
-    shown_rows, top_n = F.col("shown_rows"), F.col("top_n")
     asked = settings.select(*VIEW_KEY, "top_n").distinct()
-    views = asked.join(summaries, list(VIEW_KEY)).where(
-        (shown_rows == top_n) | (F.col("is_whole") & (shown_rows < top_n))
-    )
+    views = asked.join(summaries, list(VIEW_KEY)).where(_is_shown_for(F.col("top_n")))
     by_view = measure_groups(settings, *VIEW_KEY, "top_n")
     answered = by_view.join(settings, views, "left")
     return answered.select(*settings.columns, *_size_or_zero(), "first_figure_id")
 
 
+def _is_shown_for(top_n: Column) -> Column:
+    """Whether a row of ``view_summaries`` is the prefix that this slider position shows."""
+    shown_rows = F.col("shown_rows")
+    return (shown_rows == top_n) | (F.col("is_whole") & (shown_rows < top_n))
+
+
 def _tier(position: str) -> Column:
     """0 for the positions that the slider reaches, and one more each time that reach doubles."""
     reaches = F.greatest(F.col(position) / max(SLIDER_STOPS), F.lit(1))
     return F.ceil(F.log2(reaches)).cast("int")
 
 
-def _size_or_zero(prefix: str = "") -> list[Column]:
+def _size_or_zero() -> list[Column]:
     return [
-        F.coalesce(f"{prefix}shown_rows", F.lit(0)).alias("shown_rows"),
-        F.coalesce(f"{prefix}shown_population", widened(F.lit(0))).alias("shown_population"),
+        F.coalesce("shown_rows", F.lit(0)).alias("shown_rows"),
+        F.coalesce("shown_population", widened(F.lit(0))).alias("shown_population"),
     ]

@@ -17,6 +17,7 @@ _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 
 
 def without_bom(content: ColumnOrName) -> Column:
+    """The content after its byte order mark, if it has one."""
     content = as_column(content)
     return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
 
@@ -27,6 +28,7 @@ def first_line(content: ColumnOrName) -> Column:
 
 
 def first_record(content: ColumnOrName) -> Column:
+    """The header: like ``first_line``, but it goes on past line breaks inside quotes."""
     return F.regexp_extract(without_bom(content), _RECORD, 0)
 
 
@@ -46,4 +48,5 @@ def field_value(field: Column) -> Column:
     """What a field stands for: its text without quoting, or null if that is empty."""
     inner = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(inner, F.regexp_extract(field, _QUOTED_FIELD, 2))
-    return F.when(~field.isin("", '"', '""'), F.when(field.startswith('"'), unquoted).otherwise(field))
+    text = F.when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(~field.isin("", '"', '""'), text)

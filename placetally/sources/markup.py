@@ -130,7 +130,7 @@ def _find_container(tags: list[Tag], selector: str) -> Element | None:
 def _pair_tags(
     tags: list[Tag], root: Element, names: Sequence[str], enough: int | None
 ) -> list[Element]:
-    """The elements in ``root`` that have one of ``names``, or bear on their extent or their text."""
+    """The elements in ``root`` that have one of ``names``, or affect the text of those that do."""
     followed = {"br", *names, *_LIST_SCOPE, *(tag.name for tag in set(tags) if tag.hidden)}
     followed.update(*(_IMPLIED_ENDS.get(name, ()) for name in names))
     elements, current, counted = [], root, 0

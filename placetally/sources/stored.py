@@ -5,6 +5,7 @@ during a write therefore leaves nothing visible, and the next attempt writes the
 Committed files are never changed. Each table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ from placetally.operators.skew import measure_groups
 from placetally.sources import folders
 from placetally.sources.files import store, write_files
 
+logger = logging.getLogger(__name__)
+
 COMMIT = "commit"
 
 _MARKER = "_COMMITTED"
@@ -53,6 +56,7 @@ class AppendTable:
         if number is None and written.isEmpty():
             return False
         folders.touch(self.spark, folders.join_path(folder, _MARKER))
+        logger.info("Committed %s", folder)
         return True
 
     def read(self) -> DataFrame:

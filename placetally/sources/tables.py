@@ -1,6 +1,7 @@
 """The input tables: ``<name>.parquet`` in a data folder, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placetally.schemas import INPUT_TABLES
 from placetally.sources import folders
@@ -28,7 +29,7 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_saved_pages(spark: SparkSession, path: str, url: str, max_records: int) -> DataFrame:
-    """HTML files that were saved from ``url``, as ``page_snapshots``. Ids derive from file names."""
+    """HTML files saved from ``url``, as ``page_snapshots``. Ids derive from the files' paths."""
     folders.require_path(spark, path)
     return spark.read.text(str(path), wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("snapshot_id"),

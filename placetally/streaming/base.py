@@ -37,7 +37,7 @@ class TableStream(ABC):
         """The result so far."""
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process a batch every ``interval``, such as '1 minute', or else what is there and stop."""
+        """Run a batch every ``interval``, such as '1 minute'; without one, catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(arrivals)

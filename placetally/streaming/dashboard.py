@@ -31,6 +31,9 @@ from placetally.sources.folders import join_path, scratch_folder
 from placetally.sources.stored import AppendTable, KeyedTable
 from placetally.streaming.base import TableStream, unseen
 
+# One of a dataset's largest places. The first three fields are the keys of ``Keys.largest_first``.
+_LEADER = "struct<no_population:boolean,smaller:bigint,figure_id:bigint,share:double>"
+
 
 class LiveKpis(TableStream):
     """Keeps every dataset's totals, and its ten largest places so that later rows can oust them."""
@@ -40,22 +43,20 @@ class LiveKpis(TableStream):
         self.kpis = KeyedTable(
             spark,
             self.path("kpis"),
-            f"dataset_id bigint, total_countries bigint, counted bigint, "
+            "dataset_id bigint, total_countries bigint, counted bigint, "
             f"total_population {TOTAL_TYPE}, mean_population double, top10_share double, "
-            "leaders array<struct<no_population:boolean,smaller:bigint,figure_id:bigint,share:double>>",
+            f"leaders array<{_LEADER}>",
             ["dataset_id"],
         )
 
     def write(self, batch: DataFrame, number: int) -> None:
-        fields = zip(Keys().largest_first(), ("no_population", "smaller", "figure_id"))
-        leader = F.struct(
-            *(key.alias(name) for key, name in fields), F.col("percentage_numeric").alias("share")
-        )
+        leader = F.struct(*Keys().largest_first(), "percentage_numeric").cast(_LEADER)
         leaders = largest_places(batch, KPI_TOP_N).groupBy("dataset_id")
         added = dataset_totals(batch).join(
             leaders.agg(F.collect_list(leader).alias("leaders")), "dataset_id"
         )
-        known = self.kpis.read().join(batch.select("dataset_id").distinct(), "dataset_id", "left_semi")
+        touched = batch.select("dataset_id").distinct()
+        known = self.kpis.read().join(touched, "dataset_id", "left_semi")
         best = F.slice(F.sort_array(F.flatten(F.collect_list("leaders"))), 1, KPI_TOP_N)
         merged = (
             added.unionByName(known.select(added.columns))
@@ -134,7 +135,8 @@ class LiveAnswers(TableStream):
 
     def write(self, batch: DataFrame, number: int) -> None:
         with scratch_folder(self.spark, "requests") as scratch:
-            settings = store(request_settings(batch, "requested_at"), join_path(scratch, "settings"))
+            settings = request_settings(batch, "requested_at")
+            settings = store(settings, join_path(scratch, "settings"))
             depth = deepest_request(settings)
             summaries = self._slider_views if depth <= max(SLIDER_STOPS) else self._summaries(depth)
             new = unseen(settings, self.answers, number, ["request_id"], "requested_at")

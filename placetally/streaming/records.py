@@ -19,9 +19,8 @@ class CleanRecords(TableStream):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         raw = f"{INPUT_TABLES['scraped_rows']}, {_TYPED}"
-        self.clean = AppendTable(
-            spark, self.path("clean"), f"{raw}, population_numeric bigint, population_category string"
-        )
+        sized = "population_numeric bigint, population_category string"
+        self.clean = AppendTable(spark, self.path("clean"), f"{raw}, {sized}")
         self.quarantine = AppendTable(spark, self.path("quarantine"), f"{raw}, reason string")
 
     def write(self, batch: DataFrame, number: int) -> None:
@@ -66,7 +65,8 @@ class DailyQuality(TableStream):
         return cleaned(arrivals).select(*RECORD_KEY, "scraped_at", is_valid().alias("valid"))
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self.seen.append(unseen(batch.distinct(), self.seen, number, RECORD_KEY, "scraped_at"), number)
+        new = unseen(batch.distinct(), self.seen, number, RECORD_KEY, "scraped_at")
+        self.seen.append(new, number)
         counters = {
             "total_records": F.count("*"),
             "valid_records": F.count_if("valid"),

@@ -18,6 +18,7 @@ class Node:
     attributes: dict
     children: list = field(default_factory=list)
     closed: bool = False
+    hidden: bool = False
 
     def walk(self) -> Iterator["Node"]:
         for child in self.children:
@@ -32,8 +33,7 @@ class Node:
         return " ".join(self._shown().split())
 
     def _shown(self) -> str:
-        style = (self.attributes.get("style") or "").replace(" ", "").lower()
-        if self.tag in ("script", "style") or "display:none" in style:
+        if self.tag in ("script", "style") or self.hidden:
             return ""
         if self.tag == "br":
             return " "
@@ -47,6 +47,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         node = Node(tag, dict(reversed(attrs)))
+        style = (node.attributes.get("style") or "").replace(" ", "").lower()
+        node.hidden = self.open[-1].hidden or "display:none" in style
         self.open[-1].children.append(node)
         if tag not in ("br", "hr", "img", "input", "link", "meta"):
             self.open.append(node)
@@ -100,7 +102,7 @@ class Page:
                 html, lambda node: "wikitable" in (node.attributes.get("class") or "").split()
             )
         rows = self.table.find_all("tr")[2 : 2 + max(max_records, 0)] if self.table else []
-        self.rows = [(rank, [c.text() for c in row.find_all("td")]) for rank, row in enumerate(rows, 1)]
+        self.rows = list(enumerate(([c.text() for c in row.find_all("td")] for row in rows), 1))
         self.records = [(rank, cells[:5]) for rank, cells in self.rows if len(cells) >= 6]
         self.valid = [(rank, cells) for rank, cells in self.records if head_count(cells[1])]
 
@@ -160,7 +162,8 @@ def ranked_tables(pages: list[Page]) -> list[tuple]:
         ladder = sorted(set(counts), reverse=True)
         for index, ((rank, cells), count) in enumerate(zip(page.valid, counts)):
             gap = float(abs(count - counts[index - 1])) if index else None
-            rows.append((page.id, rank, place_name(cells[0]), count, ladder.index(count) + 1.0, gap))
+            step = ladder.index(count) + 1.0
+            rows.append((page.id, rank, place_name(cells[0]), count, step, gap))
     return rows
 
 
@@ -171,7 +174,8 @@ def running_percentages(pages: list[Page]) -> list[tuple]:
         for rank, cells in page.valid:
             share = real_number(cells[2].replace("%", ""))
             total += share or 0.0
-            rows.append((page.id, rank, head_count(cells[1]), share, None if share is None else total))
+            so_far = None if share is None else total
+            rows.append((page.id, rank, head_count(cells[1]), share, so_far))
     return rows
 
 

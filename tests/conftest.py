@@ -1,13 +1,21 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
-from placetally.operators.lookup import MAX_BROADCAST_BYTES_SETTING
-from placetally.operators.skew import MIN_SLICE_ROWS_SETTING
 from placetally.session import build_session
 from tests import odd_tables
-from tests.helpers import setting, write_tables
+from tests.helpers import as_if_large, write_tables
+
+# The same examples on every run, and no failures for being slow while Spark is busy.
+hypothesis.settings.register_profile(
+    "steady",
+    derandomize=True,
+    deadline=None,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("steady")
 
 
 @pytest.fixture(scope="session")
@@ -40,25 +48,21 @@ def small_data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
 
 
-@pytest.fixture(params=["sample", "odd"])
-def any_dir(request) -> str:
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def any_dir(request, spark):
     """The sample tables as they are, and the odd ones on the paths that large tables take."""
     if request.param == "sample":
-        return request.getfixturevalue("data_dir")
-    request.getfixturevalue("at_scale")
-    return request.getfixturevalue("odd_dir")
+        yield request.getfixturevalue("data_dir")
+    else:
+        with as_if_large(spark):
+            yield request.getfixturevalue("odd_dir")
 
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small tables take the paths of large ones: sliced windows and salted, shuffled joins."""
-    with (
-        setting(spark, MIN_SLICE_ROWS_SETTING, 3),
-        setting(spark, MAX_BROADCAST_BYTES_SETTING, 0),
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-    ):
+    with as_if_large(spark):
         yield

@@ -1,9 +1,12 @@
 """Building small tables, and comparing results."""
 
+import io
+import json
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placetally.jobs import equivalent_sql
+from placetally.operators.lookup import MAX_BROADCAST_BYTES_SETTING
+from placetally.operators.skew import MIN_SLICE_ROWS_SETTING
 from placetally.schemas import INPUT_TABLES
+from placetally.sources import folders
 
 
 @contextmanager
@@ -26,6 +32,46 @@ def setting(spark: SparkSession, name: str, value) -> Iterator[None]:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: sliced windows and salted, shuffled joins."""
+    with (
+        setting(spark, MIN_SLICE_ROWS_SETTING, 3),
+        setting(spark, MAX_BROADCAST_BYTES_SETTING, 0),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        yield
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of the process."""
+
+
+@contextmanager
+def stop_before_commit(path_part: str) -> Iterator[None]:
+    """Stop a job once it has written the files of a commit whose path contains ``path_part``."""
+    touch = folders.touch
+
+    def touch_or_stop(spark: SparkSession, path: str) -> None:
+        if path_part in path:
+            raise Stopped(path)
+        touch(spark, path)
+
+    with patch.object(folders, "touch", touch_or_stop):
+        yield
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+def json_record(folder: Path) -> dict:
+    """The only record of a JSON table."""
+    return json.loads("".join(part.read_text("utf-8") for part in folder.glob("part-*")))
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
@@ -72,8 +118,8 @@ def assert_rows(result: DataFrame | list[tuple], expected: Iterable[tuple]) -> N
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, job: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), query(data_dir, equivalent_sql(job))
+def assert_matches_sql(actual: pa.Table, job: str, data_dir: str) -> None:
+    expected = query(data_dir, equivalent_sql(job))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     if "share_text" in actual.schema.names:

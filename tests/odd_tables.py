@@ -76,8 +76,9 @@ COUNTS = [
 SHARES = [None, math.nan, 0.0, -2.0, 1e-12, 0.05, 0.25, 1.5, 17.2, 172.0]
 
 PARENTS = [
-    ("Town", "Ward"), ("Ward", "Alzhur"), ("Alzhur", "Realm"), ("Orphan", None), ("Lost", "Nowhere"),
-    ("Self", "Self"), ("Loop A", "Loop B"), ("Loop B", "Loop C"), ("Loop C", "Loop A"),
+    ("Town", "Ward"), ("Ward", "Alzhur"), ("Alzhur", "Realm"), ("Orphan", None),
+    ("Lost", "Nowhere"), ("Self", "Self"),
+    ("Loop A", "Loop B"), ("Loop B", "Loop C"), ("Loop C", "Loop A"),
     ("Tail", "Loop B"), ("Cokwem", "Ring"), ("Ring", "Cokwem"), ("O", "Step 0"), ("", "Ho"),
     *((f"Step {n}", f"Step {n + 1}") for n in range(20)), ("Step 20", "Dukwem"),
     *((f"Hamlet {n}", "Town") for n in range(20)),
@@ -87,7 +88,8 @@ HEAD = "<tr><th>Place</th><th>Residents</th></tr><tr><td>All lands</td></tr>"
 
 
 def record(*cells: str) -> str:
-    return "<tr>" + "".join(f"<td>{cell}</td>" for cell in (*cells, *[""] * (6 - len(cells)))) + "</tr>"
+    padded = (*cells, *[""] * (6 - len(cells)))
+    return "<tr>" + "".join(f"<td>{cell}</td>" for cell in padded) + "</tr>"
 
 
 def list_page(*rows: str, head: str = HEAD, before: str = "", after: str = "") -> str:
@@ -107,10 +109,13 @@ HTML = [
     list_page(*_PLAIN).upper().replace("WIKITABLE", "wikitable"),
     list_page(*_PLAIN)[:-3],
     list_page(*_PLAIN).removesuffix("</table>") + _DECOY,
-    list_page(*_PLAIN, before=f"<!-- {_DECOY} --><script>let t = '{_DECOY}';</script>", after=_DECOY),
+    list_page(
+        *_PLAIN, before=f"<!-- {_DECOY} --><script>let t = '{_DECOY}';</script>", after=_DECOY
+    ),
     list_page(*_PLAIN, before=_DECOY.replace("wikitable", "wikitable-legend WIKITABLE")),
     list_page(*_PLAIN, before="<i title='<table class=\"wikitable\">' data-class=wikitable>x</i>"),
-    f"<div id=a title='a > b' class='wide\nwikitable'><div><table>{HEAD}{_PLAIN[0]}</table></div></div>",
+    f"<div id=a title='a > b' class='wide\nwikitable'>"
+    f"<div><table>{HEAD}{_PLAIN[0]}</table></div></div>",
     list_page(_PLAIN[0], "<tr></tr>", '<tr><td colspan="6"><i>a note</i></td></tr>', _PLAIN[2]),
     list_page(record("Outer", "5", "", "", f"a<table>{record('Inner', '6')}</table>b"), *_PLAIN),
     list_page('<tr><th scope="row">Ho</th><td>1</td><td>2</td><td>3</td><td>4</td><td>5</td></tr>'),
@@ -134,8 +139,10 @@ NAVIGATION = [
     None,
     "<p>none</p>",
     "<nav><li><a>unclosed</a></li>",
-    "<!-- <nav></nav> --><NAV><ul><li>no link</li><LI><A href='>'>a&amp;<br>b</A><a>c</a></LI></ul></NAV>",
-    "<nav><ul><li><a>top</a><ul><li><a>sub</a></li><li><a></a></li></ul></li></ul></nav><nav></nav>",
+    "<!-- <nav></nav> --><NAV><ul><li>no link</li>"
+    "<LI><A href='>'>a&amp;<br>b</A><a>c</a></LI></ul></NAV>",
+    "<nav><ul><li><a>top</a><ul><li><a>sub</a></li>"
+    "<li><a></a></li></ul></li></ul></nav><nav></nav>",
 ]
 
 _HEADER = "country_clean,population_numeric,percentage_numeric"
@@ -143,8 +150,14 @@ _HEADER = "country_clean,population_numeric,percentage_numeric"
 UPLOADS = [
     ("a.v1/x.csv", f"\ufeff{_HEADER}\r\nAlzhur,1200.0,1.5\r\n\r\n Ho , +7 , 2e1 \r\nTown,-3,NaN"),
     ("x.csv", f'\n\n{_HEADER}\n"A, ""b""\n\nc",1,inf\nshort\ntoo,1,2,many\n"",,\n,"7","1"\n \n'),
-    ("x.csv", 'continent,"percentage_numeric",population_numeric,country_clean\n,1,2,Ho\nX,1,2,Ho\n'),
-    ("x.csv", f'{_HEADER}\nin"side,1,1\n"closed"after,2,2\nbig,{LIMIT + 1},1%\n"open,3,3\nrest,4,4\n'),
+    (
+        "x.csv",
+        'continent,"percentage_numeric",population_numeric,country_clean\n,1,2,Ho\nX,1,2,Ho\n',
+    ),
+    (
+        "x.csv",
+        f'{_HEADER}\nin"side,1,1\n"closed"after,2,2\nbig,{LIMIT + 1},1%\n"open,3,3\nrest,4,4\n',
+    ),
     ("x.csv", f"{_HEADER},country_clean\nfirst,1.5,1,second\nx,\"1,200\",1,\n"),
     ("x.csv", _HEADER),
     ("x.csv", _HEADER.replace(",", ";") + "\na;1;2"),
@@ -182,6 +195,8 @@ def build() -> dict[str, list[tuple]]:
         for rank in range(1, size + 1)
     ]
     rows += [(36, 1, "Alzhur", "none", None, None, None, datetime(2025, 6, 1))]
+    shifted = [("1", "Ho[2]", "1,200", "3%", "2022"), ("2", " Town", "7", None, ""), (None,) * 5]
+    rows += [(37, n, *cells, datetime(2025, 6, 1)) for n, cells in enumerate(shifted, 1)] * 2
     rows += draw.sample(rows, 30) + [rows[5]] * 40
     draw.shuffle(rows)
 

@@ -1,6 +1,5 @@
 """The jobs without a SQL statement, against plain Python or the error bounds that they promise."""
 
-import json
 import math
 from collections import Counter, defaultdict
 from functools import cache
@@ -9,7 +8,7 @@ import pytest
 
 from placetally.jobs import JOBS
 from tests import brute_force
-from tests.helpers import assert_rows, input_rows, rows_of
+from tests.helpers import assert_rows, input_rows, json_record, rows_of
 
 PAGE_JOBS = {
     "extract_table_rows": brute_force.raw_records,
@@ -33,7 +32,8 @@ def continents_in(data_dir):
 
 
 def scraped_names(data_dir):
-    named = ((brute_force.place_name(row[2]), row[7]) for row in input_rows(data_dir, "scraped_rows"))
+    rows = input_rows(data_dir, "scraped_rows")
+    named = ((brute_force.place_name(row[2]), row[7]) for row in rows)
     return [(name, scraped_at) for name, scraped_at in named if name]
 
 
@@ -101,7 +101,8 @@ def test_frequent_names_are_all_found_and_counted_closely(spark, any_dir):
     counts = Counter(name for name, _ in scraped_names(any_dir) if name not in continents)
     total = counts.total()
     result = rows_of(JOBS["approx_frequent_unmapped_names"](spark, any_dir))
-    assert {name for name, count in counts.items() if count > total / 1000} <= {r[0] for r in result}
+    frequent = {name for name, count in counts.items() if count > total / 1000}
+    assert frequent <= {row[0] for row in result}
     for name, estimate, unmapped in result:
         assert unmapped == total
         assert counts[name] >= total / 2000 >= abs(estimate - counts[name])
@@ -136,8 +137,7 @@ def test_spelling_model_beats_guessing_by_the_last_two_letters(spark, data_dir,
     result = rows_of(JOBS["predict_continent"](spark, data_dir, tmp_path))
     accuracy = sum(known == guess for _, _, known, guess in result) / len(held_out)
     assert accuracy >= baseline
-    (report,) = (tmp_path / "holdout_accuracy").glob("*.json")
-    assert json.loads(report.read_text()) == {
+    assert json_record(tmp_path / "holdout_accuracy") == {
         "held_out": len(held_out),
         "accuracy": pytest.approx(accuracy),
     }

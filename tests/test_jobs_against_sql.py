@@ -1,11 +1,27 @@
 """Every job that has a SQL statement must agree with DuckDB in names, types and values."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from placetally.jobs import JOBS, equivalent_sql
 from tests.helpers import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir):
+    """The selected jobs, started side by side: on tables this small each leaves most cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["job"] for item in selected)
+
+    def run(name: str):
+        return JOBS[name](spark, any_dir).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", [name for name in JOBS if equivalent_sql(name)])
-def test_job_agrees_with_its_sql(spark, any_dir, job):
-    assert_matches_sql(JOBS[job](spark, any_dir), job, any_dir)
+def test_job_agrees_with_its_sql(results, any_dir, job):
+    assert_matches_sql(results[job].result(), job, any_dir)

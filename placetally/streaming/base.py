@@ -1,15 +1,11 @@
-"""What all streams share: exactly-once writing to stored tables, and dropping redelivered rows."""
+"""What all streams share: exactly-once writing to stored tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placetally.functions.dates import wall_clock
 from placetally.sources.folders import join_path
-from placetally.sources.stored import COMMIT, AppendTable
 
 
 class TableStream(ABC):
@@ -55,23 +51,3 @@ class TableStream(ABC):
 
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
-
-
-def unseen(
-    rows: DataFrame, table: AppendTable, number: int, key: Sequence[str], time: str
-) -> DataFrame:
-    """The ``rows`` whose key no batch before ``number`` has put into ``table``.
-
-    A watermark would let a very late copy through or drop a very late original, and state for every
-    key would grow for ever. So the table is the memory: a copy has its original's ``time``, and
-    only the files that overlap the batch's span of time are read.
-    """
-    earlier = [commit for commit in table.commits() if commit < number]
-    if not earlier:
-        return rows
-    first, last = rows.agg(F.min(time), F.max(time)).first()
-    if first is None:
-        return rows
-    stored = table.read_commits(earlier).drop(COMMIT)
-    nearby = stored.where(F.col(time).between(wall_clock(first), wall_clock(last)))
-    return rows.join(nearby.select(*key), list(key), "left_anti")

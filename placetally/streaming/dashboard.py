@@ -29,7 +29,8 @@ from placetally.plans.views import (
 from placetally.sources.files import store
 from placetally.sources.folders import join_path, scratch_folder
 from placetally.sources.stored import AppendTable, KeyedTable
-from placetally.streaming.base import TableStream, unseen
+from placetally.streaming.base import TableStream
+from placetally.streaming.redelivery import unseen
 
 # One of a dataset's largest places. The first three fields are the keys of ``Keys.largest_first``.
 _LEADER = "struct<no_population:boolean,smaller:bigint,figure_id:bigint,share:double>"

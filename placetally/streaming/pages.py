@@ -12,7 +12,8 @@ from placetally.schemas import RAW_FIELDS, transformed_schema
 from placetally.sources.files import store
 from placetally.sources.folders import join_path, scratch_folder
 from placetally.sources.stored import AppendTable
-from placetally.streaming.base import TableStream, unseen
+from placetally.streaming.base import TableStream
+from placetally.streaming.redelivery import unseen
 
 _PAGE_RESULTS = (
     "snapshot_id bigint, fetched_at timestamp_ntz, success boolean, error string, "

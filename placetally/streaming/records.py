@@ -8,7 +8,8 @@ from placetally.plans.records import RECORD_KEY, cleaned, has_name, is_valid, wi
 from placetally.schemas import INPUT_TABLES
 from placetally.sources.files import run_together
 from placetally.sources.stored import AppendTable, KeyedTable
-from placetally.streaming.base import TableStream, unseen
+from placetally.streaming.base import TableStream
+from placetally.streaming.redelivery import unseen
 
 _TYPED = "country_clean string, percentage_numeric double"
 

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,13 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from placetally.jobs import JOBS
+from placetally.sources.stored import AppendTable
 from placetally.sources.tables import stream_table
 from placetally.streaming.dashboard import LiveKpis
+from placetally.streaming.redelivery import unseen
 from tests import brute_force
 from tests.helpers import (
     as_tuples,
     assert_matches_sql,
     assert_rows,
+    frame,
     input_rows,
     stop_before_commit,
 )
@@ -88,6 +92,17 @@ def test_stops_neither_lose_nor_double_rows(spark, odd_dir, tmp_path, job):
         assert_matches_sql(result.toArrow(), job, odd_dir)
 
 
+def test_a_batch_reads_only_the_commits_of_its_own_days(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id int, at timestamp_ntz")
+    for number, days in enumerate([[1], [2, 3], [10, 12], [20], [12, 13]]):
+        batch = frame(spark, [(day, datetime(2024, 1, day)) for day in days], table.schema)
+        new = unseen(batch, table, number, ["id"], "at")
+        table.append(new, number)
+    assert_rows(table.read().select("id"), [(1,), (2,), (3,), (10,), (12,), (13,), (20,)])
+    # The first batch has nothing to be checked against, so its days are never worked out.
+    assert {Path(file).parent.name for file in new.inputFiles()} == {"commit=0", "commit=2"}
+
+
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, odd_dir, tmp_path):
     inbox, stream = Inbox(odd_dir, tmp_path / "in", "place_figures"), LiveKpis(spark, tmp_path)
     query = stream.start(stream_table(spark, inbox.data_dir, "place_figures"), "100 milliseconds")

@@ -1,18 +1,19 @@
 """One-dimensional k-means from given starting centres."""
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placetally.functions.bins import Bins
+
 
 def nearest_centre(x: Column, centres: Sequence[float]) -> Column:
     """The number, from 1, of the nearest of some ascending centres; ties go to the lower one."""
-    number = F.lit(len(centres))
-    for index, (lower, upper) in reversed(list(enumerate(pairwise(centres), 1))):
-        number = F.when(F.abs(x - lower) <= F.abs(x - upper), index).otherwise(number)
-    return number
+    midpoints = [(lower + upper) / 2 for lower, upper in pairwise(centres)]
+    return Bins([-math.inf, *midpoints, math.inf], list(map(str, centres))).order(x)
 
 
 def settle_centres(points: DataFrame, start: Sequence[float], moves: int) -> list[float]:

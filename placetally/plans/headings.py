@@ -34,35 +34,42 @@ def records_by_heading(
     """Raw records of every page that has a heading for the place and one for its population.
 
     Headings are the table's leading rows without a ``td``. Rank counts the rows after them and
-    after the total row, if there is one, up to ``max_records``. Rows that do not give place and
-    population in cells of their own, such as notes across the table, leave a gap. A field
+    after the total row, if there is one, up to ``max_records``. Notes across the table leave a gap,
+    and so do rows narrower than the headings, since nothing says which cell they lack. A field
     without a heading is null.
     """
-    grid = table_grid("html", LIST_LAYOUT.container)
-    pages = (
-        snapshots.where(allow.accepts("url"))
-        .select("snapshot_id", "max_records", grid.alias("grid"))
-        .dropDuplicates(["snapshot_id"])
-        .withColumn("heading_rows", F.array_position(F.col("grid.is_heading"), False) - 1)
-        .where(F.col("heading_rows") > 0)
-        .withColumn("meanings", _column_meanings(patterns))
-        .withColumns({name: F.array_position("meanings", name).cast("int") for name in RAW_FIELDS})
-        .where((F.col("country") > 0) & (F.col("population") > 0))
-    )
-    first_body_row = F.get("grid", F.col("heading_rows").cast("int"))["cells"]
-    skipped = F.col("heading_rows") + _is_total(first_body_row).cast("int")
-    rows = pages.withColumn("skipped", skipped).select(
-        "snapshot_id", "max_records", "skipped", *RAW_FIELDS, F.posexplode("grid").alias("n", "row")
+    rows = _headed_tables(snapshots.where(allow.accepts("url")), patterns).select(
+        "snapshot_id", "width", *RAW_FIELDS, F.posexplode("body").alias("index", "row")
     )
-    rank, cells = F.col("n") + 1 - F.col("skipped"), F.col("row.cells")
+    cells = F.col("row.cells")
     is_record = (
         ~F.col("row.is_heading")
-        & (F.col("row.own_cells") > 1)
+        & (F.size(cells) >= F.col("width"))
         & (_cell(cells, "country") != _cell(cells, "population"))
     )
-    return rows.where(rank.between(1, F.col("max_records")) & is_record).select(
-        "snapshot_id", rank.alias("rank"), *(_cell(cells, name).alias(name) for name in RAW_FIELDS)
+    return rows.where(is_record).select(
+        "snapshot_id",
+        (F.col("index") + 1).cast("bigint").alias("rank"),
+        *(_cell(cells, name).alias(name) for name in RAW_FIELDS),
+    )
+
+
+def _headed_tables(snapshots: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """Per page: each field's column number, the headings' ``width``, and the ``body`` to rank."""
+    grid = table_grid("html", LIST_LAYOUT.container)
+    tables = (
+        snapshots.select("snapshot_id", "max_records", grid.alias("grid"))
+        .dropDuplicates(["snapshot_id"])
+        .withColumn("heading_rows", F.array_position("grid.is_heading", False).cast("int") - 1)
+        .where(F.col("heading_rows") > 0)
+        .withColumn("meanings", _column_meanings(patterns))
+        .withColumns({name: F.array_position("meanings", name).cast("int") for name in RAW_FIELDS})
     )
+    has_total = _is_total(F.get("grid", "heading_rows")["cells"])
+    tables = tables.withColumn("skipped", F.col("heading_rows") + has_total.cast("int"))
+    skipped, limit = F.col("skipped"), F.col("max_records")
+    body = F.filter("grid", lambda _, index: (index + 1 - skipped).between(1, limit))
+    return tables.withColumns({"width": F.size("meanings"), "body": body})
 
 
 def _column_meanings(patterns: Mapping[str, str]) -> Column:
@@ -75,7 +82,7 @@ def _column_meanings(patterns: Mapping[str, str]) -> Column:
     def overlay(above: Column, row: Column) -> Column:
         return F.zip_with(above, row["cells"], lambda known, text: F.coalesce(meaning(text), known))
 
-    headings = F.slice("grid", 1, F.greatest(F.col("heading_rows"), F.lit(0)).cast("int"))
+    headings = F.slice("grid", 1, F.greatest("heading_rows", F.lit(0)))
     return F.aggregate(headings, F.array(F.lit(None).cast("string")), overlay)
 
 
@@ -85,6 +92,8 @@ def _cell(cells: Column, field: str) -> Column:
 
 
 def _is_total(cells: Column) -> Column:
-    named_total = before_remarks(_cell(cells, "country")).rlike(TOTAL_LABEL)
+    """Whether a row sums up the list. It may begin in the first column even if places do not."""
+    labels = F.array(F.get(cells, 0), _cell(cells, "country"))
+    named_total = F.exists(labels, lambda label: before_remarks(label).rlike(TOTAL_LABEL))
     whole_share = parse_real_number(strip_percent_signs(_cell(cells, "percentage"))) == 100
     return F.coalesce(named_total | whole_share, F.lit(False))

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TEXTS = pa.list_(pa.string())
 _ROWS = pa.list_(pa.struct({"rank": pa.int64(), "cell_count": pa.int32(), "cells": _TEXTS}))
-_GRID = pa.list_(pa.struct({"is_heading": pa.bool_(), "own_cells": pa.int32(), "cells": _TEXTS}))
+_GRID = pa.list_(pa.struct({"is_heading": pa.bool_(), "cells": _TEXTS}))
 
 # The HTML standard's limit on the columns that a cell spans.
 _MAX_COLSPAN = 1000
@@ -58,7 +58,7 @@ def table_rows(html: ColumnOrName, layout: Layout, max_rows: Column | int | None
 
 
 def table_grid(html: ColumnOrName, container: str) -> Column:
-    """An array of ``(is_heading, own_cells, cells)``: a table as a browser lays it out.
+    """An array of ``(is_heading, cells)``: a table as a browser lays it out.
 
     A cell's text is repeated in every column and row that it spans, ``th`` counts like ``td``, and
     rows of nested tables are not rows. ``is_heading`` marks rows that have no ``td``.
@@ -117,7 +117,6 @@ def _grid_rows(selector: str, reader: PageReader, html: str) -> list[tuple] | No
     return [
         (
             all(cell.tag.name == "th" for cell in cells),
-            len(cells),
             list(map(row.get, range(max(row, default=-1) + 1))),
         )
         for cells, row in zip(rows, slots)

@@ -158,9 +158,21 @@ class GroupTable:
 
     def read(self) -> DataFrame:
         """Every group's rows from the commit that the index names for it."""
-        index = self._index.read().select(self.key, F.col("rows_commit").alias(COMMIT))
-        in_use = sorted(row[COMMIT] for row in index.select(COMMIT).distinct().collect())
+        index = self._row_commits()
+        in_use = _distinct_commits(index)
         rows = self._rows.read_commits(in_use)
         if len(in_use) > 1:
             rows = measure_groups(rows, self.key, COMMIT).join(rows, index, "left_semi")
         return rows.select(self._rows.columns)
+
+    def superseded_folders(self) -> list[str]:
+        """Commits that no group needs any more. They may be deleted once no reader uses them."""
+        unused = sorted({*self._index.commits()} - {*_distinct_commits(self._row_commits())})
+        return [*map(self._rows.folder, unused), *self._index.superseded_folders()]
+
+    def _row_commits(self) -> DataFrame:
+        return self._index.read().select(self.key, F.col("rows_commit").alias(COMMIT))
+
+
+def _distinct_commits(rows: DataFrame) -> list[int]:
+    return sorted(number for (number,) in rows.select(COMMIT).distinct().collect())

@@ -98,3 +98,6 @@ def test_groups_are_replaced_as_a_whole(spark, tmp_path):
     table.replace(frame(spark, [(1,), (2,), (3,)], "key int"), frame(spark, first, PAIRS))
     table.replace(frame(spark, [(1,), (2,)], "key int"), frame(spark, [(1, "e")], PAIRS))
     assert_rows(table.read(), [(1, "e"), (3, "d")])
+    assert table.superseded_folders() == []
+    table.replace(frame(spark, [(3,)], "key int"), frame(spark, [], PAIRS))
+    assert table.superseded_folders() == [f"{tmp_path}/rows/commit=0"]

@@ -89,6 +89,7 @@ def test_headings_find_the_fields_wherever_they_stand(spark):
     tables = [
         row(*headings, tag="th") + row("All lands", "9", "100%") + row(*cells),
         row("No.", *headings, tag="th") + row("1", *cells),
+        row("No.", *headings, tag="th") + row("All lands", "9", "100%") + row("1", *cells),
         row(*reversed(headings), tag="th") + row(*reversed(cells)),
         row(*headings, tag="th") + row("<th>Ho</th>", *cells[1:]),
         row("<th rowspan=2>Place</th>", "<th colspan=2>Population</th>", *headings[3:], tag="th")
@@ -96,7 +97,13 @@ def test_headings_find_the_fields_wherever_they_stand(spark):
         + row(*cells),
     ]
     with_gap = row(*headings[:2], tag="th") + row("<td colspan=2>a note</td>") + row(*cells[:2]) * 2
-    unusable = [row("Place", "Area", tag="th") + row("Ho", "5"), row(*cells), ""]
+    unusable = [
+        row("Place", "Area", tag="th") + row("Ho", "5"),
+        row("No.", *headings, tag="th") + row(*cells),
+        row(*headings, tag="th"),
+        row(*cells),
+        "",
+    ]
     snapshots = [
         (number, GOOD_URL, datetime(2024, 1, 1), 2, list_page(head=table))
         for number, table in enumerate([*tables, with_gap, *unusable])
@@ -107,11 +114,13 @@ def test_headings_find_the_fields_wherever_they_stand(spark):
 
 
 def test_headings_keep_every_page_that_positions_keep_and_recover_others(spark, data_dir):
-    def places_per_page(job: str) -> Counter:
-        records = rows_of(JOBS[job](spark, data_dir))
+    def places_per_page(records: list[tuple]) -> Counter:
         return Counter(record[0] for record in records if brute_force.head_count(record[3]))
 
-    by_position = places_per_page("extract_table_rows")
-    by_heading = places_per_page("extract_by_header_names")
+    records = rows_of(JOBS["extract_by_header_names"](spark, data_dir))
+    by_heading = places_per_page(records)
+    by_position = places_per_page(rows_of(JOBS["extract_table_rows"](spark, data_dir)))
     assert by_position.keys() < by_heading.keys()
     assert by_position.total() < by_heading.total()
+    for _, _, country, population, *_ in records:
+        assert not country[:1].isdigit() and "%" not in population

@@ -70,29 +70,24 @@ def percentage_consistency(figures: DataFrame) -> DataFrame:
 
 def conflicts(raw: DataFrame) -> DataFrame:
     """Places and dates with more than one reported population, and the one most runs agree on."""
-    subject = ["country_clean", "date"]
-    reports = (
+    subject, figure, votes = ["country_clean", "date"], F.col("population_numeric"), F.col("votes")
+    # A run may report several figures, so all runs are counted as well, in a row without a figure.
+    counted = (
         cleaned(raw)
         .where(is_valid() & has_name() & (F.col("date") != ""))
-        .select(*subject, F.col("population_numeric").alias("figure"), "run_id")
-        .distinct()
+        .groupingSets([[*subject, figure], subject], *subject, figure)
+        .agg(F.count_distinct("run_id").alias("votes"))
     )
-    votes = reports.groupBy(*subject, "figure").agg(F.count("*").alias("votes"))
-    disputed = (
-        votes.groupBy(*subject)
-        .agg(
-            F.count("*").alias("variants"),
-            F.min("figure").alias("lowest"),
-            F.max("figure").alias("highest"),
-            F.min_by("figure", F.struct(-F.col("votes"), "figure")).alias("consensus"),
-            F.max("votes").alias("consensus_runs"),
-        )
-        .where(F.col("variants") > 1)
-    )
-    runs = reports.groupBy(*subject).agg(F.count_distinct("run_id").alias("runs"))
-    return disputed.join(runs, subject).select(
-        *subject, "variants", "runs", "lowest", "highest", "consensus", "consensus_runs"
+    most_votes_first = F.when(figure.isNotNull(), F.struct(-votes, figure))
+    compared = counted.groupBy(*subject).agg(
+        F.count(figure).alias("variants"),
+        F.max(votes).alias("runs"),
+        F.min(figure).alias("lowest"),
+        F.max(figure).alias("highest"),
+        F.min_by(figure, most_votes_first).alias("consensus"),
+        F.max(F.when(figure.isNotNull(), votes)).alias("consensus_runs"),
     )
+    return compared.where(F.col("variants") > 1)
 
 
 def figure_ages(raw: DataFrame) -> DataFrame:

@@ -85,8 +85,10 @@ def frequent_unmapped_names(raw: DataFrame, continents: Lookup) -> DataFrame:
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     candidates = F.call_function("approx_top_k_estimate", merged, F.lit(2 * FREQUENT_ONE_IN))
+    # Spark fails when it has no sketch to merge. With a grouping key, it then does not try.
     return (
-        partial.agg(candidates.alias("names"), F.sum("rows").alias("unmapped_records"))
+        partial.groupBy(F.lit(ALL))
+        .agg(candidates.alias("names"), F.sum("rows").alias("unmapped_records"))
         .select(F.inline("names").alias("country_clean", "estimated_records"), "unmapped_records")
         .where(F.col("estimated_records") > 0.75 * F.col("unmapped_records") / FREQUENT_ONE_IN)
     )

@@ -114,14 +114,11 @@ class CurrentFigures:
 
     def merge(self, runs: DataFrame, raw: DataFrame) -> bool:
         """Merge the records of ``runs``, and tell whether that changed the table."""
-        named = cleaned(raw).where(is_valid() & has_name())
-        named = named.select(*RECORD_KEY, "country_clean", "population_numeric", "date")
+        named = cleaned(with_run(raw, runs)).where(is_valid() & has_name())
         precedence = F.bitwise_not("rank").alias("precedence")
         figure = F.struct("started_at", "run_id", precedence, "population_numeric", "date")
-        offered = (
-            with_run(named, runs, raw)
-            .groupBy(*PLACE_KEY)
-            .agg(F.max(figure).alias("offered"), F.min("started_at").alias("seen_at"))
+        offered = named.groupBy(*PLACE_KEY).agg(
+            F.max(figure).alias("offered"), F.min("started_at").alias("seen_at")
         )
         changed = offered.join(self.table.read(), PLACE_KEY, "left").where(
             _exceeds("offered", "latest") | _exceeds("first_seen_at", "seen_at")
@@ -166,7 +163,7 @@ class FigureHistory:
         if earliest is None:
             return False
         known = self.entries.read().where(F.col("started_at") >= wall_clock(earliest))
-        offered = with_run(run_entries(raw), runs, raw)
+        offered = run_entries(with_run(raw, runs), "url", "started_at")
         added = self.entries.append(offered.join(known, list(RECORD_KEY), "left_anti"))
         # Versions follow the entries commit by commit, which also finishes a merge that stopped.
         for number in sorted({*self.entries.commits()} - {*self.versions.commits()}):

@@ -1,7 +1,7 @@
 """What a raw record's text means, and which records are valid.
 
-Rows that agree in ``run_id`` and ``rank`` are redelivered copies. They are dropped with
-``distinct`` on as few columns as the caller needs, which merges copies before the shuffle.
+Rows that agree in ``run_id`` and ``rank`` are redelivered copies. Whatever drops or counts them
+here merges them before the shuffle, so it does not matter how often one row was delivered.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from placetally.functions.bins import SIZE_CATEGORIES, Bins
 from placetally.functions.numbers import in_millions, parse_digits, parse_real_number
 from placetally.functions.text import before_remarks, digits_only, strip_percent_signs
 from placetally.operators.distinct import count_distinct_ids
-from placetally.operators.skew import measure_groups
+from placetally.operators.lookup import Lookup
 
 RECORD_KEY = ("run_id", "rank")
 
@@ -87,20 +87,18 @@ def valid_records(raw: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return distinct_records(raw.where(is_valid()), "population_numeric", *columns)
 
 
-def run_entries(raw: DataFrame) -> DataFrame:
+def run_entries(raw: DataFrame, *run_columns: str) -> DataFrame:
     """Each run's entry per name: rank and population of its first valid record with that name."""
     first = F.min("rank").alias("rank")
     population = F.min_by("population_numeric", "rank").alias("population_numeric")
     named = cleaned(raw).where(is_valid() & has_name())
-    return named.groupBy("run_id", "country_clean").agg(first, population)
+    return named.groupBy("run_id", "country_clean", *run_columns).agg(first, population)
 
 
-def with_run(rows: DataFrame, runs: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add the list and start time of each row's run, leaving out rows of unknown runs.
-
-    ``raw`` is the table that ``rows`` was derived from, on which run sizes are cheap to measure.
-    """
-    return measure_groups(raw, "run_id").join(rows, runs.select("run_id", "url", "started_at"))
+def with_run(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """The records of ``runs`` with their ``url`` and ``started_at``, less the bulky source text."""
+    logged = Lookup(runs.select("run_id", "url", "started_at"), ["run_id"])
+    return logged.join(raw.drop("source"), "inner")
 
 
 def count_records(raw: DataFrame, **conditions: Column) -> DataFrame:

@@ -14,7 +14,6 @@ LAZY_JOBS = [
 
 # How often a job gathers rows in one task: a grand total's partial aggregates, or a row per slice.
 GATHERINGS = {
-    "approx_frequent_unmapped_names": 1,
     "natural_size_breaks": 1,
     "global_dense_rank": 1,
     "global_previous_row_gap": 1,

@@ -22,7 +22,11 @@ _SAMPLES_PER_SLICE = 32
 
 
 def descending(whole_number: ColumnOrName) -> list[Column]:
-    """Ascending sort keys that put the largest number first and nulls last."""
+    """Ascending sort keys that put the largest number first and nulls last.
+
+    Slices are found by comparing structs, which know only one direction. The bitwise complement
+    reverses the order of whole numbers and, unlike negation, cannot overflow.
+    """
     return [as_column(whole_number).isNull(), F.bitwise_not(whole_number)]
 
 

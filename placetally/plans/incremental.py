@@ -115,6 +115,7 @@ class CurrentFigures:
     def merge(self, runs: DataFrame, raw: DataFrame) -> bool:
         """Merge the records of ``runs``, and tell whether that changed the table."""
         named = cleaned(with_run(raw, runs)).where(is_valid() & has_name())
+        # The greatest of these structs is the latest run's record of lowest rank.
         precedence = F.bitwise_not("rank").alias("precedence")
         figure = F.struct("started_at", "run_id", precedence, "population_numeric", "date")
         offered = named.groupBy(*PLACE_KEY).agg(

@@ -115,6 +115,7 @@ class LatestFigures(TableStream):
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
+        # The greatest of these structs is the latest record, and among equals that of lowest rank.
         precedence = F.bitwise_not("rank").alias("precedence")
         figure = F.struct("scraped_at", "run_id", precedence, "rank", "population_numeric", "date")
         return (

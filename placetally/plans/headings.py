@@ -38,8 +38,10 @@ def records_by_heading(
     and so do rows narrower than the headings, since nothing says which cell they lack. A field
     without a heading is null.
     """
+    length = F.least(F.greatest("max_records", F.lit(0)), F.size("grid"))
+    body = F.slice("grid", F.col("skipped") + 1, length)
     rows = _headed_tables(snapshots.where(allow.accepts("url")), patterns).select(
-        "snapshot_id", "width", *RAW_FIELDS, F.posexplode("body").alias("index", "row")
+        "snapshot_id", "width", *RAW_FIELDS, F.posexplode(body).alias("index", "row")
     )
     cells = F.col("row.cells")
     is_record = (
@@ -55,7 +57,7 @@ def records_by_heading(
 
 
 def _headed_tables(snapshots: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
-    """Per page: each field's column number, the headings' ``width``, and the ``body`` to rank."""
+    """Per page: each field's column number, the headings' ``width``, and the rows ``skipped``."""
     grid = table_grid("html", LIST_LAYOUT.container)
     tables = (
         snapshots.select("snapshot_id", "max_records", grid.alias("grid"))
@@ -66,10 +68,8 @@ def _headed_tables(snapshots: DataFrame, patterns: Mapping[str, str]) -> DataFra
         .withColumns({name: F.array_position("meanings", name).cast("int") for name in RAW_FIELDS})
     )
     has_total = _is_total(F.get("grid", "heading_rows")["cells"])
-    tables = tables.withColumn("skipped", F.col("heading_rows") + has_total.cast("int"))
-    skipped, limit = F.col("skipped"), F.col("max_records")
-    body = F.filter("grid", lambda _, index: (index + 1 - skipped).between(1, limit))
-    return tables.withColumns({"width": F.size("meanings"), "body": body})
+    skipped = F.col("heading_rows") + has_total.cast("int")
+    return tables.withColumns({"width": F.size("meanings"), "skipped": skipped})
 
 
 def _column_meanings(patterns: Mapping[str, str]) -> Column:

@@ -65,7 +65,9 @@ def _run_etl(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     pages = read_saved_pages(spark, options.pages, options.url, options.max_records)
     allow = AllowList(options.domains, options.strict)
-    result = run_etl(pages, options.output_dir, options.filename, options.formats, allow)
+    result = run_etl(
+        pages, options.output_dir, options.filename, options.formats, allow, allow_empty=False
+    )
     result.pages.show(truncate=False)
     print(json.dumps(asdict(result.metadata), indent=2))
 

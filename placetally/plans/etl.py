@@ -77,12 +77,14 @@ def run_etl(
     formats: Sequence[str] = FORMATS,
     allow: AllowList = AllowList(),
     run_clock: datetime | None = None,
+    allow_empty: bool = True,
 ) -> EtlResult:
     """Check, extract, transform and export every stored page.
 
     Beside the exported table, ``page_results`` says what became of each page and ``run_metadata``
     what became of the call. A page that fails is only reported; if the call itself fails, the error
-    is recorded in ``run_metadata`` and raised.
+    is recorded in ``run_metadata`` and raised. Without ``allow_empty`` the call fails if no page
+    gives a record, and leaves an earlier export in place.
     """
     paths = export_paths(output_dir, filename, formats)
     spark = snapshots.sparkSession
@@ -94,6 +96,9 @@ def run_etl(
                 pages = store(parse_pages(snapshots, allow), join_path(scratch, "pages"))
                 results = store(page_results(pages), join_path(output_dir, "page_results"))
                 metadata.count(results)
+            if not (metadata.total_records or allow_empty):
+                errors = [error for (error,) in results.select("error").distinct().collect()]
+                raise ValueError(f"No records were extracted: {', '.join(errors) or 'no pages'}")
             with metadata.timed("transformation"):
                 table = store_master(transform_pages(raw_records(pages), run_clock), paths, scratch)
             with metadata.timed("load"):

@@ -54,6 +54,14 @@ def test_from_a_saved_page_to_the_dashboard(run, tmp_path):
     assert [bar[3:] for bar in bars] == [("India", 1417.49)]
 
 
+def test_a_refused_page_is_an_error_and_exports_nothing(run, capsys, tmp_path):
+    (tmp_path / "list.html").write_text(PAGE)
+    with pytest.raises(SystemExit):
+        run("etl", tmp_path / "list.html", tmp_path / "out", "--url", "http://atlas.test/")
+    assert "No records were extracted: not_https" in capsys.readouterr().err
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"page_results", "run_metadata"}
+
+
 def test_every_job_is_listed_with_its_purpose(run):
     lines = run("list").splitlines()
     assert [line.split()[0] for line in lines] == list(JOBS)

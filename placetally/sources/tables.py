@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose rows are whole pages or files, and so take long to parse."""
-    return _on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def read_saved_pages(spark: SparkSession, path: str, url: str, max_records: int) -> DataFrame:
@@ -55,10 +55,10 @@ def stream_table(
 
 def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The streaming form of ``read_documents``."""
-    return _on_all_cores(stream_table(spark, data_dir, name), table_path(data_dir, name))
+    return on_all_cores(stream_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal out a table that is too small to give each core a split. Larger ones stay in place."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -1,10 +1,10 @@
 """Predicting texts bit by bit with logistic context mixing (Mahoney, 2005).
 
-Each predictor looks up how often a bit was 0 or 1 after one hashed context: the last byte, the last
-three or five, or the current word so far. A mixer adds their log-odds with weights that a gate
-selects, and an adaptive probability map corrects the result by how such predictions have turned out
-so far. Mixer and map start afresh for every text and learn from it as they go, always from bytes
-that have already been paid for.
+Each predictor looks up how often a bit was 0 or 1 after one hashed context: the last two, three or
+five bytes, or the current word so far. A mixer adds their log-odds with one of several sets of
+weights, gated by the place in the word. An adaptive probability map then corrects the result by how
+such predictions have turned out so far. Mixer and map start afresh for every text and learn from it
+as they go, always from bytes that have already been paid for.
 
 Half a byte is looked up at a time. A context has a slot of 16 cells, one for each value of the next
 four bits, and a cell holds the four log-odds along that value's path. Their signs are chosen so
@@ -19,148 +19,145 @@ from placetally.llm import batches
 
 SLOT_CELLS = 16
 
-_ORDERS = (1, 3, 5)
-_INPUTS = len(_ORDERS) + 1
+_ORDERS = (2, 3, 5)
 _HISTORY_BYTES = 8
 
+# An odd multiplier for each predictor's hash.
+_HASH_KEYS = np.random.default_rng(0).integers(0, 2**64, (len(_ORDERS) + 1, 1), np.uint64) | 1
+
 # Log-odds are stored in bytes, in steps of this size.
 _STEP = 1 / 16
 
 # The count that both values of a bit have before any text is seen.
 _PRIOR_COUNT = 0.3
 
-# The gates: a word's first byte, its next few, and the rest. Each half of a byte has its own.
-_GATE_BY_PLACE = np.array([0, 1, 1, 1, 1, 2], np.uint8)
-_START_WEIGHTS = np.array([[0.0, 0.4, 0.5, 0.1], [0.0, 0.2, 0.3, 0.5], [0.0, 0.1, 0.1, 0.8]])
-_LEARNING_RATE = 0.03
+# The gates are a word's first byte, its next four, and the rest. Each starts with these weights.
+_GATE_BY_PLACE = np.array([0, 1, 1, 1, 1, 2, 2, 2], np.uint8)
+_START_WEIGHTS = ((0.1, 0.4, 0.5, 0.1), (0.1, 0.2, 0.5, 0.4), (0.2, 0.4, 0.4, 0.3))
+_LEARNING_RATE = 0.05
 
 # The probability map has this many levels of confidence, spaced like this in log-odds, and trusts
 # the mixer as much as this many surprises.
-_LEVELS, _LEVEL_STEP, _MAP_PRIOR = 48, 0.25, 8.0
+_LEVELS, _LEVEL_STEP, _MAP_PRIOR = 36, 0.25, 16.0
 
-# Weights are updated after each block, whose length grows with the place in the text.
+# Learning happens after each block, whose length grows with what has been read.
 _SHORTEST_BLOCK, _LONGEST_BLOCK = 32, 1024
 
-# Odd constants that make the hashes of different contexts and half bytes independent.
-_KEYS = np.random.default_rng(0).integers(0, 2**64, (3, _INPUTS), np.uint64) | np.uint64(1)
-_LETTER_KEYS = np.random.default_rng(1).integers(0, 2**64, 32 * 256, np.uint64)
+# Working on this many bytes at a time keeps the arrays in the processor's cache.
+_CACHED_BYTES = 4096
 
 
 class _Stream:
     """Texts as the model reads them: lower-case words, each with a space, and then a line end.
 
-    Line ends also precede each text, so that no context reaches into the one before.
+    Tabs precede each text, so that no context reaches into the one before.
     """
 
     def __init__(self, texts: pa.Array):
         words = batches.spaced_words(pc.ascii_lower(texts))
-        spelled = batches.rejoined(*words, before="\n" * _HISTORY_BYTES, after="\n")
-        self.data, offsets = batches.utf8_bytes(spelled)
-        self.starts, self.ends = offsets[:-1] + _HISTORY_BYTES, offsets[1:]
-        size = len(self.data)
-        self._history = np.ndarray(size - _HISTORY_BYTES, "<u8", self.data, strides=(1,))
-
-        is_blank = (self.data == ord(" ")) | (self.data == ord("\n"))
-        word_starts = np.flatnonzero(np.append(True, is_blank[:-1]))
-        word_lengths = np.diff(word_starts, append=size)
-        place = np.arange(size) - np.repeat(word_starts, word_lengths)
-        self.gates = _GATE_BY_PLACE.take(place, mode="clip")
-        keys = _LETTER_KEYS.take((place & 31) << 8 | self.data)
-        sums = keys.cumsum() - keys
-        self._word = sums - np.repeat(sums[word_starts], word_lengths)
-
-    def cells(self, places: np.ndarray, slot_bits: int) -> np.ndarray:
-        """The cell that each byte uses, shaped ``(row of places, half byte, predictor, place)``."""
-        history, byte = self._history[places - _HISTORY_BYTES], self.data.take(places)
-        high, low = (byte >> 4).astype(np.uint64), (byte & 15).astype(np.uint64)
-        contexts = [history >> np.uint64(64 - 8 * order) for order in _ORDERS]
-        cells = np.empty((len(places), 2, _INPUTS, places.shape[1]), np.uint64)
-        for number, context in enumerate([*contexts, self._word.take(places)]):
-            offset, first, second = _KEYS[:, number]
-            hashed = (context + offset) * first
-            cells[:, 0, number] = hashed
-            cells[:, 1, number] = (hashed + high) * second
-        cells >>= np.uint64(64 - slot_bits)
-        cells <<= np.uint64(4)
-        cells[:, 0] |= high[:, None]
-        cells[:, 1] |= low[:, None]
-        return cells.view(np.int64)
+        spelled = batches.rejoined(*words, before="\t" * _HISTORY_BYTES, after="\n")
+        self._data, self.offsets = batches.utf8_bytes(spelled)
+        size = len(self._data)
+        self._history = np.ndarray(size - _HISTORY_BYTES, "<u8", self._data, strides=(1,)).copy()
+        self.is_text = self._data != ord("\t")
+
+        ends_word = (self._data == ord(" ")) | ~self.is_text
+        starts = np.flatnonzero(np.append(True, ends_word[:-1])).astype(np.int32)
+        place = np.arange(size, dtype=np.int32) - np.repeat(starts, np.diff(starts, append=size))
+        self.place_in_word = np.minimum(place, _HISTORY_BYTES - 1).astype(np.uint8)
+
+        # What each byte value changes in a context's hash to reach the cells of its two halves.
+        byte = np.arange(256, dtype=np.uint64)
+        self._paths = byte >> 4 | (byte + SLOT_CELLS) << 32
+
+    def cells(self, places: np.ndarray, table_cells: int) -> np.ndarray:
+        """For each row of ``places`` and each predictor, the two cells of every byte."""
+        history = self._history.take(places - _HISTORY_BYTES)
+        word_bytes = self.place_in_word.take(places) + 1
+        cells = np.empty((len(places), len(_HASH_KEYS), places.shape[1]), np.uint64)
+        for predictor, order in enumerate([*_ORDERS, word_bytes]):
+            np.right_shift(history, 8 * (_HISTORY_BYTES - order), out=cells[:, predictor])
+        cells *= _HASH_KEYS
+        cells >>= 65 - table_cells.bit_length()
+        cells *= 2**32 + 1
+        cells ^= self._paths.take(self._data.take(places))[:, None]
+        return cells.view("<u4")
 
 
 def add_counts(counts: np.ndarray, texts: pa.Array) -> None:
     """Count every half byte of ``texts`` in the cells of its contexts."""
     stream = _Stream(texts)
-    is_text = np.ones(len(stream.data), bool)
-    is_text[stream.starts[:, None] - np.arange(1, _HISTORY_BYTES + 1)] = False
-    places = np.flatnonzero(is_text)
-    for part in np.array_split(places, len(places) // (16 * _LONGEST_BLOCK) + 1):
-        np.add.at(counts, stream.cells(part[None], _slot_bits(counts)).ravel(), counts.dtype.type(1))
+    places = np.flatnonzero(stream.is_text)
+    for first in range(0, len(places), _CACHED_BYTES):
+        cells = stream.cells(places[None, first : first + _CACHED_BYTES], len(counts))
+        np.add.at(counts, cells.ravel(), counts.dtype.type(1))
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
     """Turn the counts of whole slots into cells of four log-odds, packed into 32 bits each."""
-    slots = counts.reshape(-1, SLOT_CELLS)
-    packed = np.empty((len(slots), SLOT_CELLS, 4), np.int8)
+    packed, branches = np.zeros(len(counts), np.uint32), counts.astype(np.float32)
     for depth in range(4):
-        branches = np.log(slots.reshape(len(slots), 1 << depth, 2, -1).sum(axis=3) + _PRIOR_COUNT)
-        steps = np.rint((branches - branches[..., ::-1]) / _STEP).clip(-127, 127)
-        packed[..., depth] = steps.reshape(len(slots), -1).repeat(8 >> depth, axis=1)
-    return packed.view(np.uint32).ravel()
+        zeros, ones = branches[0::2], branches[1::2]
+        odds = np.log((zeros + _PRIOR_COUNT) / (ones + _PRIOR_COUNT))
+        steps = np.rint(odds / _STEP).clip(-127, 127).astype(np.int8)
+        signed = np.column_stack([steps, -steps]).view(np.uint8)
+        packed = packed << 8 | signed.repeat(1 << depth)
+        branches = zeros + ones
+    return packed
 
 
 def code_lengths(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bits that each text costs under a table of ``log_odds``, and its number of bytes.
 
-    The texts advance side by side, a block at a time, and have no influence on each other.
+    A set of weights sees only the bytes that its gate lets through, so the gates run one by one.
     """
-    stream = _Stream(texts)
-    lengths = stream.ends - stream.starts
+    stream, bits = _Stream(texts), np.zeros(len(texts))
+    gates = _GATE_BY_PLACE.take(stream.place_in_word)
+    for gate, weights in enumerate(_START_WEIGHTS):
+        bits += _gate_bits(table, stream, np.flatnonzero(stream.is_text & (gates == gate)), weights)
+    return bits, np.diff(stream.offsets) - _HISTORY_BYTES
+
+
+def _gate_bits(table: np.ndarray, stream: _Stream, places: np.ndarray, weights: tuple) -> np.ndarray:
+    """What the bytes at ``places`` cost each text. The texts advance side by side, block by block."""
+    offsets = np.searchsorted(places, stream.offsets)
+    lengths = np.diff(offsets)
     order = np.argsort(-lengths)
-    starts, ends = stream.starts[order, None], stream.ends[order, None]
-    mixer, probability_map = _Mixer(len(texts)), _ProbabilityMap(len(texts))
-    bits, done = np.zeros(len(texts)), 0
+    starts, ends = offsets[order, None], offsets[order + 1, None]
+    mixer, probability_map = _Mixer(len(order), weights), _ProbabilityMap(len(order))
+    bits, done = np.zeros(len(order)), 0
     while active := np.count_nonzero(lengths > done):
-        width = min(max(done // 4, _SHORTEST_BLOCK), _LONGEST_BLOCK)
-        # A few thousand bytes at a time keep the working arrays in the processor's cache.
-        for first in range(0, active, together := 4 * _LONGEST_BLOCK // width):
-            lanes = slice(first, min(first + together, active))
-            places = starts[lanes] + np.arange(done, done + width)
-            inside = places < ends[lanes]
-            places = np.minimum(places, ends[lanes] - 1)
-            inputs = table.take(stream.cells(places, _slot_bits(table))).view(np.int8)
-            gates = np.where(inside, stream.gates.take(places), len(_START_WEIGHTS))
-            levels = mixer.predict_and_learn(lanes, inputs, gates)
-            # Beyond a text's end no gate is open, so each bit there is a toss-up and costs 1.
-            padding = 8 * (width - inside.sum(axis=1))
-            bits[order[lanes]] += probability_map.charge_and_learn(lanes, levels) - padding
+        width = min(max(done // 3, _SHORTEST_BLOCK), _LONGEST_BLOCK)
+        for first in range(0, active, _CACHED_BYTES // width):
+            lanes = slice(first, min(first + _CACHED_BYTES // width, active))
+            block = starts[lanes] + np.arange(done, done + width)
+            inputs = table.take(stream.cells(places.take(block, mode="clip"), len(table)))
+            if (beyond := block >= ends[lanes]).any():
+                # Without inputs a bit is a toss-up that teaches nothing. Its cost of 1 is refunded.
+                inputs.view(np.uint64)[:] *= ~beyond[:, None]
+                bits[order[lanes]] -= 8 * beyond.sum(axis=1)
+            levels = mixer.predict_and_learn(lanes, inputs.view(np.int8))
+            bits[order[lanes]] += probability_map.charge_and_learn(lanes, levels)
         done += width
-    return bits, lengths
+    return bits
 
 
 class _Mixer:
-    """For each text, half byte and gate, a weight for each predictor."""
+    """For each text, a weight for each predictor."""
 
-    # A float32 1 for each of the four bits of a half byte, or a 0 for each.
-    _OPEN = np.repeat(np.eye(len(_START_WEIGHTS), len(_START_WEIGHTS) + 1, dtype=np.float32), 4, 1)
-
-    def __init__(self, texts: int):
-        self._weights = np.tile(_START_WEIGHTS.astype(np.float32), (texts, 2, 1, 1))
+    def __init__(self, texts: int, weights: tuple):
+        self._weights = np.tile(np.array(weights, np.float32), (texts, 1, 1))
         self._squares = np.full_like(self._weights, 100)
 
-    def predict_and_learn(self, lanes: slice, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+    def predict_and_learn(self, lanes: slice, inputs: np.ndarray) -> np.ndarray:
         """Mix a block into signed levels of confidence, then take an AdaGrad step on its loss."""
         weights, squares = self._weights[lanes], self._squares[lanes]
-        inputs = inputs.astype(np.float32)
-        is_open = self._OPEN.view("V16").take(gates, axis=1).view(np.float32).swapaxes(0, 1)[:, None]
-        mixed = np.matmul(weights * np.float32(_STEP), inputs)
-        mixed *= is_open
-        odds = mixed.sum(axis=2, keepdims=True).clip(-_LEVELS * _LEVEL_STEP, _LEVELS * _LEVEL_STEP)
-
-        errors = np.float32(_STEP) / (1 + np.exp(odds))
-        gradient = np.matmul(is_open * errors, inputs.swapaxes(2, 3))
+        inputs, limit = inputs.astype(np.float32), _LEVELS * _LEVEL_STEP
+        odds = np.matmul(weights * _STEP, inputs).clip(-limit, limit)
+        gradient = np.matmul(_STEP / (1 + np.exp(odds)), inputs.swapaxes(1, 2))
         squares += gradient**2
         weights += _LEARNING_RATE * gradient / np.sqrt(squares)
-        return np.rint(odds / np.float32(_LEVEL_STEP)).astype(np.intp).reshape(len(odds), -1)
+        return np.rint(odds[:, 0] * (1 / _LEVEL_STEP)).astype(np.intp)
 
 
 class _ProbabilityMap:
@@ -176,12 +173,8 @@ class _ProbabilityMap:
     def charge_and_learn(self, lanes: slice, levels: np.ndarray) -> np.ndarray:
         """The bits that a block costs each text, by the counts from before that block."""
         counts = self._counts[lanes]
-        levels += _LEVELS + counts.shape[1] * np.arange(len(counts))[:, None]
+        levels += np.arange(_LEVELS, counts.size, counts.shape[1])[:, None]
         seen = np.bincount(levels.ravel(), minlength=counts.size).reshape(counts.shape)
         bits = (seen * np.log2(1 + counts[:, ::-1] / counts)).sum(axis=1)
         counts += seen
         return bits
-
-
-def _slot_bits(table: np.ndarray) -> int:
-    return (len(table) // SLOT_CELLS).bit_length() - 1

@@ -9,6 +9,7 @@ from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,9 +29,6 @@ _TEXTS = pa.list_(pa.string())
 _ROWS = pa.list_(pa.struct({"rank": pa.int64(), "cell_count": pa.int32(), "cells": _TEXTS}))
 _GRID = pa.list_(pa.struct({"is_heading": pa.bool_(), "cells": _TEXTS}))
 
-# The HTML standard's limit on the columns that a cell spans.
-_MAX_COLSPAN = 1000
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -61,7 +59,8 @@ def table_grid(html: ColumnOrName, container: str) -> Column:
     """An array of ``(is_heading, cells)``: a table as a browser lays it out.
 
     A cell's text is repeated in every column and row that it spans, ``th`` counts like ``td``, and
-    rows of nested tables are not rows. ``is_heading`` marks rows that have no ``td``.
+    rows of nested tables are not rows. ``is_heading`` marks rows that have no ``td``. No span is
+    taller than the table or wider than its fullest row.
     """
     return _scan(partial(_grid_rows, container), _GRID, html)
 
@@ -103,7 +102,7 @@ def _grid_rows(selector: str, reader: PageReader, html: str) -> list[tuple] | No
     if elements is None:
         return None
     rows = _outermost_rows(elements)
-    slots = [{} for _ in rows]
+    slots, width = [{} for _ in rows], _fullest_row(rows)
     for number, cells in enumerate(rows):
         column = 0
         for cell in cells:
@@ -111,8 +110,8 @@ def _grid_rows(selector: str, reader: PageReader, html: str) -> list[tuple] | No
                 column += 1
             slots[number][column] = text = reader.text(cell)
             if "colspan" in cell.tag.attributes or "rowspan" in cell.tag.attributes:
-                columns = range(column, column + min(_span(cell, "colspan"), _MAX_COLSPAN))
-                for row in slots[number : number + _span(cell, "rowspan")]:
+                columns = range(column, column + _span(cell, "colspan", width))
+                for row in slots[number : number + _span(cell, "rowspan", len(rows))]:
                     row.update(dict.fromkeys(columns, text))
     return [
         (
@@ -137,6 +136,15 @@ def _outermost_rows(elements: list[Element]) -> list[list[Element]]:
     return rows
 
 
-def _span(cell: Element, name: str) -> int:
+def _fullest_row(rows: list[list[Element]]) -> int:
+    """The most cells that stand side by side, counting those that reach down from above."""
+    changes = [*map(len, rows), 0]
+    for number, cells in enumerate(rows):
+        for cell in cells:
+            changes[number + _span(cell, "rowspan", len(rows) - number)] -= 1
+    return max(accumulate(changes))
+
+
+def _span(cell: Element, name: str, limit: int) -> int:
     value = cell.tag.attributes.get(name, "").strip()
-    return max(int(value), 1) if value.isdecimal() and len(value) < 6 else 1
+    return int(min(max(float(value), 1), limit)) if value.isdecimal() else 1

@@ -24,6 +24,7 @@ _MARKUP = re.compile(
 _TAG = re.compile(r"<(/?)(?!script[\s/>]|style[\s/>])([a-z][^\s/>]*+)(.*)>", re.I | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DISPLAY_NONE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 
 # HTML elements that have no content.
@@ -105,11 +106,8 @@ def _read_tag(source: str) -> Tag:
 
 
 def _decode(text: str) -> str:
-    try:
-        return unescape(text)
-    except ValueError:
-        # Python refuses to read a character number of thousands of digits.
-        return ""
+    # Python refuses a character number of thousands of digits. Eight are just as far out of range.
+    return unescape(_CHARACTER_NUMBER.sub(r"&#\1", text))
 
 
 def _find_container(tags: list[Tag], selector: str) -> Element | None:

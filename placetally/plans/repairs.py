@@ -4,6 +4,8 @@ The transform keeps to those rules, so that its tables stay comparable over time
 can be reviewed, and then used in place of the raw records that they correct.
 """
 
+import sys
+from functools import cache
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -16,36 +18,62 @@ from placetally.schemas import RAW_FIELDS
 from placetally.sources.files import materialize
 
 # The words that scale a figure, as in "2.5 million".
-SCALE_WORDS = {"thousand": 10**3, "million": 10**6, "billion": 10**9}
+SCALE_WORDS = {
+    "thousands?|k": 10**3,
+    "lakhs?": 10**5,
+    "millions?|millón|millones|mio|m": 10**6,
+    "crores?": 10**7,
+    "billions?|bn": 10**9,
+}
 
-# Full-width and Arabic-Indic digits and the Arabic thousands separator, and their ASCII forms.
-FOREIGN_DIGITS = "０１２３４５６７８９٠١٢٣٤٥٦٧٨٩٬"
-ASCII_DIGITS = "01234567890123456789,"
+# Other scripts' separators, and the ASCII ones that they stand for.
+FOREIGN_SEPARATORS = {"٬": ",", "٫": ".", "，": ",", "．": ".", "’": "'"}
 
-_SCALED_FIGURE = rf"\A[^0-9]*+([0-9]++(?:\.[0-9]++)?)\h*+({'|'.join(SCALE_WORDS)})"
-_GROUPED_FIGURE = r"[0-9]++(?:[,.\h][0-9]{3}(?![0-9]))*+"
+# A figure is digits with whatever joins them. It may open a range, and a scale word may follow.
+_FIGURE = r"[0-9]++(?:[,.'][0-9]++|\h[0-9]{3}(?![0-9])|e[+-]?[0-9]++)*+"
+_STATEMENT = (
+    rf"({_FIGURE})(?:\h*+(?:[-–—]|to)\h*+({_FIGURE}))?"
+    rf"(?:\h*+({'|'.join(SCALE_WORDS)})(?!\p{{L}}))?"
+)
+
+# A figure that can be read has no groups, groups of three with one separator, or Indian groups.
+_WHOLE_PART = r"[0-9]{1,3}([,.'\h])[0-9]{3}(?:\2[0-9]{3})*|[0-9]{1,2}(?:,[0-9]{2})+,[0-9]{3}|[0-9]+"
+_READABLE = rf"\A({_WHOLE_PART})(?:(?!\2)[.,]([0-9]+))?\z"
+_LONGEST_READABLE = 60
 
 
 def misread_populations(raw: DataFrame) -> DataFrame:
     """Records whose joined digits are not the figure that a reader sees, with that figure.
 
-    A reader skips footnotes, knows other scripts' digits and scale words, and takes the first
-    figure of a range or a series. ``cause`` names the first of these that makes the difference.
+    A reader skips footnotes and remarks, knows other scripts' digits and scale words, and takes the
+    first figure of a range or a series. ``cause`` names what makes the difference. Where a reader
+    could not be sure either, as with ``1.5``, the figure is null and the cause ``ambiguous``.
     """
-    irregular = raw.where(F.col("population").rlike("[^0-9,]")).select(*RECORD_KEY, "population")
-    bare = strip_footnotes("population")
-    text = F.translate(bare, FOREIGN_DIGITS, ASCII_DIGITS)
+    is_plain = F.col("population").rlike(r"\A(?:[0-9]*+|[0-9]{1,3}(?:,[0-9]{3})++)\z")
+    figure, upper, word = (F.regexp_extract("text", _STATEMENT, group) for group in (1, 2, 3))
+    bare, text, repaired = F.col("bare"), F.col("text"), F.col("repaired")
+    unremarked = F.regexp_replace(text, r"\([^()]*+\)", ";")
     cause = (
-        F.when(text != bare, "foreign_digits")
-        .when(text.rlike(_SCALED_FIGURE), "scale_word")
-        .when(head_count(bare).eqNullSafe(F.col("repaired")), "footnote")
+        F.when((F.col("figure") != "") & F.col("amount").isNull(), "ambiguous")
+        .when(bare.rlike(r"[\p{Nd}&&[^0-9]]"), "foreign_digits")
+        .when(F.col("word") != "", "scale_word")
+        .when(head_count(bare).eqNullSafe(repaired), "footnote")
+        .when(head_count("figure") == head_count(bare), "decimal_places")
         .otherwise("several_figures")
     )
     return (
-        irregular.distinct()
-        .withColumns({"digits_only": head_count(), "repaired": _first_figure(text)})
-        .where(~F.col("digits_only").eqNullSafe(F.col("repaired")))
-        .withColumn("cause", cause)
+        raw.where(~is_plain)
+        .select(*RECORD_KEY, "population")
+        .distinct()
+        .withColumn("bare", strip_footnotes("population"))
+        .withColumn("text", F.lower(F.translate(bare, *_to_ascii())))
+        .withColumn("text", F.when(unremarked.rlike("[0-9]"), unremarked).otherwise(text))
+        # As the output of a generator, these are not worked out again for the filter below.
+        .select("*", F.inline(F.array(F.struct(figure, upper, word))).alias("figure", "upper", "word"))
+        .withColumn("amount", F.explode(F.array(_amount())))
+        .withColumns({"digits_only": head_count(), "repaired": F.col("amount").try_cast("bigint")})
+        .where(~F.col("digits_only").eqNullSafe(repaired))
+        .select(*RECORD_KEY, "population", "digits_only", repaired, cause.alias("cause"))
     )
 
 
@@ -67,9 +95,28 @@ def realigned_records(raw: DataFrame) -> DataFrame:
     return Lookup(materialize(shifted, "runs"), ["run_id"]).join(records, "left_semi").distinct()
 
 
-def _first_figure(text: Column) -> Column:
-    number, word = (F.regexp_extract(text, _SCALED_FIGURE, group) for group in (1, 2))
-    scale = F.coalesce(*(F.when(word == name, factor) for name, factor in SCALE_WORDS.items()))
-    scaled = (number.try_cast("decimal(27,9)") * scale).try_cast("bigint")
-    grouped = head_count(F.regexp_extract(text, _GROUPED_FIGURE, 0))
-    return F.when(text.rlike(_SCALED_FIGURE), scaled).otherwise(grouped)
+def _amount() -> Column:
+    """The whole number that ``figure`` stands for, given the range's ``upper`` end and the ``word``."""
+    word = F.col("word")
+    scales = (F.when(word.rlike(f"^(?:{names})$"), factor) for names, factor in SCALE_WORDS.items())
+
+    def value(name: str) -> Column:
+        figure = F.when(F.length(name) <= _LONGEST_READABLE, F.col(name))
+        whole, fraction = (F.regexp_extract(figure, _READABLE, group) for group in (1, 3))
+        plain = F.concat(F.regexp_replace(whole, "[^0-9]", ""), F.lit("."), fraction)
+        # Before a scale word, a single point is a decimal point even if three digits follow.
+        is_decimal = (word != "") & figure.rlike(r"\A[0-9]+\.[0-9]+\z")
+        return F.when(is_decimal, figure).when(whole != "", plain).try_cast("decimal(30,9)")
+
+    # In "900,000-1.2 million", the word belongs to the upper end alone.
+    scale = F.coalesce(F.when(value("figure") > value("upper"), 1), *scales, F.lit(1))
+    amount = F.try_multiply(value("figure"), scale)
+    return F.when(amount == F.floor(amount), amount)
+
+
+@cache
+def _to_ascii() -> tuple[str, str]:
+    """All other decimal digits and separators, and their ASCII forms, for ``translate``."""
+    digits = filter(str.isdecimal, map(chr, range(128, sys.maxunicode + 1)))
+    forms = {digit: str(int(digit)) for digit in digits} | FOREIGN_SEPARATORS
+    return "".join(forms), "".join(forms.values())

@@ -14,6 +14,22 @@ MISREAD = {
     "2.5 million": (25, 2_500_000, "scale_word"),
     "c. 1.005 billion[2]": (10052, 1_005_000_000, "scale_word"),
     "99999999999 billion": (99999999999, None, "scale_word"),
+    "2.5 Million": (25, 2_500_000, "scale_word"),
+    "2,5 million": (25, 2_500_000, "scale_word"),
+    "2–3 million": (23, 2_000_000, "scale_word"),
+    "900,000 to 1.2 million": (90000012, 900_000, "scale_word"),
+    "1,200 million": (1200, 1_200_000_000, "scale_word"),
+    "1,200.5k": (12005, 1_200_500, "scale_word"),
+    "12,34,567[3]": (12345673, 1_234_567, "footnote"),
+    "(2023) 1,844": (20231844, 1844, "several_figures"),
+    "1200.0": (12000, 1200, "decimal_places"),
+    "1.5": (15, None, "ambiguous"),
+    "1,2,3": (123, None, "ambiguous"),
+    "2.5 myriad": (25, None, "ambiguous"),
+    "1e6": (16, None, "ambiguous"),
+    "۱۲۳۴": (None, 1234, "foreign_digits"),
+    "१२३४": (None, 1234, "foreign_digits"),
+    "𝟙𝟚": (None, 12, "foreign_digits"),
     "９２,８２１": (None, 92821, "foreign_digits"),
     "١٣٬٤٠٠": (None, 13400, "foreign_digits"),
     "1,844 (2023)": (18442023, 1844, "several_figures"),
@@ -22,6 +38,7 @@ MISREAD = {
 }
 
 READ_WELL = [None, "", "n/a", "1,200", "14.762.590", "188\xa0745", "c. 43,682", "-80", "5[b]"]
+READ_WELL += ["1'234'567", "1’234", "12,34,567", "(1,844)", "1\u202f234", "300 men", "1.234"]
 
 
 def test_only_misread_populations_are_repaired(spark):

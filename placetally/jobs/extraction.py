@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.functions.urls import AllowList
-from placetally.plans import extraction
-from placetally.plans.headings import records_by_heading
-from placetally.sources.files import store
+from placetally.plans import extraction, headings
+from placetally.sources.files import store, write_files
 from placetally.sources.folders import join_path, output_folder
 from placetally.sources.html import Layout
 from placetally.sources.tables import read_documents
 
+RAW_RECORDS = "raw_records"
+
 
 def extract_table_rows(
     spark: SparkSession,
@@ -22,7 +23,7 @@ def extract_table_rows(
 ) -> DataFrame:
     """Turn the allowed pages into raw records, and store these for the transform phase."""
     pages = extraction.parse_pages(_snapshots(spark, data_dir), AllowList(domains))
-    path = join_path(output_folder(spark, output_dir), "raw_records")
+    path = join_path(output_folder(spark, output_dir), RAW_RECORDS)
     return store(extraction.raw_records(pages), path)
 
 
@@ -52,10 +53,20 @@ def header_drift(
 
 
 def extract_by_header_names(
-    spark: SparkSession, data_dir: str, domains: Sequence[str] = AllowList.domains
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    domains: Sequence[str] = AllowList.domains,
 ) -> DataFrame:
-    """Extract records by their headings, which survives added columns and stacked headers."""
-    return records_by_heading(_snapshots(spark, data_dir), AllowList(domains))
+    """Extract records by their headings, which survives added columns and stacked headers.
+
+    The pages that give no record are written to ``unusable_pages`` with the reason.
+    """
+    folder = output_folder(spark, output_dir)
+    pages = headings.parse_by_heading(_snapshots(spark, data_dir), AllowList(domains))
+    pages = store(pages, join_path(folder, "pages"))
+    write_files(headings.unusable_pages(pages), join_path(folder, "unusable_pages"))
+    return headings.records_by_heading(pages)
 
 
 def extract_with_selectors(

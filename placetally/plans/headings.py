@@ -1,4 +1,8 @@
-"""Extraction by what a table's headings mean, for lists whose columns have moved."""
+"""Extraction by what a table's headings mean, for lists whose columns have moved.
+
+Every heading is scored for every field. A column stands for the field that it scores best for, and
+a field takes the best of its columns.
+"""
 
 from collections.abc import Mapping
 
@@ -7,93 +11,161 @@ from pyspark.sql import functions as F
 
 from placetally.functions.numbers import parse_real_number
 from placetally.functions.text import before_remarks, strip_footnotes, strip_percent_signs
-from placetally.functions.urls import AllowList
+from placetally.functions.urls import ACCEPTED, AllowList
 from placetally.plans.extraction import LIST_LAYOUT
+from placetally.plans.records import head_count
 from placetally.schemas import RAW_FIELDS
 from placetally.sources.html import table_grid
 
-# Words that announce each field in a lower-cased heading. The first field that matches takes the
-# column, so that "% of world population" is a share and "population date" a date.
-HEADING_PATTERNS = {
-    "percentage": r"%|\b(share|percent(age)?|porcentaje)\b",
-    "date": r"\b(date|as of|year|updated|fecha)\b",
-    "source": r"\b(sources?|basis|fuente)\b",
-    "population": r"\b(population|residents|inhabitants|head ?count|población|habitantes)\b",
-    "country": r"\b(place|country|location|territory|district|settlement|name|país|lugar)\b",
+# Words that announce each field in a lower-cased heading. On equal scores the earlier field wins.
+HEADING_WORDS = {
+    "percentage": "%|share|percent|percentage|porcentaje",
+    "population": "population|residents|inhabitants|head ?count|población|habitantes",
+    "date": "date|as of|year|updated|fecha",
+    "source": "sources?|basis|fuente",
+    "country": "place|country|location|territory|district|settlement|name|país|lugar",
 }
 
+# Words that make a heading about something else, as in "population density" or "country code".
+OTHER_SUBJECTS = "density|densidad|growth|change|increase|rank|ranking|rate|ratio|code|per (km|sq)"
+
 # What the row that sums up a list is called.
-TOTAL_LABEL = r"(?i)\A(world|total|all \p{L}+|mundo)\z"
+TOTAL_LABELS = (
+    "all", "all countries", "all lands", "all places", "grand total", "mundo", "overall", "sum",
+    "total", "totals", "world", "world total",
+)
+
+# What follows one of these only qualifies a heading's subject, as in "population as of 2023".
+_QUALIFIER = r"(?s)(?<=.)(\s(as of|of|in|at|on|by|from|or|de|del|en)\s|[(,\d]).*"
+
+# Between fewer places than this, the first may well be as large as the others together.
+_FEWEST_PARTS_OF_FIRST_ROW = 3
 
 
-def records_by_heading(
-    snapshots: DataFrame,
-    allow: AllowList = AllowList(),
-    patterns: Mapping[str, str] = HEADING_PATTERNS,
+def parse_by_heading(
+    snapshots: DataFrame, allow: AllowList = AllowList(), words: Mapping[str, str] = HEADING_WORDS
 ) -> DataFrame:
-    """Raw records of every page that has a heading for the place and one for its population.
+    """One row per fetch with its raw ``records``, and the ``reason`` if it has none.
 
-    Headings are the table's leading rows without a ``td``. Rank counts the rows after them and
-    after the total row, if there is one, up to ``max_records``. Notes across the table leave a gap,
-    and so do rows narrower than the headings, since nothing says which cell they lack. A field
-    without a heading is null.
+    Headings are the table's leading rows without a ``td``. Rank counts the rows after them up to
+    ``max_records``, leaving out a total at either end. Notes across the table leave a gap, and so
+    do rows narrower than the headings, since nothing says which cell they lack. A field without a
+    heading is null, but place and population must have one.
     """
-    length = F.least(F.greatest("max_records", F.lit(0)), F.size("grid"))
-    body = F.slice("grid", F.col("skipped") + 1, length)
-    rows = _headed_tables(snapshots.where(allow.accepts("url")), patterns).select(
-        "snapshot_id", "width", *RAW_FIELDS, F.posexplode(body).alias("index", "row")
-    )
-    cells = F.col("row.cells")
-    is_record = (
-        ~F.col("row.is_heading")
-        & (F.size(cells) >= F.col("width"))
-        & (_cell(cells, "country") != _cell(cells, "population"))
+    grid = table_grid(F.when(allow.accepts("url"), F.col("html")), LIST_LAYOUT.container)
+    first_body_row = F.array_position(F.array_append("grid.is_heading", False), False).cast("int")
+    tables = (
+        snapshots.select(
+            "snapshot_id", "max_records", allow.verdict("url").alias("verdict"), grid.alias("grid")
+        )
+        .dropDuplicates(["snapshot_id"])
+        .withColumn("heading_rows", first_body_row - 1)
+        .withColumn("body", F.slice("grid", F.col("heading_rows") + 1, F.size("grid")))
+        .withColumn("meanings", _column_meanings(words))
+        .withColumns({name: _best_column(name) for name in RAW_FIELDS})
+        .withColumn("records", _records())
     )
-    return rows.where(is_record).select(
-        "snapshot_id",
-        (F.col("index") + 1).cast("bigint").alias("rank"),
-        *(_cell(cells, name).alias(name) for name in RAW_FIELDS),
+    reason = (
+        F.when(F.col("verdict") != ACCEPTED, F.col("verdict"))
+        .when(F.col("grid").isNull(), "no_table")
+        .when(F.col("heading_rows") == 0, "no_headings")
+        .when(F.col("country").isNull(), "no_place_heading")
+        .when(F.col("population").isNull(), "no_population_heading")
+        .when(F.size("records") == 0, "no_records")
     )
+    return tables.select("snapshot_id", "records", reason.alias("reason"))
 
 
-def _headed_tables(snapshots: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
-    """Per page: each field's column number, the headings' ``width``, and the rows ``skipped``."""
-    grid = table_grid("html", LIST_LAYOUT.container)
-    tables = (
-        snapshots.select("snapshot_id", "max_records", grid.alias("grid"))
-        .dropDuplicates(["snapshot_id"])
-        .withColumn("heading_rows", F.array_position("grid.is_heading", False).cast("int") - 1)
-        .where(F.col("heading_rows") > 0)
-        .withColumn("meanings", _column_meanings(patterns))
-        .withColumns({name: F.array_position("meanings", name).cast("int") for name in RAW_FIELDS})
-    )
-    has_total = _is_total(F.get("grid", "heading_rows")["cells"])
-    skipped = F.col("heading_rows") + has_total.cast("int")
-    return tables.withColumns({"width": F.size("meanings"), "skipped": skipped})
+def records_by_heading(pages: DataFrame) -> DataFrame:
+    """The raw records in the result of ``parse_by_heading``."""
+    return pages.select("snapshot_id", F.inline("records"))
+
+
+def unusable_pages(pages: DataFrame) -> DataFrame:
+    return pages.where(F.col("reason").isNotNull()).select("snapshot_id", "reason")
 
 
-def _column_meanings(patterns: Mapping[str, str]) -> Column:
-    """For each column, the field named by the lowest of its stacked headings that names one."""
+def _meaning(heading: Column, words: Mapping[str, str]) -> Column:
+    """The ``field`` that a heading scores best for, with that ``score``; null if it names none."""
+    text = F.lower(strip_footnotes(heading))
+    subject = F.trim(F.regexp_replace(text, _QUALIFIER, ""))
+
+    def scored(part: Column, pattern: str, field: str, score: int) -> Column:
+        meaning = F.struct(F.lit(field).alias("field"), F.lit(score).alias("score"))
+        return F.when(part.rlike(rf"(?<!\p{{L}})(?:{pattern})(?!\p{{L}})"), meaning)
+
+    # A word counts most as the whole subject, then as its last word, then anywhere in it.
+    tiers = [(subject, "^(?:{})$"), (subject, "(?:{})$"), (subject, "{}"), (text, "{}")]
+    return F.coalesce(
+        scored(text, OTHER_SUBJECTS, "other", 0),
+        scored(text, "%", "percentage", len(tiers)),
+        *(
+            scored(part, form.format(pattern), field, len(tiers) - tier)
+            for tier, (part, form) in enumerate(tiers)
+            for field, pattern in words.items()
+        ),
+    )
 
-    def meaning(heading: Column) -> Column:
-        text = F.lower(strip_footnotes(heading))
-        return F.coalesce(*(F.when(text.rlike(f"(?U){p}"), name) for name, p in patterns.items()))
+
+def _column_meanings(words: Mapping[str, str]) -> Column:
+    """For each column, the meaning of the lowest of its stacked headings that has one."""
 
     def overlay(above: Column, row: Column) -> Column:
-        return F.zip_with(above, row["cells"], lambda known, text: F.coalesce(meaning(text), known))
+        return F.zip_with(
+            above, row["cells"], lambda known, text: F.coalesce(_meaning(text, words), known)
+        )
+
+    unknown = F.array().cast("array<struct<field:string,score:int>>")
+    return F.aggregate(F.slice("grid", 1, F.col("heading_rows")), unknown, overlay)
+
+
+def _best_column(field: str) -> Column:
+    """The index of the leftmost column with the field's highest score, null if it has none."""
+    scores = F.transform("meanings", lambda one: F.when(one["field"] == field, one["score"]))
+    return F.array_position(scores, F.array_max(scores)).cast("int") - 1
+
+
+def _records() -> Column:
+    def record(row: Column, index: Column) -> Column:
+        fields = (_cell(row, name).alias(name) for name in RAW_FIELDS)
+        return F.when(_is_record(row), F.struct((index + 1).cast("bigint").alias("rank"), *fields))
+
+    last = F.array_max(F.transform("body", lambda row, index: F.when(_is_record(row), index)))
+    start = _is_total(F.lit(0), _FEWEST_PARTS_OF_FIRST_ROW).cast("int")
+    stop = last + 1 - _is_total(last, fewest_parts=2).cast("int")
+    length = F.greatest(F.least("max_records", stop - start), F.lit(0))
+    return F.array_compact(F.transform(F.slice("body", start + 1, length), record))
 
-    headings = F.slice("grid", 1, F.greatest("heading_rows", F.lit(0)))
-    return F.aggregate(headings, F.array(F.lit(None).cast("string")), overlay)
 
+def _cell(row: Column, field: str) -> Column:
+    return F.get(row["cells"], F.col(field))
+
+
+def _is_record(row: Column) -> Column:
+    return (
+        ~row["is_heading"]
+        & (F.size(row["cells"]) >= F.size("meanings"))
+        & (_cell(row, "country") != _cell(row, "population"))
+    )
+
+
+def _is_total(index: Column, fewest_parts: int) -> Column:
+    """Whether a row of the body sums up the others: by its label, its share or its figure.
+
+    A total may begin in the first column even if places do not.
+    """
 
-def _cell(cells: Column, field: str) -> Column:
-    """The cell under a field's heading, given that column's number from 1, or 0 for none."""
-    return F.get(cells, F.col(field) - 1)
+    def share(row: Column) -> Column:
+        return parse_real_number(strip_percent_signs(_cell(row, "percentage")))
 
+    def figure(row: Column) -> Column:
+        return head_count(strip_footnotes(_cell(row, "population"))).cast("double")
 
-def _is_total(cells: Column) -> Column:
-    """Whether a row sums up the list. It may begin in the first column even if places do not."""
-    labels = F.array(F.get(cells, 0), _cell(cells, "country"))
-    named_total = F.exists(labels, lambda label: before_remarks(label).rlike(TOTAL_LABEL))
-    whole_share = parse_real_number(strip_percent_signs(_cell(cells, "percentage"))) == 100
-    return F.coalesce(named_total | whole_share, F.lit(False))
+    own, records = F.get("body", index), F.filter("body", _is_record)
+    labels = F.array(F.get(own["cells"], 0), _cell(own, "country"))
+    is_named = F.exists(labels, lambda label: F.lower(before_remarks(label)).isin(*TOTAL_LABELS))
+    total = F.aggregate(F.array_compact(F.transform(records, figure)), F.lit(0.0), lambda a, b: a + b)
+    is_sum = (F.size(records) > fewest_parts) & (figure(own) > 0) & (2 * figure(own) == total)
+    has_parts = F.exists(records, lambda row: share(row).between(1, 99))
+    holds_all = F.when(share(own).isNull(), is_sum).when(share(own) == 100, has_parts)
+    return F.coalesce(is_named | holds_all, F.lit(False))

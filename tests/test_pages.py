@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from placetally.jobs import JOBS
 from placetally.plans.extraction import selected_rows
-from placetally.plans.headings import records_by_heading
+from placetally.plans.headings import parse_by_heading, records_by_heading, unusable_pages
+from placetally.sources.files import materialize
 from placetally.sources.html import Layout
 from placetally.sources.markup import PageReader
 from tests import brute_force
@@ -63,7 +64,7 @@ def test_tag_soup_never_raises(pieces):
         ("<tr style='display:none'><td>a</td></tr><tr><td>b</td></tr>", ["", "b"]),
         ("<tr><td>a<table></td></tr></table>b</td></tr>", ["ab"]),
         ("<tr><td>&<b></b>amp;</td><td>a<br style='display:none'>b</td></tr>", ["&amp;", "ab"]),
-        (f"<tr><td>&#{'9' * 5000};</td><td>b</td></tr>", ["", "b"]),
+        (f"<tr><td>1,234&#{'9' * 5000};5<td>&#{'0' * 5000}98;</tr>", ["1,234\ufffd5", "b"]),
     ],
     ids=["no end tags", "open hidden", "hidden row", "stray ends", "split entity", "bad entity"],
 )
@@ -83,6 +84,15 @@ def row(*cells: str, tag: str = "td") -> str:
     return "<tr>" + "".join(c if c[0] == "<" else f"<{tag}>{c}</{tag}>" for c in cells) + "</tr>"
 
 
+def parsed(spark, tables: list[str], max_records: int = 50):
+    """The tables as pages with ids from 0, each delivered twice."""
+    snapshots = [
+        (number, GOOD_URL, datetime(2024, 1, 1), max_records, table and list_page(head=table))
+        for number, table in enumerate(tables)
+    ]
+    return materialize(parse_by_heading(frame(spark, snapshots * 2, "page_snapshots")), "test")
+
+
 def test_headings_find_the_fields_wherever_they_stand(spark):
     headings = ("Place", "Residents[a]", "Share of total", "As of", "Basis")
     cells = ("Ho", "1,200", "3%", "2022", "Tally")
@@ -97,20 +107,63 @@ def test_headings_find_the_fields_wherever_they_stand(spark):
         + row(*cells),
     ]
     with_gap = row(*headings[:2], tag="th") + row("<td colspan=2>a note</td>") + row(*cells[:2]) * 2
-    unusable = [
-        row("Place", "Area", tag="th") + row("Ho", "5"),
-        row("No.", *headings, tag="th") + row(*cells),
-        row(*headings, tag="th"),
-        row(*cells),
-        "",
-    ]
-    snapshots = [
-        (number, GOOD_URL, datetime(2024, 1, 1), 2, list_page(head=table))
-        for number, table in enumerate([*tables, with_gap, *unusable])
-    ]
+    unusable = {
+        row("Place", "Population density", tag="th") + row("Ho", "5"): "no_population_heading",
+        row("Area", "Population", tag="th") + row("7", "5"): "no_place_heading",
+        row("No.", *headings, tag="th") + row(*cells): "no_records",
+        row(*headings, tag="th"): "no_records",
+        row(*cells): "no_headings",
+        " ": "no_headings",
+        None: "no_table",
+    }
+    pages = parsed(spark, [*tables, with_gap, *unusable], max_records=2)
     expected = [(number, 1, *cells) for number in range(len(tables))]
     expected.append((len(tables), 2, "Ho", "1,200", None, None, None))
-    assert_rows(records_by_heading(frame(spark, snapshots * 2, "page_snapshots")), expected)
+    assert_rows(records_by_heading(pages), expected)
+    assert_rows(unusable_pages(pages), enumerate(unusable.values(), len(tables) + 1))
+
+
+def test_each_field_takes_the_heading_that_fits_it_best(spark):
+    tables = [
+        {"Place": "Ho", "Population as of 2023": "1,200"},
+        {"Place": "Ho", "Population (2023 year end)": "1,200"},
+        {"Place": "Ho", "Population density": "35", "Population": "1,200"},
+        {"Country code": "HO", "Country or area": "Ho", "Mid-year population": "1,200"},
+        {"Name of district": "Ho", "Urban population": "7", "Population 2020": "1,200"},
+        {"Place": "Ho", "Population (%)": "3%", "Population date": "2022", "2022 population": "1,200"},
+        {"Place": "Ho", "Share of world population": "3%", "Number of inhabitants": "1,200"},
+    ]
+    pages = parsed(spark, [row(*table, tag="th") + row(*table.values()) for table in tables])
+    found = records_by_heading(pages).select("snapshot_id", "country", "population")
+    assert_rows(found, [(number, "Ho", "1,200") for number in range(len(tables))])
+
+
+def test_totals_go_at_either_end_and_places_that_resemble_them_stay(spark):
+    plain, with_share = row("Place", "Population", tag="th"), row("Place", "Population", "%", tag="th")
+    two_places = row("Ho", "3") + row("Lu", "2")
+    tables = {
+        plain + row("All Saints", "5") + two_places: ["All Saints", "Ho", "Lu"],
+        with_share + row("Ho", "5", "100%"): ["Ho"],
+        with_share + row("Ho", "5", "100%") + row("Total", "5", "100%"): ["Ho"],
+        plain + two_places + row("TOTAL[1]", "9") + row("<td colspan=2>a note</td>"): ["Ho", "Lu"],
+        plain + two_places + row("Whole realm", "5"): ["Ho", "Lu"],
+        with_share + row("Realm", "9", "100%") + row("Ho", "3", "33%"): ["Ho"],
+    }
+    found = records_by_heading(parsed(spark, list(tables))).select("snapshot_id", "rank", "country")
+    expected = [(n, *place) for n, names in enumerate(tables.values()) for place in enumerate(names, 1)]
+    assert_rows(found, expected)
+
+
+def test_spans_of_any_size_end_at_the_edge_of_their_table(spark):
+    tables = [
+        row(f"<th colspan={span}>List</th>")
+        + row("Source", "Place", "Population", tag="th")
+        + row(f"<td rowspan={span}>Tally</td>", "Ho", "3")
+        + row("Lu", "2")
+        for span in (3, 100_000, "9" * 5000)
+    ]
+    found = records_by_heading(parsed(spark, tables)).select("country", "source")
+    assert_rows(found, [("Ho", "Tally"), ("Lu", "Tally")] * 3)
 
 
 def test_headings_keep_every_page_that_positions_keep_and_recover_others(spark, data_dir):

@@ -9,11 +9,12 @@ from placetally.operators.checks import require_columns
 from placetally.operators.fuzzy import near_matches
 from placetally.operators.hierarchy import nearest_anchor
 from placetally.operators.lookup import Lookup
-from placetally.sources.folders import exists
-from placetally.sources.tables import read_table, table_path
+from placetally.sources.tables import read_table
 
 OTHER = "Other"
 
+BUILT_IN_SETTING = "spark.placetally.builtInContinents"
+
 # The most populous countries by continent, for users who bring no dictionary of their own.
 BUILT_IN_CONTINENTS = {
     "Africa": (
@@ -52,10 +53,10 @@ def continent_lookup(dictionary: DataFrame) -> Lookup:
 
 
 def read_continents(spark: SparkSession, data_dir: str) -> Lookup:
-    """The dictionary in a data folder, or the built-in one if the folder has none."""
-    if exists(spark, table_path(data_dir, "continent_lookup")):
-        return continent_lookup(read_table(spark, data_dir, "continent_lookup"))
-    return continent_lookup(built_in_dictionary(spark))
+    """The dictionary in a data folder, unless the session asks for the built-in one."""
+    if spark.conf.get(BUILT_IN_SETTING, "false").lower() == "true":
+        return continent_lookup(built_in_dictionary(spark))
+    return continent_lookup(read_table(spark, data_dir, "continent_lookup"))
 
 
 def with_continent(rows: DataFrame, continents: Lookup, name: str = "country_clean") -> DataFrame:

@@ -28,6 +28,10 @@ INPUT_TABLES = {
     ),
 }
 
+# Text columns that users may bring along with their figures. They win over derived values.
+OWN_COLUMNS = ("continent", "population_category")
+OPTIONAL_COLUMNS = {"place_figures": OWN_COLUMNS}
+
 # The text cells of a raw record, in the order in which a list prints them.
 RAW_FIELDS = ("country", "population", "percentage", "date", "source")
 
@@ -59,7 +63,11 @@ TRANSFORMED_COLUMNS = {
 DASHBOARD_COLUMNS = ("country_clean", "population_numeric", "percentage_numeric")
 
 
-def transformed_schema(list_id: str) -> str:
+def transformed_schema(list_id: str, **types: str) -> str:
     """The layout of many transformed lists in one table, told apart by the column ``list_id``."""
-    columns = {list_id: "bigint", **TRANSFORMED_COLUMNS}
+    columns = {list_id: "bigint", **TRANSFORMED_COLUMNS, **types}
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def column_names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]

@@ -1,9 +1,11 @@
 """The input tables: ``<name>.parquet`` in a data folder, each a file or a folder of files."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.schemas import INPUT_TABLES
+from placetally.operators.checks import require_columns
+from placetally.schemas import INPUT_TABLES, OPTIONAL_COLUMNS, column_names
 from placetally.sources import folders
 from placetally.sources.files import read_files
 
@@ -13,14 +15,19 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
 MAX_BATCH_BYTES = 256 << 30
 
+# Spark would silently skip files whose time is a week behind the newest, as that of a moved or
+# restored file can be. The price of a century is that a stream remembers every file's name.
+_MAX_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return folders.join_path(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return read_files(spark, table_path(data_dir, name), "parquet", INPUT_TABLES[name])
+    """An input table with its declared schema. A column that its files lack is an error."""
+    path = table_path(data_dir, name)
+    return read_files(spark, path, "parquet", _checked_schema(spark, path, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,14 +50,14 @@ def read_saved_pages(spark: SparkSession, path: str, url: str, max_records: int)
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """An input table as a stream of arriving files, with its declared schema."""
+    """An input table as a stream of arriving files, however old, with its declared schema."""
     path = table_path(data_dir, name)
-    folders.require_path(spark, path)
+    schema = _checked_schema(spark, path, name)
     if folders.is_file(spark, path):
         # A file stream takes folders and patterns only.
         path = folders.join_path(data_dir, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+    options = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": _MAX_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +72,19 @@ def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     if folders.size_in_bytes(spark, path) >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(cores)
+
+
+def _checked_schema(spark: SparkSession, path: str, name: str) -> str:
+    """The declared schema, with those optional columns that the files have.
+
+    Reading with it would turn an absent column into nulls, so a file's own schema is checked first.
+    """
+    try:
+        found = read_files(spark, path, "parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return INPUT_TABLES[name]
+    require_columns(found, column_names(INPUT_TABLES[name]))
+    present = (column for column in OPTIONAL_COLUMNS.get(name, ()) if column in found.columns)
+    return ", ".join([INPUT_TABLES[name], *(f"{column} string" for column in present)])

@@ -21,7 +21,8 @@ from placetally.sources.files import read_files, store
 
 # The choices that the continent filter and the top-N slider offer.
 CONTINENT_FILTERS = (ALL, "Asia", "Africa", "Europe", "Americas", "Oceania")
-SLIDER_STOPS = tuple(range(5, 51, 5))
+SLIDER_REACH = 50
+SLIDER_STOPS = tuple(range(5, SLIDER_REACH + 1, 5))
 
 VIEW_KEY = ("dataset_id", "continent_filter")
 
@@ -74,7 +75,7 @@ def store_all_views(figures: DataFrame, continents: Lookup, path: str) -> DataFr
 
     The files are sorted by dataset, so ``stored_views`` reads little more than what it returns.
     """
-    summaries = view_summaries(figures, continents, max(SLIDER_STOPS), CONTINENT_FILTERS)
+    summaries = view_summaries(figures, continents, SLIDER_REACH, CONTINENT_FILTERS)
     stops, filters = F.lit(list(SLIDER_STOPS)), F.lit(list(CONTINENT_FILTERS))
     setting = F.concat_ws("/", "continent_filter", "top_n")
     view = F.struct("shown_rows", "shown_population", "last_figure_id")
@@ -111,18 +112,27 @@ def request_settings(requests: DataFrame, *columns: str) -> DataFrame:
     ).distinct()
 
 
-def deepest_request(requests: DataFrame) -> int:
-    """How far down the rankings must go to answer these requests."""
-    return requests.agg(F.max(F.coalesce("top_n", F.lit(DEFAULT_TOP_N)))).first()[0] or 0
+def beyond_the_slider(requests: DataFrame, figures: DataFrame) -> tuple[DataFrame | None, int]:
+    """The figures of the datasets that requests go deeper into than the slider, and how deep."""
+    deep = requests.where(F.col("top_n") > SLIDER_REACH)
+    (depth,) = deep.agg(F.max("top_n")).first()
+    if depth is None:
+        return None, SLIDER_REACH
+    datasets = Lookup(deep.select("dataset_id").distinct(), ["dataset_id"])
+    return datasets.join(figures, "left_semi"), depth
 
 
 def places_per_request(requests: DataFrame, figures: DataFrame, continents: Lookup) -> DataFrame:
     """The places that each request shows, with their ``position``.
 
-    Requests meet the rankings tier by tier, so one very deep request does not make all the others
-    run through a whole dataset.
+    Only the datasets that are asked for more are ranked beyond the slider's reach. Requests meet
+    the rankings tier by tier, so a very deep one does not make the others run through a dataset.
     """
-    ranked = rankings(figures, continents, deepest_request(requests))
+    ranked = rankings(figures, continents, SLIDER_REACH)
+    wanted, depth = beyond_the_slider(requests, figures)
+    if wanted is not None:
+        deep = rankings(wanted, continents, depth)
+        ranked = ranked.unionByName(deep.where(F.col("position") > SLIDER_REACH))
     tiers = F.explode(F.sequence(F.lit(0), _tier("top_n")))
     views = measure_groups(requests, "dataset_id").subdivided("continent_filter", "tier")
     answers = views.join(
@@ -136,8 +146,14 @@ def places_per_request(requests: DataFrame, figures: DataFrame, continents: Look
 
 def summary_per_request(settings: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add to each request the size and first figure of its view, from deep enough ``summaries``."""
-    asked = settings.select(*VIEW_KEY, "top_n").distinct()
-    views = asked.join(summaries, list(VIEW_KEY)).where(_is_shown_for(F.col("top_n")))
+    lengths = summaries.where("is_whole").groupBy(*VIEW_KEY).agg(F.max("shown_rows").alias("length"))
+    views = (
+        settings.select(*VIEW_KEY, "top_n")
+        .distinct()
+        .join(lengths, list(VIEW_KEY))
+        .withColumn("shown_rows", F.least("top_n", "length"))
+        .join(summaries, [*VIEW_KEY, "shown_rows"])
+    )
     by_view = measure_groups(settings, *VIEW_KEY, "top_n")
     answered = by_view.join(settings, views, "left")
     return answered.select(*settings.columns, *_size_or_zero(), "first_figure_id")
@@ -151,7 +167,7 @@ def _is_shown_for(top_n: Column) -> Column:
 
 def _tier(position: str) -> Column:
     """0 for the positions that the slider reaches, and one more each time that reach doubles."""
-    reaches = F.greatest(F.col(position) / max(SLIDER_STOPS), F.lit(1))
+    reaches = F.greatest(F.col(position) / SLIDER_REACH, F.lit(1))
     return F.ceil(F.log2(reaches)).cast("int")
 
 

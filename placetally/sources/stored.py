@@ -2,7 +2,7 @@
 
 A commit is a folder ``commit=<n>`` that counts only once its marker file exists. A job that stops
 during a write therefore leaves nothing visible, and the next attempt writes the same folder again.
-Committed files are never changed. Each table has one writer at a time.
+Commits are numbered without gaps, their files never change, and a table has one writer at a time.
 """
 
 import logging
@@ -37,7 +37,7 @@ class AppendTable:
 
     def commits(self) -> list[int]:
         """The numbers of the finished commits, ascending."""
-        markers = folders.glob(self.spark, folders.join_path(self.path, f"{COMMIT}=*", _MARKER))
+        markers = folders.glob(self.spark, self._marker("*"))
         return sorted(int(re.search(rf"=(\d+)/{_MARKER}$", marker)[1]) for marker in markers)
 
     def next_commit(self) -> int:
@@ -49,7 +49,7 @@ class AppendTable:
         A stream passes its batch number: a batch that is replayed after a stop is then ignored if
         it is already there. Without a number the next one is used, unless there are no rows.
         """
-        if number in self.commits():
+        if number is not None and folders.exists(self.spark, self._marker(number)):
             return False
         folder = self.folder(self.next_commit() if number is None else number)
         written = store(rows.select(self.columns), folder)
@@ -72,9 +72,12 @@ class AppendTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self.folder, numbers))
 
-    def folder(self, number: int) -> str:
+    def folder(self, number: int | str) -> str:
         return folders.join_path(self.path, f"{COMMIT}={number}")
 
+    def _marker(self, number: int | str) -> str:
+        return folders.join_path(self.folder(number), _MARKER)
+
 
 class KeyedTable:
     """One row per key. A commit holds only the rows that changed, apart from regular snapshots."""
@@ -105,12 +108,16 @@ class KeyedTable:
         if next_number > 0 and next_number % _SNAPSHOT_INTERVAL == 0:
             if number is None and changes.isEmpty():
                 return False
-            changes = self._overlay(self.read().withColumn(_REMOVED, F.lit(False)), changes)
+            current = self.read(before=next_number).withColumn(_REMOVED, F.lit(False))
+            changes = self._overlay(current, changes)
         return self._changes.append(changes, number)
 
-    def read(self) -> DataFrame:
-        """The last snapshot, overlaid with each key's newest change since then."""
-        numbers = self._current_commits()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The last snapshot, overlaid with each key's newest change since then.
+
+        A writer passes the number of its coming commit as ``before``, which saves listing the table.
+        """
+        numbers = self._current_commits(before)
         changes = self._changes.read_commits(numbers[1:])
         if len(numbers) > 2:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(COMMIT), _REMOVED)
@@ -124,10 +131,9 @@ class KeyedTable:
         current = self._current_commits()
         return [self._changes.folder(number) for number in self.commits() if number not in current]
 
-    def _current_commits(self) -> list[int]:
-        numbers = self.commits()
-        snapshot = max((n for n in numbers if n % _SNAPSHOT_INTERVAL == 0), default=0)
-        return [number for number in numbers if number >= snapshot]
+    def _current_commits(self, before: int | None = None) -> Sequence[int]:
+        stop = self.next_commit() if before is None else before
+        return range(max(stop - 1, 0) // _SNAPSHOT_INTERVAL * _SNAPSHOT_INTERVAL, stop)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self.key, "left_anti").unionByName(changes)

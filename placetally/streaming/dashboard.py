@@ -20,8 +20,8 @@ from placetally.plans.dashboard import (
 )
 from placetally.plans.figures import populated
 from placetally.plans.views import (
-    SLIDER_STOPS,
-    deepest_request,
+    SLIDER_REACH,
+    beyond_the_slider,
     request_settings,
     summary_per_request,
     view_summaries,
@@ -57,7 +57,7 @@ class LiveKpis(TableStream):
             leaders.agg(F.collect_list(leader).alias("leaders")), "dataset_id"
         )
         touched = batch.select("dataset_id").distinct()
-        known = self.kpis.read().join(touched, "dataset_id", "left_semi")
+        known = self.kpis.read(before=number).join(touched, "dataset_id", "left_semi")
         best = F.slice(F.sort_array(F.flatten(F.collect_list("leaders"))), 1, KPI_TOP_N)
         merged = (
             added.unionByName(known.select(added.columns))
@@ -102,7 +102,7 @@ class LiveTopPlaces(TableStream):
 
     def write(self, batch: DataFrame, number: int) -> None:
         # A name that has dropped out can only return with a larger figure, so it can be forgotten.
-        candidates = batch.unionByName(self.lists.read().select(batch.columns))
+        candidates = batch.unionByName(self.lists.read(before=number).select(batch.columns))
         order = Keys().largest_first()
         per_name = first_rows(candidates, ["country_clean"], order, 1).drop("position")
         placed = with_continent(per_name, self.continents)
@@ -115,8 +115,8 @@ class LiveTopPlaces(TableStream):
 class LiveAnswers(TableStream):
     """Appends one answer per dashboard request, from figures that are fixed while the stream runs.
 
-    The views that the slider can reach are summarised once at the start. Only a batch that asks
-    for more places than that goes back to the figures.
+    The views that the slider can reach are summarised once at the start. Only a request for
+    more places than that goes back to the figures, and only to those of its own dataset.
     """
 
     def __init__(self, spark: SparkSession, folder: str, figures: DataFrame, continents: Lookup):
@@ -131,20 +131,23 @@ class LiveAnswers(TableStream):
         self._slider_views = None
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        self._slider_views = store(self._summaries(max(SLIDER_STOPS)), self.path("views"))
+        views = view_summaries(self.figures, self.continents, SLIDER_REACH)
+        self._slider_views = store(views, self.path("views"))
         return arrivals
 
     def write(self, batch: DataFrame, number: int) -> None:
         with scratch_folder(self.spark, "requests") as scratch:
             settings = request_settings(batch, "requested_at")
             settings = store(settings, join_path(scratch, "settings"))
-            depth = deepest_request(settings)
-            summaries = self._slider_views if depth <= max(SLIDER_STOPS) else self._summaries(depth)
             new = unseen(settings, self.answers, number, ["request_id"], "requested_at")
-            self.answers.append(summary_per_request(new, summaries), number)
+            self.answers.append(summary_per_request(new, self._summaries(settings)), number)
 
     def read(self) -> DataFrame:
         return self.answers.read().drop("requested_at")
 
-    def _summaries(self, depth: int) -> DataFrame:
-        return view_summaries(self.figures, self.continents, depth)
+    def _summaries(self, settings: DataFrame) -> DataFrame:
+        figures, depth = beyond_the_slider(settings, self.figures)
+        if figures is None:
+            return self._slider_views
+        deep = view_summaries(figures, self.continents, depth)
+        return self._slider_views.unionByName(deep.where(F.col("shown_rows") > SLIDER_REACH))

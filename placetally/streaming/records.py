@@ -82,7 +82,7 @@ class DailyQuality(TableStream):
             )
         )
         updated = (
-            added.unionByName(self.days.read().join(added, "day", "left_semi"))
+            added.unionByName(self.days.read(before=number).join(added, "day", "left_semi"))
             .groupBy("day")
             .agg(
                 *(F.sum(name).alias(name) for name in counters),

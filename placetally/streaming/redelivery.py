@@ -1,54 +1,45 @@
 """Dropping rows that an earlier batch has already stored, however late they come again.
 
 A watermark would let a very late copy through or drop a very late original, and state for every key
-would grow for ever. So the stored table is the memory. A copy has its original's time, and each
-batch notes the days that it spans, so a batch reads only the commits whose days overlap its own.
+would grow for ever. So the stored keys are filed by day, beside their table. A copy has its
+original's time, which means that a batch reads the keys of its own days and no others, however
+many commits the table has.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.functions.dates import wall_clock
 from placetally.operators.lookup import Lookup
 from placetally.sources import folders
 from placetally.sources.stored import AppendTable
 
-# A folder in the table, with an empty file ``<commit>_<first day>_<last day>`` per batch.
-_SPANS = "_spans"
+# A folder in the table, with a folder ``day=<date>`` of keys for each day.
+_KEYS = "_keys"
 
 
 def unseen(
     rows: DataFrame, table: AppendTable, number: int, key: Sequence[str], time: str
 ) -> DataFrame:
-    """The ``rows`` of batch ``number`` whose key no earlier batch has put into ``table``."""
-    earlier = {commit for commit in table.commits() if commit < number}
-    if not earlier:
+    """The ``rows`` of batch ``number`` whose key no earlier batch has put into ``table``.
+
+    Every batch must come through here, because it files the keys of the commit before it. Only
+    committed keys are ever filed, and filing them twice does no harm, so a stop needs no care.
+    """
+    if number == 0:
         return rows
-    first, last = rows.agg(F.min(time), F.max(time)).first()
-    if first is None:
+    folder, day = folders.join_path(table.path, _KEYS), F.col(time).cast("date").alias("day")
+    previous = table.read_commits([number - 1]).select(*key, day)
+    previous.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(folder)
+
+    days = ",".join(str(own) for (own,) in rows.select(day).distinct().collect())
+    filed = folders.glob(table.spark, folders.join_path(folder, f"day={{{days}}}"))
+    if not filed:
         return rows
-    _note_span(table, number, first.date(), last.date())
-    overlapping = sorted(earlier - _commits_outside(table, first.date(), last.date()))
-    in_span = F.col(time).between(wall_clock(first), wall_clock(last))
-    stored = table.read_commits(overlapping).where(in_span).select(*key)
+    stored = table.spark.read.schema(previous.drop("day").schema).parquet(*filed)
     arriving = Lookup(rows.select(*key), key)
     if arriving.fits_broadcast:
-        # Weeks of stored keys are then sifted where they are read, and not shuffled.
+        # The stored keys are then sifted where they are read, and not shuffled.
         stored = arriving.join(stored, "left_semi")
     return rows.join(stored, list(key), "left_anti")
-
-
-def _note_span(table: AppendTable, number: int, first: date, last: date) -> None:
-    note = folders.join_path(table.path, _SPANS, f"{number}_{first}_{last}")
-    if not folders.exists(table.spark, note):
-        folders.touch(table.spark, note)
-
-
-def _commits_outside(table: AppendTable, first: date, last: date) -> set[int]:
-    """The commits that are known to hold nothing of these days."""
-    notes = folders.glob(table.spark, folders.join_path(table.path, _SPANS, "*"))
-    spans = (note.rpartition("/")[2].split("_") for note in notes)
-    return {int(number) for number, start, end in spans if end < str(first) or start > str(last)}

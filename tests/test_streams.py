@@ -1,7 +1,9 @@
 """Streams must end up like one pass over the whole table, however rows arrive and streams stop."""
 
+import os
 import random
 import shutil
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -43,7 +45,10 @@ PAGE_STREAMS = {
 
 
 class Inbox:
-    """A data folder in which one table arrives in three shuffled parts, copies apart."""
+    """A data folder in which one table arrives in three shuffled parts, copies apart.
+
+    Each part's file is a year older than the one before, as files restored from an archive are.
+    """
 
     def __init__(self, source: str, folder: Path, name: str):
         shutil.copytree(source, folder, ignore=shutil.ignore_patterns(f"{name}.parquet"))
@@ -56,6 +61,8 @@ class Inbox:
     def deliver(self) -> None:
         """Add the next part, which appears at once so that no stream sees half of it."""
         pq.write_table(self._parts.pop(), self._table / "_arriving")
+        modified = time.time() - (2 - len(self._parts)) * 365 * 24 * 3600
+        os.utime(self._table / "_arriving", (modified, modified))
         (self._table / "_arriving").rename(self._table / f"{len(self._parts)}.parquet")
 
 
@@ -66,7 +73,7 @@ def forget_batch(folder: Path, number: int) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_stops_neither_lose_nor_double_rows(spark, odd_dir, tmp_path, job):
+def test_stops_and_old_files_neither_lose_nor_double_rows(spark, odd_dir, tmp_path, job):
     source, last_table = STREAMS[job]
     inbox, output = Inbox(odd_dir, tmp_path / "in", source), tmp_path / "out"
 
@@ -92,15 +99,17 @@ def test_stops_neither_lose_nor_double_rows(spark, odd_dir, tmp_path, job):
         assert_matches_sql(result.toArrow(), job, odd_dir)
 
 
-def test_a_batch_reads_only_the_commits_of_its_own_days(spark, tmp_path):
+def test_a_batch_reads_only_the_keys_of_its_own_days(spark, tmp_path, monkeypatch):
     table = AppendTable(spark, str(tmp_path), "id int, at timestamp_ntz")
-    for number, days in enumerate([[1], [2, 3], [10, 12], [20], [12, 13]]):
-        batch = frame(spark, [(day, datetime(2024, 1, day)) for day in days], table.schema)
-        new = unseen(batch, table, number, ["id"], "at")
-        table.append(new, number)
-    assert_rows(table.read().select("id"), [(1,), (2,), (3,), (10,), (12,), (13,), (20,)])
-    # The first batch has nothing to be checked against, so its days are never worked out.
-    assert {Path(file).parent.name for file in new.inputFiles()} == {"commit=0", "commit=2"}
+    backfill, with_a_late_copy = range(1, 21), [2, 25, 26]
+    with monkeypatch.context() as patched:
+        patched.delattr(AppendTable, "commits")
+        for number, days in enumerate([backfill, [21], [], [22, 23], [24], [25], with_a_late_copy]):
+            batch = frame(spark, [(day, datetime(2024, 1, day)) for day in days], table.schema)
+            new = unseen(batch, table, number, ["id"], "at")
+            table.append(new, number)
+    assert_rows(table.read().select("id"), [(day,) for day in range(1, 27)])
+    assert {Path(file).parent.name for file in new.inputFiles()} == {"day=2024-01-02", "day=2024-01-25"}
 
 
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, odd_dir, tmp_path):

@@ -27,3 +27,15 @@ def fixed_text(value: ColumnOrName, decimals: int, unit: str = "") -> Column:
 def thousands_text(value: ColumnOrName) -> Column:
     """A number rounded to a whole one, with commas between thousands."""
     return F.format_number(value, 0)
+
+
+def plain_text(value: ColumnOrName) -> Column:
+    """A double in full, such as ``12602000.0``. Only sizes below 0.0001 or from 1e16 get exponents."""
+    value = as_column(value)
+    size = F.abs(value)
+    # Outside these two ranges, a cast gives the wanted form.
+    needs_digits = ((size >= 1e7) & (size < 1e16)) | ((size >= 1e-4) & (size < 1e-3))
+    whole = F.concat(value.cast("bigint").cast("string"), F.lit(".0"))
+    fractional = F.rtrim(value.cast("decimal(38,21)").cast("string"), F.lit("0"))
+    digits = F.when(value == F.rint(value), whole).otherwise(fractional)
+    return F.when(needs_digits, digits).otherwise(value.cast("string"))

@@ -1,18 +1,25 @@
 """Tables as folders of CSV, JSON or Parquet files."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
+from itertools import count
 from pathlib import PurePosixPath
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placetally.functions.display import plain_text
 from placetally.sources import folders
 
 FORMATS = ("csv", "json", "parquet")
 
+# Writes a table to the shared folder, and returns it as read from there.
+type Keep = Callable[[DataFrame], DataFrame]
+
 # Standard CSV: inner quotes are doubled, backslashes mean nothing, and padding is data.
 _CSV_DIALECT = {
     "header": True,
@@ -45,14 +52,22 @@ def check_formats(formats: Iterable[str]) -> None:
             raise ValueError(f"Unsupported format {name!r}; use one of {', '.join(FORMATS)}")
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but Spark's part files, so a typo cannot cost a folder."""
+    if folders.holds_other_files(spark, path):
+        raise FileExistsError(f"{path} is not a table written by Spark, so it is not replaced")
+
+
 def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> str:
     """Write ``rows`` as a folder of files in place of an earlier table, and return its path.
 
-    A path that holds anything but Spark's part files is refused, so a typo cannot cost a folder.
+    CSV spells doubles without an exponent, as a spreadsheet's user expects them.
     """
     check_formats([file_format])
-    if folders.holds_other_files(rows.sparkSession, path):
-        raise FileExistsError(f"{path} is not a table written by Spark, so it is not replaced")
+    check_replaceable(rows.sparkSession, path)
+    if file_format == "csv":
+        doubles = [name for name, kind in rows.dtypes if kind == "double"]
+        rows = rows.withColumns({name: plain_text(rows[f"`{name}`"]) for name in doubles})
     writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS[file_format])
     writer.format(file_format).save(str(path))
     return str(path)
@@ -61,10 +76,15 @@ def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> str
 def read_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read a file or folder. Without a schema, CSV columns are named by the header and are text."""
+    """Read a file or folder. Without a schema, CSV columns are named by the header and are text.
+
+    JSON files hold either one record per line, or each one array of records in any layout.
+    """
     check_formats([file_format])
     folders.require_path(spark, path)
     reader = spark.read.options(**_READ_OPTIONS[file_format]).format(file_format)
+    if file_format == "json" and _holds_arrays(spark, str(path)):
+        reader = reader.option("multiLine", True)
     return reader.load(str(path), schema=schema)
 
 
@@ -90,6 +110,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, folders.new_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """A function like ``materialize``, whose tables are removed at the end of the block."""
+    with folders.scratch_folder(spark, label) as scratch:
+        numbers = count()
+        yield lambda rows: store(rows, folders.join_path(scratch, str(next(numbers))))
+
+
 def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``store`` each table under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession
@@ -102,3 +130,13 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(max_workers=_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _holds_arrays(spark: SparkSession, path: str) -> bool:
+    """Whether the first of some JSON files opens with a bracket."""
+    files = spark.read.text(path).inputFiles()
+    if not files:
+        return False
+    opening = F.regexp_extract("value", r"[^\s\uFEFF]", 0).alias("opening")
+    first = spark.read.text(min(files)).select(opening).where(F.col("opening") != "").first()
+    return first is not None and first.opening == "["

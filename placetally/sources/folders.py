@@ -57,6 +57,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path below the cluster's shared folder. What is written there is kept."""
     return join_path(_shared_folder(spark), f"placetally-{label}-{uuid.uuid4().hex}")

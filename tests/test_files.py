@@ -1,16 +1,17 @@
 """Files as other programs see them, the paths they go to, and tables that grow by commits."""
 
 import csv
+import io
 import json
 from pathlib import Path
 
 import pytest
 
 from placetally.jobs import JOBS
-from placetally.sources import folders
+from placetally.sources import folders, portable
 from placetally.sources.files import load_by_suffix, materialize, read_files, store, write_files
 from placetally.sources.stored import AppendTable, GroupTable, KeyedTable
-from tests.helpers import Stopped, assert_rows, frame, input_rows, stop_before_commit
+from tests.helpers import Stopped, assert_rows, frame, input_rows, setting, stop_before_commit
 
 PAIRS = "key int, value string"
 
@@ -40,6 +41,33 @@ def test_json_has_explicit_nulls_and_unescaped_letters(spark, odd_dir, tmp_path)
     assert all(list(json.loads(line)) == columns for line in text.splitlines())
 
 
+def test_portable_files_are_each_complete_for_a_reader_outside_spark(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(portable, "FILE_BYTES", 1)
+    numbers = [12602000.0, 9.9e15, 12345678.25, -0.0001, 0.5, 0.0, None]
+    texts = ['[a], "b"\r\nc\\]', "島嶼𠮷", " ", None, "x", "y", "z"]
+    records = [{"id": n, "text": t, "number": x} for n, (t, x) in enumerate(zip(texts, numbers))]
+    rows = [tuple(record.values()) for record in records[:-1]] + [(6, "z", float("inf"))]
+    table = frame(spark, rows, "id bigint, text string, number double").coalesce(1)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 4):
+        for name, write in [*portable.WRITERS.items()] * 2:
+            assert_rows(
+                load_by_suffix(spark, write(table, tmp_path / f"table.{name}"), table.schema),
+                [record.values() for record in records],
+            )
+
+    def contents(name: str) -> list[str]:
+        return [p.read_bytes().decode() for p in sorted(tmp_path.glob(f"table.{name}/part-*.{name}"))]
+
+    def as_csv(part: list[dict]) -> str:
+        text = io.StringIO()
+        csv.writer(text, lineterminator="\n").writerows([table.columns, *map(dict.values, part)])
+        return "\ufeff" + text.getvalue()
+
+    parts = [records[:4], records[4:]]
+    assert contents("json") == [json.dumps(p, indent=2, ensure_ascii=False) + "\n" for p in parts]
+    assert contents("csv") == list(map(as_csv, parts))
+
+
 def test_missing_paths_and_unknown_formats_fail_early(spark, tmp_path):
     (tmp_path / "table.CSV").touch()
     with pytest.raises(FileNotFoundError, match="absent.csv"):

@@ -4,15 +4,14 @@ In each jump, every place takes over the link of the place it points to, which d
 distance covered. A chain of n links thus takes about log2(n) jumps, and loops end too.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.operators.lookup import Lookup
 from placetally.operators.skew import measure_groups, min_slice_rows, small_groups
-from placetally.sources.files import materialize
+from placetally.sources.files import materialize, scratch_tables
 
 
 def nearest_anchor(links: DataFrame, anchors: Lookup) -> DataFrame:
@@ -22,7 +21,7 @@ def nearest_anchor(links: DataFrame, anchors: Lookup) -> DataFrame:
     """
     marked = anchors.mark(links.select("place", "parent"), "place", "is_anchor")
     marked = anchors.mark(marked, "parent", "below_anchor")
-    is_anchor = F.col("is_anchor")
+    is_anchor, has_next = F.col("is_anchor"), F.col("next").isNotNull()
     anchor = F.when(is_anchor, F.col("place")).when(F.col("below_anchor"), F.col("parent"))
     start = marked.select(
         "place",
@@ -30,54 +29,43 @@ def nearest_anchor(links: DataFrame, anchors: Lookup) -> DataFrame:
         anchor.alias("anchor"),
         F.when(is_anchor, 0).otherwise(1).cast("bigint").alias("hops"),
     )
-
-    def jump(ahead: Column) -> dict[str, Column]:
-        hops = F.col("hops") + ahead["hops"]
-        return {"next": ahead["next"], "anchor": ahead["anchor"], "hops": hops}
-
-    # While any chain with an end is left, each jump settles a place. After that only loops remain.
-    ends = _jump_until_settled(start, jump, stop_on_stall=True)
-    return ends.select(
-        "place", "anchor", F.when(F.col("anchor").isNotNull(), F.col("hops")).alias("hops")
-    )
-
-
-def lineages(links: DataFrame) -> DataFrame:
-    """``(place, lineage)``: each place followed by all its distinct ancestors, nearest first."""
-    parent = F.nullif("parent", F.col("place"))
-    start = links.select(
-        "place", parent.alias("next"), F.array_compact(F.array("place", parent)).alias("lineage")
-    )
-
-    def jump(ahead: Column) -> dict[str, Column]:
-        own = F.col("lineage")
-        joined = F.coalesce(F.array_union(own, ahead["lineage"]), own)
-        no_loop = F.size(joined) == F.size(own) + F.size(ahead["lineage"]) - 1
-        return {"next": F.when(no_loop, ahead["next"]), "lineage": joined}
-
-    return _jump_until_settled(start, jump, stop_on_stall=False).drop("next")
-
-
-def _jump_until_settled(
-    start: DataFrame, jump: Callable[[Column], dict[str, Column]], stop_on_stall: bool
-) -> DataFrame:
-    """Apply ``jump`` to all places whose ``next`` is set, given the row that ``next`` names.
-
-    Every jump is written out, and only with the places that were still moving.
+    further = (F.col("hops") + F.col("ahead.hops")).alias("hops")
+    with scratch_tables(links.sparkSession, "chains") as keep:
+        state = latest = keep(start)
+        settled, before = [], None
+        # While any chain with an end is left, each jump settles a place. Then only loops remain.
+        while (moving := latest.where(has_next).count()) not in (0, before):
+            settled.append(latest.where(~has_next))
+            moved = _look_ahead(latest.where(has_next), moving, state, "left")
+            latest = keep(moved.select("place", "ahead.next", "ahead.anchor", further))
+            state, before = reduce(DataFrame.unionByName, [*settled, latest]), moving
+        hops = F.when(F.col("anchor").isNotNull(), F.col("hops")).alias("hops")
+        return materialize(state.select("place", "anchor", hops), "anchors")
+
+
+def ancestors(places: DataFrame, links: DataFrame) -> DataFrame:
+    """``(place, ancestor)``: each of some distinct ``places`` with itself and all that lie above it.
+
+    All other places keep a single pointer, so a long chain costs little unless it is asked for.
     """
-    has_next = F.col("next").isNotNull()
-    latest = materialize(start, "chains")
-    settled: list[DataFrame] = []
-    before = None
-    while True:
-        state = reduce(DataFrame.unionByName, [*settled, latest])
-        moving = latest.where(has_next)
-        count = moving.count()
-        if count == 0 or (stop_on_stall and count == before):
-            return state
-        few = count <= min_slice_rows(start.sparkSession)
-        targets = small_groups("next") if few else measure_groups(moving, "next")
-        ahead = state.select(F.col("place").alias("next"), F.struct(*state.columns).alias("ahead"))
-        moved = targets.join(moving, ahead, "left").withColumns(jump(F.col("ahead")))
-        settled.append(latest.where(~has_next))
-        latest, before = materialize(moved.select(start.columns), "chains"), count
+    jump = ("place", "ahead.next")
+    with scratch_tables(links.sparkSession, "ancestors") as keep:
+        pointers = links.select("place", F.col("parent").alias("next")).dropna()
+        found = growing = keep(places.select("place", F.col("place").alias("next")))
+        while True:
+            # The nearest n ancestors and a pointer across n links give the next n.
+            reached = _look_ahead(growing, found.count(), pointers, "inner").select(*jump)
+            new = keep(reached.subtract(growing))
+            if new.isEmpty():
+                return materialize(found.toDF("place", "ancestor"), "ancestors")
+            found = found.unionByName(new)
+            growing = found.join(new, "place", "left_semi")
+            pointers = keep(_look_ahead(pointers, pointers.count(), pointers, "inner").select(*jump))
+
+
+def _look_ahead(rows: DataFrame, most_rows: int, state: DataFrame, how: str) -> DataFrame:
+    """Add ``ahead``, the row of ``state`` that a row's ``next`` names. Many can name the same."""
+    few = most_rows <= min_slice_rows(rows.sparkSession)
+    targets = small_groups("next") if few else measure_groups(rows, "next")
+    ahead = state.select(F.col("place").alias("next"), F.struct(*state.columns).alias("ahead"))
+    return targets.join(rows, ahead, how)

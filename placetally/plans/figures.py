@@ -14,7 +14,7 @@ from placetally.functions.numbers import (
     ratio,
     widened,
 )
-from placetally.operators.hierarchy import lineages
+from placetally.operators.hierarchy import ancestors
 from placetally.operators.lookup import Lookup
 from placetally.operators.metrics import (
     DescendingDenseRank,
@@ -156,15 +156,15 @@ def tree_totals(figures: DataFrame, parents: DataFrame) -> DataFrame:
     own = named.groupBy("dataset_id", "place").agg(
         F.count("*").alias("records"), exact_sum("population_numeric").alias("population")
     )
-    holders = F.posexplode(F.coalesce("lineage", F.array("place"))).alias("steps", "place")
+    is_own = F.col("place") == F.col("ancestor")
     return (
         measure_groups(named, "place")
-        .join(own, lineages(parents), "left")
-        .select("dataset_id", "records", "population", holders)
-        .groupBy("dataset_id", "place")
+        .join(own, ancestors(named.select("place").distinct(), parents))
+        .groupBy("dataset_id", "ancestor")
         .agg(
             F.sum("records").alias("records"),
-            exact_sum(F.when(F.col("steps") == 0, F.col("population"))).alias("own_population"),
+            exact_sum(F.when(is_own, F.col("population"))).alias("own_population"),
             exact_sum("population").alias("total_population"),
         )
+        .withColumnRenamed("ancestor", "place")
     )

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from placetally.operators import metrics
 from placetally.operators.distinct import count_distinct_ids
 from placetally.operators.fuzzy import near_matches
-from placetally.operators.hierarchy import lineages, nearest_anchor
+from placetally.operators.hierarchy import ancestors, nearest_anchor
 from placetally.operators.lookup import Lookup
 from placetally.operators.ordered import descending, with_metrics
 from placetally.operators.skew import measure_groups, small_groups, whole_table
 from placetally.operators.statistics import describe
 from placetally.operators.topk import first_rows
+from placetally.sources import files
 from tests import brute_force
 from tests.helpers import assert_rows, frame, plan_of, rows_of, setting
 from tests.odd_tables import LIMIT, PARENTS
@@ -171,9 +172,24 @@ def chain_of(place: str) -> list[str]:
     return chain
 
 
-def test_lineages_follow_long_chains_and_stop_in_loops(spark):
-    found = lineages(frame(spark, PARENTS, "place_parents"))
-    assert_rows(found, [(place, chain_of(place)) for place, _ in PARENTS])
+def test_ancestors_follow_long_chains_and_stop_in_loops(spark):
+    places = [place for place, _ in PARENTS[::2]] + ["Unlisted"]
+    asked = frame(spark, zip(places), "place string")
+    found = ancestors(asked, frame(spark, PARENTS, "place_parents"))
+    assert_rows(found, [(place, ancestor) for place in places for ancestor in chain_of(place)])
+
+
+def test_a_chain_that_nobody_asks_for_is_never_expanded(spark, monkeypatch):
+    stored, store = [], files.store
+
+    def counting(rows, path):
+        stored.append(rows.count())
+        return store(rows, path)
+
+    monkeypatch.setattr(files, "store", counting)
+    chain = frame(spark, [(str(n), str(n + 1)) for n in range(4000)], "place_parents")
+    assert_rows(ancestors(frame(spark, [("Ho",)], "place string"), chain), [("Ho", "Ho")])
+    assert max(stored) == 1
 
 
 def test_nearest_anchors(spark):

@@ -10,7 +10,7 @@ from placetally.plans.records import with_size
 from placetally.schemas import DASHBOARD_COLUMNS
 from placetally.sources.files import load_by_suffix, store, write_files
 from placetally.sources.folders import join_path, output_folder
-from placetally.sources.tables import read_documents, read_table, table_path
+from placetally.sources.tables import read_documents, read_table
 
 
 def validate_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,28 @@ def dashboard_load_files(
     """Load users' CSV files as typed figures, setting refused files and overlong records aside."""
     files = read_documents(spark, data_dir, "upload_files")
     continents = read_continents(spark, data_dir)
-    return uploads.load_files(files, continents, output_folder(spark, output_dir))["figures"]
+    loaded = uploads.load_files(files, continents, output_folder(spark, output_dir))
+    return loaded["figures"].drop("population_category")
+
+
+def uploads_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_n: int = DEFAULT_TOP_N,
+    continent: str = ALL,
+) -> DataFrame:
+    """Build the dashboard of every usable file, and return its shown continents and KPI numbers.
+
+    The cards and feeds are written beside the tables of ``dashboard_load_files``. A file's own
+    continents and categories hold throughout, and a file without categories gets no counts of them.
+    """
+    files, keys = read_documents(spark, data_dir, "upload_files"), uploads.FILE_KEYS
+    continents, folder = read_continents(spark, data_dir), output_folder(spark, output_dir)
+    figures = uploads.load_files(files, continents, folder)["figures"]
+    written = dashboard.refresh(figures, continents, folder, top_n, continent, keys)
+    kpis = written["kpi_cards"].select("file_id", "total_countries", "total_population", "top10_share")
+    return dashboard.continent_shares(written["shown"], keys).join(kpis, "file_id")
 
 
 def dashboard_prepare_parquet(
@@ -32,7 +53,7 @@ def dashboard_prepare_parquet(
 ) -> DataFrame:
     """Hand the figures over as a Parquet folder, then load, check, enrich and store that table."""
     folder = output_folder(spark, output_dir)
-    path = write_files(_figures_as_found(spark, data_dir), join_path(folder, "input.parquet"))
+    path = write_files(_figures(spark, data_dir), join_path(folder, "input.parquet"))
     figures = dashboard.prepared(load_by_suffix(spark, path), read_continents(spark, data_dir))
     columns = ("figure_id", "dataset_id", "position", *DASHBOARD_COLUMNS, "continent")
     return store(figures, join_path(folder, "prepared.parquet")).select(*columns)
@@ -46,7 +67,7 @@ def dashboard_refresh(
     continent: str = ALL,
 ) -> DataFrame:
     """Write every dataset's KPI cards and six feeds, and return the places that they show."""
-    figures = dashboard.checked(_figures_as_found(spark, data_dir))
+    figures = _figures(spark, data_dir)
     continents, folder = read_continents(spark, data_dir), output_folder(spark, output_dir)
     shown = dashboard.refresh(figures, continents, folder, top_n, continent)["shown"]
     return dashboard.with_cumulative(shown).select(
@@ -135,11 +156,6 @@ def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "place_figures")
 
 
-def _figures_as_found(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures with the columns that their files really have, so that these can be checked."""
-    return load_by_suffix(spark, table_path(data_dir, "place_figures"))
-
-
 def _shown(spark: SparkSession, data_dir: str, top_n: int, continent: str) -> DataFrame:
     continents = read_continents(spark, data_dir)
     return dashboard.shown_places(_figures(spark, data_dir), continents, top_n, continent)

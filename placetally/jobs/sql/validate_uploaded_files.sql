@@ -3,10 +3,12 @@ WITH inspected AS (
         CASE WHEN ends_with(path, '.csv') THEN 'csv'
              WHEN ends_with(path, '.xlsx') OR ends_with(path, '.xls') THEN 'excel'
              WHEN ends_with(path, '.parquet') THEN 'parquet' END AS reader,
-        regexp_extract(regexp_replace(content, '^\x{FEFF}', ''), '[^\r\n]+') AS header,
-        string_split(header, ',') AS names,
+        '(?:"(?:[^"]|"")*"?)?[^,\n]*' AS field,
+        regexp_replace(content, '^\x{FEFF}?(\r?\n)*', '') AS body,
+        regexp_replace(regexp_extract(body, field || '(?:,' || field || ')*'), '\r$', '') AS header,
+        regexp_extract_all(',' || header, ',(' || field || ')', 1) AS names,
         [name FOR name IN ['country_clean', 'population_numeric', 'percentage_numeric']
-              IF NOT list_has_any(names, [name, '"' || name || '"'])][1] AS absent
+              IF NOT list_has_any(names, [name, '"' || name, '"' || name || '"'])][1] AS absent
     FROM upload_files
 )
 SELECT file_id, reader,

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions.display import fixed_text
-from placetally.functions.numbers import exact_sum, in_billions, nan_to_null, ratio, widened
+from placetally.functions.numbers import (
+    exact_sum,
+    in_billions,
+    in_millions,
+    nan_to_null,
+    ratio,
+    widened,
+)
 from placetally.operators.checks import require_columns
 from placetally.operators.lookup import Lookup
 from placetally.operators.metrics import RowNumber
@@ -64,8 +71,14 @@ def prepared(figures: DataFrame, continents: Lookup, keys: Keys = Keys()) -> Dat
 def largest_places(
     figures: DataFrame, top_n: int = DEFAULT_TOP_N, keys: Keys = Keys()
 ) -> DataFrame:
-    """The ``top_n`` largest places of each dataset, with position, size category and millions."""
-    return with_size(first_rows(checked(figures), [keys.dataset], keys.largest_first(), top_n))
+    """The ``top_n`` largest places of each dataset, with position, size category and millions.
+
+    A category that the figures bring along is kept.
+    """
+    largest = first_rows(checked(figures), [keys.dataset], keys.largest_first(), top_n)
+    if "population_category" in figures.columns:
+        return largest.withColumn("population_millions", in_millions("population_numeric"))
+    return with_size(largest)
 
 
 def shown_places(
@@ -116,6 +129,15 @@ def share_feed(shown: DataFrame, keys: Keys = Keys()) -> DataFrame:
     )
 
 
+def continent_shares(shown: DataFrame, keys: Keys = Keys()) -> DataFrame:
+    """Each continent's shown places, their population, and its share of all that is on show."""
+    continents = _with_area(shown).fillna({"continent": ""}).groupBy(keys.dataset, "continent")
+    whole = F.sum("population").over(Window.partitionBy(keys.dataset))
+    return continents.agg(
+        F.count("*").alias("places"), exact_sum("population_numeric").alias("population")
+    ).withColumn("share_percent", 100 * ratio("population", whole))
+
+
 def category_feed(shown: DataFrame, keys: Keys = Keys()) -> DataFrame:
     """How many shown places fall into each size category that occurs, fullest first."""
     dataset = Window.partitionBy(keys.dataset)
@@ -145,6 +167,7 @@ def treemap_feed(shown: DataFrame, keys: Keys = Keys()) -> DataFrame:
     )
     return (
         _with_area(shown)
+        .fillna({"continent": ""})
         .select(keys.dataset, population, "population_millions", F.inline(F.array(node, leaf)))
         .groupBy(keys.dataset, "node_id", "level", "parent_id", "label")
         .agg(

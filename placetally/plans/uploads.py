@@ -1,6 +1,6 @@
 """Files that users hand to the dashboard: which ones it can use, and the figures in them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions.numbers import parse_real_number, parse_whole_number
@@ -8,7 +8,7 @@ from placetally.functions.text import trim_space
 from placetally.operators.lookup import Lookup
 from placetally.plans.continents import with_continent
 from placetally.plans.dashboard import Keys
-from placetally.schemas import DASHBOARD_COLUMNS
+from placetally.schemas import DASHBOARD_COLUMNS, OWN_COLUMNS
 from placetally.sources import csv_text
 from placetally.sources.files import store, store_all
 from placetally.sources.folders import join_path, scratch_folder
@@ -18,24 +18,24 @@ READERS = {".csv": "csv", ".xlsx": "excel", ".xls": "excel", ".parquet": "parque
 
 USABLE = "ok"
 
-_KNOWN_COLUMNS = (*DASHBOARD_COLUMNS, "continent")
+FILE_KEYS = Keys(dataset="file_id", row="record_no")
+
+_KNOWN_COLUMNS = (*DASHBOARD_COLUMNS, *OWN_COLUMNS)
 
 
 def screen_files(files: DataFrame) -> DataFrame:
-    """A quick verdict on every file from its path and its first line, split at every comma."""
-    names = F.split(csv_text.first_line("content"), ",")
-    header = F.transform(names, lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"))
-    return _with_verdict(files, header).select("file_id", "reader", "status", "missing_column")
+    """The verdict on every file, from its path and its header."""
+    return _with_verdict(files).select("file_id", "reader", "status", "missing_column")
 
 
 def load_files(files: DataFrame, continents: Lookup, folder: str) -> dict[str, DataFrame]:
     """Parse the usable CSV files, and write and return three tables.
 
     ``figures`` has the typed records, ``refused_files`` the other files with the reason, and
-    ``quarantined_records`` the text of records with more fields than their header.
+    ``quarantined_records`` the text of records with more fields than their header. A figure's
+    ``population_category`` is its file's own, and null if the file has no such column.
     """
-    fields = csv_text.split_fields(csv_text.first_record("content"))
-    inspected = _with_verdict(files, F.transform(fields, csv_text.field_value))
+    inspected = _with_verdict(files)
     usable = F.col("status") == USABLE
     refused = inspected.where(~usable).select("file_id", "path", "status", "missing_column")
     with scratch_folder(files.sparkSession, "uploads") as scratch:
@@ -51,7 +51,9 @@ def load_files(files: DataFrame, continents: Lookup, folder: str) -> dict[str, D
         return store_all(tables, folder)
 
 
-def _with_verdict(files: DataFrame, header: Column) -> DataFrame:
+def _with_verdict(files: DataFrame) -> DataFrame:
+    fields = csv_text.split_fields(csv_text.first_record("content"))
+    header = F.transform(fields, csv_text.field_value)
     path = F.col("path")
     reader = F.coalesce(*(F.when(path.endswith(end), name) for end, name in READERS.items()))
     absent = F.get(F.array_except(F.lit(list(DASHBOARD_COLUMNS)), "header"), 0)
@@ -102,7 +104,7 @@ def _figures(records: DataFrame, continents: Lookup) -> DataFrame:
         }
     )
     # A file's records all came out of one value, so they fit one task.
-    by_size = Window.partitionBy("file_id").orderBy(*Keys("file_id", "record_no").largest_first())
+    by_size = Window.partitionBy("file_id").orderBy(*FILE_KEYS.largest_first())
     own = F.when(F.col("has_own_continent"), F.col("own_continent"))
     return with_continent(typed, continents).select(
         "file_id",
@@ -110,4 +112,5 @@ def _figures(records: DataFrame, continents: Lookup) -> DataFrame:
         F.row_number().over(by_size).cast("bigint").alias("position"),
         *DASHBOARD_COLUMNS,
         own.otherwise(F.col("continent")).alias("continent"),
+        "population_category",
     )

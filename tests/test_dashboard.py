@@ -1,13 +1,25 @@
 """What the dashboard jobs store, and the input that they accept. All files are made up."""
 
+import json
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
 from placetally.jobs import JOBS
+from placetally.plans.continents import BUILT_IN_SETTING
 from placetally.plans.handover import load_figures
 from placetally.plans.views import stored_views
 from placetally.schemas import INPUT_TABLES
-from tests.helpers import arrow_table, as_tuples, assert_matches_sql, assert_rows, rows_of
+from tests.helpers import (
+    arrow_table,
+    as_tuples,
+    assert_matches_sql,
+    assert_rows,
+    rows_of,
+    setting,
+    write_tables,
+)
 from tests.odd_tables import UPLOADS
 
 FEED_JOBS = {
@@ -35,7 +47,9 @@ def test_a_refresh_replaces_every_feed_and_leaves_the_cards_unfiltered(spark, od
     assert len(detail) == shown.where("in_detail_table").count()
 
 
-@pytest.mark.parametrize("job", ["dashboard_refresh", "dashboard_prepare_parquet"])
+@pytest.mark.parametrize(
+    "job", ["dashboard_refresh", "dashboard_prepare_parquet", "kpi_cards", "stream_kpi_cards"]
+)
 def test_a_missing_column_is_named(spark, tmp_path, job):
     figures = arrow_table([], INPUT_TABLES["place_figures"]).drop_columns("percentage_numeric")
     pq.write_table(figures, tmp_path / "place_figures.parquet")
@@ -43,12 +57,64 @@ def test_a_missing_column_is_named(spark, tmp_path, job):
         JOBS[job](spark, str(tmp_path))
 
 
-def test_a_continent_column_of_the_input_is_kept(spark, tmp_path):
-    figures = [(1, 1, "Peru", 5, 1.0, "Atlantis"), (2, 1, "Peru", 6, 1.0, None)]
-    table = arrow_table(figures, INPUT_TABLES["place_figures"] + ", continent string")
+def test_the_built_in_continents_stand_in_only_when_asked_for(spark, tmp_path):
+    figures = arrow_table([(1, 1, "Japan", 5, 1.0)], INPUT_TABLES["place_figures"])
+    pq.write_table(figures, tmp_path / "place_figures.parquet")
+    with pytest.raises(FileNotFoundError, match="continent_lookup"):
+        JOBS["cumulative_population_feed"](spark, str(tmp_path))
+    with setting(spark, BUILT_IN_SETTING, True):
+        assert JOBS["cumulative_population_feed"](spark, str(tmp_path)).count() == 1
+
+
+def test_continents_and_categories_of_the_input_hold_in_every_feed(spark, tmp_path):
+    folder = write_tables(tmp_path, continent_lookup=[("Peru", "Americas")])
+    figures = [(1, 1, "Peru", 5, 1.0, "Asia", "tiny"), (2, 1, "Peru", 6, 1.0, None, None)]
+    own = ", continent string, population_category string"
+    table = arrow_table(figures, INPUT_TABLES["place_figures"] + own)
     pq.write_table(table, tmp_path / "place_figures.parquet")
-    prepared = JOBS["dashboard_prepare_parquet"](spark, str(tmp_path))
-    assert_rows(prepared.select("position", "continent"), [(1, None), (2, "Atlantis")])
+
+    def check(job: str, columns: str, *expected: tuple, **settings) -> None:
+        assert_rows(JOBS[job](spark, folder, **settings).select(columns.split()), expected)
+
+    check("dashboard_prepare_parquet", "position continent", (1, None), (2, "Asia"))
+    check("dashboard_refresh", "continent population_category", (None, None), ("Asia", "tiny"))
+    check("top_places_feed", "continent_filter figure_id", ("all", 1), ("all", 2), ("Asia", 1))
+    check("treemap_feed", "node_id", ("",), ("/Peru",), ("Asia",), ("Asia/Peru",))
+    check("category_counts_feed", "population_category places", ("tiny", 1))
+    check("cumulative_population_feed", "figure_id", (1,))
+    check("detail_table_feed", "pais", continent="Americas")
+
+
+def test_uploaded_files_keep_their_own_columns_in_every_feed(spark, tmp_path):
+    header = "country_clean,population_numeric,percentage_numeric"
+    contents = [
+        f"{header}\nPeru,30,3\nPeru,10,\nHo,60,6\nLu,-5,1\n",
+        f"continent,population_category,{header}\nAsia,big,Peru,3,1\n,,Peru,1,1\n",
+        f"{header}\nHo,0,1\n",
+        "country_clean\nHo\n",
+    ]
+    files = [(n, "a.csv", datetime(2024, 1, 1), 1, text) for n, text in enumerate(contents)]
+    folder = write_tables(tmp_path, upload_files=files, continent_lookup=[("Peru", "Americas")])
+    assert_rows(
+        JOBS["uploads_to_dashboard"](spark, folder, tmp_path / "out"),
+        [
+            (0, "Americas", 2, 40, 40.0, 4, 95, 10.0),
+            (0, "Other", 1, 60, 60.0, 4, 95, 10.0),
+            (1, "Asia", 1, 3, 75.0, 2, 4, 2.0),
+            (1, "", 1, 1, 25.0, 2, 4, 2.0),
+        ],
+    )
+    assert as_tuples(pq.read_table(tmp_path / "out" / "category_counts")) == [(1, "big", 1, 1)]
+    assert pq.read_table(tmp_path / "out" / "refused_files")["file_id"].to_pylist() == [3]
+    filtered = JOBS["uploads_to_dashboard"](spark, folder, tmp_path / "out", continent="Asia")
+    assert_rows(filtered, [(1, "Asia", 1, 3, 100.0, 2, 4, 2.0)])
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_json_array_loads_in_any_layout(spark, tmp_path, indent):
+    records = [{"country_clean": "Eñe", "population_numeric": 12, "percentage_numeric": None}] * 2
+    (tmp_path / "own.json").write_text("\n " + json.dumps(records, indent=indent))
+    assert_rows(load_figures(spark, tmp_path / "own.json"), [(n, 0, "Eñe", 12, None) for n in (0, 1)])
 
 
 def test_any_table_with_the_three_columns_can_be_loaded(spark, tmp_path):

@@ -65,9 +65,10 @@ def _run_etl(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     pages = read_saved_pages(spark, options.pages, options.url, options.max_records)
     allow = AllowList(options.domains, options.strict)
-    result = run_etl(
-        pages, options.output_dir, options.filename, options.formats, allow, allow_empty=False
-    )
+    export = options.output_dir, options.filename, options.formats
+    result = run_etl(pages, *export, allow, allow_empty=False, with_report=True)
+    for report in result.report["text"].orderBy("run_id").take(options.reports):
+        print(report.text)
     result.pages.show(truncate=False)
     print(json.dumps(asdict(result.metadata), indent=2))
 
@@ -78,6 +79,7 @@ def _refresh_dashboard(options: argparse.Namespace) -> None:
     if options.lookup:
         continents = continent_lookup(load_by_suffix(spark, options.lookup))
     else:
+        logging.getLogger(__name__).info("Without --lookup, the built-in continents are used")
         continents = continent_lookup(built_in_dictionary(spark))
     written = dashboard.refresh(
         figures, continents, options.output_dir, options.top_n, options.continent
@@ -115,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--format", choices=FORMATS, default="parquet", help="the format for --save")
     add("--rows", type=int, default=20, help="how many rows to show")
 
-    add = command("etl", _run_etl, "extract, transform and export saved HTML pages")
+    add = command("etl", _run_etl, "extract, transform, export and report on saved HTML pages")
     add("pages", metavar="PAGES", help="an HTML file, or a folder of them")
     add("output_dir", metavar="OUTPUT_DIR")
     add("--url", required=True, help="the address that the pages were saved from")
@@ -124,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--max-records", type=int, default=DEFAULT_MAX_RECORDS, help="rows to consider per page")
     add("--formats", nargs="+", choices=FORMATS, default=FORMATS)
     add("--filename", default=DEFAULT_FILENAME, help="the name of the export, without suffix")
+    add("--reports", type=int, default=3, help="how many of the written closing reports to print")
 
     add = command("dashboard", _refresh_dashboard, "write the KPI cards and six feeds of a table")
     add("table", metavar="TABLE", help="a path that ends in .csv, .json or .parquet")

@@ -70,3 +70,10 @@ def exact_sum(value: ColumnOrName) -> Column:
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` in doubles, null if ``whole`` is 0."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+
+
+def rounded_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
+    """The exact quotient of two positive whole numbers, rounded half to even, as a bigint."""
+    total, count = as_column(total), as_column(count)
+    whole, twice_the_rest = F.call_function("div", total, count), 2 * (total % count)
+    return whole + (twice_the_rest + whole % 2 > count).cast("bigint")

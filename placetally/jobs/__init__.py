@@ -19,6 +19,7 @@ from placetally.jobs import (
     extraction,
     figures,
     history,
+    phases,
     quality,
     reports,
     streams,
@@ -26,6 +27,7 @@ from placetally.jobs import (
 
 _MODULES = (
     etl,
+    phases,
     extraction,
     cleaning,
     reports,

@@ -1,7 +1,7 @@
 """Lists over time: comparisons between runs, and stored tables that are built up load by load.
 
-The jobs with stored tables backfill them in two loads, divided at ``split``. For a routine update,
-point them at the existing ``output_dir`` with ``split=None``, which makes a single load.
+For a routine update, point a job with a stored table at its existing ``output_dir``. A backfill can
+be made in two loads, divided at the time ``split``.
 """
 
 from datetime import datetime
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.functions.dates import wall_clock
-from placetally.jobs.etl import PINNED_RUN_CLOCK
 from placetally.plans import trends
 from placetally.plans.continents import read_continents
 from placetally.plans.incremental import (
@@ -22,9 +21,6 @@ from placetally.plans.incremental import (
 from placetally.sources.folders import output_folder
 from placetally.sources.tables import read_table
 
-BACKFILL_SPLIT = datetime(2025, 1, 1)
-FIRST_LOAD_ENDS = datetime(2024, 8, 23, 0, 0, 20)
-
 
 def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the places that entered, left or changed between consecutive runs of a list."""
@@ -40,8 +36,8 @@ def resume_etl_after_stop(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    split: datetime | None = FIRST_LOAD_ENDS,
-    run_clock: datetime = PINNED_RUN_CLOCK,
+    split: datetime | None = None,
+    run_clock: datetime | None = None,
 ) -> DataFrame:
     """Keep every run's transformed table, redoing only the runs that are new or have grown.
 
@@ -51,7 +47,7 @@ def resume_etl_after_stop(
     raw, folder = read_table(spark, data_dir, "scraped_rows"), output_folder(spark, output_dir)
     loads = [raw.where(F.col("scraped_at") < wall_clock(split)), raw, raw] if split else [raw]
     for arrived in loads:
-        TransformedRuns(spark, folder).load(arrived, run_clock)
+        TransformedRuns(spark, folder).load(arrived, run_clock or datetime.now())
     metrics = ("population_numeric", "relative_rank", "population_diff")
     return TransformedRuns(spark, folder).read().select("run_id", "rank", "country_clean", *metrics)
 
@@ -60,7 +56,7 @@ def publish_latest_list(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    split: datetime | None = BACKFILL_SPLIT,
+    split: datetime | None = None,
 ) -> DataFrame:
     """Keep one published table per URL, which each newer run with rows replaces as a whole."""
     runs, raw = _runs_and_rows(spark, data_dir)
@@ -74,7 +70,7 @@ def upsert_current_figures(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    split: datetime | None = BACKFILL_SPLIT,
+    split: datetime | None = None,
 ) -> DataFrame:
     """Keep the newest figure per list and place. A backfill takes the newer runs first."""
     runs, raw = _runs_and_rows(spark, data_dir)
@@ -88,7 +84,7 @@ def merge_figure_history(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    split: datetime | None = BACKFILL_SPLIT,
+    split: datetime | None = None,
 ) -> DataFrame:
     """Keep every value that a place's figure has had in a list, and the period in which it held."""
     runs, raw = _runs_and_rows(spark, data_dir)

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placetally.operators.skew import measure_groups
 from placetally.plans import reports
-from placetally.plans.records import cleaned, is_valid, record_counts, valid_records
-from placetally.sources.files import store, store_all
-from placetally.sources.folders import join_path, output_folder, scratch_folder
+from placetally.plans.records import counted_deliveries, delivery_counts
+from placetally.sources.files import scratch_tables, store
+from placetally.sources.folders import join_path, output_folder
 from placetally.sources.tables import read_table
 
 # The report's headings as plain column names.
@@ -16,14 +15,16 @@ _PLAIN_HEADINGS = ("ranking", "pais", "poblacion_m", "pct_mundial", "categoria")
 def etl_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report each run's total, mean, leading place and the share of its first ten places.
 
-    Its counters, first ten places, statistics and category counts are written beside the report.
+    Its counters, first ten places, statistics, category counts and text are written beside these.
     """
-    raw = read_table(spark, data_dir, "scraped_rows")
-    with scratch_folder(spark, "report") as scratch:
-        valid = valid_records(raw, "country_clean", "percentage_numeric")
-        valid = store(valid, join_path(scratch, "valid"))
-        tables = {**reports.report_tables(valid), "counters": record_counts(raw)}
-        return store_all(tables, output_folder(spark, output_dir))["report"]
+    return _write_report(spark, data_dir, output_dir)["report"]
+
+
+def render_closing_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each run's whole report to the table ``text``, and return its three display texts."""
+    return _write_report(spark, data_dir, output_dir)["text"].drop("text")
 
 
 def top_countries_report(
@@ -33,9 +34,7 @@ def top_countries_report(
     places: int = reports.LEADING_PLACES,
 ) -> DataFrame:
     """Write each run's first valid places in source order under the report's headings."""
-    raw = read_table(spark, data_dir, "scraped_rows")
-    valid = valid_records(raw, "country_clean", "percentage_numeric")
-    leading = reports.leading_places(valid, places)
+    leading = reports.leading_places(read_table(spark, data_dir, "scraped_rows"), places)
     path = join_path(output_folder(spark, output_dir), "top_places")
     report = store(leading.withColumnsRenamed(reports.REPORT_HEADINGS), path)
     return report.toDF("run_id", *_PLAIN_HEADINGS)
@@ -43,12 +42,18 @@ def top_countries_report(
 
 def run_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe population, percentage and millions of every run, with exact quartiles."""
-    raw = read_table(spark, data_dir, "scraped_rows")
-    valid = valid_records(raw, "percentage_numeric")
-    return reports.run_statistics(valid, measure_groups(raw, "run_id"))
+    return reports.run_statistics(read_table(spark, data_dir, "scraped_rows"))
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's places per size category, empty categories included."""
+    return reports.category_counts(read_table(spark, data_dir, "scraped_rows"))
+
+
+def _write_report(spark: SparkSession, data_dir: str, output_dir: str | None) -> dict[str, DataFrame]:
+    """All parts of the report, from one scan of the raw records."""
     raw = read_table(spark, data_dir, "scraped_rows")
-    return reports.category_counts(cleaned(raw.where(is_valid())))
+    with scratch_tables(spark, "records") as keep:
+        records = keep(counted_deliveries(raw, "country_clean", "percentage_numeric"))
+        valid, counters = records.where("population_numeric > 0"), delivery_counts(records)
+        return reports.write_report(valid, counters, output_folder(spark, output_dir))

@@ -5,6 +5,7 @@ task. Here values are counted first, and a quartile is read off the running sum
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from placetally.functions.numbers import nan_to_null
 from placetally.operators.metrics import GroupSum, RunningSum
 from placetally.operators.ordered import with_metrics
 from placetally.operators.skew import Groups
+from placetally.sources.files import materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
@@ -23,14 +25,15 @@ def describe(rows: DataFrame, groups: Groups, measures: Sequence[str]) -> DataFr
     Null and NaN values are skipped. ``std`` is the sample deviation, and quartiles are interpolated
     linearly. A measure without values has an ``n`` of 0 and nulls elsewhere.
     """
-    doubles = (nan_to_null(F.col(name).cast("double")).alias(name) for name in measures)
-    values = rows.select(*groups.columns, *doubles).unpivot(
-        list(groups.columns), list(measures), "measure", "value"
-    )
+    doubles = (nan_to_null(F.col(name).cast("double")) for name in measures)
+    by_name = F.create_map(*chain.from_iterable(zip(map(F.lit, measures), doubles)))
+    # Unlike ``unpivot``, a generator keeps a partitioning that the rows already have.
+    values = rows.select(*groups.columns, F.explode(by_name).alias("measure", "value"))
     groups = groups.subdivided("measure")
+    counts = values.groupBy(*groups.columns, "value").agg(F.count("value").alias("weight"))
     value, weight, n = F.col("value"), F.col("weight"), F.col("n")
     ranked = with_metrics(
-        values.groupBy(*groups.columns, "value").agg(F.count("value").alias("weight")),
+        counts if groups.is_hot is None else materialize(counts, "value-counts"),
         groups,
         ["value"],
         reached=RunningSum(weight),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from placetally.functions.urls import AllowList
 from placetally.plans.export import DEFAULT_FILENAME, export_paths, store_master, write_text_formats
 from placetally.plans.extraction import page_results, parse_pages, raw_records
+from placetally.plans.reports import write_report
 from placetally.plans.transform import transform_pages
 from placetally.sources.files import FORMATS, store, write_files
 from placetally.sources.folders import join_path, scratch_folder
@@ -64,10 +65,11 @@ class RunMetadata:
 
 @dataclass(frozen=True)
 class EtlResult:
-    """What became of each page, and of the call as a whole."""
+    """What became of each page and of the call as a whole, and the closing report's tables."""
 
     pages: DataFrame
     metadata: RunMetadata
+    report: dict[str, DataFrame]
 
 
 def run_etl(
@@ -78,13 +80,15 @@ def run_etl(
     allow: AllowList = AllowList(),
     run_clock: datetime | None = None,
     allow_empty: bool = True,
+    with_report: bool = False,
 ) -> EtlResult:
     """Check, extract, transform and export every stored page.
 
     Beside the exported table, ``page_results`` says what became of each page and ``run_metadata``
     what became of the call. A page that fails is only reported; if the call itself fails, the error
     is recorded in ``run_metadata`` and raised. Without ``allow_empty`` the call fails if no page
-    gives a record, and leaves an earlier export in place.
+    gives a record, and leaves an earlier export in place. ``with_report`` also writes the closing
+    report to ``report``, with each fetch as a run of its own.
     """
     paths = export_paths(output_dir, filename, formats)
     spark = snapshots.sparkSession
@@ -103,6 +107,8 @@ def run_etl(
                 table = store_master(transform_pages(raw_records(pages), run_clock), paths, scratch)
             with metadata.timed("load"):
                 write_text_formats(table, paths)
+            as_runs = (rows.withColumnRenamed("snapshot_id", "run_id") for rows in (table, results))
+            report = write_report(*as_runs, join_path(output_dir, "report")) if with_report else {}
         metadata.success, metadata.files_created = True, list(paths.values())
     except Exception as error:
         metadata.error = str(error)
@@ -110,4 +116,4 @@ def run_etl(
     finally:
         logger.info("%s", metadata)
         metadata.write(spark, join_path(output_dir, "run_metadata"))
-    return EtlResult(results, metadata)
+    return EtlResult(results, metadata, report)

@@ -113,6 +113,28 @@ def record_counts(raw: DataFrame) -> DataFrame:
         valid_records=F.col("is_valid"),
         unreadable_records=F.when(~F.col("is_valid"), head_count().isNull()),
     )
+    return _as_counters(counted)
+
+
+def counted_deliveries(raw: DataFrame, *columns: str) -> DataFrame:
+    """Every record once, with its key, population and given columns, and how many ``rows`` it was."""
+    records = cleaned(raw).groupBy(*RECORD_KEY, "population_numeric", *columns)
+    return records.agg(F.count("*").alias("rows"))
+
+
+def delivery_counts(deliveries: DataFrame) -> DataFrame:
+    """``record_counts``, from the result of ``counted_deliveries``."""
+    population = F.col("population_numeric")
+    counted = deliveries.groupBy("run_id").agg(
+        F.sum("rows").alias("rows"),
+        F.count("*").alias("records"),
+        F.count_if(population > 0).alias("valid_records"),
+        F.count_if(population.isNull()).alias("unreadable_records"),
+    )
+    return _as_counters(counted)
+
+
+def _as_counters(counted: DataFrame) -> DataFrame:
     records = F.col("records")
     return counted.select(
         "run_id",

@@ -1,43 +1,109 @@
 """The closing report of every run, computed from its valid records."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placetally.functions.bins import SIZE_CATEGORIES, Bins
+from placetally.functions.bins import SIZE_CATEGORIES
 from placetally.functions.display import thousands_text
 from placetally.functions.numbers import exact_sum, ratio
 from placetally.operators.distinct import count_distinct_ids
-from placetally.operators.skew import Groups, measure_groups
+from placetally.operators.skew import measure_groups, small_groups
 from placetally.operators.statistics import describe
 from placetally.operators.topk import first_rows
-from placetally.plans.records import with_size
+from placetally.plans.records import RECORD_KEY, cleaned, is_valid, with_size
+from placetally.plans.report_text import REPORT_HEADINGS, report_texts
+from placetally.sources.files import run_together, scratch_tables, store, store_all
+from placetally.sources.folders import join_path
 
 MEASURES = ("population_numeric", "percentage_numeric", "population_millions")
 
 LEADING_PLACES = 10
 
-# The columns of the table of leading places, and the headings they are published under.
-REPORT_HEADINGS = {
-    "rank": "Ranking",
-    "country_clean": "País",
-    "population_millions": "Población (M)",
-    "percentage_numeric": "% Mundial",
-    "population_category": "Categoría",
-}
 
+def leading_places(raw: DataFrame, count: int = LEADING_PLACES) -> DataFrame:
+    """Each run's first valid places in source order, which need not be its largest.
 
-def leading_places(valid: DataFrame, count: int = LEADING_PLACES) -> DataFrame:
-    """Each run's first valid places in source order, which need not be its largest."""
-    leading = with_size(first_rows(valid, ["run_id"], ["rank"], count))
-    return leading.select("run_id", *REPORT_HEADINGS)
+    Every task cuts its rows down before the shuffle, and only the survivors are cleaned. Copies
+    survive together, so those of a hot run are first dropped among the rows of their own task.
+    """
 
+    def first_distinct(rows: DataFrame, *group: str) -> DataFrame:
+        place = F.dense_rank().over(Window.partitionBy(*group).orderBy("rank"))
+        first = rows.withColumn("place", place).where(F.col("place") <= count)
+        return first.drop("place").distinct()
 
-def closing_figures(valid: DataFrame, leading: DataFrame) -> DataFrame:
-    """Per run: count, total and mean, the first place, and the share of the ``leading`` places."""
-    totals = valid.groupBy("run_id").agg(
+    valid = raw.where(is_valid()).select(*RECORD_KEY, "country", "population", "percentage")
+    runs = measure_groups(raw, "run_id")
+    if runs.is_hot is not None:
+        by_task = valid.withColumn("task", F.when(runs.is_hot, F.spark_partition_id()))
+        valid = first_distinct(by_task, "run_id", "task").drop("task")
+    return with_size(cleaned(first_distinct(valid, "run_id"))).select("run_id", *REPORT_HEADINGS)
+
+
+def run_statistics(raw: DataFrame) -> DataFrame:
+    """Descriptive statistics of the valid records' population, percentage and millions, per run.
+
+    Ordinary runs take one shuffle, which serves to drop copies, to count values and to order them.
+    """
+    runs = measure_groups(raw, "run_id")
+    valid = cleaned(raw.where(is_valid())).select(*RECORD_KEY, *MEASURES[:2])
+    ordinary = valid if runs.is_hot is None else valid.where(~runs.is_hot)
+    ordinary = with_size(ordinary.repartition("run_id").distinct())
+    statistics = describe(ordinary, small_groups("run_id"), MEASURES)
+    if runs.is_hot is None:
+        return statistics
+    large = with_size(valid.where(runs.is_hot).distinct())
+    return statistics.unionByName(describe(large, runs, MEASURES))
+
+
+def category_counts(raw: DataFrame) -> DataFrame:
+    """Each run's valid places per size category, empty ones included, numbered from the fullest."""
+    valid = _with_category(cleaned(raw.where(is_valid())))
+    return _by_category(count_distinct_ids(valid, ["run_id"], "rank", _in_category()))
+
+
+def write_report(valid: DataFrame, counters: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write all parts of the closing report to ``folder``, and return them by name.
+
+    ``valid`` is a stored table of distinct, cleaned, valid records, and ``counters`` has each run's
+    total, valid and invalid records. ``text`` holds the other parts as one readable text per run.
+    """
+    spark = valid.sparkSession
+    totals = _with_category(valid).groupBy("run_id").agg(
         F.count("*").alias("valid_records"),
         exact_sum("population_numeric").alias("total_population"),
+        *(F.count_if(is_in).alias(name) for name, is_in in _in_category().items()),
     )
+    leading = with_size(first_rows(valid, ["run_id"], ["rank"], LEADING_PLACES))
+
+    def write_statistics() -> DataFrame:
+        described = describe(with_size(valid), measure_groups(valid, "run_id"), MEASURES)
+        return store(described, join_path(folder, "statistics"))
+
+    with scratch_tables(spark, "report") as keep:
+        statistics, counters, totals, leading = run_together(
+            spark,
+            [
+                write_statistics,
+                partial(store, counters, join_path(folder, "counters")),
+                partial(keep, totals),
+                partial(keep, leading.select("run_id", *REPORT_HEADINGS)),
+            ],
+        )
+        figures, categories = _closing_figures(totals, leading), _by_category(totals)
+        derived = {
+            "report": figures,
+            "first_ten": leading.withColumnsRenamed(REPORT_HEADINGS),
+            "category_counts": categories,
+            "text": report_texts(figures, counters, leading, statistics, categories),
+        }
+        return {"counters": counters, "statistics": statistics, **store_all(derived, folder)}
+
+
+def _closing_figures(totals: DataFrame, leading: DataFrame) -> DataFrame:
+    """Per run: count, total and mean, the first place, and the share of the ``leading`` places."""
     heads = leading.groupBy("run_id").agg(
         F.min_by("country_clean", "rank").alias("first_country"),
         F.min_by("population_millions", "rank").alias("first_millions"),
@@ -55,30 +121,20 @@ def closing_figures(valid: DataFrame, leading: DataFrame) -> DataFrame:
     )
 
 
-def run_statistics(valid: DataFrame, runs: Groups) -> DataFrame:
-    """Descriptive statistics of population, percentage and millions, per run and measure."""
-    return describe(with_size(valid), runs, MEASURES)
+def _with_category(valid: DataFrame) -> DataFrame:
+    return valid.withColumn("order", SIZE_CATEGORIES.order("population_numeric"))
 
 
-def category_counts(valid: DataFrame, bins: Bins = SIZE_CATEGORIES) -> DataFrame:
-    """Each run's places per size category, empty ones included, numbered from the fullest.
+def _in_category() -> dict[str, Column]:
+    """The name of each category's counter, and what it counts."""
+    orders = range(1, len(SIZE_CATEGORIES.labels) + 1)
+    return {f"places_{order}": F.col("order") == order for order in orders}
 
-    Places are told apart by rank, so ``valid`` may still hold redelivered copies.
-    """
-    labels = dict(enumerate(bins.labels, 1))
-    counted = count_distinct_ids(
-        valid.withColumn("order", bins.order("population_numeric")),
-        ["run_id"],
-        "rank",
-        {f"places_{order}": F.col("order") == order for order in labels},
-    )
+
+def _by_category(counted: DataFrame) -> DataFrame:
     slots = (
-        F.struct(
-            (-F.col(f"places_{order}")).alias("fewer"),
-            F.lit(order).alias("order"),
-            F.lit(label).alias("label"),
-        )
-        for order, label in labels.items()
+        F.struct((-F.col(name)).alias("fewer"), F.lit(order).alias("order"), F.lit(label).alias("label"))
+        for order, (name, label) in enumerate(zip(_in_category(), SIZE_CATEGORIES.labels))
     )
     fullest_first = F.posexplode(F.sort_array(F.array(*slots))).alias("index", "slot")
     return counted.select("run_id", fullest_first).select(
@@ -87,14 +143,3 @@ def category_counts(valid: DataFrame, bins: Bins = SIZE_CATEGORIES) -> DataFrame
         (-F.col("slot.fewer")).alias("places"),
         (F.col("index") + 1).alias("position"),
     )
-
-
-def report_tables(valid: DataFrame) -> dict[str, DataFrame]:
-    """All parts of the closing report by name. Each reads ``valid``, so that should be stored."""
-    leading = leading_places(valid)
-    return {
-        "report": closing_figures(valid, leading),
-        "first_ten": leading.withColumnsRenamed(REPORT_HEADINGS),
-        "statistics": run_statistics(valid, measure_groups(valid, "run_id")),
-        "category_counts": category_counts(valid),
-    }

@@ -1,7 +1,6 @@
 """Streams of fetched pages."""
 
 from abc import abstractmethod
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,4 +62,4 @@ class TransformedPages(_PageStream):
         super().__init__(spark, folder, transformed_schema("snapshot_id"), allow)
 
     def rows_of(self, pages: DataFrame) -> DataFrame:
-        return transform_pages(raw_records(pages), datetime.now())
+        return transform_pages(raw_records(pages))

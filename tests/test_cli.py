@@ -37,15 +37,17 @@ def test_from_a_saved_page_to_the_dashboard(run, tmp_path):
     source = ("--url", "https://en.atlas.test/list", "--domains", "atlas.test")
     printed = run("etl", tmp_path / "list.html", tmp_path / "out", *source, "--formats", "csv")
     assert '"valid_records": 4' in printed and '"invalid_records": 1' in printed
+    (report,) = pq.read_table(tmp_path / "out" / "report" / "text")["text"].to_pylist()
+    assert report in printed and "Leading place: India (1417.49M)" in report
 
     table = tmp_path / "out" / "countries_population.csv"
     lines = [part.read_text("utf-8").splitlines() for part in table.glob("part-*")]
     rows = [list(row.values()) for part in lines for row in csv.DictReader(part)]
     assert [[row[9], row[13], *row[16:]] for row in rows] == [
         ["India", "Mega Poblado", "1417.49", "17.2", "1.0", "", ""],
-        ["China", "Mega Poblado", "1404.89", "34.3", "2.0", "1.2602E7", "12.6"],
-        ["United States", "Muy Grande", "341.78", "38.5", "3.0", "1.063105143E9", "1063.11"],
-        ["Tuvalu", "Pequeño", "0.01", "", "4.0", "3.41774214E8", "341.77"],
+        ["China", "Mega Poblado", "1404.89", "34.3", "2.0", "12602000.0", "12.6"],
+        ["United States", "Muy Grande", "341.78", "38.5", "3.0", "1063105143.0", "1063.11"],
+        ["Tuvalu", "Pequeño", "0.01", "", "4.0", "341774214.0", "341.77"],
     ]
 
     printed = run("dashboard", table, tmp_path / "feeds", "--continent", "Asia", "--top-n", 1)

@@ -9,6 +9,7 @@ from placetally.jobs import JOBS
 from placetally.plans.etl import run_etl
 from placetally.plans.export import export_table
 from placetally.plans.handover import load_exported
+from placetally.plans.records import record_counts
 from placetally.schemas import transformed_schema
 from placetally.sources.files import FORMATS, load_by_suffix, write_files
 from placetally.sources.tables import read_table
@@ -82,6 +83,35 @@ def test_each_phase_needs_the_one_before(spark, tmp_path):
         load_exported(spark, write_files(spark.range(1), tmp_path / "lists.csv", "csv"), "run_id")
 
 
+def test_the_phases_one_by_one_give_the_table_of_a_single_run(spark, odd_dir, tmp_path):
+    clock = datetime(2031, 5, 6, 7, 8, 9)
+    run_etl(read_table(spark, odd_dir, "page_snapshots"), tmp_path, "lists", ["csv"], run_clock=clock)
+    table = JOBS["etl_phase_by_phase"](spark, odd_dir, tmp_path / "phases", run_clock=clock)
+    in_one_go = exported(spark, tmp_path, "lists.csv", "snapshot_id")
+    assert in_one_go and rows_of(table.replace("", None)) == in_one_go
+    assert exported(spark, tmp_path, "phases/countries_population.csv", "snapshot_id") == in_one_go
+    counts = pq.read_table(tmp_path / "phases" / "record_counts")
+    assert sum(counts["valid_records"].to_pylist()) == len(in_one_go)
+
+    started = datetime.now().replace(microsecond=0)
+    again = JOBS["transform_stored_records"](spark, tmp_path / "phases")
+    stamps = [datetime.fromisoformat(text) for (text,) in rows_of(again.select("processed_at"))]
+    assert len(stamps) == len(in_one_go) and started <= min(stamps) <= max(stamps) <= datetime.now()
+
+
+def test_a_phase_names_what_it_lacks(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="run the extraction first"):
+        JOBS["transform_stored_records"](spark, tmp_path)
+    with pytest.raises(FileNotFoundError, match="run the transform first"):
+        JOBS["load_stored_table"](spark, tmp_path)
+    write_files(spark.range(1), tmp_path / "raw_records")
+    with pytest.raises(ValueError, match="Required column not found: snapshot_id"):
+        JOBS["transform_stored_records"](spark, tmp_path)
+    write_files(spark.range(1).toDF("snapshot_id"), tmp_path / "scraped_rows.parquet")
+    with pytest.raises(ValueError, match="Required column not found: run_id"):
+        JOBS["transform_scraped_rows"](spark, tmp_path)
+
+
 def test_runs_are_stored_in_exactly_the_formats_marked_written(spark, odd_dir, tmp_path):
     requests = rows_of(JOBS["export_requested_formats"](spark, odd_dir, tmp_path))
     for name in FORMATS:
@@ -107,6 +137,8 @@ def test_the_closing_report_writes_all_its_tables(spark, odd_dir, tmp_path):
     assert written["first_ten"].schema.names == ["run_id", *headings]
     records = set(input_rows(odd_dir, "scraped_rows"))
     assert sum(written["counters"]["total_records"].to_pylist()) == len(records)
+    assert_rows(record_counts(read_table(spark, odd_dir, "scraped_rows")), as_tuples(written["counters"]))
+    assert len(written["text"]) == len(written["report"])
 
 
 def test_pages_reach_the_report_and_the_dashboard(spark, small_data_dir, tmp_path):

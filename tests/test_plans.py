@@ -2,14 +2,21 @@
 
 import inspect
 import re
+from datetime import datetime
 
 import pytest
 
 from placetally.jobs import JOBS
-from tests.helpers import plan_of
+from placetally.plans.continents import read_continents
+from placetally.plans.reports import leading_places
+from placetally.plans.views import places_per_request
+from placetally.sources.tables import read_table
+from tests.helpers import frame, plan_of
 
 LAZY_JOBS = [
-    name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters
+    name
+    for name, job in JOBS.items()
+    if {"output_dir", "folder"}.isdisjoint(inspect.signature(job).parameters)
 ]
 
 # How often a job gathers rows in one task: a grand total's partial aggregates, or a row per slice.
@@ -24,7 +31,6 @@ GATHERINGS = {
 PARSE_PAGES = {
     "capture_table_headers",
     "etl_pages_to_ranked_table",
-    "extract_by_header_names",
     "extract_with_selectors",
 }
 
@@ -45,8 +51,22 @@ def test_top_lists_are_cut_before_their_only_shuffle(spark, small_data_dir, job)
     assert re.search(r"WindowGroupLimit .*, Partial", before) and "Window" in after
 
 
-def test_ordinary_runs_are_transformed_in_one_shuffle(spark, small_data_dir):
-    assert plan_of(JOBS["transform_scraped_rows"](spark, small_data_dir)).count("Exchange") == 1
+@pytest.mark.parametrize("job", ["transform_scraped_rows", "run_summary_statistics"])
+def test_ordinary_runs_take_one_shuffle(spark, small_data_dir, job):
+    assert plan_of(JOBS[job](spark, small_data_dir)).count("Exchange") == 1
+
+
+def test_leading_places_are_cut_before_their_only_shuffle(spark, small_data_dir):
+    plan = plan_of(leading_places(read_table(spark, small_data_dir, "scraped_rows")))
+    _, before = plan.split("Exchange")
+    assert re.search(r"WindowGroupLimit .*, 10, Partial", before)
+
+
+def test_one_deep_request_leaves_the_cut_for_all_other_datasets(spark, small_data_dir):
+    requests = frame(spark, [(1, -5, datetime(2024, 1, 1), 1001, None, None)], "dashboard_requests")
+    figures = read_table(spark, small_data_dir, "place_figures")
+    plan = plan_of(places_per_request(requests, figures, read_continents(spark, small_data_dir)))
+    assert re.search(r"WindowGroupLimit .*, 50, Partial", plan) and "LeftSemi" in plan
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small_data_dir):

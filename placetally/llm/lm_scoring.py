@@ -63,7 +63,7 @@ def train_context_model(docs: DataFrame, slot_bits: int = SLOT_BITS) -> Broadcas
         yield _page_rows({batch["page"][0].as_py(): total}, team=0)
 
     pages = (
-        docs.select(whole_text())
+        docs.select(whole_text().alias("text"))
         .mapInArrow(count, _PAGE_SCHEMA)
         .groupBy("page", "team")
         .applyInArrow(add_up, _PAGE_SCHEMA)

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 logger = logging.getLogger(__name__)
 
@@ -85,11 +86,12 @@ def measure_groups(rows: DataFrame, *columns: str) -> Groups:
     floor, slices = min_slice_rows(spark), _wanted_slices(spark)
     fraction = min(_SAMPLED_ROWS_PER_SLICE / floor, 1.0)
     key = F.xxhash64(*columns)
+    is_id = len(columns) == 1 and isinstance(rows.schema[columns[0]].dataType, IntegralType)
     sizes = (
-        rows.select(key.alias("key"))
+        rows.select(key.alias("key"), (F.col(columns[0]) if is_id else F.lit(None)).alias("id"))
         .sample(fraction, seed=0)
         .rollup("key")
-        .agg((F.count("*") / fraction).alias("rows"))
+        .agg((F.count("*") / fraction).alias("rows"), F.max("id").alias("id"))
         .where(F.col("rows") > floor)
         .orderBy(F.desc("rows"))
         .limit(slices + 1)
@@ -101,7 +103,11 @@ def measure_groups(rows: DataFrame, *columns: str) -> Groups:
     if not hot:
         return Groups(columns, None, slice_rows)
     logger.info("Splitting %d groups by %s into slices of %d rows", len(hot), columns, slice_rows)
-    return Groups(columns, key.isin([size.key for size in hot]), slice_rows, int(hot[0].rows))
+    is_hot, ids = key.isin([size.key for size in hot]), [size.id for size in hot]
+    if None not in ids:
+        # Unlike a test of hashes, a test of the ids themselves lets the scan skip row groups.
+        is_hot = F.col(columns[0]).isNotNull() & F.col(columns[0]).isin(ids)
+    return Groups(columns, is_hot, slice_rows, int(hot[0].rows))
 
 
 def min_slice_rows(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from placetally.jobs import JOBS
+from placetally.operators.skew import measure_groups
 from placetally.plans.continents import read_continents
 from placetally.plans.reports import leading_places
 from placetally.plans.views import places_per_request
@@ -73,3 +74,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_data_dir):
     plan = plan_of(JOBS["approx_summary_statistics"](spark, small_data_dir), "formatted")
     assert "GreaterThan(population_numeric,0)" in plan
     assert "ReadSchema: struct<country_clean:string,population_numeric:bigint>" in plan
+
+
+def test_the_choice_of_a_hot_run_reaches_the_scan(spark, odd_dir, at_scale):
+    raw = read_table(spark, odd_dir, "scraped_rows")
+    plan = plan_of(raw.where(measure_groups(raw, "run_id").is_hot), "formatted")
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(run_id", plan)

@@ -67,7 +67,7 @@ def _run_etl(options: argparse.Namespace) -> None:
     allow = AllowList(options.domains, options.strict)
     export = options.output_dir, options.filename, options.formats
     result = run_etl(pages, *export, allow, allow_empty=False, with_report=True)
-    for report in result.report["text"].orderBy("run_id").take(options.reports):
+    for report in result.reports.orderBy("run_id").take(options.reports):
         print(report.text)
     result.pages.show(truncate=False)
     print(json.dumps(asdict(result.metadata), indent=2))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placetally.plans import reports
 from placetally.plans.records import counted_deliveries, delivery_counts
+from placetally.plans.report_text import write_texts
 from placetally.sources.files import scratch_tables, store
 from placetally.sources.folders import join_path, output_folder
 from placetally.sources.tables import read_table
@@ -15,16 +16,17 @@ _PLAIN_HEADINGS = ("ranking", "pais", "poblacion_m", "pct_mundial", "categoria")
 def etl_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report each run's total, mean, leading place and the share of its first ten places.
 
-    Its counters, first ten places, statistics, category counts and text are written beside these.
+    Its counters, first ten places, statistics and category counts are written beside these.
     """
-    return _write_report(spark, data_dir, output_dir)["report"]
+    return _write_report(spark, data_dir, output_folder(spark, output_dir))["report"]
 
 
 def render_closing_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each run's whole report to the table ``text``, and return its three display texts."""
-    return _write_report(spark, data_dir, output_dir)["text"].drop("text")
+    folder = output_folder(spark, output_dir)
+    return write_texts(_write_report(spark, data_dir, folder), folder).drop("text")
 
 
 def top_countries_report(
@@ -50,10 +52,10 @@ def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_counts(read_table(spark, data_dir, "scraped_rows"))
 
 
-def _write_report(spark: SparkSession, data_dir: str, output_dir: str | None) -> dict[str, DataFrame]:
-    """All parts of the report, from one scan of the raw records."""
+def _write_report(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    """All tables of the report, from one scan of the raw records."""
     raw = read_table(spark, data_dir, "scraped_rows")
     with scratch_tables(spark, "records") as keep:
         records = keep(counted_deliveries(raw, "country_clean", "percentage_numeric"))
         valid, counters = records.where("population_numeric > 0"), delivery_counts(records)
-        return reports.write_report(valid, counters, output_folder(spark, output_dir))
+        return reports.write_report(valid, counters, folder)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from placetally.functions.urls import AllowList
 from placetally.plans.export import DEFAULT_FILENAME, export_paths, store_master, write_text_formats
 from placetally.plans.extraction import page_results, parse_pages, raw_records
+from placetally.plans.report_text import write_texts
 from placetally.plans.reports import write_report
 from placetally.plans.transform import transform_pages
 from placetally.sources.files import FORMATS, store, write_files
@@ -65,11 +66,11 @@ class RunMetadata:
 
 @dataclass(frozen=True)
 class EtlResult:
-    """What became of each page and of the call as a whole, and the closing report's tables."""
+    """What became of each page and of the call as a whole, and the closing reports as text."""
 
     pages: DataFrame
     metadata: RunMetadata
-    report: dict[str, DataFrame]
+    reports: DataFrame | None
 
 
 def run_etl(
@@ -107,8 +108,7 @@ def run_etl(
                 table = store_master(transform_pages(raw_records(pages), run_clock), paths, scratch)
             with metadata.timed("load"):
                 write_text_formats(table, paths)
-            as_runs = (rows.withColumnRenamed("snapshot_id", "run_id") for rows in (table, results))
-            report = write_report(*as_runs, join_path(output_dir, "report")) if with_report else {}
+            reports = _closing_reports(table, results, output_dir) if with_report else None
         metadata.success, metadata.files_created = True, list(paths.values())
     except Exception as error:
         metadata.error = str(error)
@@ -116,4 +116,10 @@ def run_etl(
     finally:
         logger.info("%s", metadata)
         metadata.write(spark, join_path(output_dir, "run_metadata"))
-    return EtlResult(results, metadata, report)
+    return EtlResult(results, metadata, reports)
+
+
+def _closing_reports(table: DataFrame, counters: DataFrame, output_dir: str) -> DataFrame:
+    folder = join_path(output_dir, "report")
+    as_runs = (rows.withColumnRenamed("snapshot_id", "run_id") for rows in (table, counters))
+    return write_texts(write_report(*as_runs, folder), folder)

@@ -1,21 +1,15 @@
 """The closing report of every run as text for people to read."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.display import fixed_text, thousands_text
 from placetally.functions.numbers import rounded_mean
-
-# The columns of the table of leading places, and the headings they are published under.
-REPORT_HEADINGS = {
-    "rank": "Ranking",
-    "country_clean": "País",
-    "population_millions": "Población (M)",
-    "percentage_numeric": "% Mundial",
-    "population_category": "Categoría",
-}
+from placetally.plans.reports import REPORT_HEADINGS
+from placetally.sources.files import store
+from placetally.sources.folders import join_path
 
 _STATISTICS = ("mean", "std", "minimum", "q25", "median", "q75", "maximum")
 
@@ -44,19 +38,13 @@ Share of the first ten places: %s
 """
 
 
-def report_texts(
-    figures: DataFrame,
-    counters: DataFrame,
-    leading: DataFrame,
-    statistics: DataFrame,
-    categories: DataFrame,
-) -> DataFrame:
-    """Per run: the display texts of its mean, leading place and share, and the whole ``text``.
+def write_texts(report: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Write the table ``text``: per run, three display texts and the whole report as ``text``.
 
-    The arguments are the parts of the closing report. Each has at most ten rows for a run.
+    ``report`` is the result of ``write_report``. Each of its tables has at most ten rows for a run.
     """
     places = _table(
-        leading,
+        report["first_ten"].toDF("run_id", *REPORT_HEADINGS),
         "rank",
         _PLACE_LINE,
         REPORT_HEADINGS.values(),
@@ -69,14 +57,19 @@ def report_texts(
         ],
     )
     measures = _table(
-        statistics,
+        report["statistics"],
         "measure",
         _STATISTICS_LINE,
         ("measure", "n", *_STATISTICS),
         [F.col("measure"), F.col("n"), *(fixed_text(name, 2) for name in _STATISTICS)],
     )
-    counts = [F.col("population_category"), F.col("places")]
-    sizes = _table(categories, "position", _CATEGORY_LINE, ("category", "places"), counts)
+    sizes = _table(
+        report["category_counts"],
+        "position",
+        _CATEGORY_LINE,
+        ("category", "places"),
+        [F.col("population_category"), F.col("places")],
+    )
     leader = F.coalesce("first_country", F.lit("")), fixed_text("first_millions", 2, "M")
     texts = {
         "mean_text": thousands_text(rounded_mean("total_population", "valid_records")),
@@ -88,14 +81,15 @@ def report_texts(
         *("run_id", "total_records", "valid_records", "invalid_records", "places", "measures"),
         *("total_text", "mean_text", "leader_text", "sizes", "share_text"),
     )
-    return (
-        figures.join(counters.select("run_id", "total_records", "invalid_records"), "run_id")
+    joined = (
+        report["report"]
+        .join(report["counters"].select("run_id", "total_records", "invalid_records"), "run_id")
         .join(places.toDF("run_id", "places"), "run_id")
         .join(measures.toDF("run_id", "measures"), "run_id")
         .join(sizes.toDF("run_id", "sizes"), "run_id")
         .withColumns(texts)
-        .select("run_id", *texts, whole.alias("text"))
     )
+    return store(joined.select("run_id", *texts, whole.alias("text")), join_path(folder, "text"))
 
 
 def _table(
@@ -103,5 +97,6 @@ def _table(
 ) -> DataFrame:
     """Each run's rows as lines of text under a line of headings. A null shows as a dash."""
     shown = (F.coalesce(cell.cast("string"), F.lit("-")) for cell in cells)
-    lines = F.sort_array(F.collect_list(F.struct(order, F.format_string(line, *shown).alias("line"))))
-    return rows.groupBy("run_id").agg(F.concat_ws("\n", F.lit(line % tuple(headings)), lines["line"]))
+    entry = F.struct(order, F.format_string(line, *shown).alias("line"))
+    lines = F.sort_array(F.collect_list(entry))["line"]
+    return rows.groupBy("run_id").agg(F.concat_ws("\n", F.lit(line % tuple(headings)), lines))

@@ -13,7 +13,6 @@ from placetally.operators.skew import measure_groups, small_groups
 from placetally.operators.statistics import describe
 from placetally.operators.topk import first_rows
 from placetally.plans.records import RECORD_KEY, cleaned, is_valid, with_size
-from placetally.plans.report_text import REPORT_HEADINGS, report_texts
 from placetally.sources.files import run_together, scratch_tables, store, store_all
 from placetally.sources.folders import join_path
 
@@ -21,6 +20,15 @@ MEASURES = ("population_numeric", "percentage_numeric", "population_millions")
 
 LEADING_PLACES = 10
 
+# The columns of the table of leading places, and the headings they are published under.
+REPORT_HEADINGS = {
+    "rank": "Ranking",
+    "country_clean": "País",
+    "population_millions": "Población (M)",
+    "percentage_numeric": "% Mundial",
+    "population_category": "Categoría",
+}
+
 
 def leading_places(raw: DataFrame, count: int = LEADING_PLACES) -> DataFrame:
     """Each run's first valid places in source order, which need not be its largest.
@@ -65,10 +73,10 @@ def category_counts(raw: DataFrame) -> DataFrame:
 
 
 def write_report(valid: DataFrame, counters: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write all parts of the closing report to ``folder``, and return them by name.
+    """Write the tables of the closing report to ``folder``, and return them by name.
 
     ``valid`` is a stored table of distinct, cleaned, valid records, and ``counters`` has each run's
-    total, valid and invalid records. ``text`` holds the other parts as one readable text per run.
+    total, valid and invalid records.
     """
     spark = valid.sparkSession
     totals = _with_category(valid).groupBy("run_id").agg(
@@ -92,12 +100,10 @@ def write_report(valid: DataFrame, counters: DataFrame, folder: str) -> dict[str
                 partial(keep, leading.select("run_id", *REPORT_HEADINGS)),
             ],
         )
-        figures, categories = _closing_figures(totals, leading), _by_category(totals)
         derived = {
-            "report": figures,
+            "report": _closing_figures(totals, leading),
             "first_ten": leading.withColumnsRenamed(REPORT_HEADINGS),
-            "category_counts": categories,
-            "text": report_texts(figures, counters, leading, statistics, categories),
+            "category_counts": _by_category(totals),
         }
         return {"counters": counters, "statistics": statistics, **store_all(derived, folder)}
 
@@ -133,7 +139,9 @@ def _in_category() -> dict[str, Column]:
 
 def _by_category(counted: DataFrame) -> DataFrame:
     slots = (
-        F.struct((-F.col(name)).alias("fewer"), F.lit(order).alias("order"), F.lit(label).alias("label"))
+        F.struct(
+            (-F.col(name)).alias("fewer"), F.lit(order).alias("order"), F.lit(label).alias("label")
+        )
         for order, (name, label) in enumerate(zip(_in_category(), SIZE_CATEGORIES.labels))
     )
     fullest_first = F.posexplode(F.sort_array(F.array(*slots))).alias("index", "slot")

@@ -85,7 +85,9 @@ def test_each_phase_needs_the_one_before(spark, tmp_path):
 
 def test_the_phases_one_by_one_give_the_table_of_a_single_run(spark, odd_dir, tmp_path):
     clock = datetime(2031, 5, 6, 7, 8, 9)
-    run_etl(read_table(spark, odd_dir, "page_snapshots"), tmp_path, "lists", ["csv"], run_clock=clock)
+    run_etl(
+        read_table(spark, odd_dir, "page_snapshots"), tmp_path, "lists", ["csv"], run_clock=clock
+    )
     table = JOBS["etl_phase_by_phase"](spark, odd_dir, tmp_path / "phases", run_clock=clock)
     in_one_go = exported(spark, tmp_path, "lists.csv", "snapshot_id")
     assert in_one_go and rows_of(table.replace("", None)) == in_one_go
@@ -129,7 +131,7 @@ def test_valid_and_quarantined_rows_are_the_distinct_input(spark, odd_dir, tmp_p
 
 
 def test_the_closing_report_writes_all_its_tables(spark, odd_dir, tmp_path):
-    JOBS["etl_run_report"](spark, odd_dir, tmp_path)
+    JOBS["render_closing_report"](spark, odd_dir, tmp_path)
     written = {folder.name: pq.read_table(folder) for folder in tmp_path.iterdir()}
     assert_matches_sql(written["statistics"], "run_summary_statistics", odd_dir)
     assert_matches_sql(written["category_counts"], "category_distribution", odd_dir)
@@ -137,7 +139,8 @@ def test_the_closing_report_writes_all_its_tables(spark, odd_dir, tmp_path):
     assert written["first_ten"].schema.names == ["run_id", *headings]
     records = set(input_rows(odd_dir, "scraped_rows"))
     assert sum(written["counters"]["total_records"].to_pylist()) == len(records)
-    assert_rows(record_counts(read_table(spark, odd_dir, "scraped_rows")), as_tuples(written["counters"]))
+    counters = record_counts(read_table(spark, odd_dir, "scraped_rows"))
+    assert_rows(counters, as_tuples(written["counters"]))
     assert len(written["text"]) == len(written["report"])
 
 

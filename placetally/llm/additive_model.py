@@ -5,7 +5,7 @@ of a few pairs. The tables are learned by boosting, visiting them in turn with o
 time. A tree on bins is itself a table, so it is simply added on.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -17,10 +17,10 @@ _LEAVES = 3
 _LEARNING_RATE = 0.05
 
 # Added to the curvature of every leaf, so that a leaf of few rows moves little.
-_DAMPING = 2.0
+_DAMPING = 1.0
 
-# A split must lower the loss by more than noise would.
-_MIN_GAIN = 6.0
+# A tree must improve the fit by this much, so a table stops changing once it has settled.
+_MIN_GAIN = 0.3
 
 
 class AdditiveModel:
@@ -56,7 +56,7 @@ class AdditiveModel:
 
 
 def _boost(
-    cells: np.ndarray | list, size: int, grow: Callable, labels: np.ndarray, odds: np.ndarray, rounds: int
+    cells: Sequence, size: int, grow: Callable, labels: np.ndarray, odds: np.ndarray, rounds: int
 ) -> np.ndarray:
     """Learn a table of ``size`` entries for each row of ``cells``, updating ``odds`` in place."""
     tables, slopes = np.zeros((len(cells), size)), _slopes(labels, odds)
@@ -118,7 +118,7 @@ def _grid_tree(sums: np.ndarray) -> tuple[float, np.ndarray]:
     other_gain, other_values = _rows_then_columns(grid.swapaxes(1, 2))
     if other_gain > gain:
         gain, values = other_gain, other_values.T
-    return gain if gain >= 3 * _MIN_GAIN else 0.0, values.ravel()
+    return gain if gain >= _MIN_GAIN else 0.0, values.ravel()
 
 
 def _rows_then_columns(grid: np.ndarray) -> tuple[float, np.ndarray]:

@@ -21,7 +21,7 @@ CHUNK_BYTES = 1 << 20
 def chunked(
     compute: Callable[..., pa.Array], result: pa.DataType, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
-    """A column function that runs ``compute`` on chunks of a text column and of any further ones."""
+    """A column function that runs ``compute`` on chunks of a text column and any further ones."""
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         parts = [

@@ -118,8 +118,10 @@ def code_lengths(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.nda
     return bits, np.diff(stream.offsets) - _HISTORY_BYTES
 
 
-def _gate_bits(table: np.ndarray, stream: _Stream, places: np.ndarray, weights: tuple) -> np.ndarray:
-    """What the bytes at ``places`` cost each text. The texts advance side by side, block by block."""
+def _gate_bits(
+    table: np.ndarray, stream: _Stream, places: np.ndarray, weights: tuple
+) -> np.ndarray:
+    """What the bytes at ``places`` cost each text. The texts advance side by side in blocks."""
     offsets = np.searchsorted(places, stream.offsets)
     lengths = np.diff(offsets)
     order = np.argsort(-lengths)

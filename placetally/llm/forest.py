@@ -17,7 +17,12 @@ class RandomForest:
     """
 
     def __init__(
-        self, features: np.ndarray, labels: np.ndarray, trees: int = 48, depth: int = 9, seed: int = 0
+        self,
+        features: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 48,
+        depth: int = 9,
+        seed: int = 0,
     ):
         self._bins, self._depth = Bins(features, _BINS), depth
         binned, random = self._bins.of(features), np.random.default_rng(seed)
@@ -36,7 +41,7 @@ class RandomForest:
         return votes / len(self._trees)
 
     def _grow(self, binned: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> tuple:
-        """Split all nodes of a level at once, from one histogram for each node and tried feature."""
+        """Split all nodes of a level at once, from a histogram per node and tried feature."""
         leaves, rows = 2**self._depth, np.arange(len(labels))
         tries = math.isqrt(len(binned)) + 1
         feature, threshold = np.zeros(leaves, np.intp), np.full(leaves, _BINS)

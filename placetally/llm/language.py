@@ -40,7 +40,7 @@ _LENGTH_BITS = 8
 # A text whose phrases are no longer than this, in bytes, is in none of the learned languages.
 _CHANCE_PHRASE_BYTES = 1.5
 
-# A lead of this many bits doubles the odds, which matches the share of right answers on short texts.
+# A lead of this many bits doubles the odds. On texts of a few words, that errs toward caution.
 _BITS_PER_DOUBLING = 8
 
 
@@ -112,7 +112,8 @@ def train_language_model(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES)
     passages = _normalised(drawn["passage"].combine_chunks()).cast(pa.binary())
     for language, passage in zip(drawn["lang"].to_pylist(), passages.to_pylist()):
         samples[language] += passage
-    return LanguageModel({name: bytes(samples[name][:sample_bytes]) for name in sizes if samples[name]})
+    learned = (name for name in sizes if name in samples)
+    return LanguageModel({name: bytes(samples[name][:sample_bytes]) for name in learned})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -140,7 +141,7 @@ def keep_identified(
         return docs.where(whole_text().rlike(r"\p{L}"))
     name = unused_name(docs)
     verdict = batches.chunked(model.predict, _RESULT)(whole_text()).alias(name)
-    wanted = F.col(name)["lang_pred"].isin(list(model.languages if languages is None else languages))
+    wanted = F.col(name)["lang_pred"].isin([*(model.languages if languages is None else languages)])
     judged = with_fields(docs, F.struct(verdict))
     return judged.where(wanted & (F.col(name)["score"] > above_score)).drop(name)
 

@@ -30,13 +30,12 @@ MAX_TEMPLATE_CHARS = 16 << 20
 
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense"}
 
-_MATCHES = pa.list_(
-    pa.struct({"start": pa.int32(), "end": pa.int32(), "licence": pa.string(), "dice": pa.float64()})
-)
+_MATCH = {"start": pa.int32(), "end": pa.int32(), "licence": pa.string(), "dice": pa.float64()}
+_MATCHES = pa.list_(pa.struct(_MATCH))
 
 
 class _Passage(NamedTuple):
-    """The bigrams from ``first`` up to ``stop``, of which ``shared`` distinct ones are a template's."""
+    """The bigrams from ``first`` up to ``stop``, of which a template has ``shared``."""
 
     first: int
     stop: int

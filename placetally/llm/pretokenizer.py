@@ -66,7 +66,7 @@ def _classifier() -> Callable[[str], int]:
     erasers = [tokenizers.normalizers.Replace(tokenizers.Regex(name), "") for name in _CLASSES]
 
     def classify(character: str) -> int:
-        erased = (kind for kind, eraser in enumerate(erasers) if not eraser.normalize_str(character))
+        erased = (n for n, eraser in enumerate(erasers) if not eraser.normalize_str(character))
         return next(erased, len(_CLASSES))
 
     return classify

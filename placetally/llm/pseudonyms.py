@@ -29,7 +29,7 @@ _MONTHS = (
 _SHORT_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 
 # The patterns of dates, by Spark's format for reading and writing them.
-_DATE_PATTERNS = {
+_DATES = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
@@ -214,7 +214,7 @@ FORMATS = (
         _email,
     ),
     Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
-    *(Format("date", pattern, partial(_date, layout)) for layout, pattern in _DATE_PATTERNS.items()),
+    *(Format("date", pattern, partial(_date, layout)) for layout, pattern in _DATES.items()),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Format(
         "phone",

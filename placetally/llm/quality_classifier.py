@@ -19,8 +19,8 @@ from placetally.llm.shingles import distinct_windows, word_hashes
 
 MAX_TRAINING_ROWS = 50_000
 
-_CLASSES = ("space", "newline", "lower", "upper", "digit", "stop", "pause", "shout", "bar", "symbol")
 _PUNCTUATION = {"newline": "\n", "stop": ".?", "pause": ",;:", "shout": "!", "bar": "|\t"}
+_CLASSES = ("space", "lower", "upper", "digit", *_PUNCTUATION, "symbol")
 
 FEATURES = (
     *(f"{name}_share" for name in _CLASSES),
@@ -100,7 +100,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     owner, n_words = batches.owners(word_offsets), np.diff(word_offsets)
     stutters = np.zeros(len(words), bool)
     stutters[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
-    per_word = [np.bincount(owner, v, len(texts)) for v in (lengths, lengths < 4, lengths > 15, stutters)]
+    traits = lengths, lengths < 4, lengths > 15, stutters
+    per_word = [np.bincount(owner, trait, len(texts)) for trait in traits]
     distinct = [list(map(len, distinct_windows(hashes, word_offsets, width))) for width in (1, 3)]
 
     lines = pc.split_pattern(texts, "\n")

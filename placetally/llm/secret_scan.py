@@ -76,7 +76,9 @@ def redact_secrets(
         for (row, one), score in zip(found, scores):
             if score >= min_score:
                 secrets[row].append((one.start, one.end, one.kind, score))
-        redacted = [_redacted(text.as_py(), own) if own else None for text, own in zip(texts, secrets)]
+        redacted = [
+            _redacted(text.as_py(), own) if own else None for text, own in zip(texts, secrets)
+        ]
         return as_struct(_SCAN, secrets, redacted)
 
     def applied(result: Column) -> Column:

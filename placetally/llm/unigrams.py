@@ -56,7 +56,7 @@ class UnigramModel:
 
 
 def train_unigram_model(docs: DataFrame) -> UnigramModel:
-    """Count all tokens. A null or empty text has only its end, and repeated rows count each time."""
+    """Count all tokens. A null or empty text has only its end; repeated rows count each time."""
     # The end token is counted as the empty word, which no text contains.
     tokens = F.array_append(matches(ascii_lower(whole_text()), SPACED_WORD), "")
     counts = materialize(
@@ -89,15 +89,14 @@ def score_unigrams(
     rare = tallied.select(row, F.explode(F.col(own)["rare"]).alias("word"))
     rest = unused_name(tallied)
     log_count = F.log10(F.coalesce("count", F.lit(0)) + _SMOOTHING)
+    summed = {"known": F.count("count"), "log_counts": F.sum(log_count)}
     sums = (
         measure_groups(rare, "word")
         .join(rare, model.counts.where(~is_frequent), "left")
         .groupBy(row)
-        .agg(F.struct(F.count("count").alias("known"), F.sum(log_count).alias("log_counts")).alias(rest))
-    )
-    known, log_counts = (
-        F.col(own)[name] + F.coalesce(F.col(rest)[name], F.lit(0)) for name in ("known", "log_counts")
+        .agg(F.struct(*(value.alias(name) for name, value in summed.items())).alias(rest))
     )
+    known, log_counts = (F.col(own)[name] + F.zeroifnull(F.col(rest)[name]) for name in summed)
     n_tokens = F.col(own)["words"] + 1
     log_end = math.log10(model.texts + _SMOOTHING)
     log_total = math.log10(model.tokens + _SMOOTHING * (model.types + 1))

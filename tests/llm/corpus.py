@@ -81,4 +81,6 @@ def odd_documents(spark: SparkSession) -> DataFrame:
         item_ids kept key label lang_pred licences n_hit n_words node path place pseudonyms row
         SCORE secrets spans token_ids word words
     """
-    return frame(spark, rows, DOCUMENTS).select("*", *(F.lit("extra").alias(n) for n in names.split()))
+    return frame(spark, rows, DOCUMENTS).select(
+        "*", *(F.lit("extra").alias(n) for n in names.split())
+    )

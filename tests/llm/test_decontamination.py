@@ -40,9 +40,8 @@ def test_matches_brute_force_in_one_pass_or_several(spark, max_broadcast_hashes)
     items = [(number, two_letter_text(size)) for number, size in enumerate([7, 10, 14, 20, 25], 8)]
     items += [(1, "école"), (1, "école"), (2, "AND, again"), (3, "?!"), (4, None), (None, "one")]
     texts = [*ODD_TEXTS, *(two_letter_text(draw.randint(5, 150)) for _ in range(60))]
-    marked = mark_contamination(
-        documents(spark, texts), frame(spark, items, ITEMS), max_broadcast_hashes=max_broadcast_hashes
-    )
+    docs, benchmark = documents(spark, texts), frame(spark, items, ITEMS)
+    marked = mark_contamination(docs, benchmark, max_broadcast_hashes=max_broadcast_hashes)
     assert by_id(marked, "n_words", "n_hit", "item_ids") == [brute_force(t, items) for t in texts]
 
 
@@ -58,7 +57,9 @@ def test_spans_are_cut_out_and_the_rest_stays(spark):
 
 def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark):
     rows = [(doc_id, text, None, None, None) for doc_id in (1, None) for text in (QUESTION, "fine")]
-    kept = drop_contaminated(frame(spark, rows * 2, DOCUMENTS), frame(spark, [(1, QUESTION)], ITEMS))
+    kept = drop_contaminated(
+        frame(spark, rows * 2, DOCUMENTS), frame(spark, [(1, QUESTION)], ITEMS)
+    )
     assert [row.text for row in kept.collect()] == ["fine"] * 4
 
 

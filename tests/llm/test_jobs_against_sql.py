@@ -4,15 +4,16 @@ import pytest
 from placetally.llm import jobs
 from tests.helpers import as_tuples, assert_rows
 
+JOBS = [jobs.benchmark_contamination, jobs.near_duplicate_components, jobs.quality_rule_verdicts]
 
-@pytest.mark.parametrize(
-    "job", [jobs.benchmark_contamination, jobs.near_duplicate_components, jobs.quality_rule_verdicts]
-)
+
+@pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_sql(spark, data_dir, job):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
             database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         expected = database.sql(jobs.equivalent_sql(job.__name__)).to_arrow_table()
     actual = job(spark, data_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(as_tuples(actual), as_tuples(expected))

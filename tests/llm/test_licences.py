@@ -55,7 +55,8 @@ def test_fragments_mentions_and_odd_texts_do_not_match(spark):
 def test_own_templates_match_down_to_the_limit_and_ties_go_to_the_first(spark):
     templates = [("first", "a b c d e f g"), ("second", "a b c d e f g"), ("no bigram", "a")]
     docs = documents(spark, ["a b c d e", "a b c d"])
-    assert by_id(scan_licences(docs, templates, 80), "licence_matches") == [[(0, 9, "first", 0.8)], []]
+    scanned = scan_licences(docs, templates, min_dice_percent=80)
+    assert by_id(scanned, "licence_matches") == [[(0, 9, "first", 0.8)], []]
     assert by_id(scan_licences(docs, []), "licences") == [[], []]
 
 

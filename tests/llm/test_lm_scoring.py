@@ -99,7 +99,9 @@ def test_familiar_text_is_cheapest_and_case_and_spacing_do_not_count(spark):
 def test_an_untrained_model_spends_eight_bits_on_a_byte(spark):
     model = lm_scoring.train_context_model(documents(spark, []), SLOT_BITS)
     scored = lm_scoring.score_documents(documents(spark, ["ab é", None]), model)
-    assert by_id(scored, "log10_probability") == pytest.approx([-n * math.log10(256) for n in (7, 1)])
+    assert by_id(scored, "log10_probability") == pytest.approx(
+        [-n * math.log10(256) for n in (7, 1)]
+    )
 
 
 def test_job_learns_only_from_the_training_folds_and_predicts_the_rest(spark, small_data_dir):
@@ -109,8 +111,10 @@ def test_job_learns_only_from_the_training_folds_and_predicts_the_rest(spark, sm
     training = [text for text, is_held_out in zip(texts, held_out) if not is_held_out]
     results = sorted(jobs.language_model_scores(spark, small_data_dir).collect())
     assert [row.held_out for row in results] == held_out
-    assert [(r.n_tokens, r.n_known, r.base_score) for r in results] == unigram_scores(texts, training)
-    assert {row.train_tokens for row in results} == {sum(r.n_tokens for r in results if not r.held_out)}
+    expected = unigram_scores(texts, training)
+    assert [(row.n_tokens, row.n_known, row.base_score) for row in results] == expected
+    train_tokens = sum(row.n_tokens for row in results if not row.held_out)
+    assert {row.train_tokens for row in results} == {train_tokens}
     unseen = " ".join(" ".join(lower_words(text)) for text in texts if text not in training)
     bits = -sum(r.score for r, text in zip(results, texts) if text not in training) / math.log10(2)
     assert bits < 8 * len(zlib.compress(unseen.encode(), 9))

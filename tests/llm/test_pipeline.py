@@ -32,8 +32,12 @@ TEXTS = {
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
-    pq.write_table(arrow_table(document_rows(TEXTS.values()), DOCUMENTS), path / "documents.parquet")
-    pq.write_table(arrow_table([(1, QUESTION)], "item_id int, text string"), path / "benchmark.parquet")
+    pq.write_table(
+        arrow_table(document_rows(TEXTS.values()), DOCUMENTS), path / "documents.parquet"
+    )
+    pq.write_table(
+        arrow_table([(1, QUESTION)], "item_id int, text string"), path / "benchmark.parquet"
+    )
     return str(path)
 
 

@@ -56,7 +56,8 @@ def test_tables_learn_a_bent_effect_and_an_interaction():
 
     with_pairs = AdditiveModel(points[:8000], labels[:8000])
     assert with_pairs.pairs[0] == (1, 3)
-    assert error(with_pairs) < 0.1 < 0.2 < error(AdditiveModel(points[:8000], labels[:8000], pairs=0))
+    assert error(with_pairs) < 0.1
+    assert error(AdditiveModel(points[:8000], labels[:8000], pairs=0)) > 0.2
 
 
 def test_odd_labels_are_ignored_or_merged(spark):
@@ -81,8 +82,7 @@ def test_without_both_labels_every_score_is_the_prior(spark, labels, score):
 
 
 def test_job_is_accurate_on_held_out_documents(spark, data_dir):
-    predicted = dict(
-        jobs.quality_scores(spark, data_dir).where("held_out").select("doc_id", "predicted").collect()
-    )
+    held_out = jobs.quality_scores(spark, data_dir).where("held_out")
+    predicted = dict(held_out.select("doc_id", "predicted").collect())
     labels = [row for row in sample_table(data_dir, "labels") if row["doc_id"] in predicted]
     assert np.mean([predicted[row["doc_id"]] == row["quality"] for row in labels]) > 0.92

@@ -29,7 +29,10 @@ SECRETS = [
     ("curl -H 'Authorization: Bearer {}'", noise(4, 48)),
     ("mysql://root:{}@db.example/shop", noise(5, 14)),
     ("I pasted {} by mistake.", "ghp_" + noise(6, 36)),
-    ("-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", f"{noise(7, 64)}\n{noise(8, 64)}"),
+    (
+        "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----",
+        f"{noise(7, 64)}\n{noise(8, 64)}",
+    ),
     ("word " * 50_000 + "password: {}", noise(9, 16)),
 ]
 
@@ -54,7 +57,8 @@ def forest() -> RandomForest:
 def test_secrets_are_redacted_and_located(spark, forest):
     texts = [line.format(value) for line, value in SECRETS]
     scanned = secret_scan.redact_secrets(documents(spark, texts), forest)
-    for (line, value), text, (redacted, found) in zip(SECRETS, texts, by_id(scanned, "text", "secrets")):
+    results = by_id(scanned, "text", "secrets")
+    for (line, value), text, (redacted, found) in zip(SECRETS, texts, results):
         assert redacted == line.format(secret_scan.REDACTION)
         assert [text[secret.start : secret.end] for secret in found] == [value]
     assert "Exchange" not in plan_of(scanned) and plan_of(scanned).count("ArrowEvalPython") == 1

@@ -30,7 +30,7 @@ def thousands_text(value: ColumnOrName) -> Column:
 
 
 def plain_text(value: ColumnOrName) -> Column:
-    """A double in full, such as ``12602000.0``. Only sizes below 0.0001 or from 1e16 get exponents."""
+    """A double in full, such as ``12602000.0``. Sizes below 0.0001 or from 1e16 get exponents."""
     value = as_column(value)
     size = F.abs(value)
     # Outside these two ranges, a cast gives the wanted form.

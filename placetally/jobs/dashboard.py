@@ -44,7 +44,9 @@ def uploads_to_dashboard(
     continents, folder = read_continents(spark, data_dir), output_folder(spark, output_dir)
     figures = uploads.load_files(files, continents, folder)["figures"]
     written = dashboard.refresh(figures, continents, folder, top_n, continent, keys)
-    kpis = written["kpi_cards"].select("file_id", "total_countries", "total_population", "top10_share")
+    kpis = written["kpi_cards"].select(
+        "file_id", "total_countries", "total_population", "top10_share"
+    )
     return dashboard.continent_shares(written["shown"], keys).join(kpis, "file_id")
 
 

@@ -24,7 +24,7 @@ TRANSFORMED = "transformed"
 def transform_stored_records(
     spark: SparkSession, folder: str, run_clock: datetime | None = None
 ) -> DataFrame:
-    """Transform the raw records stored in a folder, and store the table and each page's counters."""
+    """Transform the raw records in a folder, and store the table and each page's counters."""
     raw = _stored(spark, folder, RAW_RECORDS, "extraction")
     require_records(raw, "snapshot_id")
     counts = record_counts(raw.withColumnRenamed("snapshot_id", "run_id"))
@@ -42,7 +42,8 @@ def load_stored_table(
     filename: str = DEFAULT_FILENAME,
 ) -> DataFrame:
     """Export the transformed table stored in a folder, and list the paths written."""
-    paths = export_table(_stored(spark, folder, TRANSFORMED, "transform"), folder, filename, formats)
+    table = _stored(spark, folder, TRANSFORMED, "transform")
+    paths = export_table(table, folder, filename, formats)
     return spark.createDataFrame(pa.table({"format": list(paths), "path": list(paths.values())}))
 
 
@@ -55,7 +56,7 @@ def etl_phase_by_phase(
     domains: Sequence[str] = AllowList.domains,
     run_clock: datetime | None = None,
 ) -> DataFrame:
-    """Run extract, transform and load one after another, and return every page's 20-column table."""
+    """Run extract, transform and load in turn, and return every page's 20-column table."""
     check_formats(formats)
     folder = output_folder(spark, output_dir)
     extract_table_rows(spark, data_dir, folder, domains)

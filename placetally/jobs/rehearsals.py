@@ -1,7 +1,7 @@
 """Jobs with their clock and their loads fixed, so that every run gives the very same table.
 
 Run these before and after an upgrade and compare the results. Those with stored tables play through
-a backfill, with late and repeated loads, in a new folder. For routine work, use the jobs themselves.
+a backfill, with late and repeated loads, in a new folder. Routine work uses the jobs themselves.
 """
 
 from datetime import datetime
@@ -27,7 +27,9 @@ def etl_phase_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_etl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load at ``FIRST_LOAD_ENDS``, and restart it twice."""
-    return history.resume_etl_after_stop(spark, data_dir, split=FIRST_LOAD_ENDS, run_clock=RUN_CLOCK)
+    return history.resume_etl_after_stop(
+        spark, data_dir, split=FIRST_LOAD_ENDS, run_clock=RUN_CLOCK
+    )
 
 
 def publish_latest_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def nearest_anchor(links: DataFrame, anchors: Lookup) -> DataFrame:
 
 
 def ancestors(places: DataFrame, links: DataFrame) -> DataFrame:
-    """``(place, ancestor)``: each of some distinct ``places`` with itself and all that lie above it.
+    """``(place, ancestor)``: each of some distinct ``places`` with itself and all above it.
 
     All other places keep a single pointer, so a long chain costs little unless it is asked for.
     """
@@ -60,7 +60,8 @@ def ancestors(places: DataFrame, links: DataFrame) -> DataFrame:
                 return materialize(found.toDF("place", "ancestor"), "ancestors")
             found = found.unionByName(new)
             growing = found.join(new, "place", "left_semi")
-            pointers = keep(_look_ahead(pointers, pointers.count(), pointers, "inner").select(*jump))
+            doubled = _look_ahead(pointers, pointers.count(), pointers, "inner")
+            pointers = keep(doubled.select(*jump))
 
 
 def _look_ahead(rows: DataFrame, most_rows: int, state: DataFrame, how: str) -> DataFrame:

@@ -164,7 +164,8 @@ def _is_total(index: Column, fewest_parts: int) -> Column:
     own, records = F.get("body", index), F.filter("body", _is_record)
     labels = F.array(F.get(own["cells"], 0), _cell(own, "country"))
     is_named = F.exists(labels, lambda label: F.lower(before_remarks(label)).isin(*TOTAL_LABELS))
-    total = F.aggregate(F.array_compact(F.transform(records, figure)), F.lit(0.0), lambda a, b: a + b)
+    figures = F.array_compact(F.transform(records, figure))
+    total = F.aggregate(figures, F.lit(0.0), lambda so_far, one: so_far + one)
     is_sum = (F.size(records) > fewest_parts) & (figure(own) > 0) & (2 * figure(own) == total)
     has_parts = F.exists(records, lambda row: share(row).between(1, 99))
     holds_all = F.when(share(own).isNull(), is_sum).when(share(own) == 100, has_parts)

@@ -117,7 +117,7 @@ def record_counts(raw: DataFrame) -> DataFrame:
 
 
 def counted_deliveries(raw: DataFrame, *columns: str) -> DataFrame:
-    """Every record once, with its key, population and given columns, and how many ``rows`` it was."""
+    """Every record once, with its key, population, given columns and delivered ``rows``."""
     records = cleaned(raw).groupBy(*RECORD_KEY, "population_numeric", *columns)
     return records.agg(F.count("*").alias("rows"))
 

@@ -50,7 +50,7 @@ def misread_populations(raw: DataFrame) -> DataFrame:
     could not be sure either, as with ``1.5``, the figure is null and the cause ``ambiguous``.
     """
     is_plain = F.col("population").rlike(r"\A(?:[0-9]*+|[0-9]{1,3}(?:,[0-9]{3})++)\z")
-    figure, upper, word = (F.regexp_extract("text", _STATEMENT, group) for group in (1, 2, 3))
+    parts = (F.regexp_extract("text", _STATEMENT, group) for group in (1, 2, 3))
     bare, text, repaired = F.col("bare"), F.col("text"), F.col("repaired")
     unremarked = F.regexp_replace(text, r"\([^()]*+\)", ";")
     cause = (
@@ -69,7 +69,7 @@ def misread_populations(raw: DataFrame) -> DataFrame:
         .withColumn("text", F.lower(F.translate(bare, *_to_ascii())))
         .withColumn("text", F.when(unremarked.rlike("[0-9]"), unremarked).otherwise(text))
         # As the output of a generator, these are not worked out again for the filter below.
-        .select("*", F.inline(F.array(F.struct(figure, upper, word))).alias("figure", "upper", "word"))
+        .select("*", F.inline(F.array(F.struct(*parts))).alias("figure", "upper", "word"))
         .withColumn("amount", F.explode(F.array(_amount())))
         .withColumns({"digits_only": head_count(), "repaired": F.col("amount").try_cast("bigint")})
         .where(~F.col("digits_only").eqNullSafe(repaired))
@@ -96,7 +96,7 @@ def realigned_records(raw: DataFrame) -> DataFrame:
 
 
 def _amount() -> Column:
-    """The whole number that ``figure`` stands for, given the range's ``upper`` end and the ``word``."""
+    """The whole number that ``figure`` stands for, given a range's ``upper`` end and ``word``."""
     word = F.col("word")
     scales = (F.when(word.rlike(f"^(?:{names})$"), factor) for names, factor in SCALE_WORDS.items())
 

@@ -146,7 +146,8 @@ def places_per_request(requests: DataFrame, figures: DataFrame, continents: Look
 
 def summary_per_request(settings: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add to each request the size and first figure of its view, from deep enough ``summaries``."""
-    lengths = summaries.where("is_whole").groupBy(*VIEW_KEY).agg(F.max("shown_rows").alias("length"))
+    length = F.max("shown_rows").alias("length")
+    lengths = summaries.where("is_whole").groupBy(*VIEW_KEY).agg(length)
     views = (
         settings.select(*VIEW_KEY, "top_n")
         .distinct()

@@ -115,7 +115,7 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The last snapshot, overlaid with each key's newest change since then.
 
-        A writer passes the number of its coming commit as ``before``, which saves listing the table.
+        A writer passes the number of its coming commit as ``before``, which saves a listing.
         """
         numbers = self._current_commits(before)
         changes = self._changes.read_commits(numbers[1:])

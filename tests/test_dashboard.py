@@ -114,7 +114,9 @@ def test_uploaded_files_keep_their_own_columns_in_every_feed(spark, tmp_path):
 def test_a_json_array_loads_in_any_layout(spark, tmp_path, indent):
     records = [{"country_clean": "Eñe", "population_numeric": 12, "percentage_numeric": None}] * 2
     (tmp_path / "own.json").write_text("\n " + json.dumps(records, indent=indent))
-    assert_rows(load_figures(spark, tmp_path / "own.json"), [(n, 0, "Eñe", 12, None) for n in (0, 1)])
+    assert_rows(
+        load_figures(spark, tmp_path / "own.json"), [(n, 0, "Eñe", 12, None) for n in (0, 1)]
+    )
 
 
 def test_any_table_with_the_three_columns_can_be_loaded(spark, tmp_path):

@@ -56,7 +56,9 @@ def test_portable_files_are_each_complete_for_a_reader_outside_spark(spark, tmp_
             )
 
     def contents(name: str) -> list[str]:
-        return [p.read_bytes().decode() for p in sorted(tmp_path.glob(f"table.{name}/part-*.{name}"))]
+        return [
+            p.read_bytes().decode() for p in sorted(tmp_path.glob(f"table.{name}/part-*.{name}"))
+        ]
 
     def as_csv(part: list[dict]) -> str:
         text = io.StringIO()

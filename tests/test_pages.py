@@ -130,7 +130,12 @@ def test_each_field_takes_the_heading_that_fits_it_best(spark):
         {"Place": "Ho", "Population density": "35", "Population": "1,200"},
         {"Country code": "HO", "Country or area": "Ho", "Mid-year population": "1,200"},
         {"Name of district": "Ho", "Urban population": "7", "Population 2020": "1,200"},
-        {"Place": "Ho", "Population (%)": "3%", "Population date": "2022", "2022 population": "1,200"},
+        {
+            "Place": "Ho",
+            "Population (%)": "3%",
+            "Population date": "2022",
+            "2022 population": "1,200",
+        },
         {"Place": "Ho", "Share of world population": "3%", "Number of inhabitants": "1,200"},
     ]
     pages = parsed(spark, [row(*table, tag="th") + row(*table.values()) for table in tables])
@@ -139,7 +144,8 @@ def test_each_field_takes_the_heading_that_fits_it_best(spark):
 
 
 def test_totals_go_at_either_end_and_places_that_resemble_them_stay(spark):
-    plain, with_share = row("Place", "Population", tag="th"), row("Place", "Population", "%", tag="th")
+    plain = row("Place", "Population", tag="th")
+    with_share = row("Place", "Population", "%", tag="th")
     two_places = row("Ho", "3") + row("Lu", "2")
     tables = {
         plain + row("All Saints", "5") + two_places: ["All Saints", "Ho", "Lu"],
@@ -150,7 +156,9 @@ def test_totals_go_at_either_end_and_places_that_resemble_them_stay(spark):
         with_share + row("Realm", "9", "100%") + row("Ho", "3", "33%"): ["Ho"],
     }
     found = records_by_heading(parsed(spark, list(tables))).select("snapshot_id", "rank", "country")
-    expected = [(n, *place) for n, names in enumerate(tables.values()) for place in enumerate(names, 1)]
+    expected = [
+        (n, *place) for n, names in enumerate(tables.values()) for place in enumerate(names, 1)
+    ]
     assert_rows(found, expected)
 
 

@@ -109,7 +109,8 @@ def test_a_batch_reads_only_the_keys_of_its_own_days(spark, tmp_path, monkeypatc
             new = unseen(batch, table, number, ["id"], "at")
             table.append(new, number)
     assert_rows(table.read().select("id"), [(day,) for day in range(1, 27)])
-    assert {Path(file).parent.name for file in new.inputFiles()} == {"day=2024-01-02", "day=2024-01-25"}
+    days_read = {Path(file).parent.name for file in new.inputFiles()}
+    assert days_read == {"day=2024-01-02", "day=2024-01-25"}
 
 
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, odd_dir, tmp_path):

@@ -55,7 +55,8 @@ def test_monthly_totals(run):
         scrape_runs=[logged(1), logged(2), logged(3), logged(4, month=2), logged(5, month=4)],
         scraped_rows=[
             scraped(1, 1, "Ho", "99"),
-            *[scraped(2, 1, "Ho", "10"), scraped(2, 2, "Ho (old)", "5"), scraped(2, 3, None, "1")] * 2,
+            *[scraped(2, 1, "Ho", "10"), scraped(2, 2, "Ho (old)", "5")] * 2,
+            scraped(2, 3, None, "1"),
             scraped(3, 1, "Ho", "0"),
             scraped(4, 1, "ho", "2"),
             scraped(5, 1, "Ho", "17"),
@@ -76,8 +77,12 @@ def test_monthly_totals(run):
 def test_rank_order(run):
     populations = ["9", "9", "n/a", "8", "7", "6", "5", "4", "3", "2", "1", "50", "50", "1", "3"]
     rows = [scraped(1, rank, "Ho", text) for rank, text in enumerate(populations, 1)]
-    rows += [rows[11], scraped(2, 4, "Ho", "5"), scraped(2, 7, "Lu", "5"), scraped(3, 1, "Ho", None)]
-    assert_rows(run("rank_order_audit", scraped_rows=rows), [(1, 14, 2, 12, 12, 8), (2, 2, 0, None, 4, 2)])
+    rows += [
+        rows[11], scraped(2, 4, "Ho", "5"), scraped(2, 7, "Lu", "5"), scraped(3, 1, "Ho", None)
+    ]
+    assert_rows(
+        run("rank_order_audit", scraped_rows=rows), [(1, 14, 2, 12, 12, 8), (2, 2, 0, None, 4, 2)]
+    )
 
 
 def test_conflicting_figures(run):
@@ -85,12 +90,16 @@ def test_conflicting_figures(run):
     rows = [scraped(n, rank, "Ho[b]", text, day="2020") for rank, (n, text) in enumerate(reports)]
     rows += [scraped(n, 20, "Lu", str(n), day=None) for n in (1, 2)]
     rows += [scraped(n, 21, "Mi", "4", day="2020") for n in (1, 2)]
-    assert_rows(run("conflicting_figures", scraped_rows=rows * 2), [("Ho", "2020", 3, 4, 5, 9, 5, 2)])
+    assert_rows(
+        run("conflicting_figures", scraped_rows=rows * 2), [("Ho", "2020", 3, 4, 5, 9, 5, 2)]
+    )
 
 
 def test_forecast_of_a_place_that_doubles_every_four_years(run):
     points = [("1,000", "1 Jan 2015"), ("2,000", "1 Jan 2019"), ("4000", "01 Jan 2023")]
-    ignored = [("9[1]", "1 Jan 2016"), ("9", "30 Feb 2017"), ("9", "1 Jan 2026"), ("0", "1 Jan 2018")]
+    ignored = [
+        ("9[1]", "1 Jan 2016"), ("9", "30 Feb 2017"), ("9", "1 Jan 2026"), ("0", "1 Jan 2018")
+    ]
     rows = [scraped(1, n, "Ho", p, day=day) for n, (p, day) in enumerate(points * 2 + ignored)]
     days = [date(2020, 1, 1) + timedelta(days) for days in (0, 100, 364)]
     rows += [scraped(2, n, "Lu", "5", day=f"{day:%d %b %Y}") for n, day in enumerate(days)]
@@ -118,11 +127,15 @@ def test_tree_rollup(run):
 
 def test_answers_to_requests(run):
     settings = [(1, 2, None), (1, None, "Asia"), (1, 1001, "Other"), (1, 0, "all"), (1, 5, "asia")]
-    requests = [(n, d, NOW, top, c, "bar") for n, (d, top, c) in enumerate([*settings, (7, 5, None)])]
+    requests = [
+        (n, d, NOW, top, c, "bar") for n, (d, top, c) in enumerate([*settings, (7, 5, None)])
+    ]
     result = run(
         "answer_dashboard_requests",
         dashboard_requests=requests * 2,
-        place_figures=figures((1, "Ho", None), (1, None, 5), (1, "Ho", 5), (1, "Lu", 9), (2, "Ho", 99)),
+        place_figures=figures(
+            (1, "Ho", None), (1, None, 5), (1, "Ho", 5), (1, "Lu", 9), (2, "Ho", 99)
+        ),
         continent_lookup=[("Ho", "Asia")],
     )
     assert_rows(
@@ -165,7 +178,9 @@ def test_lookalike_hosts(run):
     result = run(
         "lookalike_source_hosts",
         scrape_runs=[logged(number, url=url) for number, url in enumerate(urls)],
-        scraped_rows=[scraped(0, 1, "Ho", "5"), scraped(1, 1, "Ho", None), scraped(4, 1, "Ho", "5")] * 2,
+        scraped_rows=[
+            scraped(0, 1, "Ho", "5"), scraped(1, 1, "Ho", None), scraped(4, 1, "Ho", "5")
+        ] * 2,
     )
     assert_rows(
         result,

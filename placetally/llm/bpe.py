@@ -4,17 +4,19 @@ Both steps work where the rows are read, without a shuffle. The results are thos
 library without added special tokens: a special token's string in a text becomes that token.
 """
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.llm.batches import as_lists, chunked, offsets_of
+from placetally.llm.batches import as_lists, as_struct, chunked, offsets_of
 from placetally.llm.bpe_vocabulary import TOKEN_IDS, Vocabulary
 from placetally.llm.columns import whole_text, with_fields
 from placetally.llm.pretokenizer import split_words
 
 _CHUNK_BYTES = 2 << 20
+_ROUND_TRIP = pa.struct({"token_ids": TOKEN_IDS, "n_tokens": pa.int64(), "decoded": pa.string()})
 
 # A task starts its memory of encoded words afresh when it has grown to this size.
 _MAX_MEMORY_BYTES = 16 << 20
@@ -46,6 +48,18 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_fields(encoded, F.struct(decoded.alias("decoded")))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python worker instead of two."""
+    encoder = _Encoder(vocabulary)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        lengths = ids.value_lengths().cast(pa.int64())
+        return as_struct(_ROUND_TRIP, ids, lengths, _decode(vocabulary.tokens, ids))
+
+    return with_fields(docs, chunked(both_ways, _ROUND_TRIP, _CHUNK_BYTES)(whole_text()))
+
+
 class _Encoder:
     """Encodes the texts of one task, remembering the words that it has already met."""
 
@@ -64,7 +78,7 @@ class _Encoder:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
-        places[places < 0] = range(len(self._words), len(self._words) + len(new))
+        places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, self._vocabulary.encode_words(new)])
         return self._ids.take(places)

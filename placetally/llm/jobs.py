@@ -65,9 +65,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str, shingle_words:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of its tokens and of the decoded text."""
-    vocabulary = load_vocabulary(tokenizer)
-    encoded = bpe.encode_documents(read_corpus(spark, data_dir), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    return bpe.encode_and_decode(read_corpus(spark, data_dir), load_vocabulary(tokenizer)).select(
         "doc_id",
         "n_tokens",
         _list_digest("token_ids").alias("ids_sha256"),

@@ -51,8 +51,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens and counts as empty.
     """
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs, load_vocabulary())
     return decoded.withColumn("round_trip", F.col("decoded") == whole_text()).drop("decoded")
 
 

@@ -12,7 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from placetally.llm.batches import as_lists, as_struct, offsets_of, owners, spaced_words
+from placetally.llm.batches import (
+    as_lists,
+    as_struct,
+    offsets_of,
+    owners,
+    spaced_words,
+    utf8_bytes,
+)
 
 HASHES = pa.list_(pa.int64())
 SKETCH = pa.struct({"n_shingles": pa.int64(), "fingerprint": pa.binary(), "buckets": HASHES})
@@ -20,6 +27,8 @@ SKETCH = pa.struct({"n_shingles": pa.int64(), "fingerprint": pa.binary(), "bucke
 # The odd number nearest to 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -104,9 +113,16 @@ class Similarity:
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
-    coded = words.cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-    return hashes[coded.indices.to_numpy()]
+    """A 64-bit hash of each word: its length plus the hashes of its numbered blocks of 8 bytes."""
+    data, offsets = utf8_bytes(words)
+    lengths = np.diff(offsets)
+    blocks = offsets_of(lengths // 8 + 1)
+    word = owners(blocks)
+    done = 8 * (np.arange(len(word)) - blocks[word])
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    values = eights[offsets[word] + done] & _LOW_BYTES.take(lengths[word] - done, mode="clip")
+    sums = np.append(np.uint64(0), _mixed(_mixed(_mixed(values) + done.view(np.uint64))).cumsum())
+    return _mixed(np.diff(sums[blocks]) + lengths.view(np.uint64))
 
 
 def distinct_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:

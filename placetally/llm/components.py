@@ -1,14 +1,10 @@
 """Connected components of a graph that is too large for one machine."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.operators.lookup import Lookup
-
-# Writes a table to shared storage and returns it as read from there.
-type Keep = Callable[[DataFrame], DataFrame]
+from placetally.sources.files import Keep
 
 
 def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:

@@ -4,18 +4,17 @@ Documents whose signatures agree in a band share a bucket, and every link is con
 shingle sets. No bucket is capped, and none is expanded into all its pairs:
 
 1. Documents with equal sets are joined outright, and only one of them goes on.
-2. Each member of a bucket is compared with the bucket's most central member. That connects a crowd
-   of near copies with work in proportion to its size.
-3. In buckets that still span several components, a member is set aside if too few of its shingles
-   occur in any other component. That settles crowds that merely share a passage.
-4. What remains is compared exactly, in tiles of bounded size, which return only the links that
-   join components.
+2. Each member of a bucket is compared with the bucket's pivot, its most central member. That
+   connects a crowd of near copies with work in proportion to its size.
+3. The members of a pivot's buckets are its neighbourhood. Where that still spans several
+   components, a member is set aside if too few of its shingles occur in any other component. That
+   settles crowds that merely share a passage.
+4. What remains of a neighbourhood is compared exactly, in tiles of bounded size, which return only
+   the links that join components.
 
 Every step is stored in the shared folder, so a lost executor costs only its running tasks.
 """
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -29,14 +28,14 @@ from placetally.llm.columns import (
     whole_text,
     with_fields,
 )
-from placetally.llm.components import Keep, connected_components, follow
+from placetally.llm.components import connected_components, follow
 from placetally.llm.shingles import HASHES, SKETCH, Similarity
 from placetally.operators.lookup import Lookup
-from placetally.sources import folders
-from placetally.sources.files import materialize, store
+from placetally.operators.skew import measure_groups
+from placetally.sources.files import Keep, materialize, scratch_tables
 
 # Each side of a tile holds about this many shingles.
-TILE_SHINGLES = 200_000
+TILE_SHINGLES = 100_000
 
 
 def near_duplicate_groups(
@@ -50,12 +49,7 @@ def near_duplicate_groups(
     largest, or equal, in which case a hash of the text breaks the tie. Repeated rows get equal
     results. Other columns are ignored.
     """
-    with folders.scratch_folder(docs.sparkSession, "near-duplicates") as scratch:
-        steps = count()
-
-        def keep(rows: DataFrame) -> DataFrame:
-            return store(rows, folders.join_path(scratch, str(next(steps))))
-
+    with scratch_tables(docs.sparkSession, "near-duplicates") as keep:
         texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
         sketches = keep(
             with_fields(texts, chunked(similarity.sketch, SKETCH)("text"))
@@ -66,7 +60,7 @@ def near_duplicate_groups(
         members = keep(_shared_buckets(sketches, copies, keep))
         spokes = keep(_spokes(members, keep))
         candidates = keep(_texts_of(members, sketches, texts, keep))
-        links = keep(_links_to_pivots(spokes, candidates, similarity, keep))
+        links = _links_to_pivots(spokes, candidates, similarity)
         labels = connected_components(copies.unionByName(links), keep)
 
         unsettled = keep(_unsettled(spokes, labels, keep))
@@ -133,12 +127,17 @@ def _shared_buckets(sketches: DataFrame, copies: DataFrame, keep: Keep) -> DataF
 
 
 def _spokes(members: DataFrame, keep: Keep) -> DataFrame:
-    """Every member of a bucket but its ``pivot``, which is the one with the most company."""
-    pivot = F.max(F.struct("company", "node", "n_shingles")).alias("pivot")
+    """Each member once with every ``pivot`` of its buckets: the member with the most company."""
+    best = F.max(F.struct("company", "node", "n_shingles"))
+    pivots = members.groupBy("bucket").agg(
+        best["node"].alias("pivot"), best["n_shingles"].alias("pivot_shingles")
+    )
     return (
-        Lookup(keep(members.groupBy("bucket").agg(pivot)), ["bucket"])
+        Lookup(keep(pivots), ["bucket"])
         .join(members.drop("company"), "inner")
-        .where(F.col("node") != F.col("pivot.node"))
+        .where(F.col("node") != F.col("pivot"))
+        .drop("bucket")
+        .distinct()
     )
 
 
@@ -149,27 +148,21 @@ def _texts_of(members: DataFrame, sketches: DataFrame, texts: DataFrame, keep: K
     return found.select("node", "text").distinct()
 
 
-def _links_to_pivots(
-    spokes: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep
-) -> DataFrame:
-    sizes = F.col("n_shingles"), F.col("pivot.n_shingles")
-    pairs = keep(
-        spokes.where(similarity.links(F.least(*sizes), *sizes))
-        .select("node", F.col("pivot.node").alias("other"))
-        .distinct()
-    )
-    pivots = keep(
-        texts.toDF("other", "other_text").join(pairs.select("other").distinct(), "other")
-    )
-    paired = Lookup(pivots, ["other"]).join(texts.join(broadcast_if_small(pairs), "node"), "inner")
-    linked = chunked(similarity.confirm, pa.bool_())("text", "other_text").alias("linked")
-    return with_fields(paired, F.struct(linked)).where("linked").select("node", "other")
+def _links_to_pivots(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    sizes = F.col("n_shingles"), F.col("pivot_shingles")
+    pairs = spokes.where(similarity.links(F.least(*sizes), *sizes)).select("node", "pivot")
+    # Stored near copies compress too well for their file size to justify a broadcast.
+    own, of_pivot = (texts.toDF(end, f"{end}_text").hint("merge") for end in pairs.columns)
+    paired = measure_groups(pairs, "pivot").join(pairs.join(own, "node"), of_pivot)
+    linked = chunked(similarity.confirm, pa.bool_())("node_text", "pivot_text").alias("linked")
+    confirmed = with_fields(paired, F.struct(linked)).where("linked")
+    return confirmed.select("node", F.col("pivot").alias("other"))
 
 
 def _unsettled(spokes: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
-    """``(bucket, node, component)`` for the buckets whose spokes lie in several components."""
-    own = spokes.select("bucket", "node", F.col("node").alias("component"))
-    return _across_components(follow(own, "component", Lookup(labels, ["node"])), "bucket", keep)
+    """``(pivot, node, component)`` for the neighbourhoods that span several components."""
+    own = spokes.select("pivot", "node", F.col("node").alias("component"))
+    return _across_components(follow(own, "component", Lookup(labels, ["node"])), "pivot", keep)
 
 
 def _across_components(rows: DataFrame, column: str, keep: Keep) -> DataFrame:
@@ -211,28 +204,25 @@ def _linkable_sets(
 def _links_in_tiles(
     unsettled: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int, keep: Keep
 ) -> DataFrame:
-    """Compare the members outside each bucket's largest component, the probes, with all members."""
-    members = keep(unsettled.join(sets.select("node", F.size("shingles").alias("load")), "node"))
+    """Compare each neighbourhood with its probes: the members outside its largest component."""
+    members = unsettled.join(sets.select("node", F.size("shingles").alias("load")), "node")
     largest = F.max(F.struct("load", "component"))
     grids = keep(
-        members.groupBy("bucket", "component")
-        .agg(F.sum("load").alias("load"), F.bit_xor(F.xxhash64("node")).alias("roster"))
-        .groupBy("bucket")
+        members.groupBy("pivot", "component")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("pivot")
         .agg(
             largest["component"].alias("largest"),
             F.ceil((F.sum("load") - largest["load"]) / tile_shingles).alias("rows"),
             F.ceil(F.sum("load") / tile_shingles).alias("columns"),
-            F.bit_xor("roster").alias("roster"),
         )
         .where(F.col("rows") > 0)
-        # The same documents often meet in several bands.
-        .dropDuplicates(["roster"])
     )
-    placed = Lookup(grids, ["bucket"]).join(members, "inner")
+    placed = Lookup(grids, ["pivot"]).join(members, "inner")
 
     def side(rows: DataFrame, own: str, across: str, is_probe: bool) -> DataFrame:
         return rows.select(
-            "bucket",
+            "pivot",
             "node",
             "component",
             F.lit(is_probe).alias("is_probe"),
@@ -242,7 +232,7 @@ def _links_in_tiles(
 
     probes = side(placed.where(F.col("component") != F.col("largest")), "rows", "columns", True)
     tiles = probes.unionByName(side(placed, "columns", "rows", False)).join(sets, "node")
-    return tiles.groupBy("bucket", "rows", "columns").applyInArrow(
+    return tiles.groupBy("pivot", "rows", "columns").applyInArrow(
         lambda tile: _spanning_links(similarity, tile), "node long, other long"
     )
 

@@ -145,16 +145,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir).select("doc_id", is_held_out, "text")
     training = docs.where(~F.col("held_out"))
     baseline = unigrams.train_unigram_model(training)
-    scored = lm_scoring.score_documents(docs, lm_scoring.train_context_model(training))
-    return unigrams.score_unigrams(scored, baseline).select(
+    mixed = lm_scoring.text_scores(lm_scoring.train_context_model(training))
+    return unigrams.score_unigrams(docs.withColumn("mixed", mixed), baseline).select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(baseline.tokens).cast("long").alias("train_tokens"),
         "base_score",
-        F.col("log10_probability").alias("score"),
-        "bits_per_byte",
+        F.col("mixed.log10_probability").alias("score"),
+        "mixed.bits_per_byte",
     )
 
 

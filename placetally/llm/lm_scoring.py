@@ -11,11 +11,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from placetally.llm import context_mixing
-from placetally.llm.batches import as_struct, chunked, chunks
+from placetally.llm.batches import as_struct, bound_batches, chunked, chunks
 from placetally.llm.columns import whole_text, with_fields
 
 # The table has 2**SLOT_BITS slots of 64 bytes.
@@ -62,6 +61,7 @@ def train_context_model(docs: DataFrame, slot_bits: int = SLOT_BITS) -> Broadcas
                 _add_page(total, packed)
         yield _page_rows({batch["page"][0].as_py(): total}, team=0)
 
+    bound_batches(docs.sparkSession)
     pages = (
         docs.select(whole_text().alias("text"))
         .mapInArrow(count, _PAGE_SCHEMA)
@@ -85,12 +85,17 @@ def score_documents(docs: DataFrame, model: Broadcast) -> DataFrame:
     a null or empty text is the end mark alone. Rows don't influence each other, so equal texts get
     equal scores, whatever their ids.
     """
+    return with_fields(docs, text_scores(model))
+
+
+def text_scores(model: Broadcast) -> Column:
+    """The two columns of ``score_documents`` as a struct."""
 
     def score(texts: pa.Array) -> pa.Array:
         bits, lengths = context_mixing.code_lengths(model.value, texts)
         return as_struct(_RESULT, -bits * math.log10(2), bits / lengths)
 
-    return with_fields(docs, chunked(score, _RESULT)(whole_text()))
+    return chunked(score, _RESULT)(whole_text())
 
 
 def _page_rows(pages: dict[int, np.ndarray], team: int) -> pa.RecordBatch:

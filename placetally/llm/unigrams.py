@@ -18,14 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.llm import batches
-from placetally.llm.columns import (
-    SPACED_WORD,
-    ascii_lower,
-    matches,
-    unused_name,
-    whole_text,
-    with_fields,
-)
+from placetally.llm.columns import SPACED_WORD, ascii_lower, matches, unused_name, whole_text
 from placetally.operators.skew import measure_groups
 from placetally.sources.files import materialize
 
@@ -82,7 +75,8 @@ def score_unigrams(
     )
     tally = batches.chunked(lambda texts: _tally(texts, frequent.value), _TALLY, _CHUNK_BYTES)
     own = unused_name(docs)
-    tallied = with_fields(docs, F.struct(tally(whole_text()).alias(own))).drop("text")
+    # In a plain projection, this shares its Python worker with any other score of the same text.
+    tallied = docs.withColumn(own, tally(whole_text())).drop("text")
     row = unused_name(tallied)
     tallied = materialize(tallied.withColumn(row, F.monotonically_increasing_id()), "tallies")
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from placetally.llm import context_mixing, jobs, lm_scoring, unigrams
-from tests.helpers import as_if_large
+from tests.helpers import as_if_large, plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, sample_table
 
 SLOT_BITS = 14
@@ -118,3 +118,17 @@ def test_job_learns_only_from_the_training_folds_and_predicts_the_rest(spark, sm
     unseen = " ".join(" ".join(lower_words(text)) for text in texts if text not in training)
     bits = -sum(r.score for r, text in zip(results, texts) if text not in training) / math.log10(2)
     assert bits < 8 * len(zlib.compress(unseen.encode(), 9))
+
+
+def test_both_models_score_in_one_python_worker(spark, monkeypatch):
+    docs, plans, materialize = documents(spark, TRAINING), [], unigrams.materialize
+    baseline = unigrams.train_unigram_model(docs)
+    mixed = lm_scoring.text_scores(lm_scoring.train_context_model(docs, SLOT_BITS))
+
+    def noting_the_plan(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(unigrams, "materialize", noting_the_plan)
+    unigrams.score_unigrams(docs.withColumn("mixed", mixed), baseline)
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1]

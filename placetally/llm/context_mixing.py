@@ -44,7 +44,7 @@ _LEVELS, _LEVEL_STEP, _MAP_PRIOR = 36, 0.25, 16.0
 _SHORTEST_BLOCK, _LONGEST_BLOCK = 32, 1024
 
 # Working on this many bytes at a time keeps the arrays in the processor's cache.
-_CACHED_BYTES = 4096
+_CACHED_BYTES = 16_384
 
 
 class _Stream:

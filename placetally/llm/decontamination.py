@@ -24,7 +24,7 @@ from placetally.llm.columns import (
     with_fields,
 )
 from placetally.operators.lookup import Lookup
-from placetally.sources.files import materialize
+from placetally.sources.files import materialize, scratch_tables
 
 WINDOW_WORDS = 10
 
@@ -49,25 +49,18 @@ def find_contamination(
     an id contaminates but is not listed, and repeated items count once. ``key`` is the
     ``document_key``.
     """
-    windows = materialize(_benchmark_windows(benchmark, window_words), "benchmark")
-    count, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
-    passes = max(1, math.ceil(count / max_broadcast_hashes))
-    shares = (windows.where(F.pmod("hash", F.lit(passes)) == share) for share in range(passes))
-    suspects = reduce(
-        DataFrame.union,
-        (materialize(_suspects(docs, share, lengths), "suspects") for share in shares),
-    )
-    verified = Lookup(windows.select("window", "item_ids"), ["window"]).join(suspects, "inner")
-    found = verified.groupBy("key").agg(
-        F.collect_set(F.struct("first", "last")).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
-    )
-    return materialize(
-        found.select(
-            "key", _merged(F.col("hits")).alias("spans"), F.sort_array("item_ids").alias("item_ids")
-        ),
-        "contamination",
-    )
+    with scratch_tables(docs.sparkSession, "decontamination") as keep:
+        windows = keep(_benchmark_windows(benchmark, window_words))
+        count, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
+        passes = max(1, math.ceil(count / max_broadcast_hashes))
+        shares = (windows.where(F.pmod("hash", F.lit(passes)) == n) for n in range(passes))
+        suspects = reduce(DataFrame.union, (keep(_suspects(docs, own, lengths)) for own in shares))
+        verified = Lookup(windows.select("window", "item_ids"), ["window"]).join(suspects, "inner")
+        found = verified.groupBy("key").agg(
+            F.collect_set(F.struct("first", "last")).alias("spans"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        )
+        return materialize(found.withColumn("spans", _merged(F.col("spans"))), "contamination")
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, **search) -> DataFrame:

@@ -57,14 +57,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_components(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
+def near_duplicate_components(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4
+) -> DataFrame:
     """Give each document its group of near duplicates, and keep the first of every group."""
     docs = read_corpus(spark, data_dir)
     return near_duplicates.near_duplicate_groups(docs, Similarity(shingle_words)).drop("key")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Encode and decode every document, and return digests of its tokens and of the decoded text."""
+    """Encode and decode every document, and return digests of its tokens and decoded text."""
     return bpe.encode_and_decode(read_corpus(spark, data_dir), load_vocabulary(tokenizer)).select(
         "doc_id",
         "n_tokens",
@@ -77,7 +79,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from all but a held-out fifth of them."""
     docs = read_corpus(spark, data_dir).withColumn("held_out", held_out(_CLASSIFIER_TEST_FOLD))
     model = language.train_language_model(docs.where(~F.col("held_out")))
-    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    identified = language.identify_languages(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str, min_score: float = 0.3) -> DataFrame:
-    """Score every document's quality, having learned from all but a held-out fifth of the labels."""
+    """Score every document's quality, learning from all but a held-out fifth of the labels."""
     docs, is_held_out = read_corpus(spark, data_dir), held_out(_CLASSIFIER_TEST_FOLD)
     labels = read_side_table(spark, data_dir, "labels").where(~is_held_out)
     model = quality_classifier.train_quality_model(docs, labels)
@@ -140,7 +143,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by context mixing and by unigrams, both learned on four fifths of them."""
+    """Score every document by context mixing and by unigrams, both learned on four fifths."""
     is_held_out = held_out(_LANGUAGE_MODEL_TEST_FOLD).alias("held_out")
     docs = read_corpus(spark, data_dir).select("doc_id", is_held_out, "text")
     training = docs.where(~F.col("held_out"))

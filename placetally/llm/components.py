@@ -36,11 +36,8 @@ def follow(rows: DataFrame, column: str, pointers: Lookup) -> DataFrame:
 
 def _downward(edges: DataFrame) -> DataFrame:
     ends = ("node", "other")
-    return (
-        edges.where(F.col("node") != F.col("other"))
-        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-        .distinct()
-    )
+    proper = edges.where(F.col("node") != F.col("other"))
+    return proper.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
 
 
 def _roots(parents: DataFrame, keep: Keep) -> Lookup:

@@ -41,7 +41,7 @@ TILE_SHINGLES = 100_000
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and its document ``key``.
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and document ``key``.
 
     A component is all that links connect. It is named by its smallest id, and that document is
     kept. A text shorter than a shingle is one shingle; a null text, or one without words, has none
@@ -59,17 +59,20 @@ def near_duplicate_groups(
         copies = keep(_equal_sets(sketches, keep))
         members = keep(_shared_buckets(sketches, copies, keep))
         spokes = keep(_spokes(members, keep))
-        candidates = keep(_texts_of(members, sketches, texts, keep))
+        candidates = keep(_texts_of(members, sketches, texts))
         links = _links_to_pivots(spokes, candidates, similarity)
-        labels = connected_components(copies.unionByName(links), keep)
+        labels = Lookup(connected_components(copies.unionByName(links), keep), ["node"])
 
-        unsettled = keep(_unsettled(spokes, labels, keep))
+        neighbours = _with_component(spokes.select("pivot", "node"), labels)
+        unsettled = keep(_across_components(neighbours, "pivot", keep))
         if not unsettled.isEmpty():
-            sets = keep(_linkable_sets(unsettled, candidates, similarity, keep))
-            links = keep(_links_in_tiles(unsettled, sets, similarity, tile_shingles, keep))
-            if not links.isEmpty():
-                labels = connected_components(labels.unionByName(links), keep)
-        return materialize(_with_leaders(sketches, labels, keep), "near-duplicates")
+            rest = _with_component(_among(candidates, unsettled), labels)
+            sets = keep(_linkable_sets(rest, similarity, keep))
+            links = _links_in_tiles(unsettled, sets, similarity, tile_shingles, keep)
+            edges = labels.entries.unionByName(links)
+            labels = Lookup(connected_components(edges, keep), ["node"])
+        grouped = _with_component(sketches.select("node", "key", "n_shingles"), labels)
+        return materialize(_with_leaders(keep(grouped), keep), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -111,7 +114,7 @@ def _equal_sets(sketches: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame, copies: DataFrame, keep: Keep) -> DataFrame:
-    """The members of buckets with two or more. ``company`` adds up the sizes of a member's buckets."""
+    """The members of buckets with two or more. ``company`` sums the sizes of a member's buckets."""
     entries = (
         sketches.select("node", "n_shingles", "buckets")
         .join(broadcast_if_small(copies.select("node")), "node", "left_anti")
@@ -141,11 +144,10 @@ def _spokes(members: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
-def _texts_of(members: DataFrame, sketches: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
+def _texts_of(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """``(node, text)`` for the documents in shared buckets, once each though rows may repeat."""
-    wanted = sketches.select("key", "node").join(members.select("node").distinct(), "node")
-    found = texts.join(broadcast_if_small(keep(wanted)), "key")
-    return found.select("node", "text").distinct()
+    wanted = broadcast_if_small(_among(sketches.select("key", "node"), members))
+    return texts.join(wanted, "key").select("node", "text").distinct()
 
 
 def _links_to_pivots(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -159,10 +161,12 @@ def _links_to_pivots(spokes: DataFrame, texts: DataFrame, similarity: Similarity
     return confirmed.select("node", F.col("pivot").alias("other"))
 
 
-def _unsettled(spokes: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
-    """``(pivot, node, component)`` for the neighbourhoods that span several components."""
-    own = spokes.select("pivot", "node", F.col("node").alias("component"))
-    return _across_components(follow(own, "component", Lookup(labels, ["node"])), "pivot", keep)
+def _among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(others.select("node")), "node", "left_semi")
+
+
+def _with_component(rows: DataFrame, labels: Lookup) -> DataFrame:
+    return follow(rows.withColumn("component", F.col("node")), "component", labels)
 
 
 def _across_components(rows: DataFrame, column: str, keep: Keep) -> DataFrame:
@@ -176,19 +180,13 @@ def _across_components(rows: DataFrame, column: str, keep: Keep) -> DataFrame:
     return Lookup(crossing, [column]).join(rows, "left_semi")
 
 
-def _linkable_sets(
-    unsettled: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep
-) -> DataFrame:
+def _linkable_sets(texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """The documents that can still join another component, with their shingles that occur there.
 
     Only these shingles can be shared across components, so overlaps counted on them are exact.
     """
-    nodes = broadcast_if_small(keep(unsettled.select("node", "component").distinct()))
-    sets = keep(
-        texts.join(nodes, "node").select(
-            "node", "component", chunked(similarity.set_lists, HASHES)("text").alias("shingles")
-        )
-    )
+    shingles = chunked(similarity.set_lists, HASHES)("text").alias("shingles")
+    sets = keep(texts.select("node", "component", shingles))
     entries = sets.withColumn("n_shingles", F.size("shingles").cast("long")).select(
         "node", "component", "n_shingles", F.explode("shingles").alias("shingle")
     )
@@ -205,7 +203,8 @@ def _links_in_tiles(
     unsettled: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int, keep: Keep
 ) -> DataFrame:
     """Compare each neighbourhood with its probes: the members outside its largest component."""
-    members = unsettled.join(sets.select("node", F.size("shingles").alias("load")), "node")
+    loads = sets.select("node", F.size("shingles").alias("load"))
+    members = keep(unsettled.join(broadcast_if_small(loads), "node"))
     largest = F.max(F.struct("load", "component"))
     grids = keep(
         members.groupBy("pivot", "component")
@@ -259,13 +258,12 @@ def _spanning_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
     return pa.table({"node": pa.array(nodes, pa.int64()), "other": pa.array(others, pa.int64())})
 
 
-def _with_leaders(sketches: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
-    roots = labels.select(F.col("other").alias("node"), "other").distinct()
-    grouped = keep(sketches.select("node", "key").join(labels.unionByName(roots), "node"))
-    leader = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key")).alias("leader")
-    led = Lookup(keep(grouped.groupBy("other").agg(leader)), ["other"]).join(grouped)
+def _with_leaders(grouped: DataFrame, keep: Keep) -> DataFrame:
+    first = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key")).alias("leader")
+    leaders = grouped.groupBy("component").agg(first, F.count("*").alias("size"))
+    led = Lookup(keep(leaders.where(F.col("size") > 1)), ["component"]).join(grouped)
     leader = F.coalesce("leader", "key")
-    return sketches.join(led.select("node", "leader"), "node", "left").select(
+    return led.select(
         "key.doc_id",
         "n_shingles",
         leader["doc_id"].alias("component_id"),

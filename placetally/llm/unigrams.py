@@ -8,8 +8,9 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and t
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.llm import batches
-from placetally.llm.columns import SPACED_WORD, ascii_lower, matches, unused_name, whole_text
+from placetally.llm.columns import unused_name, whole_text
 from placetally.operators.skew import measure_groups
 from placetally.sources.files import materialize
 
@@ -28,6 +29,12 @@ _MAX_FREQUENT_WORD_BYTES = 32
 _SMOOTHING = 0.5
 _CHUNK_BYTES = 8 << 20
 
+# A task hands its word counts on after this many chunks of text, which bounds its memory.
+_COUNTED_CHUNKS = 16
+
+# The end token is counted as the empty word, which no text contains.
+_END = ""
+
 _TALLY = pa.struct(
     {
         "words": pa.int64(),
@@ -50,12 +57,10 @@ class UnigramModel:
 
 def train_unigram_model(docs: DataFrame) -> UnigramModel:
     """Count all tokens. A null or empty text has only its end; repeated rows count each time."""
-    # The end token is counted as the empty word, which no text contains.
-    tokens = F.array_append(matches(ascii_lower(whole_text()), SPACED_WORD), "")
-    counts = materialize(
-        docs.select(F.explode(tokens).alias("word")).groupBy("word").count(), "unigrams"
-    )
-    is_end = F.col("word") == ""
+    batches.bound_batches(docs.sparkSession)
+    partial = docs.select(whole_text().alias("text")).mapInArrow(_count, "word string, count long")
+    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")), "unigrams")
+    is_end = F.col("word") == _END
     totals = counts.agg(F.sum(F.when(is_end, F.col("count"))), F.sum("count"), F.count("*")).first()
     return UnigramModel(counts.where(~is_end), *(total or 0 for total in totals))
 
@@ -102,6 +107,16 @@ def score_unigrams(
     return tallied.join(sums, row, "left").withColumns(scores).drop(row, own, rest)
 
 
+def _count(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count tokens where the texts are read, so that only distinct words become rows."""
+    chunks = (batch[0][rows] for batch in arrived for rows in batches.chunks(batch[0]))
+    for group in batched(chunks, _COUNTED_CHUNKS):
+        words = [batches.spaced_words(pc.ascii_lower(texts))[0] for texts in group]
+        ends = pa.repeat(_END, sum(map(len, group)))
+        counted = pa.chunked_array([*words, ends]).value_counts()
+        yield pa.record_batch(counted.flatten(), ["word", "count"])
+
+
 def _frequent_floor(counts: DataFrame, max_words: int) -> int:
     """The least power of two that at most ``max_words`` counts reach."""
     magnitude = (F.length(F.bin("count")) - 1).alias("magnitude")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.urls import AllowList
 from placetally.plans.export import DEFAULT_FILENAME, export_paths, store_master, write_text_formats
-from placetally.plans.extraction import page_results, parse_pages, raw_records
+from placetally.plans.extraction import once_per_fetch, page_results, parse_deliveries, raw_records
 from placetally.plans.report_text import write_texts
 from placetally.plans.reports import write_report
 from placetally.plans.transform import transform_pages
@@ -98,14 +98,17 @@ def run_etl(
     try:
         with scratch_folder(spark, "etl") as scratch:
             with metadata.timed("extraction"):
-                pages = store(parse_pages(snapshots, allow), join_path(scratch, "pages"))
-                results = store(page_results(pages), join_path(output_dir, "page_results"))
+                parsed = store(parse_deliveries(snapshots, allow), join_path(scratch, "pages"))
+                results = page_results(parsed).distinct()
+                results = store(results, join_path(output_dir, "page_results"))
                 metadata.count(results)
             if not (metadata.total_records or allow_empty):
                 errors = [error for (error,) in results.select("error").distinct().collect()]
                 raise ValueError(f"No records were extracted: {', '.join(errors) or 'no pages'}")
             with metadata.timed("transformation"):
-                table = store_master(transform_pages(raw_records(pages), run_clock), paths, scratch)
+                # The cells are shuffled only here, both to drop copies and to rank each page.
+                records = raw_records(once_per_fetch(parsed))
+                table = store_master(transform_pages(records, run_clock), paths, scratch)
             with metadata.timed("load"):
                 write_text_formats(table, paths)
             reports = _closing_reports(table, results, output_dir) if with_report else None

@@ -28,7 +28,14 @@ HEADERS_CAPTURED = 7
 def parse_pages(
     snapshots: DataFrame, allow: AllowList = AllowList(), layout: Layout = LIST_LAYOUT
 ) -> DataFrame:
-    """One row per fetch with the ``verdict`` on its URL and its table's ranked ``rows``.
+    """``parse_deliveries``, with one row per fetch."""
+    return once_per_fetch(parse_deliveries(snapshots, allow, layout))
+
+
+def parse_deliveries(
+    snapshots: DataFrame, allow: AllowList = AllowList(), layout: Layout = LIST_LAYOUT
+) -> DataFrame:
+    """Each delivery of a fetch with the ``verdict`` on its URL and its table's ranked ``rows``.
 
     The markup of a refused page is not looked at, so its rows are null like those of a page
     without a table.
@@ -39,7 +46,12 @@ def parse_pages(
         "fetched_at",
         allow.verdict("url").alias("verdict"),
         table_rows(html, layout, F.col("max_records")).alias("rows"),
-    ).dropDuplicates(["snapshot_id"])
+    )
+
+
+def once_per_fetch(deliveries: DataFrame) -> DataFrame:
+    """Drop redelivered fetches, which are exact copies."""
+    return deliveries.dropDuplicates(["snapshot_id"])
 
 
 def raw_records(pages: DataFrame, layout: Layout = LIST_LAYOUT) -> DataFrame:

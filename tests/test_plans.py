@@ -11,6 +11,7 @@ from placetally.operators.skew import measure_groups
 from placetally.plans.continents import read_continents
 from placetally.plans.reports import leading_places
 from placetally.plans.views import places_per_request
+from placetally.sources import files
 from placetally.sources.tables import read_table
 from tests.helpers import frame, plan_of
 
@@ -57,6 +58,19 @@ def test_ordinary_runs_take_one_shuffle(spark, small_data_dir, job):
     assert plan_of(JOBS[job](spark, small_data_dir)).count("Exchange") == 1
 
 
+def test_the_whole_etl_shuffles_a_page_s_cells_once(spark, small_data_dir, monkeypatch):
+    plans, write_files = [], files.write_files
+
+    def noting_the_plan(rows, *where):
+        plans.append(plan_of(rows))
+        return write_files(rows, *where)
+
+    monkeypatch.setattr(files, "write_files", noting_the_plan)
+    JOBS["etl_full_run"](spark, small_data_dir, formats=["parquet"])
+    parsing, counting, ranking = (plan.count("Exchange hashpartitioning") for plan in plans)
+    assert (parsing, counting, ranking) == (0, 1, 1)
+
+
 def test_leading_places_are_cut_before_their_only_shuffle(spark, small_data_dir):
     plan = plan_of(leading_places(read_table(spark, small_data_dir, "scraped_rows")))
     _, before = plan.split("Exchange")

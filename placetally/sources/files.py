@@ -53,7 +53,12 @@ def check_formats(formats: Iterable[str]) -> None:
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but Spark's part files, so a typo cannot cost a folder."""
+    """Refuse a path that holds anything but Spark's part files, so a typo cannot cost a folder.
+
+    A path with wildcards is refused too: it would be written as it is, but listed as a pattern.
+    """
+    if folders.has_wildcards(spark, path):
+        raise ValueError(f"{path} has wildcards, so a table written there could not be read back")
     if folders.holds_other_files(spark, path):
         raise FileExistsError(f"{path} is not a table written by Spark, so it is not replaced")
 

@@ -12,6 +12,11 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WILDCARDS = frozenset("*?[{\\")
+
+# A glob for visible names that end before "part-" is complete, or depart from it.
+_OTHER_NAMES = "{[!_.p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -32,13 +37,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def has_wildcards(spark: SparkSession, path: str) -> bool:
+    """Whether listings and Spark's readers would take ``path`` for a pattern."""
+    _, location = _locate(spark, path)
+    return not _WILDCARDS.isdisjoint(location.toUri().getPath())
+
+
 def holds_other_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, or a folder with more than part files and hidden entries."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return False
-    visible, parts = (file_system.globStatus(location.suffix(p)) for p in ("/[!_.]*", "/part-*"))
-    return file_system.isFile(location) or len(visible) > len(parts)
+    others = location.suffix(f"/{_OTHER_NAMES}")
+    return file_system.isFile(location) or len(file_system.globStatus(others)) > 0
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -90,6 +90,24 @@ def test_a_table_is_replaced_but_other_files_never_are(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("name", ["a", "p", "plan", "pa", "page", "par", "park", "part", "parts"])
+def test_names_that_resemble_part_files_still_protect_a_folder(spark, tmp_path, name):
+    for own in ("part-00000.csv", "_SUCCESS", ".hidden"):
+        (tmp_path / own).touch()
+    assert not folders.holds_other_files(spark, str(tmp_path))
+    (tmp_path / name).touch()
+    assert folders.holds_other_files(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["lists[2024]", "{a,b}", "all*"])
+def test_a_folder_with_wildcards_in_its_name_is_protected_too(spark, tmp_path, name):
+    (tmp_path / name).mkdir()
+    (tmp_path / name / "notes.txt").touch()
+    with pytest.raises(ValueError, match="wildcards"):
+        write_files(spark.range(1), tmp_path / name)
+    assert (tmp_path / name / "notes.txt").exists()
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(folders.SHARED_FOLDER_SETTING))
     assert all(str(shared) in file for file in materialize(spark.range(3), "test").inputFiles())

@@ -7,8 +7,9 @@ shingle sets. No bucket is capped, and none is expanded into all its pairs:
 2. Each member of a bucket is compared with the bucket's pivot, its most central member. That
    connects a crowd of near copies with work in proportion to its size.
 3. The members of a pivot's buckets are its neighbourhood. Where that still spans several
-   components, a member is set aside if too few of its shingles occur in any other component. That
-   settles crowds that merely share a passage.
+   components, a member is set aside if too few of its shingles occur in any other component, or
+   if all possible partners have too many shingles of their own. That settles crowds that merely
+   share a passage, and pairs of crowds that just miss the threshold.
 4. What remains of a neighbourhood is compared exactly, in tiles of bounded size, which return only
    the links that join components.
 
@@ -32,6 +33,7 @@ from placetally.llm.components import connected_components, follow
 from placetally.llm.shingles import HASHES, SKETCH, Similarity
 from placetally.operators.lookup import Lookup
 from placetally.operators.skew import measure_groups
+from placetally.operators.topk import first_rows
 from placetally.sources.files import Keep, materialize, scratch_tables
 
 # Each side of a tile holds about this many shingles.
@@ -199,12 +201,46 @@ def _linkable_sets(texts: DataFrame, similarity: Similarity, keep: Keep) -> Data
     )
 
 
+def _within_reach(
+    unsettled: DataFrame, sets: DataFrame, similarity: Similarity, keep: Keep
+) -> DataFrame:
+    """The members that may link within their neighbourhood, with their ``load`` of shingles.
+
+    A partner's private shingles, which no other component has, only enlarge the union. So each
+    member is tried against the best partner imaginable: one with all its shareable shingles, and as
+    few private ones as any member of the neighbourhood's other components.
+    """
+    load, private = F.col("load"), F.col("private")
+    sizes = sets.select("node", "n_shingles", F.size("shingles").cast("long").alias("load"))
+    members = unsettled.join(broadcast_if_small(sizes), "node")
+    fewest = members.groupBy("pivot", "component").agg(
+        F.min(F.col("n_shingles") - load).alias("private")
+    )
+    # A member of the component with the fewest is tried against the runner-up.
+    bounds = keep(
+        first_rows(fewest, ["pivot"], [private, "component"], 2)
+        .groupBy("pivot")
+        .agg(
+            F.min_by("component", "position").alias("leanest"),
+            F.min(private).alias("fewest"),
+            F.min(F.when(F.col("position") == 2, private)).alias("runner_up"),
+        )
+    )
+    is_leanest = F.col("component") == F.col("leanest")
+    partner = load + F.when(is_leanest, F.col("runner_up")).otherwise(F.col("fewest"))
+    return (
+        Lookup(bounds, ["pivot"])
+        .join(members, "inner")
+        .where(similarity.links(load, F.col("n_shingles"), partner))
+        .select(*unsettled.columns, load)
+    )
+
+
 def _links_in_tiles(
     unsettled: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int, keep: Keep
 ) -> DataFrame:
     """Compare each neighbourhood with its probes: the members outside its largest component."""
-    loads = sets.select("node", F.size("shingles").alias("load"))
-    members = keep(unsettled.join(broadcast_if_small(loads), "node"))
+    members = keep(_within_reach(unsettled, sets, similarity, keep))
     largest = F.max(F.struct("load", "component"))
     grids = keep(
         members.groupBy("pivot", "component")

@@ -69,6 +69,38 @@ def test_texts_that_only_share_a_passage_never_reach_the_tiles(spark, monkeypatc
     assert unsettled > 150 and compared == 0
 
 
+def two_crowds(own_words: int) -> list[str]:
+    """Near copies of two texts with 160 words in common, each copy with one more of its own."""
+    common = " ".join(f"c{word}" for word in range(160))
+    endings = [" ".join(f"{name}{word}" for word in range(own_words - 1)) for name in "ab"]
+    return [f"{common} {endings[number % 2]} {number}" for number in range(120)]
+
+
+def test_two_crowds_that_just_miss_the_limit_never_reach_the_tiles(spark, monkeypatch):
+    counts, within_reach = [], near_duplicates._within_reach
+
+    def counting(unsettled, sets, *more):
+        members = within_reach(unsettled, sets, *more)
+        counts.append((sets.count(), members.count()))
+        return members
+
+    monkeypatch.setattr(near_duplicates, "_within_reach", counting)
+    groups = near_duplicate_groups(documents(spark, two_crowds(21)), Similarity(1))
+    assert by_id(groups, "component_id") == [0, 1] * 60
+    ((linkable, compared),) = counts
+    assert linkable > 100 and compared == 0
+
+
+def test_one_pair_right_at_the_limit_joins_two_crowds(spark):
+    crowds = two_crowds(21)
+    texts = [*crowds, *(text.rpartition(" ")[0] for text in crowds[:2])]
+    random.Random(0).shuffle(texts)
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(1))
+    expected = brute_force(texts, 1)
+    assert by_id(groups, "n_shingles", "component_id", "kept") == expected
+    assert {component for _, component, _ in expected} == {0}
+
+
 def test_null_and_reused_ids_are_grouped_by_text(spark):
     rows = [(None, "a"), (5, "a"), (5, "a"), (5, "b"), (7, "B"), (None, "c"), (None, None)]
     docs = frame(spark, [(*row, None, None, None) for row in rows], DOCUMENTS)

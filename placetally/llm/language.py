@@ -52,7 +52,7 @@ class LanguageModel:
         self._phrase_bits = np.log2([len(sample) for sample in samples.values()]) + _LENGTH_BITS
         for sample in samples.values():
             self._counters.append(PhraseCounter(sample))
-            if sum(counter.table.nbytes for counter in self._counters) > MAX_MODEL_BYTES:
+            if sum(counter.table_bytes for counter in self._counters) > MAX_MODEL_BYTES:
                 raise ValueError("The model is too large to send to tasks; lower sample_bytes")
 
     def predict(self, texts: pa.Array) -> pa.Array:

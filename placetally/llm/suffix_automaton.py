@@ -1,5 +1,7 @@
 """Parsing texts into the longest phrases that a sample text contains."""
 
+from functools import cached_property
+
 import numpy as np
 
 # This byte fills up the end of a passage, and costs nothing.
@@ -9,8 +11,8 @@ PADDING = 0
 class PhraseCounter:
     """The suffix automaton of a sample, which accepts exactly the sample's substrings.
 
-    It is stored as a table of states and symbols in which every dead end leads on as the start
-    state would. Counting phrases is then one lookup for each byte.
+    Only its edges travel to the tasks. Each task spreads them into a table, which is several times
+    as large, so that counting phrases is one lookup for each byte.
     """
 
     def __init__(self, sample: bytes):
@@ -18,18 +20,27 @@ class PhraseCounter:
         alphabet = sorted(set(sample) - {PADDING})
         self._symbols = np.ones(256, np.int32)
         self._symbols[[PADDING, *alphabet]] = [0, *range(2, len(alphabet) + 2)]
-        width = len(alphabet) + 2
 
-        # An entry is twice the place of the next state's row, plus 1 if a phrase starts.
         moves = _suffix_automaton(sample)
         edges = [(state, *edge) for state, own in enumerate(moves) for edge in own.items()]
-        states, letters, targets = np.array(edges, np.int64).reshape(-1, 3).T
-        table = np.zeros((len(moves), width), np.int32)
-        table[states, self._symbols[letters]] = 2 * width * targets
-        table[0] += 1
-        table = np.where(table == 0, table[0], table)
+        self._edges = np.array(edges, np.int32).reshape(-1, 3)
+        self._states, self._width = len(moves), len(alphabet) + 2
+        self.table_bytes = self._states * self._width * self._edges.itemsize
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """A row of symbols for each state, in which a dead end leads on as the start state would.
+
+        An entry is twice the place of the next state's row, plus 1 if a phrase starts.
+        """
+        states, letters, targets = self._edges.T
+        symbols, entries = self._symbols[letters], 2 * self._width * targets + (states == 0)
+        start = np.ones(self._width, np.int32)
+        start[symbols[states == 0]] = entries[states == 0]
+        table = np.tile(start, (self._states, 1))
+        table[states, symbols] = entries
         table[:, 0] = 0
-        self.table = table.ravel()
+        return table.ravel()
 
     def count(self, passages: np.ndarray) -> np.ndarray:
         """The phrases in each column of bytes. A byte that the sample lacks is one phrase."""

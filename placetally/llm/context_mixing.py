@@ -6,30 +6,29 @@ weights, gated by the place in the word. An adaptive probability map then correc
 such predictions have turned out so far. Mixer and map start afresh for every text and learn from it
 as they go, always from bytes that have already been paid for.
 
-Half a byte is looked up at a time. A context has a slot of 16 cells, one for each value of the next
-four bits, and a cell holds the four log-odds along that value's path. Their signs are chosen so
+A byte is looked up at a time, and gives the log-odds of its eight bits. Their signs are chosen so
 that positive means right, which leaves the bits themselves out of all further arithmetic.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from placetally.llm import batches
-
-SLOT_CELLS = 16
+from placetally.llm.context_table import STEP, Table, run_starts
 
 _ORDERS = (2, 3, 5)
 _HISTORY_BYTES = 8
 
-# An odd multiplier for each predictor's hash.
-_HASH_KEYS = np.random.default_rng(0).integers(0, 2**64, (len(_ORDERS) + 1, 1), np.uint64) | 1
+PREDICTORS = len(_ORDERS) + 1
 
-# Log-odds are stored in bytes, in steps of this size.
-_STEP = 1 / 16
+# An odd multiplier for each predictor's hash.
+_HASH_KEYS = np.random.default_rng(0).integers(0, 2**64, (PREDICTORS, 1), np.uint64) | 1
 
-# The count that both values of a bit have before any text is seen.
-_PRIOR_COUNT = 0.3
+# By a context's length, what overwrites the older history with 0xFF, a byte that UTF-8 never uses.
+_FORGOTTEN = np.array([(2**64 - 1) >> 8 * n for n in range(_HISTORY_BYTES + 1)], np.uint64)
 
 # The gates are a word's first byte, its next four, and the rest. Each starts with these weights.
 _GATE_BY_PLACE = np.array([0, 1, 1, 1, 1, 2, 2, 2], np.uint8)
@@ -66,48 +65,52 @@ class _Stream:
         place = np.arange(size, dtype=np.int32) - np.repeat(starts, np.diff(starts, append=size))
         self.place_in_word = np.minimum(place, _HISTORY_BYTES - 1).astype(np.uint8)
 
-        # What each byte value changes in a context's hash to reach the cells of its two halves.
-        byte = np.arange(256, dtype=np.uint64)
-        self._paths = byte >> 4 | (byte + SLOT_CELLS) << 32
-
-    def cells(self, places: np.ndarray, table_cells: int) -> np.ndarray:
-        """For each row of ``places`` and each predictor, the two cells of every byte."""
+    def keys(self, places: np.ndarray) -> np.ndarray:
+        """For each row of ``places`` and each predictor, the key of every byte in its context."""
         history = self._history.take(places - _HISTORY_BYTES)
         word_bytes = self.place_in_word.take(places) + 1
-        cells = np.empty((len(places), len(_HASH_KEYS), places.shape[1]), np.uint64)
+        keys = np.empty((len(places), PREDICTORS, places.shape[1]), np.uint64)
         for predictor, order in enumerate([*_ORDERS, word_bytes]):
-            np.right_shift(history, 8 * (_HISTORY_BYTES - order), out=cells[:, predictor])
-        cells *= _HASH_KEYS
-        cells >>= 65 - table_cells.bit_length()
-        cells *= 2**32 + 1
-        cells ^= self._paths.take(self._data.take(places))[:, None]
-        return cells.view("<u4")
-
-
-def add_counts(counts: np.ndarray, texts: pa.Array) -> None:
-    """Count every half byte of ``texts`` in the cells of its contexts."""
-    stream = _Stream(texts)
-    places = np.flatnonzero(stream.is_text)
-    for first in range(0, len(places), _CACHED_BYTES):
-        cells = stream.cells(places[None, first : first + _CACHED_BYTES], len(counts))
-        np.add.at(counts, cells.ravel(), counts.dtype.type(1))
-
-
-def log_odds(counts: np.ndarray) -> np.ndarray:
-    """Turn the counts of whole slots into cells of four log-odds, packed into 32 bits each."""
-    packed, branches = np.zeros(len(counts), np.uint32), counts.astype(np.float32)
-    for depth in range(4):
-        zeros, ones = branches[0::2], branches[1::2]
-        odds = np.log((zeros + _PRIOR_COUNT) / (ones + _PRIOR_COUNT))
-        steps = np.rint(odds / _STEP).clip(-127, 127).astype(np.int8)
-        signed = np.column_stack([steps, -steps]).view(np.uint8)
-        packed = packed << 8 | signed.repeat(1 << depth)
-        branches = zeros + ones
-    return packed
-
-
-def code_lengths(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bits that each text costs under a table of ``log_odds``, and its number of bytes.
+            np.bitwise_or(history, _FORGOTTEN.take(order), out=keys[:, predictor])
+        keys *= _HASH_KEYS
+        keys &= ~np.uint64(255)
+        keys |= self._data.take(places).astype(np.uint64)[:, None]
+        return keys.view(np.int64)
+
+    def all_keys(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Piece by piece, the places of all bytes and each predictor's keys for them."""
+        places = np.flatnonzero(self.is_text)
+        for first in range(0, len(places), _CACHED_BYTES):
+            piece = places[first : first + _CACHED_BYTES]
+            yield piece, self.keys(piece[None])[0]
+
+
+def count_keys(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each predictor, the sorted distinct keys of all bytes of ``texts``, and their counts."""
+    counted = []
+    for pieces in zip(*(keys for _, keys in _Stream(texts).all_keys())):
+        keys = np.concatenate(pieces)
+        keys.sort()
+        starts = run_starts(keys)
+        counted.append((keys[starts], np.diff(starts, append=len(keys))))
+    return counted
+
+
+def missing_keys(table: Table, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and one of its keys that has no entry in ``table``."""
+    stream, found = _Stream(texts), []
+    for places, keys in stream.all_keys():
+        missing = table.missing(keys.ravel())
+        rows = np.searchsorted(stream.offsets, places[missing % len(places)], "right") - 1
+        found.append((rows, keys.take(missing)))
+    rows, keys = map(np.concatenate, zip(*found))
+    order = np.lexsort((keys, rows))
+    distinct = order[np.union1d(run_starts(rows[order]), run_starts(keys[order]))]
+    return rows[distinct], keys[distinct]
+
+
+def code_lengths(table: Table, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bits that each text costs under the odds in ``table``, and its number of bytes.
 
     A set of weights sees only the bytes that its gate lets through, so the gates run one by one.
     """
@@ -118,9 +121,7 @@ def code_lengths(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.nda
     return bits, np.diff(stream.offsets) - _HISTORY_BYTES
 
 
-def _gate_bits(
-    table: np.ndarray, stream: _Stream, places: np.ndarray, weights: tuple
-) -> np.ndarray:
+def _gate_bits(table: Table, stream: _Stream, places: np.ndarray, weights: tuple) -> np.ndarray:
     """What the bytes at ``places`` cost each text. The texts advance side by side in blocks."""
     offsets = np.searchsorted(places, stream.offsets)
     lengths = np.diff(offsets)
@@ -133,10 +134,10 @@ def _gate_bits(
         for first in range(0, active, _CACHED_BYTES // width):
             lanes = slice(first, min(first + _CACHED_BYTES // width, active))
             block = starts[lanes] + np.arange(done, done + width)
-            inputs = table.take(stream.cells(places.take(block, mode="clip"), len(table)))
+            inputs = table.odds(stream.keys(places.take(block, mode="clip")))
             if (beyond := block >= ends[lanes]).any():
                 # Without inputs a bit is a toss-up that teaches nothing. Its cost of 1 is refunded.
-                inputs.view(np.uint64)[:] *= ~beyond[:, None]
+                inputs *= ~beyond[:, None]
                 bits[order[lanes]] -= 8 * beyond.sum(axis=1)
             levels = mixer.predict_and_learn(lanes, inputs.view(np.int8))
             bits[order[lanes]] += probability_map.charge_and_learn(lanes, levels)
@@ -155,8 +156,8 @@ class _Mixer:
         """Mix a block into signed levels of confidence, then take an AdaGrad step on its loss."""
         weights, squares = self._weights[lanes], self._squares[lanes]
         inputs, limit = inputs.astype(np.float32), _LEVELS * _LEVEL_STEP
-        odds = np.matmul(weights * _STEP, inputs).clip(-limit, limit)
-        gradient = np.matmul(_STEP / (1 + np.exp(odds)), inputs.swapaxes(1, 2))
+        odds = np.matmul(weights * STEP, inputs).clip(-limit, limit)
+        gradient = np.matmul(STEP / (1 + np.exp(odds)), inputs.swapaxes(1, 2))
         squares += gradient**2
         weights += _LEARNING_RATE * gradient / np.sqrt(squares)
         return np.rint(odds[:, 0] * (1 / _LEVEL_STEP)).astype(np.intp)

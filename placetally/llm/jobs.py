@@ -148,8 +148,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir).select("doc_id", is_held_out, "text")
     training = docs.where(~F.col("held_out"))
     baseline = unigrams.train_unigram_model(training)
-    mixed = lm_scoring.text_scores(lm_scoring.train_context_model(training))
-    return unigrams.score_unigrams(docs.withColumn("mixed", mixed), baseline).select(
+    mixed = lm_scoring.with_scores(docs, lm_scoring.train_context_model(training), "mixed")
+    return unigrams.score_unigrams(mixed, baseline).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -1,123 +1,194 @@
 """Scoring documents by how well a context-mixing model of the corpus predicts them.
 
-The predictors' counts cover every byte of every training text. Each task counts into its own hashed
-table, and Spark adds the tables up page by page. The finished table has a fixed size, so it can be
-broadcast whatever the size of the corpus, and scoring needs no shuffle.
+The predictors' counts cover every byte of every training text, and each context has its own. They
+grow with the corpus, so they stay in a table. Its most frequent entries, a bounded number, are sent
+to the tasks. If that is all of them, scoring needs no shuffle. Otherwise each text is first joined
+to the further entries that it needs, and gets the very same score.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from placetally.llm import context_mixing
-from placetally.llm.batches import as_struct, bound_batches, chunked, chunks
-from placetally.llm.columns import whole_text, with_fields
-
-# The table has 2**SLOT_BITS slots of 64 bytes.
+from placetally.llm.batches import as_struct, bound_batches, chunked, chunks, utf8_bytes
+from placetally.llm.columns import unused_name, whole_text, with_fields
+from placetally.llm.context_table import Table, Tally, log_odds, run_starts
+from placetally.llm.unigrams import frequent_floor
+from placetally.operators.skew import measure_groups
+from placetally.sources.files import materialize
+
+# The broadcast takes at most 2**SLOT_BITS slots of 64 bytes: two entries and their shortcuts.
 SLOT_BITS = 20
 MAX_SLOT_BITS = 24
+_SLOT_ENTRIES = 2
 
-_PAGES = 512
-_PAGE_SCHEMA = "page int, team int, counts binary"
-
-# Pages are first added up for teams of this many tasks, so that no group grows with the corpus.
-_TEAM_TASKS = 512
+# Counts are added up in pages, which are ranges of keys. There is a page for this much text or
+# less, so that no page grows with the corpus.
+_PAGE_TEXT_BYTES = 1 << 20
+_MIN_PAGE_BITS = 11
+_PAGE_SCHEMA = "page long, keys binary, counts binary"
 
-# A task hands its table on after this much text, long before a 32-bit count can overflow.
-_FLUSH_BYTES = 256 << 20
+# A task hands a predictor's counts on when it holds this many, which bounds its memory.
+_FLUSH_ENTRIES = 2 << 20
+_BATCH_ENTRIES = 1 << 17
 
 _RESULT = pa.struct({"log10_probability": pa.float64(), "bits_per_byte": pa.float64()})
 
 
-def train_context_model(docs: DataFrame, slot_bits: int = SLOT_BITS) -> Broadcast:
-    """Count the contexts of all texts and broadcast their table of log-odds.
+@dataclass(frozen=True)
+class ContextModel:
+    """A broadcast ``Table``, and the stored ``(key, odds, count)`` that it has no room for."""
+
+    frequent: Broadcast
+    rare: DataFrame | None
 
-    A null text counts as empty, and repeated rows count each time. Without any rows, the model
-    spends eight bits on every byte.
-    """
-    if not math.log2(_PAGES) <= slot_bits <= MAX_SLOT_BITS:
-        raise ValueError(f"slot_bits must be between {math.log2(_PAGES):.0f} and {MAX_SLOT_BITS}")
-    page_cells = (context_mixing.SLOT_CELLS << slot_bits) // _PAGES
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        team = TaskContext.get().partitionId() // _TEAM_TASKS
-        counts, pending = np.zeros((_PAGES, page_cells), np.uint32), 0
-        for texts in (batch[0][rows] for batch in batches for rows in chunks(batch[0])):
-            context_mixing.add_counts(counts.ravel(), texts)
-            if (pending := pending + texts.nbytes) >= _FLUSH_BYTES:
-                yield _page_rows(dict(enumerate(counts)), team)
-                counts[:], pending = 0, 0
-        if pending:
-            yield _page_rows(dict(enumerate(counts)), team)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(page_cells, np.int64)
-        for batch in batches:
-            for packed in batch["counts"].to_pylist():
-                _add_page(total, packed)
-        yield _page_rows({batch["page"][0].as_py(): total}, team=0)
 
+def count_contexts(docs: DataFrame) -> DataFrame:
+    """One ``(key, odds, count)`` for every byte value that follows a context in any text."""
     bound_batches(docs.sparkSession)
-    pages = (
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(count, _PAGE_SCHEMA)
-        .groupBy("page", "team")
-        .applyInArrow(add_up, _PAGE_SCHEMA)
-        .groupBy("page")
-        .applyInArrow(add_up, _PAGE_SCHEMA)
+    texts = docs.select(whole_text().alias("text"))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    page_bits = max((text_bytes // _PAGE_TEXT_BYTES).bit_length(), _MIN_PAGE_BITS)
+    return (
+        texts.mapInArrow(partial(_count, page_bits, _FLUSH_ENTRIES), _PAGE_SCHEMA)
+        .repartition("page")
+        .sortWithinPartitions("page")
+        .mapInArrow(_add_up, "key long, odds long, count long")
     )
-    table = np.zeros((_PAGES, page_cells), np.uint32)
-    for row in pages.collect():
-        total = np.zeros(page_cells, np.int64)
-        _add_page(total, row.counts)
-        table[row.page] = context_mixing.log_odds(total)
-    return docs.sparkSession.sparkContext.broadcast(table.ravel())
 
 
-def score_documents(docs: DataFrame, model: Broadcast) -> DataFrame:
+def train_context_model(docs: DataFrame, slot_bits: int = SLOT_BITS) -> ContextModel:
+    """Count and store the contexts of all texts. ``slot_bits`` has no influence on any score.
+
+    A null text counts as empty, and repeated rows count each time. Without any rows, the model
+    spends eight bits on every byte.
+    """
+    if not 0 <= slot_bits <= MAX_SLOT_BITS:
+        raise ValueError(f"slot_bits must be between 0 and {MAX_SLOT_BITS}")
+    entries = materialize(count_contexts(docs), "contexts")
+    floor = frequent_floor(entries, _SLOT_ENTRIES << slot_bits)
+    is_frequent = F.col("count") >= floor
+    table = Table(*(column.to_numpy() for column in entries.where(is_frequent).toArrow().columns))
+    frequent = docs.sparkSession.sparkContext.broadcast(table)
+    return ContextModel(frequent, entries.where(~is_frequent) if floor > 1 else None)
+
+
+def score_documents(docs: DataFrame, model: ContextModel) -> DataFrame:
     """Add the ``log10_probability`` of each whole text and its ``bits_per_byte``.
 
     The model reads a text's words with A to Z in lower case, a space after each, and an end mark;
     a null or empty text is the end mark alone. Rows don't influence each other, so equal texts get
-    equal scores, whatever their ids.
+    equal scores, whatever their ids. ``docs`` may be read twice, and must give the same rows.
     """
-    return with_fields(docs, text_scores(model))
+    name = unused_name(docs)
+    return with_fields(with_scores(docs, model, name), F.col(name)).drop(name)
 
 
-def text_scores(model: Broadcast) -> Column:
-    """The two columns of ``score_documents`` as a struct."""
+def with_scores(docs: DataFrame, model: ContextModel, name: str) -> DataFrame:
+    """Add the two columns of ``score_documents`` as the struct ``name``."""
+    frequent = model.frequent
 
-    def score(texts: pa.Array) -> pa.Array:
-        bits, lengths = context_mixing.code_lengths(model.value, texts)
+    def score(texts: pa.Array, *fetched: pa.Array) -> pa.Array:
+        table = frequent.value
+        for entries in fetched:
+            table = table.extended(*(field.to_numpy() for field in entries.flatten().flatten()))
+        bits, lengths = context_mixing.code_lengths(table, texts)
         return as_struct(_RESULT, -bits * math.log10(2), bits / lengths)
 
-    return chunked(score, _RESULT)(whole_text())
+    scores = chunked(score, _RESULT)
+    if model.rare is None:
+        return docs.withColumn(name, scores(whole_text()))
+    # Rows with the same hash share their entries, which changes no score. The id spreads copies.
+    identity = F.xxhash64(whole_text(), *({"doc_id"} & set(docs.columns)))
+    owner, entries = unused_name(docs, f"{name}_owner"), unused_name(docs, f"{name}_entries")
+    return (
+        docs.withColumn(owner, identity)
+        .join(_rare_entries(docs, identity, model).toDF(owner, entries), owner, "left")
+        .withColumn(name, scores(whole_text(), F.col(entries)))
+        .drop(owner, entries)
+    )
 
 
-def _page_rows(pages: dict[int, np.ndarray], team: int) -> pa.RecordBatch:
-    columns = {
-        "page": pa.array(list(pages), pa.int32()),
-        "team": pa.array([team] * len(pages), pa.int32()),
-        "counts": pa.array(map(_packed, pages.values()), pa.binary()),
-    }
-    return pa.record_batch(columns)
+def _rare_entries(docs: DataFrame, identity: Column, model: ContextModel) -> DataFrame:
+    """By ``identity``, the stored entries nearest to those keys that the broadcast lacks."""
+    frequent = model.frequent
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            rows, keys = context_mixing.missing_keys(frequent.value, chunk["text"])
+            yield pa.record_batch({"owner": chunk["owner"].take(rows), "key": keys})
 
-def _packed(counts: np.ndarray) -> bytes:
-    """A bit for each cell, a byte for each used one, and 64 bits for each count from 255 up."""
-    used = counts > 0
-    values = counts[used]
-    small, large = np.minimum(values, 255).astype(np.uint8), values[values >= 255].astype("<i8")
-    return b"".join([np.packbits(used), small, large])
+    texts = docs.select(identity.alias("owner"), whole_text().alias("text"))
+    context = F.shiftright("key", 8).alias("context")
+    asked = materialize(texts.mapInArrow(ask, "owner long, key long"), "asked").select("*", context)
+    stored = model.rare.groupBy(context).agg(F.collect_list(F.struct("key", "odds")).alias("seen"))
+    by_distance = F.transform(
+        "seen", lambda entry: F.struct(entry["key"].bitwiseXOR(F.col("key")), entry.alias("entry"))
+    )
+    return (
+        measure_groups(asked, "context")
+        .join(asked, stored, "inner")
+        .groupBy("owner")
+        .agg(F.collect_set(F.array_min(by_distance)["entry"]))
+    )
 
 
-def _add_page(total: np.ndarray, packed: bytes) -> None:
-    data, start = np.frombuffer(packed, np.uint8), len(total) // 8
-    cells = np.flatnonzero(np.unpackbits(data[:start]).view(bool))
-    values = data[start : start + len(cells)].astype(np.int64)
-    values[values == 255] = data[start + len(cells) :].view("<i8")
-    total[cells] += values
+def _count(
+    page_bits: int, flush_entries: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tallies = [Tally() for _ in range(context_mixing.PREDICTORS)]
+    for texts in (batch[0][rows] for batch in batches for rows in chunks(batch[0])):
+        for tally, counted in zip(tallies, context_mixing.count_keys(texts), strict=True):
+            tally.add(*counted)
+            if len(tally) >= flush_entries:
+                yield from _page_rows(*tally.pop(), page_bits)
+    for tally in tallies:
+        yield from _page_rows(*tally.pop(), page_bits)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn counts that arrive in page order into entries. A batch's last page may yet continue."""
+    tally, open_page = Tally(), None
+    for batch in filter(len, batches):
+        pages = batch["page"].to_numpy()
+        last = int(np.searchsorted(pages, pages[-1]))
+        if pages[-1] != open_page:
+            tally.add(*_unpacked(batch[:last]))
+            yield from _entry_rows(*tally.pop())
+        tally.add(*_unpacked(batch[last:]))
+        open_page = pages[-1]
+    yield from _entry_rows(*tally.pop())
+
+
+def _page_rows(keys: np.ndarray, counts: np.ndarray, page_bits: int) -> Iterator[pa.RecordBatch]:
+    for part in _parts(keys, counts):
+        pages = part[0] >> (64 - page_bits)
+        starts = run_starts(pages)
+        offsets = pa.py_buffer(8 * np.append(starts, len(pages)).astype(np.int32))
+        packed = (
+            pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values)])
+            for values in part
+        )
+        yield pa.record_batch([pages[starts], *packed], ["page", "keys", "counts"])
+
+
+def _unpacked(pages: pa.RecordBatch) -> list[np.ndarray]:
+    return [utf8_bytes(pages[name])[0].view(np.int64) for name in ("keys", "counts")]
+
+
+def _entry_rows(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for part in _parts(keys, log_odds(keys, counts), counts):
+        yield pa.record_batch(part, ["key", "odds", "count"])
+
+
+def _parts(*columns: np.ndarray) -> Iterator[list[np.ndarray]]:
+    for first in range(0, len(columns[0]), _BATCH_ENTRIES):
+        yield [column[first : first + _BATCH_ENTRIES] for column in columns]

@@ -73,7 +73,7 @@ def score_unigrams(
     A token that was seen ``c`` times has probability ``(c + 0.5) / (tokens + 0.5 * (types + 1))``.
     A null text is empty. Every row keeps its own result, even if its id is null or repeated.
     """
-    floor = _frequent_floor(model.counts, max_frequent_words)
+    floor = frequent_floor(model.counts, max_frequent_words)
     is_frequent = (F.col("count") >= floor) & (F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
     frequent = docs.sparkSession.sparkContext.broadcast(
         model.counts.where(is_frequent).toArrow().combine_chunks()
@@ -117,7 +117,7 @@ def _count(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(counted.flatten(), ["word", "count"])
 
 
-def _frequent_floor(counts: DataFrame, max_words: int) -> int:
+def frequent_floor(counts: DataFrame, max_words: int) -> int:
     """The least power of two that at most ``max_words`` counts reach."""
     magnitude = (F.length(F.bin("count")) - 1).alias("magnitude")
     histogram = sorted(counts.groupBy(magnitude).count().collect(), reverse=True)

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from placetally.llm import context_mixing, jobs, lm_scoring, unigrams
-from tests.helpers import as_if_large, plan_of
+from placetally.llm import batches, context_mixing, context_table, jobs, lm_scoring, unigrams
+from tests.helpers import as_if_large, plan_of, setting
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, sample_table
 
 SLOT_BITS = 14
@@ -27,13 +27,33 @@ def unigram_scores(texts: list, training: list) -> list[tuple]:
     ]
 
 
-def table_of(texts: list[str]) -> np.ndarray:
-    counts = np.zeros(context_mixing.SLOT_CELLS << SLOT_BITS, np.uint32)
-    context_mixing.add_counts(counts, pa.array(texts))
-    return context_mixing.log_odds(counts)
+def entries_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    pieces = [keys.ravel() for _, keys in context_mixing._Stream(pa.array(texts)).all_keys()]
+    keys, counts = np.unique(np.concatenate(pieces), return_counts=True)
+    return keys, context_table.log_odds(keys, counts), counts
 
 
-def bits_of(table: np.ndarray, texts: list[str]) -> np.ndarray:
+def table_of(texts: list[str]) -> context_table.Table:
+    return context_table.Table(*entries_of(texts))
+
+
+def bits_in_context(text: str) -> list[tuple]:
+    """``(predictor, context, bit's place, byte down to that bit)``, for every bit that is read."""
+    data = ("\t" * 8 + "".join(f"{word} " for word in lower_words(text)) + "\n").encode()
+
+    def context(order: int | str, at: int) -> bytes:
+        word_start = max(data.rfind(b" ", 0, at), 7, at - 8)
+        return data[word_start if order == "word" else at - order : at]
+
+    return [
+        (order, context(order, at), bit, data[at] >> bit)
+        for order in (2, 3, 5, "word")
+        for at in range(8, len(data))
+        for bit in range(8)
+    ]
+
+
+def bits_of(table: context_table.Table, texts: list[str]) -> np.ndarray:
     return context_mixing.code_lengths(table, pa.array(texts))[0]
 
 
@@ -47,16 +67,45 @@ def test_unigrams_match_brute_force_for_frequent_rare_and_unknown_words(spark, t
 
 
 def test_tables_added_up_across_tasks_equal_one_count_of_everything(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "_TEAM_TASKS", 2)
-    monkeypatch.setattr(lm_scoring, "_FLUSH_BYTES", 50_000)
+    monkeypatch.setattr(lm_scoring, "_PAGE_TEXT_BYTES", 100)
+    monkeypatch.setattr(lm_scoring, "_FLUSH_ENTRIES", 1000)
     texts = TRAINING + ODD_TEXTS
-    model = lm_scoring.train_context_model(documents(spark, texts).repartition(4), SLOT_BITS)
-    assert (model.value == table_of([text or "" for text in texts])).all()
+    with setting(spark, batches.BATCH_BYTES_SETTING, "2000"):
+        entries = lm_scoring.count_contexts(documents(spark, texts).repartition(4)).collect()
+    assert sorted(entries) == list(zip(*entries_of([text or "" for text in texts])))
+
+
+def test_every_bit_is_predicted_from_the_counts_of_its_own_context_alone():
+    training = [*TRAINING[:5], "\0" * 9 + " a\0b ab é"]
+    table = table_of(training)
+    counts = Counter(bit for text in training for bit in bits_in_context(text))
+    for text in [training[0], training[-1], prose(99), prose(98, lang="bb"), prose(97, lang="cc")]:
+        expected = [
+            round(16 * math.log((counts[*at, path] + 0.3) / (counts[*at, path ^ 1] + 0.3)))
+            for *at, path in bits_in_context(text)
+        ]
+        ((_, keys),) = context_mixing._Stream(pa.array([text])).all_keys()
+        assert (table.odds(keys).view(np.int8).ravel() == np.clip(expected, -127, 127)).all()
+
+
+def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark):
+    texts = [*ODD_TEXTS, *TRAINING[:3], TRAINING[0], prose(99), prose(98, lang="bb")]
+
+    def scores(slot_bits: int) -> list[float]:
+        model = lm_scoring.train_context_model(documents(spark, TRAINING), slot_bits)
+        return by_id(lm_scoring.score_documents(documents(spark, texts), model), "bits_per_byte")
+
+    with as_if_large(spark):
+        joined = scores(9)
+    assert joined == pytest.approx(scores(lm_scoring.SLOT_BITS), rel=1e-12)
 
 
-def test_the_paths_through_a_slot_have_probabilities_that_add_up_to_one():
-    counts = np.random.default_rng(0).integers(0, 50, 10 * context_mixing.SLOT_CELLS)
-    odds = context_mixing.log_odds(counts).view(np.int8).reshape(10, -1, 4) / 16
+def test_the_paths_through_a_context_have_probabilities_that_add_up_to_one():
+    counts = np.zeros(10 * 256, np.int64)
+    counts.reshape(10, -1)[:, 96:112] = np.random.default_rng(0).integers(0, 50, (10, 16))
+    keys = np.flatnonzero(counts)
+    table = context_table.Table(keys, context_table.log_odds(keys, counts[keys]), counts[keys])
+    odds = table.odds(np.arange(len(counts))).view(np.int8).reshape(10, -1, 8) / 16
     probabilities = (1 / (1 + np.exp(-odds))).prod(axis=2)
     assert probabilities.sum(axis=1) == pytest.approx(1)
     shares = counts.reshape(10, -1) / counts.reshape(10, -1).sum(axis=1, keepdims=True)
@@ -120,15 +169,16 @@ def test_job_learns_only_from_the_training_folds_and_predicts_the_rest(spark, sm
     assert bits < 8 * len(zlib.compress(unseen.encode(), 9))
 
 
-def test_both_models_score_in_one_python_worker(spark, monkeypatch):
+@pytest.mark.parametrize("slot_bits", [SLOT_BITS, 9])
+def test_both_models_score_in_one_python_worker(spark, monkeypatch, slot_bits):
     docs, plans, materialize = documents(spark, TRAINING), [], unigrams.materialize
     baseline = unigrams.train_unigram_model(docs)
-    mixed = lm_scoring.text_scores(lm_scoring.train_context_model(docs, SLOT_BITS))
+    mixed = lm_scoring.with_scores(docs, lm_scoring.train_context_model(docs, slot_bits), "mixed")
 
     def noting_the_plan(rows, label):
         plans.append(plan_of(rows))
         return materialize(rows, label)
 
     monkeypatch.setattr(unigrams, "materialize", noting_the_plan)
-    unigrams.score_unigrams(docs.withColumn("mixed", mixed), baseline)
+    unigrams.score_unigrams(mixed, baseline)
     assert [plan.count("ArrowEvalPython") for plan in plans] == [1]

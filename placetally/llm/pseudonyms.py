@@ -28,16 +28,26 @@ _MONTHS = (
 )
 _SHORT_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 
-# The patterns of dates, by Spark's format for reading and writing them.
+# The patterns of dates, by Spark's format for reading and writing them. The first format that
+# reads a valid date counts, so the month comes first wherever slashes leave a choice.
 _DATES = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "yyyy/M/d": r"\d{4}/\d\d?/\d\d?",
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+    "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
+    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
     "d MMMM yyyy": rf"\d\d? (?:{_MONTHS}) \d{{4}}",
     "d MMM yyyy": rf"\d\d? (?:{_SHORT_MONTHS}) \d{{4}}",
     "MMMM d, yyyy": rf"(?:{_MONTHS}) \d\d?, \d{{4}}",
+    "MMM d, yyyy": rf"(?:{_SHORT_MONTHS}) \d\d?, \d{{4}}",
 }
 
+# A day up to the 12th would be misread in these formats, so it is written month first.
+_MONTH_FIRST = {"dd/MM/yyyy": "MM/dd/yyyy", "d/M/yyyy": "M/d/yyyy"}
+
 _SUBSCRIBER_DIGITS = 10
 
 
@@ -58,7 +68,8 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
     Each row is handled on its own, whatever its id or length.
 
     With ``inverse`` and the same key, pseudonyms turn back into their values, apart from the case
-    of e-mail names and optional leading zeros. Whoever can read the query plan can do so too.
+    of e-mail names, optional leading zeros and the order of day and month between slashes. Whoever
+    can read the query plan can do so too.
     """
     if not key:
         raise ValueError("Pseudonyms need a key that is not empty")
@@ -135,15 +146,31 @@ def _ipv4(value: Column, cipher: Cipher) -> Column:
     return F.when(F.array_max(octets) < 256, address)
 
 
-def _date(layout: str, value: Column, cipher: Cipher) -> Column:
+def _date(value: Column, cipher: Cipher) -> Column:
+    """A day has the same stand-in however it is written."""
     high, low = _DAY_RADICES
+    readings = {
+        layout: F.when(value.rlike(f"^{pattern}$"), F.try_to_date(value, layout))
+        for layout, pattern in _DATES.items()
+    }
+
+    def spelled(other: Column, layout: str) -> Column:
+        text = F.date_format(other, layout)
+        if layout not in _MONTH_FIRST:
+            return text
+        return F.when(F.day(other) > 12, text).otherwise(F.date_format(other, _MONTH_FIRST[layout]))
+
+    def written(other: Column) -> Column:
+        return F.coalesce(
+            *(F.when(day.isNotNull(), spelled(other, layout)) for layout, day in readings.items())
+        )
 
     def another_day(day: Column) -> Column:
         parts = cipher(F.array(F.floor(day / low), day % low), F.lit([high, low]))
         other = F.date_add(F.lit(_FIRST_DAY), let(parts, lambda p: p[0] * low + p[1]))
-        return F.when(day.between(0, high * low - 1), F.date_format(other, layout))
+        return F.when(day.between(0, high * low - 1), let(other, written))
 
-    return let(F.datediff(F.try_to_date(value, layout), F.lit(_FIRST_DAY)), another_day)
+    return let(F.datediff(F.coalesce(*readings.values()), F.lit(_FIRST_DAY)), another_day)
 
 
 def _social_security(value: Column, cipher: Cipher) -> Column:
@@ -214,7 +241,7 @@ FORMATS = (
         _email,
     ),
     Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
-    *(Format("date", pattern, partial(_date, layout)) for layout, pattern in _DATES.items()),
+    Format("date", "|".join(dict.fromkeys(_DATES.values())), _date),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Format(
         "phone",

@@ -2,7 +2,8 @@
 
 import ipaddress
 import re
-from datetime import datetime
+from contextlib import suppress
+from datetime import datetime, timedelta
 from itertools import product
 
 import pytest
@@ -57,6 +58,7 @@ LOOK_ALIKES = [
     "666-45-6789 123-00-6789 123-45-0000",
     "300.1.2.3 and 1.2.3.4.5",
     "2023-02-29, 31.04.2020 or 1 May 1850",
+    "13/13/1980, 31/4/2020, 1985/02/30 or Feb 30, 1985",
     "f4111111111111111 4111111111111111f",
     "Version 2.0 costs 1,200 @ 5%",
     "7" * 50_000,
@@ -83,6 +85,35 @@ def test_valid_values_get_valid_linked_and_reversible_pseudonyms(spark):
     assert not set(by_id(pseudonymize(stored, "other key", inverse=True), "text")) & set(texts)
 
 
+def test_a_day_has_one_reversible_pseudonym_in_all_layouts(spark):
+    def spellings(day: datetime) -> list[str]:
+        a, b = (day.day, day.month) if day.day > 12 else (day.month, day.day)
+        return [
+            f"{day:%Y-%m-%d}",
+            f"{day:%Y/%m/%d}",
+            f"{day.year}/{day.month}/{day.day}",
+            f"{day.month}/{day.day}/{day.year}",
+            f"{a:02}/{b:02}/{day.year}",
+            f"{a}/{b}/{day.year}",
+            f"{day:%b} {day.day}, {day.year}",
+        ]
+
+    def read(value: str) -> datetime:
+        for layout in ("%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y", "%b %d, %Y"):
+            with suppress(ValueError):
+                return datetime.strptime(value, layout)
+        return datetime.strptime(value, "%B %d, %Y")
+
+    days = [datetime(1980, 12, 25) + timedelta(73 * n) for n in range(60)]
+    docs = documents(spark, ["; ".join(spellings(day)) for day in days])
+    hidden = by_id(pseudonymize(docs, "key"), "text")
+    restored = by_id(pseudonymize(documents(spark, hidden), "key", inverse=True), "text")
+    for day, new, old in zip(days, hidden, restored, strict=True):
+        others = set(map(read, new.split("; ")))
+        assert len(others) == 1 and day not in others
+        assert set(map(read, old.split("; "))) == {day}
+
+
 def test_look_alikes_and_odd_texts_stay(spark):
     texts = LOOK_ALIKES + ODD_TEXTS
     result = pseudonymize(documents(spark, texts), "key")

@@ -8,7 +8,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 # Every candidate contains a match of this, so a text without one needs no closer look.
-HINT = r"[0-9=:]|PRIVATE KEY"
+HINT = r"[=:]|PRIVATE KEY|[\w+/-]{20}"
 
 # The patterns are generous. Telling secrets from digests, ids and placeholders is the forest's job.
 _CANDIDATE = re.compile(
@@ -18,7 +18,7 @@ _CANDIDATE = re.compile(
     | (?<=[\w"'])[ \t]{0,8}(?:=>|:=|[=:])[ \t]{0,8}
       (?: ["'](?!\w+://)(?P<quoted>[^\s"']{6,}+)["']
         | (?!//|\w+://)(?P<assigned>[\w+/.~@%!\#$*^-]{8,}+={0,2}+)(?<![.])(?![\w(]) )
-    | (?<![\w+/-])(?=[\w+/-]*?\d)(?P<token>[\w+/-]{20,}+(?:\.[\w+/-]{10,}+)*+={0,2})
+    | (?<![\w+/-])(?P<token>[\w+/-]{20,}+(?:\.[\w+/-]{10,}+)*+={0,2})
     """,
     re.VERBOSE | re.ASCII,
 )

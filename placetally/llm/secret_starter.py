@@ -102,13 +102,24 @@ def _harmless_line(draw: random.Random) -> str:
             _assignment(draw, _PLAIN_NAMES, draw.choice([identifier, placeholder])),
             _assignment(draw, _SECRET_NAMES, placeholder),
             _assignment(draw, _SECRET_NAMES, placeholder),
+            _assignment(draw, _WORDS, _symbol(draw)),
             identifier,
+            words,
             f"{words}_{draw.randint(1, 2030)}_{draw.choice(_WORDS)}",
             f"postgres://user:{placeholder}@db.example/main",
         ]
     )
 
 
+def _symbol(draw: random.Random) -> str:
+    """A name as programs have them: abbreviated words in any case, and maybe a number."""
+    parts = [
+        draw.choice([str.lower, str.title, str.upper])(word[: draw.randint(3, 8)])
+        for word in draw.sample(_WORDS, draw.randint(2, 4))
+    ]
+    return draw.choice(["_", ".", ""]).join(parts) + draw.choice(["", "", "2", "64"])
+
+
 def _assignment(draw: random.Random, names: list[str], value: str) -> str:
     return draw.choice(_ASSIGNMENTS).format(draw.choice(names), value)
 

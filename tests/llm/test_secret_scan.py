@@ -64,6 +64,25 @@ def test_secrets_are_redacted_and_located(spark, forest):
     assert "Exchange" not in plan_of(scanned) and plan_of(scanned).count("ArrowEvalPython") == 1
 
 
+def test_keys_without_a_digit_are_redacted_and_long_words_stay(spark, forest):
+    # These keys are made up for the test.
+    keys = [
+        ("I pasted {} by mistake.", "AKIA" + noise(10, 16, string.ascii_uppercase)),
+        ("{}", "ghp_" + noise(11, 36, string.ascii_letters)),
+        ("Send Bearer {} with it", noise(12, 32, string.ascii_letters)),
+        ("Authorization: bearer  {}", noise(13, 40, string.ascii_letters)),
+        ("Use the token {} today", noise(14, 32, string.ascii_letters)),
+    ]
+    words = [
+        "The bearer Donaudampfschifffahrtsgesellschaft was paid.",
+        "The key AbstractSingletonProxyFactoryBean is in src/main/resources/application",
+        "Try sk-learn-compatible-estimators or npm_config_registry_mirror",
+    ]
+    texts = [line.format(key) for line, key in keys] + words
+    expected = [line.format(secret_scan.REDACTION) for line, _ in keys] + words
+    assert by_id(secret_scan.redact_secrets(documents(spark, texts), forest), "text") == expected
+
+
 def test_false_positives_and_odd_texts_stay(spark, forest):
     texts = HARMLESS + ODD_TEXTS + ["a=" * 20_000, "://" * 20_000]
     scanned = secret_scan.redact_secrets(documents(spark, texts), forest, "source")

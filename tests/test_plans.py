@@ -9,7 +9,7 @@ import pytest
 from placetally.jobs import JOBS
 from placetally.operators.skew import measure_groups
 from placetally.plans.continents import read_continents
-from placetally.plans.reports import leading_places
+from placetally.plans.reports import leading_places, run_statistics
 from placetally.plans.views import places_per_request
 from placetally.sources import files
 from placetally.sources.tables import read_table
@@ -94,3 +94,13 @@ def test_the_choice_of_a_hot_run_reaches_the_scan(spark, odd_dir, at_scale):
     raw = read_table(spark, odd_dir, "scraped_rows")
     plan = plan_of(raw.where(measure_groups(raw, "run_id").is_hot), "formatted")
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(run_id", plan)
+
+
+def test_statistics_get_more_tasks_for_more_rows(spark, at_scale):
+    def tasks(count: int) -> int:
+        rows = [(n, 1, "Town", "5", "1%", "", "", datetime(2024, 1, 1)) for n in range(count)]
+        plan = plan_of(run_statistics(frame(spark, rows, "scraped_rows")))
+        (number,) = re.findall(r"hashpartitioning\(run_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+        return int(number)
+
+    assert (tasks(120), tasks(1200)) == (10, 100)

@@ -7,9 +7,17 @@ from pathlib import Path
 
 import pytest
 
+from placetally.functions.display import plain_text
 from placetally.jobs import JOBS
 from placetally.sources import folders, portable
-from placetally.sources.files import load_by_suffix, materialize, read_files, store, write_files
+from placetally.sources.files import (
+    find_columns,
+    load_by_suffix,
+    materialize,
+    read_files,
+    store,
+    write_files,
+)
 from placetally.sources.stored import AppendTable, GroupTable, KeyedTable
 from tests.helpers import Stopped, assert_rows, frame, input_rows, setting, stop_before_commit
 
@@ -149,3 +157,18 @@ def test_groups_are_replaced_as_a_whole(spark, tmp_path):
     assert table.superseded_folders() == []
     table.replace(frame(spark, [(3,)], "key int"), frame(spark, [], PAIRS))
     assert table.superseded_folders() == [f"{tmp_path}/rows/commit=0"]
+
+
+def test_portable_files_spell_numbers_as_the_other_exports_do(spark):
+    sizes = [digits * 10.0**power for digits in (1, 1.25, 9.87654321) for power in range(-7, 19)]
+    numbers = [(sign * size,) for size in (0.0, 0.1 + 0.2, *sizes) for sign in (1, -1)]
+    table = frame(spark, [*numbers, (None,)], "x double").select("x", plain_text("x")).toArrow()
+    assert portable._numbers(table[0].combine_chunks()).to_pylist() == table[1].to_pylist()
+
+
+def test_checking_the_columns_of_json_reads_further_files_only_for_a_missing_one(spark, tmp_path):
+    (folder := tmp_path / "table.json").mkdir()
+    (folder / "part-0.json").write_text('[{"key": 1}]')
+    (folder / "part-1.json").write_text('[{"key": 2, "value": "b"}]')
+    assert len(find_columns(spark, folder, ["key"]).inputFiles()) == 1
+    assert find_columns(spark, folder, ["key", "value"]).columns == ["key", "value"]

@@ -1,5 +1,6 @@
 """What the ETL writes beside its results, and how it fails."""
 
+import gzip
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -156,3 +157,15 @@ def test_pages_reach_the_report_and_the_dashboard(spark, small_data_dir, tmp_pat
     assert_rows([row[:3] for row in report], [row[:3] for row in expected])
     bars = pq.read_table(tmp_path / "dashboard" / "bars")
     assert len(bars) == sum(min(places, 5) for _, places, *_ in expected)
+
+
+@pytest.mark.parametrize("job", ["export_all_formats"])
+def test_exports_are_the_plain_files_at_under_half_the_size(spark, small_data_dir, tmp_path, job):
+    clock = datetime(2031, 5, 6)
+    JOBS[job](spark, small_data_dir, tmp_path / "packed", run_clock=clock)
+    JOBS[job](spark, small_data_dir, tmp_path / "plain", run_clock=clock, compressed=False)
+    for name in ("csv", "json"):
+        packed = b"".join(part.read_bytes() for part in tmp_path.glob(f"packed/*/part-*.{name}.gz"))
+        plain = b"".join(part.read_bytes() for part in tmp_path.glob(f"plain/*/part-*.{name}"))
+        assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+        assert 0 < len(packed) < len(plain) / 2

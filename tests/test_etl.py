@@ -159,7 +159,7 @@ def test_pages_reach_the_report_and_the_dashboard(spark, small_data_dir, tmp_pat
     assert len(bars) == sum(min(places, 5) for _, places, *_ in expected)
 
 
-@pytest.mark.parametrize("job", ["export_all_formats"])
+@pytest.mark.parametrize("job", ["export_all_formats", "export_requested_formats"])
 def test_exports_are_the_plain_files_at_under_half_the_size(spark, small_data_dir, tmp_path, job):
     clock = datetime(2031, 5, 6)
     JOBS[job](spark, small_data_dir, tmp_path / "packed", run_clock=clock)

@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -182,3 +183,38 @@ def test_both_models_score_in_one_python_worker(spark, monkeypatch, slot_bits):
     monkeypatch.setattr(unigrams, "materialize", noting_the_plan)
     unigrams.score_unigrams(mixed, baseline)
     assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
+
+
+def test_training_leaves_no_shuffled_counts_on_disk(spark):
+    def shuffle_files() -> set[Path]:
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        return {file for root in blocks.localDirsString() for file in Path(root).rglob("*.data")}
+
+    before = shuffle_files()
+    lm_scoring.train_context_model(documents(spark, TRAINING))
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < 10_000
+    assert spark.conf.get(lm_scoring._SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+@pytest.mark.parametrize("floor", [1, 2, 16, 10**6])
+def test_the_longest_contexts_reveal_every_missing_key(floor):
+    entries = entries_of(TRAINING)
+    frequent = [column[entries[2] >= floor] for column in entries]
+    for texts in (TRAINING[:2], [TRAINING[0], "", prose(99), prose(98, lang="bb")]):
+        expected = [
+            (row, key)
+            for row, text in enumerate(texts)
+            for key in np.setdiff1d(entries_of([text])[0], frequent[0])
+        ]
+        found = context_mixing.missing_keys(context_table.Table(*frequent), pa.array(texts))
+        assert list(zip(*found)) == expected
+
+
+def test_rare_entries_survive_small_batches_and_early_flushes(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_FLUSH_LOOKUPS", 100)
+    texts = [*TRAINING[:3], prose(99)]
+    model = lm_scoring.train_context_model(documents(spark, TRAINING), 9)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        scored = lm_scoring.score_documents(documents(spark, texts), model)
+        scores = by_id(scored, "log10_probability")
+    assert scores == pytest.approx(-bits_of(table_of(TRAINING), texts) * math.log10(2), rel=1e-12)

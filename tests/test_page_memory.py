@@ -18,6 +18,7 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 PAGE_JOBS = [
     "stream_extract_pages",
     "etl_phase_by_phase",
+    "pages_to_dashboard",
 ]
 
 

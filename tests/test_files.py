@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -166,6 +167,16 @@ def test_portable_files_spell_numbers_as_the_other_exports_do(spark):
     assert portable._numbers(table[0].combine_chunks()).to_pylist() == table[1].to_pylist()
 
 
+def test_the_largest_population_gaps_are_spelled_alike_and_keep_their_value(spark):
+    draw = random.Random(0)
+    gaps = [float(draw.randrange(10**16, 2**bits)) for bits in range(54, 64) for _ in range(50)]
+    gaps += [1e16, -1e18, 1e18 - 128, 2.0**60, 2.0**63 - 1024]
+    table = frame(spark, [(gap,) for gap in gaps], "x double").select("x", plain_text("x"))
+    values, texts = table.toArrow().columns
+    assert texts.to_pylist() == portable._numbers(values.combine_chunks()).to_pylist()
+    assert list(map(float, texts.to_pylist())) == values.to_pylist()
+
+
 def test_checking_the_columns_of_json_reads_further_files_only_for_a_missing_one(spark, tmp_path):
     (folder := tmp_path / "table.json").mkdir()
     (folder / "part-0.json").write_text('[{"key": 1}]')
